@@ -23,8 +23,9 @@ from shelfrank.plans import (
     updates,
 )
 from shelfrank.runtime import start_session
+from shelfrank.schemas import SCHEMAS
 from shelfrank.sources.sinks import write_parquet
-from shelfrank.sources.tables import SCHEMAS, table_path
+from shelfrank.sources.tables import table_path
 from shelfrank.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]

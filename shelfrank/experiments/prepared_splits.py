@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.experiments.panel import Panel
 from shelfrank.functions.feedback import PAIR, is_relevant
+from shelfrank.functions.reporting import total
 from shelfrank.operators.cleaning import distinct_users, rated_rows, with_float_rating
-from shelfrank.operators.profiling import split_summary
-from shelfrank.operators.reshape import labelled_union
+from shelfrank.operators.reshape import labelled_union, with_placeholders
 from shelfrank.operators.sampling import Cohort, sample_rows
 from shelfrank.operators.splitting import TRAINING_TABLES
 from shelfrank.runtime import checkpointed
-from shelfrank.sources.tables import SPLITS
+from shelfrank.schemas import SPLITS
 
 
 @dataclass(frozen=True)
@@ -62,13 +62,21 @@ class PreparedSplits:
 
     def report(self) -> DataFrame:
         """Rows and users per split, the size of its cohort, and the cohort's users found in both halves."""
-        summary = split_summary({name: self.split(name) for name in SPLITS})
-        # A cohort is drawn from the observed half, which therefore has all of its users.
-        group = Window.partitionBy(F.substring_index("split", "_", 1))
-        cohort_size = F.max(F.when(F.col("split").endswith("_observed"), F.col("n_users"))).over(group)
-        return summary.select(
-            "split", F.col("n_ratings").alias("n_rows"), "n_users", cohort_size.alias("cohort_size"), "n_overlap_users"
+        split, group = F.col("split"), F.substring_index("split", "_", 1)
+        per_user = self.rows.groupBy("split", "user_id").count()
+        halves = per_user.withColumn("halves", F.count("*").over(Window.partitionBy(group, "user_id")))
+        sizes = (
+            with_placeholders(halves, "split", SPLITS)
+            .groupBy("split")
+            .agg(
+                total("count").alias("n_rows"),
+                F.count("user_id").alias("n_users"),
+                F.when(split != "train", F.count_if(F.col("halves") == 2)).alias("n_overlap_users"),
+            )
         )
+        # A cohort is drawn from the observed half, which therefore has all of its users.
+        cohort_size = F.max(F.when(split.endswith("_observed"), F.col("n_users"))).over(Window.partitionBy(group))
+        return sizes.withColumn("cohort_size", cohort_size)
 
     def training_ratings(self, group: str) -> DataFrame:
         """The ratings that a model may learn from before it is scored on ``group``."""

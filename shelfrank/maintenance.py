@@ -10,8 +10,8 @@ from shelfrank.operators.cleaning import distinct_pairs, distinct_users, highest
 from shelfrank.operators.ranking import LIST_LENGTH, flatten, nest, top_unseen, usable_scores
 from shelfrank.operators.sampling import Cohort
 from shelfrank.runtime import checkpointed
+from shelfrank.schemas import NESTED_LISTS
 from shelfrank.sources.keyed_table import KeyedTable
-from shelfrank.sources.tables import SCHEMAS
 
 
 class StoredRatings:
@@ -42,7 +42,7 @@ class StoredLists:
     """Each user's top ``k`` unseen candidates. A list is stored as one row, so it is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, k: int = LIST_LENGTH) -> None:
-        self.table = KeyedTable(spark, path, f"{SCHEMAS['candidate_lists']}, refreshed boolean", ["user_id"])
+        self.table = KeyedTable(spark, path, f"{NESTED_LISTS}, refreshed boolean", ["user_id"])
         self._k = k
 
     def load(self, candidates: DataFrame, seen: DataFrame) -> None:

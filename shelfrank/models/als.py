@@ -24,8 +24,11 @@ log = logging.getLogger(__name__)
 
 # MLlib sorts ratings into a square of user and book blocks. Its side grows so that a cell holds about this
 # many ratings, up to the side at which every task's table of cells becomes a burden itself.
-_RATINGS_PER_CELL = 10_000
-_MAX_BLOCKS = 1000
+_RATINGS_PER_CELL = 32_000
+_MAX_BLOCKS = 800
+
+# MLlib checkpoints its factors once per this many iterations. A fit that is no longer needs no checkpoint.
+_CHECKPOINT_INTERVAL = 10
 
 
 @dataclass(frozen=True)
@@ -101,6 +104,7 @@ class AlsTrainer:
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
+            checkpointInterval=_CHECKPOINT_INTERVAL if settings.max_iter > _CHECKPOINT_INTERVAL else -1,
         ).fit(self._codes.ratings)
         users, books = self._codes.decode(fitted.userFactors, "user"), self._codes.decode(fitted.itemFactors, "book")
         return FactorModel(users, books, settings.rank)

@@ -29,23 +29,26 @@ class BookShard:
         self._place_of_row = np.argsort(self._row_of_place)
 
     def lists(self, users: pa.RecordBatch | pa.Table, k: int, depth: int | None) -> pa.RecordBatch:
-        """Nested lists of the first ``k`` books not in a user's ``seen``, among their ``depth`` best or all."""
-        keys, lengths = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        """Each user's first ``k`` books that are not in their ``seen``, among their ``depth`` best or all.
+
+        With a ``depth``, ``passed_over`` holds the seen books that were skipped on the way.
+        """
+        ranked = np.empty((len(users), min(depth or k, len(self._ids))), np.int64)
+        is_seen = np.zeros(ranked.shape, bool)
         for start in range(0, len(users), _USERS_PER_STEP):
-            step = users.slice(start, _USERS_PER_STEP)
+            step, at = users.slice(start, _USERS_PER_STEP), slice(start, start + _USERS_PER_STEP)
             vectors, seen = to_matrix(step["features"], self._vectors.shape[1]), self._seen_mask(step["seen"])
-            best = self._best(vectors, k, seen) if depth is None else self._best(vectors, depth, None)
-            listed = best != _NO_BOOK
-            rows = self._row_of_place[np.where(listed, best & _PLACE_MASK, 0)]
-            listed &= ~np.take_along_axis(seen, rows, axis=1)
-            listed &= listed.cumsum(axis=1) <= k
-            keys.append(best[listed])
-            lengths.append(listed.sum(axis=1))
-
-        found = np.concatenate(keys)
-        entries = pa.StructArray.from_arrays([self._ids[found & _PLACE_MASK], _scores(found)], ["book_id", "rating"])
-        lists = to_lists(entries, np.concatenate(lengths))
-        return pa.record_batch({"user_id": np.asarray(users["user_id"]), "recommendations": lists})
+            ranked[at] = self._best(vectors, ranked.shape[1], barred=None if depth else seen)
+            if depth:
+                is_seen[at] = np.take_along_axis(seen, self._row_of_place[ranked[at] & _PLACE_MASK], axis=1)
+
+        n_unseen = np.cumsum(~is_seen, axis=1, dtype=np.int32)
+        columns = {
+            "user_id": np.asarray(users["user_id"]),
+            "recommendations": self._entries(ranked, ~is_seen & (n_unseen <= k) & (ranked != _NO_BOOK)),
+            "passed_over": self._entries(ranked, is_seen & (n_unseen < k)),
+        }
+        return pa.record_batch(columns)
 
     def _seen_mask(self, seen: pa.Array) -> np.ndarray:
         mask = np.zeros((len(seen), len(self._ids)), bool)
@@ -55,26 +58,32 @@ class BookShard:
 
     def _best(self, users: np.ndarray, n: int, barred: np.ndarray | None) -> np.ndarray:
         """The sorted keys of each user's ``n`` best books, filled up with ``_NO_BOOK``."""
-        n = min(n, len(self._ids))
         best = np.full((len(users), n), _NO_BOOK)
-        # The margin covers the rounding of scores to 32 bits.
-        reach = np.linalg.norm(users, axis=1) * (1 + 1e-6)
+        user_lengths = np.linalg.norm(users, axis=1)
         for start in range(0, len(self._ids), _BOOKS_PER_STEP):
-            books = slice(start, start + _BOOKS_PER_STEP)
-            unsettled = np.flatnonzero(_keys(reach * self._lengths[start], 0) <= best[:, -1])
-            if not len(unsettled):
+            # A score at or below this bar can't be rounded up to tie with the user's last listed book.
+            bar = np.where(best[:, -1] == _NO_BOOK, -np.inf, np.nextafter(_scores(best[:, -1]), -np.inf))
+            open_users = np.flatnonzero(user_lengths * self._lengths[start] > bar)
+            if not len(open_users):
                 break
-            keys = _keys(users[unsettled] @ self._vectors[books].T, self._place_of_row[books])
+            scores = users[open_users] @ self._vectors[start : start + _BOOKS_PER_STEP].T
+            wanted = np.flatnonzero((scores > bar[open_users, None].astype(np.float64)).any(axis=0))
+            keys = _keys(scores.take(wanted, axis=1), self._place_of_row[start + wanted])
             if barred is not None:
-                keys[barred[unsettled, books]] = _NO_BOOK
-            contenders = np.hstack([best[unsettled], keys])
+                keys[barred.take(start + wanted, axis=1)[open_users]] = _NO_BOOK
+            contenders = np.hstack([best[open_users], keys])
             contenders.partition(n - 1, axis=1)
-            best[unsettled] = contenders[:, :n]
+            best[open_users] = contenders[:, :n]
         return np.sort(best, axis=1)
 
+    def _entries(self, keys: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+        found = keys[chosen]
+        entries = pa.StructArray.from_arrays([self._ids[found & _PLACE_MASK], _scores(found)], ["book_id", "rating"])
+        return to_lists(entries, chosen.sum(axis=1))
+
 
-def _keys(scores: np.ndarray, places: np.ndarray | int) -> np.ndarray:
-    """Subtracting from zero reverses the order and makes -0.0 equal to 0.0."""
+def _keys(scores: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Subtracting from zero puts the best first and makes -0.0 equal to 0.0."""
     keys = _float_order((0 - scores.astype(np.float32)).view(np.int32)).astype(np.int64)
     keys <<= 32
     keys |= places

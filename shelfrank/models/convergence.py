@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.reporting import total
 from shelfrank.functions.vectors import dot, vector_row_bytes
 from shelfrank.models.factors import FactorModel
-from shelfrank.operators.reshape import union_all, with_placeholders
-from shelfrank.operators.skew import hot_keys, lookup_join
+from shelfrank.operators.reshape import count_each, union_all, with_placeholders
+from shelfrank.operators.skew import join_both_ends
 
 
 def convergence_curve(models: Sequence[FactorModel], validation: DataFrame, reg_param: float) -> DataFrame:
@@ -24,19 +24,16 @@ def convergence_curve(models: Sequence[FactorModel], validation: DataFrame, reg_
     users = union_all(m.users.withColumn("iteration", F.lit(at)) for at, m in enumerate(models, 1))
     books = union_all(m.books.withColumn("iteration", F.lit(at)) for at, m in enumerate(models, 1))
 
-    scored = validation
-    for key, vectors, n_ids in (("user_id", users, last.users.count()), ("book_id", books, last.books.count())):
-        path = F.sort_array(F.collect_list(F.struct("iteration", "features")))["features"]
-        scored = lookup_join(
-            scored,
-            vectors.groupBy(key).agg(path.alias(f"{key}_path")),
-            key,
-            lookup_rows=n_ids,
-            row_bytes=len(models) * vector_row_bytes(last.rank),
-            hot=hot_keys(validation, key),
-        )
-    steps = scored.select("rating", F.posexplode(F.arrays_zip("user_id_path", "book_id_path")))
-    miss = dot("col.user_id_path", "col.book_id_path", last.rank) - F.col("rating")
+    path = F.sort_array(F.collect_list(F.struct("iteration", "features")))["features"].alias("path")
+    scored = join_both_ends(
+        validation,
+        users.groupBy("user_id").agg(path),
+        books.groupBy("book_id").agg(path),
+        count_each(last.users, last.books),
+        row_bytes=len(models) * vector_row_bytes(last.rank),
+    )
+    steps = scored.select("rating", F.posexplode(F.arrays_zip("user_path", "book_path")))
+    miss = dot("col.user_path", "col.book_path", last.rank) - F.col("rating")
 
     penalty = (reg_param * F.col("n_ratings") * dot("features", "features", last.rank)).alias("penalty")
     terms = books.select("iteration", penalty, "squared_error", "n_ratings")

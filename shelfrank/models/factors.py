@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import dot, is_finite_vector, vector_row_bytes
-from shelfrank.models.retrieval import best_books
+from shelfrank.models.retrieval import Retrieval
 from shelfrank.operators.ranking import CANDIDATE_DEPTH, LIST_LENGTH, flatten
-from shelfrank.operators.reshape import KINDS, labelled_union
-from shelfrank.operators.skew import hot_keys, lookup_join
+from shelfrank.operators.reshape import KINDS, count_each, labelled_union
+from shelfrank.operators.skew import join_both_ends
 from shelfrank.sources.sinks import write_tables
 from shelfrank.sources.tables import Tables, read_table
 
@@ -48,24 +48,15 @@ class FactorModel:
 
         Rows with an unknown user or book are dropped, or get a null prediction with ``keep_cold``.
         """
-        joined = pairs
-        for kind in KINDS:
-            key, vectors = f"{kind}_id", self._side(kind)
-            joined = lookup_join(
-                joined,
-                vectors.select(key, F.col("features").alias(f"{kind}_features")),
-                key,
-                "left" if keep_cold else "inner",
-                lookup_rows=vectors.count(),
-                row_bytes=vector_row_bytes(self.rank),
-                hot=hot_keys(pairs, key),
-            )
+        users, books = (self._side(kind).select(f"{kind}_id", "features") for kind in KINDS)
+        how = "left" if keep_cold else "inner"
+        joined = join_both_ends(pairs, users, books, count_each(users, books), how, vector_row_bytes(self.rank))
         prediction = dot("user_features", "book_features", self.rank)
         return joined.select(*pairs.columns, prediction.alias("predicted_rating"))
 
     def candidates(self, users: DataFrame, depth: int = CANDIDATE_DEPTH) -> DataFrame:
         """Nested lists of the ``depth`` best-scored books for those of ``users`` whom the model knows."""
-        return best_books(self._vectors_of(users), self.books, self.rank, None, depth, depth)
+        return self._retrieval(users).best_books(depth)
 
     def recommend(
         self, users: DataFrame, seen: DataFrame, k: int = LIST_LENGTH, depth: int | None = CANDIDATE_DEPTH
@@ -74,10 +65,11 @@ class FactorModel:
 
         Lists are not padded: a user who has seen most of their candidates gets a short one.
         """
-        return flatten(best_books(self._vectors_of(users), self.books, self.rank, seen, k, depth))
+        return flatten(self._retrieval(users).best_books(k, seen, depth))
 
-    def _vectors_of(self, users: DataFrame) -> DataFrame:
-        return self.users.select("user_id", "features").join(users, "user_id", "left_semi")
+    def _retrieval(self, users: DataFrame) -> Retrieval:
+        vectors = self.users.select("user_id", "features").join(users, "user_id", "left_semi")
+        return Retrieval(vectors, self.books, self.rank, *count_each(users, self.books))
 
     def _side(self, kind: str) -> DataFrame:
         return self.users if kind == "user" else self.books

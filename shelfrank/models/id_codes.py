@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.id_index import INT_MAX, compact_id_index
-from shelfrank.operators.reshape import KINDS, of_kind
-from shelfrank.operators.skew import hot_keys, lookup_join
+from shelfrank.operators.reshape import KINDS, count_each, of_kind
+from shelfrank.operators.skew import join_both_ends
 from shelfrank.runtime import checkpointed
 
 # INT_MAX is prime, so multiplying modulo it can be undone. The multiplier is INT_MAX over the golden ratio.
@@ -42,12 +42,9 @@ class IndexedCodes:
 
     def __init__(self, ratings: DataFrame) -> None:
         self._index = checkpointed(compact_id_index(ratings))
-        n_ids, coded = self._index.count(), ratings
-        for kind in KINDS:
-            key = f"{kind}_id"
-            coded = lookup_join(coded, of_kind(self._index, kind), key, lookup_rows=n_ids, hot=hot_keys(ratings, key))
-            coded = coded.drop(key).withColumnRenamed("compact_id", key)
-        self.ratings = checkpointed(coded)
+        users, books = of_kind(self._index, "user"), of_kind(self._index, "book")
+        coded = join_both_ends(ratings, users, books, count_each(users, books))
+        self.ratings = checkpointed(coded.selectExpr("user_compact_id AS user_id", "book_compact_id AS book_id", "rating"))
 
     def decode(self, factors: DataFrame, kind: str) -> DataFrame:
         """Give one of MLlib's factor tables its original ids."""

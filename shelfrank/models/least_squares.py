@@ -138,7 +138,7 @@ class _Blocks:
 
 
 def _of_known_books(ratings: DataFrame, books: DataFrame) -> DataFrame:
-    return lookup_join(ratings, books.select("book_id"), "book_id", "left_semi", lookup_rows=books.count())
+    return lookup_join(ratings, books.select("book_id"), "book_id", books.count(), "left_semi")
 
 
 def _as_side(solved: DataFrame, kind: str) -> DataFrame:

@@ -8,6 +8,7 @@ scoring. A larger one is cut into shards, and each shard's best books are merged
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
@@ -15,81 +16,93 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import bucket_of, every_bucket
+from shelfrank.functions.feedback import PAIR
 from shelfrank.functions.vectors import vector_row_bytes
 from shelfrank.limits import Limits
 from shelfrank.models.book_shard import BookShard
 from shelfrank.operators.cleaning import distinct_pairs
-from shelfrank.operators.ranking import best_per_user, flatten, nest, top_unseen
+from shelfrank.operators.ranking import best_per_user, nest
 from shelfrank.operators.skew import lookup_join
+from shelfrank.schemas import NESTED_LISTS
 
-NESTED_SCHEMA = "user_id bigint, recommendations array<struct<book_id: bigint, rating: float>>"
+_SHARD_LISTS = f"{NESTED_LISTS}, passed_over array<struct<book_id: bigint, rating: float>>"
 
-# Bounds on the work of one scoring task, in user-book scores: from a tenth of a second to about a minute.
+# Bounds on one scoring task: its user-book scores (from a tenth of a second to a minute) and its list entries.
 _MIN_TASK_SCORES = 10**7
 _MAX_TASK_SCORES = 5 * 10**9
+_MAX_TASK_ENTRIES = 10**7
 _MAX_TASKS = 100_000
 
 
-def best_books(
-    users: DataFrame, books: DataFrame, rank: int, seen: DataFrame | None, k: int, depth: int | None
-) -> DataFrame:
-    """Nested lists of each user's ``k`` best books that are not in ``seen``.
-
-    ``users`` and ``books`` hold an id and ``features``. With a ``depth``, only a user's ``depth`` best
-    books, seen or not, are candidates. Scores are rounded to 32 bits; equal ones go to the smaller book id.
-    """
-    n_users, n_books = users.count(), books.count()
-    if Limits.of(users.sparkSession).can_broadcast(n_books, vector_row_bytes(rank)):
-        n_tasks = _task_count(users, n_users * n_books)
-        users = _with_seen(users, _in_catalogue(seen, books, n_books), ["user_id"])
-        return _score_whole(users.repartition(n_tasks, "user_id"), books, rank, k, depth)
-
-    if seen is not None and depth is not None:
-        candidates = best_per_user(_score_shards(users, books, rank, n_users, n_books, None, depth), depth)
-        return nest(top_unseen(candidates, seen, k))
-    k = min(k, depth or k)
-    unseen = _score_shards(users, books, rank, n_users, n_books, _in_catalogue(seen, books, n_books), k)
-    return nest(best_per_user(unseen, k))
-
-
-def _score_whole(users: DataFrame, books: DataFrame, rank: int, k: int, depth: int | None) -> DataFrame:
-    catalogue = users.sparkSession.sparkContext.broadcast(books.select("book_id", "features").toArrow())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = BookShard(catalogue.value, rank)
-        for batch in batches:
-            yield shard.lists(batch, k, depth)
-
-    return users.mapInArrow(score, NESTED_SCHEMA)
-
-
-def _score_shards(
-    users: DataFrame, books: DataFrame, rank: int, n_users: int, n_books: int, seen: DataFrame | None, k: int
-) -> DataFrame:
-    """Flat rows with each user's ``k`` best unseen books of every shard."""
-    books_per_shard = Limits.of(users.sparkSession).rows_per_slice
-    n_shards = ceil(n_books / books_per_shard)
-    n_tasks = _task_count(users, n_users * n_books)
-    n_blocks = max(ceil(n_tasks / n_shards), ceil(n_users * k / (100 * books_per_shard)))
-
-    shard = bucket_of(n_shards, "book_id")
-    books = books.withColumns({"block": every_bucket(n_blocks), "shard": shard})
-    users = users.withColumns({"block": bucket_of(n_blocks, "user_id"), "shard": every_bucket(n_shards)})
-    users = _with_seen(users, None if seen is None else seen.withColumn("shard", shard), ["user_id", "shard"])
-
-    def score(block_users: pa.Table, shard_books: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([BookShard(shard_books, rank).lists(block_users, k, None)])
-
-    n_partitions = min(n_blocks * n_shards, _MAX_TASKS)
-    left, right = (t.repartition(n_partitions, "block", "shard").groupBy("block", "shard") for t in (users, books))
-    return flatten(left.cogroup(right).applyInArrow(score, NESTED_SCHEMA))
-
-
-def _in_catalogue(seen: DataFrame | None, books: DataFrame, n_books: int) -> DataFrame | None:
-    """The distinct seen pairs whose book can be recommended at all."""
-    if seen is None:
-        return None
-    return distinct_pairs(lookup_join(seen, books.select("book_id"), "book_id", "left_semi", lookup_rows=n_books))
+@dataclass(frozen=True)
+class Retrieval:
+    """``users`` and ``books`` hold an id and ``features``; ``n_users`` and ``n_books`` are counted bounds."""
+
+    users: DataFrame
+    books: DataFrame
+    rank: int
+    n_users: int
+    n_books: int
+
+    def best_books(self, k: int, seen: DataFrame | None = None, depth: int | None = None) -> DataFrame:
+        """Nested lists of each user's ``k`` best books that they have no row for in ``seen``.
+
+        With a ``depth``, only a user's ``depth`` best books, seen or not, are candidates. Scores are rounded
+        to 32 bits, and equal ones go to the smaller book id.
+        """
+        if k < 1 or (depth is not None and depth < 1):
+            raise ValueError(f"Lists need a positive length and depth, not {k} and {depth}.")
+        if seen is not None:
+            known = self.books.select("book_id")
+            seen = distinct_pairs(lookup_join(seen.select(*PAIR), known, "book_id", self.n_books, "left_semi"))
+        limits = Limits.of(self.users.sparkSession)
+        row_bytes = vector_row_bytes(self.rank)
+        if limits.can_broadcast(self.n_books, row_bytes):
+            return self._from_whole_catalogue(k, seen, depth)
+        books_per_shard = max(limits.broadcast_bytes // row_bytes, limits.rows_per_slice)
+        return self._from_shards(ceil(self.n_books / books_per_shard), k, seen, depth)
+
+    def _from_whole_catalogue(self, k: int, seen: DataFrame | None, depth: int | None) -> DataFrame:
+        catalogue = self.users.sparkSession.sparkContext.broadcast(self.books.select("book_id", "features").toArrow())
+        rank = self.rank
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard = BookShard(catalogue.value, rank)
+            for batch in batches:
+                yield shard.lists(batch, k, depth).drop_columns(["passed_over"])
+
+        users = _with_seen(self.users, seen, ["user_id"])
+        return users.repartition(self._task_count(), "user_id").mapInArrow(score, NESTED_LISTS)
+
+    def _from_shards(self, n_shards: int, k: int, seen: DataFrame | None, depth: int | None) -> DataFrame:
+        """Each task scores one block of users against one shard of books."""
+        rank, shard = self.rank, bucket_of(n_shards, "book_id")
+        n_blocks = max(ceil(self._task_count() / n_shards), ceil(self.n_users * k / _MAX_TASK_ENTRIES))
+        books = self.books.withColumns({"block": every_bucket(n_blocks), "shard": shard})
+        users = self.users.withColumns({"block": bucket_of(n_blocks, "user_id"), "shard": every_bucket(n_shards)})
+        users = _with_seen(users, None if seen is None else seen.withColumn("shard", shard), ["user_id", "shard"])
+
+        def score(block_users: pa.Table, shard_books: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([BookShard(shard_books, rank).lists(block_users, k, depth)])
+
+        left, right = (
+            side.withColumn("tile", F.col("block") * n_shards + F.col("shard"))
+            .repartitionById(min(n_blocks * n_shards, _MAX_TASKS), "tile")
+            .groupBy("tile")
+            for side in (users, books)
+        )
+        per_shard = left.cogroup(right).applyInArrow(score, _SHARD_LISTS)
+        # The seen books that a shard passed over still use up depth.
+        entries = per_shard.selectExpr("user_id", "stack(2, false, recommendations, true, passed_over) AS (is_seen, e)")
+        scores = entries.select("user_id", "is_seen", F.inline("e").alias("book_id", "predicted_rating"))
+        candidates = scores if depth is None else best_per_user(scores, depth)
+        return nest(best_per_user(candidates.where(~F.col("is_seen")), k))
+
+    def _task_count(self) -> int:
+        """Size the scoring stage by its arithmetic. Spark would size it by its input, which is small."""
+        n_scores, n_cores = self.n_users * self.n_books, self.users.sparkSession.sparkContext.defaultParallelism
+        wanted = max(min(n_cores, ceil(n_scores / _MIN_TASK_SCORES)), ceil(n_scores / _MAX_TASK_SCORES), 1)
+        return min(wanted, _MAX_TASKS)
 
 
 def _with_seen(users: DataFrame, seen: DataFrame | None, per: list[str]) -> DataFrame:
@@ -97,10 +110,3 @@ def _with_seen(users: DataFrame, seen: DataFrame | None, per: list[str]) -> Data
     if seen is None:
         return users.withColumn("seen", F.lit(None).cast("array<bigint>"))
     return users.join(seen.groupBy(*per).agg(F.collect_list("book_id").alias("seen")), per, "left")
-
-
-def _task_count(users: DataFrame, n_scores: int) -> int:
-    """Size the stage by its arithmetic. Spark would size it by its input, which is small."""
-    n_cores = users.sparkSession.sparkContext.defaultParallelism
-    wanted = max(min(n_cores, ceil(n_scores / _MIN_TASK_SCORES)), ceil(n_scores / _MAX_TASK_SCORES), 1)
-    return min(wanted, _MAX_TASKS)

@@ -9,14 +9,16 @@ grows until that share is small enough, so accuracy is measured on each model an
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.reporting import total
 from shelfrank.models.factors import FactorModel
-from shelfrank.models.retrieval import best_books
+from shelfrank.models.retrieval import Retrieval
 from shelfrank.operators.ranking import LIST_LENGTH, flatten
+from shelfrank.operators.reshape import count_each
 from shelfrank.operators.sampling import Cohort
 from shelfrank.runtime import checkpointed
 
@@ -34,33 +36,33 @@ def recommend_to_everyone(
 
     A user who has seen too much of the shortlist to fill a list is scored against all books instead.
     """
-    shortlist = _shortlist(model, seen, k, max_miss_rate, seed)
-    if shortlist is None:
-        return flatten(best_books(model.users, model.books, model.rank, seen, k, None))
+    exact = Retrieval(model.users, model.books, model.rank, *count_each(model.users, model.books))
+    quick = _on_shortlist(exact, seen, k, max_miss_rate, seed)
+    if quick is None:
+        return flatten(exact.best_books(k, seen))
 
-    lists = checkpointed(best_books(model.users, shortlist, model.rank, seen, k, None))
+    lists = checkpointed(quick.best_books(k, seen))
     is_full = F.size("recommendations") == k
     unserved = lists.where(~is_full).select("user_id")
     rest = Cohort(unserved, unserved.count())
     served = flatten(lists.where(is_full))
-    return served.unionByName(_exact_lists(model, rest, seen, k)) if rest.size else served
+    return served.unionByName(_cohort_lists(exact, rest, seen, k)) if rest.size else served
 
 
-def _shortlist(model: FactorModel, seen: DataFrame, k: int, max_miss_rate: float, seed: int) -> DataFrame | None:
-    """The vectors of the shortlisted books, or None if no pilot smaller than all users is accurate enough."""
-    n_users, pilot_size = model.users.count(), _FIRST_PILOT
-    while pilot_size < n_users:
-        pilot = Cohort.draw(model.users, pilot_size, seed)
-        votes = _exact_lists(model, pilot, seen, k).groupBy("book_id").count()
-        shortlist = checkpointed(model.books.join(votes, "book_id"))
-        n_lone, n_entries = shortlist.agg(F.count_if(F.col("count") == 1), total("count")).first()
-        log.info("A pilot of %d users leaves %d of %d entries uncovered", pilot_size, n_lone, n_entries)
+def _on_shortlist(exact: Retrieval, seen: DataFrame, k: int, max_miss_rate: float, seed: int) -> Retrieval | None:
+    """The same retrieval over fewer books, or None if no pilot smaller than all users is accurate enough."""
+    pilot_size = _FIRST_PILOT
+    while pilot_size < exact.n_users:
+        votes = _cohort_lists(exact, Cohort.draw(exact.users, pilot_size, seed), seen, k).groupBy("book_id").count()
+        shortlist = checkpointed(exact.books.join(votes, "book_id"))
+        n_books, n_lone, n_entries = shortlist.agg(F.count("*"), F.count_if(F.col("count") == 1), total("count")).first()
+        log.info("%d users list %d books, %d of them only once", pilot_size, n_books, n_lone)
         if n_lone <= max_miss_rate * n_entries:
-            return shortlist.drop("count")
+            return replace(exact, books=shortlist.drop("count"), n_books=n_books)
         pilot_size *= _PILOT_GROWTH
     return None
 
 
-def _exact_lists(model: FactorModel, cohort: Cohort, seen: DataFrame, k: int) -> DataFrame:
-    users, their_books = cohort.restrict(model.users), cohort.restrict(seen)
-    return flatten(best_books(users, model.books, model.rank, their_books, k, None))
+def _cohort_lists(exact: Retrieval, cohort: Cohort, seen: DataFrame, k: int) -> DataFrame:
+    for_cohort = replace(exact, users=cohort.restrict(exact.users), n_users=cohort.size)
+    return flatten(for_cohort.best_books(k, cohort.restrict(seen)))

@@ -13,8 +13,8 @@ from shelfrank.functions.feedback import PAIR, has_ids, is_read, is_reviewed, va
 from shelfrank.functions.reporting import total
 from shelfrank.operators.cleaning import distinct_pairs
 from shelfrank.operators.ranking import LIST_LENGTH, best_per_user, usable_scores
-from shelfrank.operators.reshape import KINDS, by_kind, labelled_union, of_kind, with_placeholders
-from shelfrank.operators.skew import hot_keys, lookup_join
+from shelfrank.operators.reshape import KINDS, by_kind, count_each, labelled_union, of_kind, with_placeholders
+from shelfrank.operators.skew import join_both_ends
 from shelfrank.operators.splitting import TRAINING_TABLES
 from shelfrank.runtime import checkpointed
 
@@ -53,13 +53,8 @@ def cold_start(training: DataFrame, relevant: DataFrame) -> DataFrame:
     )
     known = by_kind(evidence, "rated", "used").groupBy("kind", "id")
     known = checkpointed(known.agg(F.bool_or("rated").alias("rated"), F.bool_or("used").alias("used")))
-    n_known = known.count()
-
-    flagged = relevant
-    for kind in KINDS:
-        key = f"{kind}_id"
-        flags = of_kind(known, kind).toDF(key, f"{kind}_rated", f"{kind}_used")
-        flagged = lookup_join(flagged, flags, key, "left", lookup_rows=n_known, hot=hot_keys(relevant, key))
+    users, books = of_kind(known, "user"), of_kind(known, "book")
+    flagged = join_both_ends(relevant, users, books, count_each(users, books), "left").fillna(False)
 
     report = []
     for model, signals in (("explicit", ["rated"]), ("implicit", ["used"]), ("combined", ["rated", "used"])):
@@ -75,7 +70,7 @@ def cold_start(training: DataFrame, relevant: DataFrame) -> DataFrame:
                 F.try_divide(n_reachable, F.count("*")).alias("reachable_share"),
             )
         )
-    return flagged.fillna(False).agg(F.array(*report).alias("report")).select(F.inline("report"))
+    return flagged.agg(F.array(*report).alias("report")).select(F.inline("report"))
 
 
 def list_audit(run_lists: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:

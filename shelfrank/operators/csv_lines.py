@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.reporting import total
-from shelfrank.sources.tables import INTERACTION_TYPES
+from shelfrank.schemas import INTERACTION_TYPES
 
 GOOD, SKIPPED, REJECTED = "good", "skipped", "rejected"
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import PAIR
 from shelfrank.limits import Limits
-from shelfrank.operators.reshape import KINDS, by_kind, of_kind
-from shelfrank.operators.skew import NARROW_ROW_BYTES, hot_keys, lookup_join
+from shelfrank.operators.reshape import by_kind, of_kind
+from shelfrank.operators.skew import NARROW_ROW_BYTES, join_both_ends
 from shelfrank.runtime import checkpointed
 
 
@@ -33,18 +33,13 @@ def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
             break
         peeled = current.where(is_weak | F.col("degree").isNull()).drop("degree")
         n_peeled += n_weak
-        remaining = _join_both_ends(stored, peeled, n_peeled, "left_anti")
+        remaining = _join_ids(stored, peeled, n_peeled, "left_anti")
         if not limits.can_broadcast(n_peeled, NARROW_ROW_BYTES):
             stored = remaining = checkpointed(remaining)
             peeled, n_peeled = peeled.limit(0), 0
-    core = _join_both_ends(stored, current.where(F.col("degree").isNotNull()), n_ids, "inner")
+    core = _join_ids(stored, current.where(F.col("degree").isNotNull()), n_ids, "inner")
     return core.select(*PAIR, "user_degree", "book_degree")
 
 
-def _join_both_ends(pairs: DataFrame, ids: DataFrame, n_ids: int, how: str) -> DataFrame:
-    joined = pairs
-    for kind in KINDS:
-        key = f"{kind}_id"
-        ends = of_kind(ids, kind).withColumnRenamed("degree", f"{kind}_degree")
-        joined = lookup_join(joined, ends, key, how, lookup_rows=n_ids, hot=hot_keys(pairs, key))
-    return joined
+def _join_ids(pairs: DataFrame, ids: DataFrame, n_ids: int, how: str) -> DataFrame:
+    return join_both_ends(pairs, of_kind(ids, "user"), of_kind(ids, "book"), (n_ids, n_ids), how)

@@ -16,6 +16,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def count_each(*tables: DataFrame) -> list[int]:
+    """Count several tables in one job."""
+    numbered = union_all(rows.selectExpr(f"{at} AS at") for at, rows in enumerate(tables))
+    (counts,) = numbered.selectExpr(*(f"count_if(at = {at})" for at in range(len(tables)))).collect()
+    return list(counts)
+
+
 def labelled_union(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of the given tables, each led by its table's name in the column ``label``."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())

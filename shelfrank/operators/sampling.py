@@ -41,4 +41,4 @@ class Cohort:
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """All rows of the cohort's users."""
-        return lookup_join(rows, self.users, "user_id", "left_semi", lookup_rows=self.size)
+        return lookup_join(rows, self.users, "user_id", self.size, "left_semi")

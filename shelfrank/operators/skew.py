@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import bucket_of, every_bucket
 from shelfrank.limits import Limits
+from shelfrank.operators.reshape import KINDS
 
 # The size that a row of a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 64
@@ -32,35 +33,54 @@ def with_slice_count(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sized_by: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size with one row per key, spreading hot keys over many tasks.
 
-    ``how`` is an inner or a left join of any kind. ``hot`` may come from a table that is cheaper to count
-    than ``rows``; it affects only the balance.
+    ``how`` is an inner or a left join of any kind. Hot keys are found in ``sized_by`` if that is cheaper to
+    read than ``rows``; it affects only the balance.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
+    hot, n_slices = hot_keys(rows if sized_by is None else sized_by, key), F.col("n_slices")
     # The partition number parts exact copies of a row. Unlike a random salt it survives a task retry.
-    salt = bucket_of(F.col("n_slices"), F.spark_partition_id(), *rows.columns)
+    salt = F.when(n_slices > 1, bucket_of(n_slices, F.spark_partition_id(), *rows.columns)).otherwise(0)
     salted = with_slice_count(rows, hot, key).withColumn("salt", salt).drop("n_slices")
-    repeated = with_slice_count(lookup, hot, key).withColumn("salt", every_bucket(F.col("n_slices")))
-    return salted.join(repeated.drop("n_slices"), [key, "salt"], how).drop("salt")
+    repeated = with_slice_count(lookup, hot, key).withColumn("salt", every_bucket(n_slices)).drop("n_slices")
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    how: str = "inner",
-    *,
     lookup_rows: int,
+    how: str = "inner",
     row_bytes: int = NARROW_ROW_BYTES,
-    hot: DataFrame | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join by broadcast if ``lookup_rows``, a counted bound on the lookup, is small; else with salt."""
+    """Join by broadcast if ``lookup_rows``, a proven bound on the lookup, is small; else with salt."""
     if Limits.of(rows.sparkSession).can_broadcast(lookup_rows, row_bytes):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how, hot)
+    return salted_join(rows, lookup, key, how, sized_by)
+
+
+def join_both_ends(
+    pairs: DataFrame,
+    users: DataFrame,
+    books: DataFrame,
+    sizes: Sequence[int],
+    how: str = "inner",
+    row_bytes: int = NARROW_ROW_BYTES,
+) -> DataFrame:
+    """Join pairs to a table of users and a table of books, whose rows ``sizes`` bounds in that order.
+
+    The joined columns get the prefixes ``user_`` and ``book_``.
+    """
+    joined = pairs
+    for kind, lookup, size in zip(KINDS, (users, books), sizes):
+        key = f"{kind}_id"
+        prefixed = lookup.withColumnsRenamed({name: f"{kind}_{name}" for name in lookup.columns if name != key})
+        joined = lookup_join(joined, prefixed, key, size, how, row_bytes, sized_by=pairs)
+    return joined
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def build_splits(interactions: DataFrame, rules: SplitRules = SplitRules()) -> d
 
     def eligible_rows(source: DataFrame, name: str) -> DataFrame:
         members = users.where(group == name)
-        return lookup_join(source.where(group == name), members, "user_id", lookup_rows=n_users)
+        return lookup_join(source.where(group == name), members, "user_id", n_users)
 
     splits = {"train": eligible_rows(rows, "train")}
     for name in EVALUATED_GROUPS:

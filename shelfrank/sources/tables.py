@@ -10,36 +10,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import PAIR
 from shelfrank.runtime import in_parallel
+from shelfrank.schemas import INTERACTION_TYPES, SCHEMAS, SPLITS
 
 # Where a job finds its inputs: a folder that holds ``<table>.parquet``, or a path for each table name.
 Tables = str | Mapping[str, str]
 
-SPLITS = ("train", "validation_observed", "validation_heldout", "test_observed", "test_heldout")
-
 # A stream works off a backlog in batches of this many files, so that a restart repeats little work.
 FILES_PER_BATCH = 1000
 
-# The columns of an interaction, in the order of the CSV export.
-INTERACTION_TYPES = {
-    "user_id": "bigint",
-    "book_id": "bigint",
-    "is_read": "int",
-    "rating": "double",
-    "is_reviewed": "int",
-}
-_INTERACTION = ", ".join(f"{name} {kind}" for name, kind in INTERACTION_TYPES.items())
-
-SCHEMAS = {
-    "interactions": _INTERACTION,
-    **dict.fromkeys(SPLITS, _INTERACTION),
-    "interaction_lines": "line_id bigint, file_name string, line string",
-    "interaction_events": f"event_id bigint, {_INTERACTION}, event_time timestamp, arrived_at timestamp",
-    "user_factors": "user_id bigint, features array<float>",
-    "book_factors": "book_id bigint, features array<float>",
-    "candidate_lists": "user_id bigint, recommendations array<struct<book_id: bigint, rating: float>>",
-    "run_lists": "run_id bigint, user_id bigint, book_id bigint, predicted_rating float, rank_order int",
-}
-
 
 def table_path(data: Tables, name: str) -> str:
     """The path of one named table."""

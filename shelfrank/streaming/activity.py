@@ -11,7 +11,7 @@ from shelfrank.operators.ranking import LIST_LENGTH, in_rank_order
 from shelfrank.operators.signals import COMBINED, pair_feedback, with_strength
 from shelfrank.operators.skew import first_per_group
 from shelfrank.operators.splitting import MIN_READS
-from shelfrank.sources.tables import INTERACTION_TYPES
+from shelfrank.schemas import INTERACTION_TYPES
 from shelfrank.streaming.live_table import LiveTable
 
 

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
+from shelfrank.schemas import SCHEMAS
 from shelfrank.sources.sinks import from_records
-from shelfrank.sources.tables import SCHEMAS
 
 INTERACTIONS = SCHEMAS["interactions"]
 
