@@ -44,7 +44,8 @@ class IndexedCodes:
         self._index = checkpointed(compact_id_index(ratings))
         users, books = of_kind(self._index, "user"), of_kind(self._index, "book")
         coded = join_both_ends(ratings, users, books, count_each(users, books))
-        self.ratings = checkpointed(coded.selectExpr("user_compact_id AS user_id", "book_compact_id AS book_id", "rating"))
+        codes = [F.col(f"{kind}_compact_id").alias(f"{kind}_id") for kind in KINDS]
+        self.ratings = checkpointed(coded.select(*codes, "rating"))
 
     def decode(self, factors: DataFrame, kind: str) -> DataFrame:
         """Give one of MLlib's factor tables its original ids."""

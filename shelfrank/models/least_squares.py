@@ -24,6 +24,7 @@ from shelfrank.limits import Limits
 from shelfrank.models.arrays import to_matrix
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.normal_equations import SOLVED_SCHEMA, Ridge
+from shelfrank.operators.graph import degrees
 from shelfrank.operators.reshape import KINDS
 from shelfrank.operators.skew import hot_keys, lookup_join, with_slice_count
 from shelfrank.runtime import cached, checkpointed
@@ -76,17 +77,20 @@ class _Blocks:
     """Assigns every rating to one block on the user side and one on the book side."""
 
     def __init__(self, ratings: DataFrame) -> None:
-        spark = ratings.sparkSession
-        stored = checkpointed(ratings.select(*PAIR, F.col("rating").cast("double")))
-        n_slices = stored.count() / Limits.of(spark).rows_per_slice
+        spark, stored = ratings.sparkSession, checkpointed(ratings.select(*PAIR, F.col("rating").cast("double")))
+        per_kind = degrees(stored).groupBy("kind").agg(F.sum("degree").alias("n"), F.max("degree").alias("longest"))
+        sizes, rows_per_slice = per_kind.collect(), Limits.of(spark).rows_per_slice
+        self._sliced_kinds = {row.kind for row in sizes if row.longest > rows_per_slice}
+
+        n_slices = sizes[0].n / rows_per_slice if sizes else 0
         to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil(n_slices / _MIN_BLOCK_SLICES))
         self._n_blocks = max(to_fill_cores, ceil(n_slices / _MAX_BLOCK_SLICES), 1)
 
-        self._ratings, self._has_slices = stored, False
+        self._ratings = stored
         for kind in KINDS:
             key, n_parts = f"{kind}_id", F.lit(1)
-            if n_slices > 1 and not (hot := checkpointed(hot_keys(stored, key))).isEmpty():
-                self._ratings, self._has_slices = with_slice_count(self._ratings, hot, key), True
+            if kind in self._sliced_kinds:
+                self._ratings = with_slice_count(self._ratings, checkpointed(hot_keys(stored, key)), key)
                 n_parts = F.col("n_slices")
             # The slice is null for a history that stays whole.
             part = F.when(n_parts > 1, bucket_of(n_parts, f"{_PARTNER[kind]}_id"))
@@ -130,7 +134,7 @@ class _Blocks:
         sent = sent.repartitionById(self._n_blocks, "block")
         met = histories.groupBy("block").cogroup(sent.groupBy("block"))
         solved = checkpointed(met.applyInArrow(solve_block, _SOLVED_TYPE))
-        if not self._has_slices:
+        if not self._sliced_kinds:
             return solved
         is_slice = F.size("moments") > 0
         joined_up = solved.where(is_slice).groupBy("id").applyInArrow(solve_slices, _SOLVED_TYPE)

@@ -77,7 +77,7 @@ class Retrieval:
     def _from_shards(self, n_shards: int, k: int, seen: DataFrame | None, depth: int | None) -> DataFrame:
         """Each task scores one block of users against one shard of books."""
         rank, shard = self.rank, bucket_of(n_shards, "book_id")
-        n_blocks = max(ceil(self._task_count() / n_shards), ceil(self.n_users * k / _MAX_TASK_ENTRIES))
+        n_blocks = max(ceil(self._task_count() / n_shards), ceil(self.n_users * (depth or k) / _MAX_TASK_ENTRIES))
         books = self.books.withColumns({"block": every_bucket(n_blocks), "shard": shard})
         users = self.users.withColumns({"block": bucket_of(n_blocks, "user_id"), "shard": every_bucket(n_shards)})
         users = _with_seen(users, None if seen is None else seen.withColumn("shard", shard), ["user_id", "shard"])

@@ -55,7 +55,8 @@ def _on_shortlist(exact: Retrieval, seen: DataFrame, k: int, max_miss_rate: floa
     while pilot_size < exact.n_users:
         votes = _cohort_lists(exact, Cohort.draw(exact.users, pilot_size, seed), seen, k).groupBy("book_id").count()
         shortlist = checkpointed(exact.books.join(votes, "book_id"))
-        n_books, n_lone, n_entries = shortlist.agg(F.count("*"), F.count_if(F.col("count") == 1), total("count")).first()
+        is_lone = F.col("count") == 1
+        n_books, n_lone, n_entries = shortlist.agg(F.count("*"), F.count_if(is_lone), total("count")).first()
         log.info("%d users list %d books, %d of them only once", pilot_size, n_books, n_lone)
         if n_lone <= max_miss_rate * n_entries:
             return replace(exact, books=shortlist.drop("count"), n_books=n_books)

@@ -96,6 +96,21 @@ def fold_in_users(spark: SparkSession, data: Tables, *, reg_param: float = 0.1,
     return _one_row_per_factor(users).select("user_id", "dim", "factor", "n_ratings")
 
 
+def fold_in_recommendations(
+    spark: SparkSession,
+    data: Tables,
+    *,
+    reg_param: float = 0.1,
+    k: int = LIST_LENGTH,
+    depth: int = CANDIDATE_DEPTH,
+    rank: int = SAVED_RANK,
+) -> DataFrame:
+    """List each test user's best unseen books from a folded-in vector, so that new users are served too."""
+    observed, books = read_table(spark, data, "test_observed"), load_vectors(spark, data, "book", rank)
+    users = least_squares.fold_in(highest_ratings(observed), books, Ridge(rank, reg_param))
+    return FactorModel(users, books, rank).recommend(users.select("user_id"), observed, k, depth)
+
+
 def als_warm_start(
     spark: SparkSession,
     data: Tables,

@@ -30,6 +30,11 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -39,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="shelfrank-")
     if in_use is None:
@@ -47,13 +52,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, requested: str | None) -> str:
-    """The folder that a job writes to: the requested one, or else a new one in the shared folder."""
-    if requested:
-        return str(requested).rstrip("/")
+def new_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/shelfrank-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, requested: str | None) -> str:
+    """The folder that a job writes to: the requested one, or else a new one."""
+    return str(requested).rstrip("/") if requested else new_folder(spark)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfrank.functions.feedback import PAIR
 from shelfrank.runtime import in_parallel
 from shelfrank.schemas import INTERACTION_TYPES, SCHEMAS, SPLITS
+from shelfrank.sources.files import matching_files
 
 # Where a job finds its inputs: a folder that holds ``<table>.parquet``, or a path for each table name.
 Tables = str | Mapping[str, str]
@@ -61,12 +62,14 @@ def cast_interactions(raw: DataFrame) -> DataFrame:
     return raw.select(typed)
 
 
-def stream_table(
-    spark: SparkSession, data: Tables, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data: Tables, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of the Parquet files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_as_glob(table_path(data, name)))
+    path = table_path(data, name)
+    if matching_files(spark, path):
+        # A file stream takes a folder as it is, but a single file only through a pattern.
+        folder, slash, file_name = path.rpartition("/")
+        path = f"{folder}{slash}{{{file_name}}}"
+    return _arrivals(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -76,14 +79,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_text_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the raw CSV files that arrive in a folder as a stream of ``file_name`` and ``line``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(path, lineSep="\n"))
+    return _named_lines(_arrivals(spark, files_per_batch).text(path, lineSep="\n"))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default Spark would ignore a file that arrives with a modification time over a week old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def _as_glob(path: str) -> str:
-    """A pattern that matches only ``path``. File streams take a single file only through a pattern."""
-    return re.sub(r"([^/{}]+)/*$", r"{\1}", path)
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))

@@ -12,7 +12,7 @@ from shelfrank.models.factors import SAVED_RANK, FactorModel
 from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.operators.splitting import MIN_READS
 from shelfrank.runtime import output_folder
-from shelfrank.sources.tables import Tables, read_table, stream_table
+from shelfrank.sources.tables import Tables, read_table, stream_table, stream_text_lines
 from shelfrank.streaming.activity import CombinedSignal, EligibleUsers, LatestInteractions, WeeklyPopularBooks
 from shelfrank.streaming.ingest import catch_up_ingest
 from shelfrank.streaming.quality import DailyRatingError, LiveRankingMetrics
@@ -20,9 +20,15 @@ from shelfrank.streaming.quality import DailyRatingError, LiveRankingMetrics
 _EVENTS = "interaction_events"
 
 
-def stream_ingest_csv(spark: SparkSession, data: Tables, *, output_dir: str | None = None) -> DataFrame:
-    """Convert CSV lines to the typed table as they arrive, setting malformed ones aside."""
-    return catch_up_ingest(stream_table(spark, data, "interaction_lines"), output_folder(spark, output_dir))
+def stream_ingest_csv(
+    spark: SparkSession, data: Tables, *, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Convert CSV lines to the typed table as they arrive, setting malformed ones aside.
+
+    The lines come from the table ``interaction_lines``, or from the files in the folder ``csv_path``.
+    """
+    lines = stream_text_lines(spark, csv_path) if csv_path else stream_table(spark, data, "interaction_lines")
+    return catch_up_ingest(lines, output_folder(spark, output_dir))
 
 
 def stream_latest_interactions(spark: SparkSession, data: Tables, *, output_dir: str | None = None) -> DataFrame:

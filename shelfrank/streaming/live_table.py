@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.runtime import is_single_machine, new_folder
 from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.sinks import write_parquet
 
-# Events count however late they come, so there is no watermark and state only grows. RocksDB keeps it on
-# disk and checkpoints just each batch's changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_starting = threading.Lock()
 
 
 class LiveTable(ABC):
@@ -35,7 +31,8 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
-        self._folder = folder
+        self._progress = f"{folder}/progress"
+        self._scratch = new_folder(spark)
 
     @abstractmethod
     def changes(self, events: DataFrame) -> DataFrame:
@@ -52,13 +49,13 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of :meth:`changes`."""
         # Spark commits a batch's state as it computes the batch, so that must happen once and in full.
-        self.table.upsert(self.merged(write_parquet(batch, f"{self._folder}/last_batch")), batch_id)
+        self.table.upsert(self.merged(write_parquet(batch, self._scratch)), batch_id)
 
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start following ``events``, for example with ``processingTime="1 minute"``."""
         writer = self.changes(events).writeStream.outputMode("update").foreachBatch(self.apply)
-        with _unless_set(events.sparkSession, _STATE_SETTINGS):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self._folder}/progress")
+        with _state_settings(events.sparkSession):
+            return writer.trigger(**trigger).start(checkpointLocation=self._progress)
 
     def catch_up(self, events: DataFrame) -> DataFrame:
         """Process all events that have arrived, stop, and return :meth:`read`."""
@@ -67,13 +64,25 @@ class LiveTable(ABC):
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it has no opinion on. A stream copies them when it starts."""
-    lent = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it has no opinion on. A stream copies them when it starts.
+
+    Events count however late they come, so there is no watermark and state only grows. RocksDB keeps it on
+    disk and checkpoints just each batch's changes.
+    """
+    settings = {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_single_machine(spark):
+        # Spark never merges the partitions of state, and each of the default 200 is a store of its own.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting:
+        lent = [name for name in settings if spark.conf.get(name, None) is None]
         for name in lent:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

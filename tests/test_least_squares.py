@@ -7,7 +7,7 @@ import pytest
 
 from shelfrank.models.factors import FactorModel, load_vectors
 from shelfrank.plans import shared_sql
-from shelfrank.plans.training import als_convergence_curve, als_warm_start, fold_in_users
+from shelfrank.plans.training import als_convergence_curve, als_warm_start, fold_in_recommendations, fold_in_users
 from tests import brute_force
 from tests.support import rows_of, run_sql
 
@@ -32,6 +32,13 @@ def test_folded_in_vectors_are_the_minimisers(spark, odd_dir, start, any_limits)
     assert rows_of(fold_in_users(spark, odd_dir)) == expected
 
 
+def test_folded_in_users_get_the_lists_of_their_new_vectors(spark, small_dir):
+    books = brute_force.vectors_of(load_vectors(spark, small_dir, "book"))
+    users = brute_force.solve_side(ratings_of("test_observed", small_dir, books), books, 0.1)
+    seen = set(rows_of(run_sql("SELECT user_id, book_id FROM test_observed", small_dir)))
+    assert rows_of(fold_in_recommendations(spark, small_dir)) == brute_force.lists(users, books, seen, 100, 500)
+
+
 def test_a_warm_start_follows_the_same_path_and_saves_its_result(spark, odd_dir, start, tmp_path, any_limits):
     *_, (users, books) = brute_force.alternate(ratings_of("train", odd_dir, start), start, 0.1, 5)
     expected = [

@@ -40,8 +40,9 @@ def test_a_redelivered_batch_is_stored_once(spark, stored):
 
 def test_a_failed_write_leaves_the_table_whole_and_can_be_repeated(spark, stored):
     stored.create(table(spark, SCHEMA, [(1, "old")]))
+    fails_at_the_end = F.when(F.col("id") < 7, "lost").otherwise(F.raise_error("stop"))
     with pytest.raises(SparkRuntimeException):
-        stored.upsert(spark.range(8).withColumn("value", F.when(F.col("id") < 7, "lost").otherwise(F.raise_error("stop"))))
+        stored.upsert(spark.range(8).withColumn("value", fails_at_the_end))
     assert rows_of(stored.read()) == [(1, "old")]
     stored.upsert(table(spark, SCHEMA, [(1, "new")]))
     assert rows_of(stored.read()) == [(1, "new")]
