@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import log2
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -22,10 +22,10 @@ from shelfrank.runtime import checkpointed
 
 log = logging.getLogger(__name__)
 
-# MLlib sorts ratings into a square of user and book blocks. Its side grows so that a cell holds about this
-# many ratings, up to the side at which every task's table of cells becomes a burden itself.
-_RATINGS_PER_CELL = 32_000
-_MAX_BLOCKS = 800
+# MLlib sorts ratings into a square of user and book blocks. Its side is the power of two at which a cell holds
+# about this many ratings, up to the side at which every task's table of cells becomes a burden itself.
+_RATINGS_PER_CELL = 18_000
+_MAX_BLOCKS = 1024
 
 # MLlib checkpoints its factors once per this many iterations. A fit that is no longer needs no checkpoint.
 _CHECKPOINT_INTERVAL = 10
@@ -72,7 +72,7 @@ class AlsTrainer:
         self.ratings = checkpointed(pairs.select(*PAIR, F.col(value).cast("float").alias("rating")))
         ranges = [F.struct(F.min(f"{kind}_id"), F.max(f"{kind}_id")) for kind in KINDS]
         self.n_ratings, *id_ranges = self.ratings.agg(F.count("*"), *ranges).first()
-        self._blocks = ceil(sqrt(self.n_ratings / _RATINGS_PER_CELL))
+        self._blocks = 2 ** round(log2(max(self.n_ratings / _RATINGS_PER_CELL, 1)) / 2)
         self._codes = None
         if self.n_ratings and self._suits_mllib():
             self._codes = id_codes(self.ratings, dict(zip(KINDS, id_ranges)))
