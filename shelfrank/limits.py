@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 SETTING_PREFIX = "spark.shelfrank."
 
+# A stage that is sized by its own arithmetic gets at most this many tasks; each then takes several blocks.
+MAX_TASKS = 100_000
+
 
 @dataclass(frozen=True)
 class Limits:

@@ -20,17 +20,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfrank.functions.draws import as_fraction, bucket_of, keyed_draw
 from shelfrank.functions.feedback import PAIR
-from shelfrank.limits import Limits
+from shelfrank.limits import MAX_TASKS, Limits
 from shelfrank.models.arrays import to_matrix
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.normal_equations import SOLVED_SCHEMA, Ridge
 from shelfrank.operators.graph import degrees
-from shelfrank.operators.reshape import KINDS
+from shelfrank.operators.reshape import KINDS, PARTNER
 from shelfrank.operators.skew import hot_keys, lookup_join, with_slice_count
 from shelfrank.runtime import cached, checkpointed
 
 _SOLVED_TYPE = from_arrow_schema(SOLVED_SCHEMA)
-_PARTNER = {"user": "book", "book": "user"}
 
 # Bounds on the ratings of one block, as multiples of the slice size.
 _MIN_BLOCK_SLICES = 0.5
@@ -85,6 +84,7 @@ class _Blocks:
         n_slices = sizes[0].n / rows_per_slice if sizes else 0
         to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil(n_slices / _MIN_BLOCK_SLICES))
         self._n_blocks = max(to_fill_cores, ceil(n_slices / _MAX_BLOCK_SLICES), 1)
+        self._n_tasks = min(self._n_blocks, MAX_TASKS)
 
         self._ratings = stored
         for kind in KINDS:
@@ -93,14 +93,14 @@ class _Blocks:
                 self._ratings = with_slice_count(self._ratings, checkpointed(hot_keys(stored, key)), key)
                 n_parts = F.col("n_slices")
             # The slice is null for a history that stays whole.
-            part = F.when(n_parts > 1, bucket_of(n_parts, f"{_PARTNER[kind]}_id"))
+            part = F.when(n_parts > 1, bucket_of(n_parts, f"{PARTNER[kind]}_id"))
             placement = {f"{kind}_slice": part, f"{kind}_block": bucket_of(self._n_blocks, key, part)}
             self._ratings = self._ratings.withColumns(placement).drop("n_slices")
 
     def histories(self, kind: str) -> DataFrame:
         """One row per user or book, or per slice of one, with the blocks that will need its vector."""
-        partner = _PARTNER[kind]
-        grouped = self._ratings.repartitionById(self._n_blocks, f"{kind}_block")
+        partner = PARTNER[kind]
+        grouped = self._ratings.repartitionById(self._n_tasks, f"{kind}_block")
         grouped = grouped.groupBy(f"{kind}_block", f"{kind}_id", f"{kind}_slice").agg(
             F.sort_array(F.collect_list(F.struct(f"{partner}_id", "rating"))).alias("history"),
             F.collect_set(f"{partner}_block").alias("needed_in"),
@@ -131,7 +131,7 @@ class _Blocks:
             return ridge.solve_slices(slices)
 
         sent = partners.select(F.explode("needed_in").alias("block"), "id", "features")
-        sent = sent.repartitionById(self._n_blocks, "block")
+        sent = sent.repartitionById(self._n_tasks, "block")
         met = histories.groupBy("block").cogroup(sent.groupBy("block"))
         solved = checkpointed(met.applyInArrow(solve_block, _SOLVED_TYPE))
         if not self._sliced_kinds:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.draws import bucket_of, every_bucket
 from shelfrank.functions.feedback import PAIR
 from shelfrank.functions.vectors import vector_row_bytes
-from shelfrank.limits import Limits
+from shelfrank.limits import MAX_TASKS, Limits
 from shelfrank.models.book_shard import BookShard
 from shelfrank.operators.cleaning import distinct_pairs
 from shelfrank.operators.ranking import best_per_user, nest
@@ -31,7 +31,6 @@ _SHARD_LISTS = f"{NESTED_LISTS}, passed_over array<struct<book_id: bigint, ratin
 _MIN_TASK_SCORES = 10**7
 _MAX_TASK_SCORES = 5 * 10**9
 _MAX_TASK_ENTRIES = 10**7
-_MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -87,7 +86,7 @@ class Retrieval:
 
         left, right = (
             side.withColumn("tile", F.col("block") * n_shards + F.col("shard"))
-            .repartitionById(min(n_blocks * n_shards, _MAX_TASKS), "tile")
+            .repartitionById(min(n_blocks * n_shards, MAX_TASKS), "tile")
             .groupBy("tile")
             for side in (users, books)
         )
@@ -102,7 +101,7 @@ class Retrieval:
         """Size the scoring stage by its arithmetic. Spark would size it by its input, which is small."""
         n_scores, n_cores = self.n_users * self.n_books, self.users.sparkSession.sparkContext.defaultParallelism
         wanted = max(min(n_cores, ceil(n_scores / _MIN_TASK_SCORES)), ceil(n_scores / _MAX_TASK_SCORES), 1)
-        return min(wanted, _MAX_TASKS)
+        return min(wanted, MAX_TASKS)
 
 
 def _with_seen(users: DataFrame, seen: DataFrame | None, per: list[str]) -> DataFrame:

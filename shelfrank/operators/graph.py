@@ -1,12 +1,11 @@
-"""The part of the user-book graph in which every user and every book has enough neighbours."""
+"""User-book pairs seen as a graph: degrees, and the part in which every user and book has enough pairs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import PAIR
-from shelfrank.limits import Limits
-from shelfrank.operators.reshape import by_kind, of_kind
-from shelfrank.operators.skew import NARROW_ROW_BYTES, join_both_ends
+from shelfrank.operators.reshape import KINDS, PARTNER, by_kind, count_each, of_kind, union_all
+from shelfrank.operators.skew import join_both_ends, lookup_join
 from shelfrank.runtime import checkpointed
 
 
@@ -18,28 +17,22 @@ def degrees(pairs: DataFrame) -> DataFrame:
 def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     """Peel users and books with fewer than ``min_degree`` of the distinct ``pairs`` until none is left.
 
-    Returns the remaining pairs with ``user_degree`` and ``book_degree``. The pairs are rewritten only when
-    the ids peeled since the last rewrite have become too many to broadcast, so the many late passes that
-    peel a handful of ids each cost a scan and no shuffle of the pairs.
+    Returns the remaining pairs with ``user_degree`` and ``book_degree``. The pairs are stored once and never
+    rewritten. A pass only takes the pairs of the ids that it peels off their partners' degrees.
     """
-    limits = Limits.of(pairs.sparkSession)
-    stored = remaining = checkpointed(pairs)
-    peeled, n_peeled = by_kind(stored).limit(0), 0
-    while True:
-        current = checkpointed(degrees(remaining).unionByName(peeled, allowMissingColumns=True))
-        is_weak = F.col("degree") < min_degree
-        n_ids, n_weak = current.agg(F.count("degree"), F.count_if(is_weak)).first()
-        if n_weak == 0:
-            break
-        peeled = current.where(is_weak | F.col("degree").isNull()).drop("degree")
-        n_peeled += n_weak
-        remaining = _join_ids(stored, peeled, n_peeled, "left_anti")
-        if not limits.can_broadcast(n_peeled, NARROW_ROW_BYTES):
-            stored = remaining = checkpointed(remaining)
-            peeled, n_peeled = peeled.limit(0), 0
-    core = _join_ids(stored, current.where(F.col("degree").isNotNull()), n_ids, "inner")
-    return core.select(*PAIR, "user_degree", "book_degree")
-
-
-def _join_ids(pairs: DataFrame, ids: DataFrame, n_ids: int, how: str) -> DataFrame:
-    return join_both_ends(pairs, of_kind(ids, "user"), of_kind(ids, "book"), (n_ids, n_ids), how)
+    pairs = checkpointed(pairs)
+    remaining = checkpointed(degrees(pairs))
+    is_weak = F.col("degree") < min_degree
+    while n_weak := remaining.where(is_weak).count():
+        losses = [_partner_losses(pairs, remaining.where(is_weak), n_weak, kind) for kind in KINDS]
+        balance = union_all([remaining.where(~is_weak), *losses]).groupBy("kind", "id")
+        # An id that was peeled before has only losses, so it drops out again.
+        remaining = checkpointed(balance.agg(F.sum("degree").alias("degree")).where(F.col("degree") > 0))
+    users, books = of_kind(remaining, "user"), of_kind(remaining, "book")
+    return join_both_ends(pairs, users, books, count_each(users, books)).select(*PAIR, "user_degree", "book_degree")
+
+
+def _partner_losses(pairs: DataFrame, peeled: DataFrame, n_peeled: int, kind: str) -> DataFrame:
+    """A degree of -1 for the other end of each pair of a peeled user, or of a peeled book."""
+    lost, partner = lookup_join(pairs, of_kind(peeled, kind), f"{kind}_id", n_peeled, "left_semi"), PARTNER[kind]
+    return lost.select(F.lit(partner).alias("kind"), F.col(f"{partner}_id").alias("id"), F.lit(-1).alias("degree"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("user", "book")
+PARTNER = {"user": "book", "book": "user"}
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

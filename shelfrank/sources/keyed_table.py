@@ -23,6 +23,8 @@ class KeyedTable:
     Attributes:
         schema: the columns, in DDL notation.
         key: the columns that identify a row; never null.
+        keep_largest: an upsert raises each value of a stored row instead of replacing the row. Such a table
+            can be updated without being read.
         snapshot_every: how many upserts may pile up before they are folded into a new snapshot.
     """
 
@@ -30,6 +32,7 @@ class KeyedTable:
     path: str
     schema: str
     key: Sequence[str]
+    keep_largest: bool = False
     snapshot_every: int = 32
 
     def exists(self) -> bool:
@@ -42,7 +45,7 @@ class KeyedTable:
             self._snapshots.write(rows, 0)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert ``rows``, one per key, in place of any stored rows with the same keys.
+        """Insert ``rows``, one per key, or update the stored rows that have the same keys.
 
         A stream passes its ``batch_id``, so that a batch delivered again after a restart is stored once.
         """
@@ -59,8 +62,14 @@ class KeyedTable:
         snapshot, changes = self._live_versions()
         older, newer = self._snapshots.read(snapshot), self._changes.read(changes)
         if snapshot and changes:
-            older = older.join(broadcast_if_small(newer.select(*self.key)), list(self.key), "left_anti")
-        if len(changes) > 1:
+            changed_keys = broadcast_if_small(newer.select(*self.key))
+            if self.keep_largest:
+                newer = newer.unionByName(older.join(changed_keys, list(self.key), "left_semi"))
+            older = older.join(changed_keys, list(self.key), "left_anti")
+        if self.keep_largest:
+            values = [F.max(name).alias(name) for name in newer.columns if name not in self.key]
+            newer = newer.groupBy(*self.key).agg(*values)
+        elif len(changes) > 1:
             newer = first_per_group(newer, 1, self.key, [F.desc("version")], "age").drop("age")
         return newer.unionByName(older).drop("version")
 

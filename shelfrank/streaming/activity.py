@@ -28,32 +28,29 @@ class LatestInteractions(LiveTable):
         latest = F.max(F.struct("event_time", "event_id", "is_read", "rating", "is_reviewed"))
         return events.where(has_ids()).groupBy(*PAIR).agg(latest.alias("latest")).select(*PAIR, "latest.*")
 
-    def merged(self, batch: DataFrame) -> DataFrame:
+    def rows_for(self, batch: DataFrame) -> DataFrame:
         return batch
 
 
 class CombinedSignal(LiveTable):
-    """Each pair's combined strength, stored with its three terms so that an event can raise any of them."""
+    """Each pair's combined strength, stored as its three terms so that an event can raise any of them."""
 
-    schema = "user_id bigint, book_id bigint, was_read boolean, was_reviewed boolean, rating double, strength double"
+    schema = "user_id bigint, book_id bigint, was_read boolean, was_reviewed boolean, rating double"
     key = PAIR
+    keep_largest = True
 
     def load(self, history: DataFrame) -> None:
         """Fill the table from past interactions, unless that was done before."""
-        self.table.create(with_strength(pair_feedback(history), COMBINED))
+        self.table.create(self.rows_for(history))
 
     def changes(self, events: DataFrame) -> DataFrame:
-        return events.where(has_ids()).select(*INTERACTION_TYPES)
+        return events.select(*INTERACTION_TYPES)
 
-    def merged(self, batch: DataFrame) -> DataFrame:
-        offered = pair_feedback(batch)
-        stored = self.table.lookup(offered).select(*PAIR, F.struct("*").alias("stored"))
-        terms = {name: F.greatest(name, f"stored.{name}") for name in ("was_read", "was_reviewed", "rating")}
-        raised = with_strength(offered.join(stored, PAIR, "left").withColumns(terms), COMBINED)
-        return raised.where(~F.col("strength").eqNullSafe(F.col("stored.strength")))
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        return with_strength(pair_feedback(batch), COMBINED)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*PAIR, "strength")
+        return with_strength(self.table.read(), COMBINED).select(*PAIR, "strength")
 
 
 class EligibleUsers(LiveTable):
@@ -70,7 +67,7 @@ class EligibleUsers(LiveTable):
         reads = events.where(has_ids() & is_read()).select("event_id", "user_id", "event_time")
         return reads.dropDuplicates()
 
-    def merged(self, batch: DataFrame) -> DataFrame:
+    def rows_for(self, batch: DataFrame) -> DataFrame:
         counts = batch.groupBy("user_id").agg(F.count("*").alias("n_reads"))
         earliest = first_per_group(batch, self._min_reads, ["user_id"], ["event_time"])
         parts = self.table.lookup(counts)
@@ -101,7 +98,7 @@ class WeeklyPopularBooks(LiveTable):
         reads = events.where(has_ids() & is_read()).select(utc_week_start("event_time").alias("week_start"), *PAIR)
         return reads.dropDuplicates().groupBy("week_start", "book_id").agg(F.count("*").alias("n_readers"))
 
-    def merged(self, batch: DataFrame) -> DataFrame:
+    def rows_for(self, batch: DataFrame) -> DataFrame:
         charted = self.table.lookup(batch.select("week_start").distinct()).select("week_start", F.inline("chart"))
         counts = batch.unionByName(charted).groupBy("week_start", "book_id")
         counts = counts.agg(F.max("n_readers").alias("n_readers"))

@@ -28,9 +28,10 @@ class LiveTable(ABC):
 
     schema: ClassVar[str]
     key: ClassVar[Sequence[str]]
+    keep_largest: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, self.keep_largest)
         self._progress = f"{folder}/progress"
         self._scratch = new_folder(spark)
 
@@ -39,7 +40,7 @@ class LiveTable(ABC):
         """The streaming part: what is new in the events, with Spark keeping any state."""
 
     @abstractmethod
-    def merged(self, batch: DataFrame) -> DataFrame:
+    def rows_for(self, batch: DataFrame) -> DataFrame:
         """The batch part: the new rows of the table for one batch of :meth:`changes`."""
 
     def read(self) -> DataFrame:
@@ -49,7 +50,7 @@ class LiveTable(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of :meth:`changes`."""
         # Spark commits a batch's state as it computes the batch, so that must happen once and in full.
-        self.table.upsert(self.merged(write_parquet(batch, self._scratch)), batch_id)
+        self.table.upsert(self.rows_for(write_parquet(batch, self._scratch)), batch_id)
 
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start following ``events``, for example with ``processingTime="1 minute"``."""

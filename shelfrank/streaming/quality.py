@@ -31,7 +31,7 @@ class DailyRatingError(LiveTable):
         day = utc_date("event_time").alias("event_day")
         return rated_rows(events).select("event_id", *PAIR, "rating", day).dropDuplicates(["event_id"])
 
-    def merged(self, batch: DataFrame) -> DataFrame:
+    def rows_for(self, batch: DataFrame) -> DataFrame:
         error = F.col("predicted_rating") - F.col("rating")
         terms = self._model.predict(batch, keep_cold=True).select(
             "event_day",
@@ -79,7 +79,7 @@ class LiveRankingMetrics(LiveTable):
     def changes(self, events: DataFrame) -> DataFrame:
         return relevant_pairs(events)
 
-    def merged(self, batch: DataFrame) -> DataFrame:
+    def rows_for(self, batch: DataFrame) -> DataFrame:
         users = broadcast_if_small(batch.select("user_id").distinct())
         lists, known = (table.read().join(users, "user_id", "left_semi") for table in (self._lists, self.table))
         per_list = user_hits(lists, batch, RUN).unionByName(known).groupBy(*self.key)
