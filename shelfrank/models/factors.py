@@ -43,14 +43,15 @@ class FactorModel:
         sides = {kind: self._side(kind).select(F.col(f"{kind}_id").alias("id"), "features") for kind in KINDS}
         return labelled_union(sides, "kind")
 
-    def predict(self, pairs: DataFrame, keep_cold: bool = False) -> DataFrame:
+    def predict(self, pairs: DataFrame, keep_cold: bool = False, sized_by: DataFrame | None = None) -> DataFrame:
         """Add the unclipped ``predicted_rating``, a double.
 
-        Rows with an unknown user or book are dropped, or get a null prediction with ``keep_cold``.
+        Rows with an unknown user or book are dropped, or get a null prediction with ``keep_cold``. If
+        ``pairs`` is costly to compute, ``sized_by`` can be the rows that it is made from, to find hot ids in.
         """
         users, books = (self._side(kind).select(f"{kind}_id", "features") for kind in KINDS)
-        how = "left" if keep_cold else "inner"
-        joined = join_both_ends(pairs, users, books, count_each(users, books), how, vector_row_bytes(self.rank))
+        how, row_bytes = "left" if keep_cold else "inner", vector_row_bytes(self.rank)
+        joined = join_both_ends(pairs, users, books, count_each(users, books), how, row_bytes, sized_by)
         prediction = dot("user_features", "book_features", self.rank)
         return joined.select(*pairs.columns, prediction.alias("predicted_rating"))
 

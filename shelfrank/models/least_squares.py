@@ -9,7 +9,7 @@ one copy per block that needs it, and checkpoints its result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -32,8 +32,8 @@ from shelfrank.runtime import cached, checkpointed
 _SOLVED_TYPE = from_arrow_schema(SOLVED_SCHEMA)
 
 # Bounds on the ratings of one block, as multiples of the slice size.
-_MIN_BLOCK_SLICES = 0.5
-_MAX_BLOCK_SLICES = 10
+_SMALLEST_BLOCK = 0.5
+_LARGEST_BLOCK = 10
 
 
 def fold_in(ratings: DataFrame, books: DataFrame, ridge: Ridge) -> DataFrame:
@@ -41,8 +41,8 @@ def fold_in(ratings: DataFrame, books: DataFrame, ridge: Ridge) -> DataFrame:
 
     Returns ``user_id``, ``n_ratings``, ``features`` and ``squared_error``.
     """
-    blocks = _Blocks(_of_known_books(ratings, books))
-    return _as_side(blocks.solve(blocks.histories("user"), blocks.with_routes(books), ridge), "user")
+    layout = _Layout(_of_known_books(ratings, books))
+    return _as_vectors(layout.side("user").solve(layout.routed(books), ridge), "user")
 
 
 def alternate(ratings: DataFrame, books: DataFrame, ridge: Ridge, iterations: int) -> list[FactorModel]:
@@ -53,14 +53,14 @@ def alternate(ratings: DataFrame, books: DataFrame, ridge: Ridge, iterations: in
     """
     if iterations < 1:
         raise ValueError("ALS needs at least one iteration.")
-    blocks = _Blocks(_of_known_books(ratings, books))
-    by_user, by_book = blocks.histories("user"), blocks.histories("book")
-    books, models = blocks.with_routes(books), []
-    with cached(by_user, by_book):
+    layout = _Layout(_of_known_books(ratings, books))
+    user_side, book_side = layout.side("user"), layout.side("book")
+    books, models = layout.routed(books), []
+    with cached(user_side.histories, book_side.histories):
         for _ in range(iterations):
-            users = blocks.solve(by_user, books, ridge)
-            books = blocks.solve(by_book, users, ridge)
-            models.append(FactorModel(_as_side(users, "user"), _as_side(books, "book"), ridge.rank))
+            users = user_side.solve(books, ridge)
+            books = book_side.solve(users, ridge)
+            models.append(FactorModel(_as_vectors(users, "user"), _as_vectors(books, "book"), ridge.rank))
     return models
 
 
@@ -72,80 +72,106 @@ def random_start(ratings: DataFrame, rank: int, seed: int) -> DataFrame:
     return ratings.select("book_id").distinct().withColumn("features", features)
 
 
-class _Blocks:
-    """Assigns every rating to one block on the user side and one on the book side."""
+@dataclass(frozen=True)
+class _Side:
+    """The users or the books, ready to be solved.
+
+    Attributes:
+        histories: one row per id, or per slice of one, partitioned by ``block``. A whole history carries
+            ``needed_in``, the blocks of the other side that need its vector.
+        sliced_routes: ``needed_in`` for the sliced ids, if there are any.
+    """
+
+    histories: DataFrame
+    sliced_routes: DataFrame | None
+    n_tasks: int
+
+    def solve(self, partners: DataFrame, ridge: Ridge) -> DataFrame:
+        """Solve every history against ``partners``, which hold ``id``, ``features`` and ``needed_in``."""
+        if ridge.alpha is not None:
+            ridge = replace(ridge, gram=_gram(partners, ridge.rank))
+
+        def solve_block(block_histories: pa.Table, block_partners: pa.Table) -> pa.Table:
+            return ridge.solve_block(block_histories, block_partners)
+
+        def solve_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield ridge.solve_slices(slices)
+
+        sent = partners.select(F.explode("needed_in").alias("block"), "id", "features")
+        blocks = self.histories.groupBy("block").cogroup(sent.repartitionById(self.n_tasks, "block").groupBy("block"))
+        solved = checkpointed(blocks.applyInArrow(solve_block, _SOLVED_TYPE))
+        if self.sliced_routes is None:
+            return solved
+        is_slice = F.size("moments") > 0
+        rejoined = solved.where(is_slice).groupBy("id").applyInArrow(solve_slices, _SOLVED_TYPE)
+        rejoined = rejoined.drop("needed_in").join(self.sliced_routes, "id")
+        return solved.where(~is_slice).unionByName(checkpointed(rejoined))
+
+
+class _Layout:
+    """Assigns every rating to a slice and a block, once for its user and once for its book."""
 
     def __init__(self, ratings: DataFrame) -> None:
-        spark, stored = ratings.sparkSession, checkpointed(ratings.select(*PAIR, F.col("rating").cast("double")))
+        spark = ratings.sparkSession
+        rows_per_slice = Limits.of(spark).rows_per_slice
+        stored = checkpointed(ratings.select(*PAIR, F.col("rating").cast("double")))
         per_kind = degrees(stored).groupBy("kind").agg(F.sum("degree").alias("n"), F.max("degree").alias("longest"))
-        sizes, rows_per_slice = per_kind.collect(), Limits.of(spark).rows_per_slice
+        sizes = per_kind.collect()
         self._sliced_kinds = {row.kind for row in sizes if row.longest > rows_per_slice}
 
-        n_slices = sizes[0].n / rows_per_slice if sizes else 0
-        to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil(n_slices / _MIN_BLOCK_SLICES))
-        self._n_blocks = max(to_fill_cores, ceil(n_slices / _MAX_BLOCK_SLICES), 1)
-        self._n_tasks = min(self._n_blocks, MAX_TASKS)
+        volume = sizes[0].n / rows_per_slice if sizes else 0
+        to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil(volume / _SMALLEST_BLOCK))
+        n_blocks = max(to_fill_cores, ceil(volume / _LARGEST_BLOCK), 1)
+        self._n_tasks = min(n_blocks, MAX_TASKS)
 
         self._ratings = stored
         for kind in KINDS:
-            key, n_parts = f"{kind}_id", F.lit(1)
+            key, n_slices = f"{kind}_id", F.lit(1)
             if kind in self._sliced_kinds:
                 self._ratings = with_slice_count(self._ratings, checkpointed(hot_keys(stored, key)), key)
-                n_parts = F.col("n_slices")
+                n_slices = F.col("n_slices")
             # The slice is null for a history that stays whole.
-            part = F.when(n_parts > 1, bucket_of(n_parts, f"{PARTNER[kind]}_id"))
-            placement = {f"{kind}_slice": part, f"{kind}_block": bucket_of(self._n_blocks, key, part)}
+            part = F.when(n_slices > 1, bucket_of(n_slices, f"{PARTNER[kind]}_id"))
+            placement = {f"{kind}_slice": part, f"{kind}_block": bucket_of(n_blocks, key, part)}
             self._ratings = self._ratings.withColumns(placement).drop("n_slices")
 
-    def histories(self, kind: str) -> DataFrame:
-        """One row per user or book, or per slice of one, with the blocks that will need its vector."""
-        partner = PARTNER[kind]
-        grouped = self._ratings.repartitionById(self._n_tasks, f"{kind}_block")
-        grouped = grouped.groupBy(f"{kind}_block", f"{kind}_id", f"{kind}_slice").agg(
-            F.sort_array(F.collect_list(F.struct(f"{partner}_id", "rating"))).alias("history"),
-            F.collect_set(f"{partner}_block").alias("needed_in"),
+    def side(self, kind: str) -> _Side:
+        """Group the ratings into the histories of the users or of the books."""
+        ratings, is_slice = self._seen_from(kind), F.col("slice").isNotNull()
+        history = F.sort_array(F.collect_list(F.struct("partner", "rating")))
+        histories = (
+            ratings.repartitionById(self._n_tasks, "block")
+            .groupBy("block", "id", "slice")
+            .agg(
+                history["partner"].alias("partners"),
+                history["rating"].alias("ratings"),
+                F.collect_set(F.when(~is_slice, F.col("partner_block"))).alias("needed_in"),
+            )
+            .sortWithinPartitions("block")
         )
-        return grouped.select(
-            F.col(f"{kind}_block").alias("block"),
-            F.col(f"{kind}_id").alias("id"),
-            F.col(f"{kind}_slice").isNotNull().alias("is_slice"),
-            F.col(f"history.{partner}_id").alias("partners"),
-            F.col("history.rating").alias("ratings"),
-            "needed_in",
-        ).sortWithinPartitions("block")
-
-    def with_routes(self, books: DataFrame) -> DataFrame:
+        sliced_routes = checkpointed(_routes(ratings.where(is_slice))) if kind in self._sliced_kinds else None
+        return _Side(histories, sliced_routes, self._n_tasks)
+
+    def routed(self, books: DataFrame) -> DataFrame:
         """The starting book vectors, each with the user blocks that need it."""
-        routes = self._ratings.groupBy("book_id").agg(F.collect_set("user_block").alias("needed_in"))
-        return books.join(routes, "book_id").withColumnRenamed("book_id", "id")
+        return books.withColumnRenamed("book_id", "id").join(_routes(self._seen_from("book")), "id")
 
-    def solve(self, histories: DataFrame, partners: DataFrame, ridge: Ridge) -> DataFrame:
-        """Solve every history against its partners' vectors."""
-        if ridge.alpha is not None:
-            ridge = replace(ridge, gram=_gram(partners, ridge.rank))
+    def _seen_from(self, kind: str) -> DataFrame:
+        own = [F.col(f"{kind}_{name}").alias(name) for name in ("id", "slice", "block")]
+        partner = F.col(f"{PARTNER[kind]}_id").alias("partner")
+        return self._ratings.select(*own, partner, F.col(f"{PARTNER[kind]}_block").alias("partner_block"), "rating")
 
-        def solve_block(block_histories: pa.Table, block_partners: pa.Table) -> pa.Table:
-            return ridge.solve_block(block_histories, block_partners)
-
-        def solve_slices(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return ridge.solve_slices(slices)
 
-        sent = partners.select(F.explode("needed_in").alias("block"), "id", "features")
-        sent = sent.repartitionById(self._n_tasks, "block")
-        met = histories.groupBy("block").cogroup(sent.groupBy("block"))
-        solved = checkpointed(met.applyInArrow(solve_block, _SOLVED_TYPE))
-        if not self._sliced_kinds:
-            return solved
-        is_slice = F.size("moments") > 0
-        joined_up = solved.where(is_slice).groupBy("id").applyInArrow(solve_slices, _SOLVED_TYPE)
-        return solved.where(~is_slice).unionByName(checkpointed(joined_up))
+def _routes(ratings: DataFrame) -> DataFrame:
+    blocks = ratings.select("id", "partner_block").distinct()
+    return blocks.groupBy("id").agg(F.collect_list("partner_block").alias("needed_in"))
 
 
 def _of_known_books(ratings: DataFrame, books: DataFrame) -> DataFrame:
     return lookup_join(ratings, books.select("book_id"), "book_id", books.count(), "left_semi")
 
 
-def _as_side(solved: DataFrame, kind: str) -> DataFrame:
+def _as_vectors(solved: DataFrame, kind: str) -> DataFrame:
     return solved.select(F.col("id").alias(f"{kind}_id"), "n_ratings", "features", "squared_error")
 
 

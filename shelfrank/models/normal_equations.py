@@ -47,7 +47,7 @@ class Ridge:
         vectors = to_matrix(partners["features"], self.rank)
         partner_rows = np.searchsorted(np.asarray(partners["id"]), list_values(histories["partners"]))
         ratings, lengths = list_values(histories["ratings"]), list_lengths(histories["ratings"])
-        starts, is_slice = np.cumsum(lengths) - lengths, np.asarray(histories["is_slice"])
+        starts, is_slice = np.cumsum(lengths) - lengths, np.asarray(histories["slice"].is_valid())
 
         features, errors = np.empty((len(lengths), self.rank)), np.empty(len(lengths))
         slice_moments = np.empty((is_slice.sum(), self.rank + 1, self.rank + 1))
@@ -62,18 +62,16 @@ class Ridge:
         columns = [histories["id"], histories["needed_in"], lengths, from_matrix(features), errors, kept_moments]
         return pa.table(columns, schema=SOLVED_SCHEMA)
 
-    def solve_slices(self, slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve_slices(self, slices: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
         """Add up the slices of one history as they stream by, and solve the whole."""
         side = self.rank + 1
-        moments, n_ratings, needed_in = np.zeros(side**2), 0, np.empty(0, np.int32)
+        moments, n_ratings = np.zeros(side**2), 0
         for batch in slices:
             moments += to_matrix(batch["moments"], side**2).sum(axis=0)
             n_ratings += np.asarray(batch["n_ratings"]).sum()
-            needed_in = np.union1d(needed_in, list_values(batch["needed_in"]))
         features, errors = self._solve(moments.reshape(1, side, side), n_ratings)
-        blocks, no_moments = from_matrix(needed_in[None]), from_matrix(np.empty((1, 0)))
-        columns = [batch["id"][:1], blocks, [n_ratings], from_matrix(features), errors, no_moments]
-        yield pa.record_batch(columns, schema=SOLVED_SCHEMA)
+        columns = [batch["id"][:1], [[]], [n_ratings], from_matrix(features), errors, [[]]]
+        return pa.record_batch(columns, schema=SOLVED_SCHEMA)
 
     def _moments(self, vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
         if self.alpha is not None:

@@ -75,20 +75,31 @@ def cold_start(training: DataFrame, relevant: DataFrame) -> DataFrame:
 
 def list_audit(run_lists: DataFrame, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Per run, the users whose delivered list is short, long, badly numbered, repetitive or has seen books."""
-    entries = run_lists.groupBy("run_id", *PAIR, "rank_order").agg(F.count("*").alias("copies"))
-    per_list = (
-        entries.join(_flagged(distinct_pairs(seen), "is_seen"), PAIR, "left")
-        .groupBy("run_id", "user_id")
+    one_list = ["run_id", "user_id"]
+    entries = run_lists.groupBy(*one_list, "book_id", "rank_order").count()
+    books = entries.groupBy(*one_list, "book_id").agg(F.count("*").alias("n"), F.sum("count").alias("n_rows"))
+    book_facts = (
+        books.join(_flagged(distinct_pairs(seen), "is_seen"), PAIR, "left")
+        .groupBy(*one_list)
         .agg(
-            F.count("*").alias("n"),
-            F.sum("copies").alias("n_rows"),
-            F.count_distinct("book_id").alias("n_books"),
-            F.count_distinct("rank_order").alias("n_ranks"),
-            F.min("rank_order").alias("first_rank"),
-            F.max("rank_order").alias("last_rank"),
+            F.sum("n").alias("n"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_books"),
             F.count("is_seen").alias("n_seen"),
         )
     )
+    # Ranks are counted as bits of 64-bit words, so a list of a hundred shuffles two rows and not a hundred.
+    words = run_lists.groupBy(*one_list, F.shiftright("rank_order", 6)).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, rank_order & 63)))").alias("n_ranks"),
+        F.min("rank_order").alias("first_rank"),
+        F.max("rank_order").alias("last_rank"),
+    )
+    rank_facts = words.groupBy(*one_list).agg(
+        F.sum("n_ranks").alias("n_ranks"),
+        F.min("first_rank").alias("first_rank"),
+        F.max("last_rank").alias("last_rank"),
+    )
+    per_list = book_facts.join(rank_facts, one_list)
     n = F.col("n")
     return per_list.groupBy("run_id").agg(
         F.count("*").alias("n_users"),

@@ -51,7 +51,7 @@ def in_rank_order(value: Column) -> Column:
 def usable_scores(nested: DataFrame) -> DataFrame:
     """The entries of outside candidate lists that have a book and a score, each book at its highest."""
     score = F.col("predicted_rating")
-    # Moving the lists while each is still one row spares later steps a shuffle of their entries.
+    # The lists are spread while each is still one row; grouping their entries then needs no shuffle.
     entries = flatten(nested.repartition("user_id"))
     usable = entries.where(F.col("book_id").isNotNull() & score.isNotNull() & ~F.isnan(score))
     return usable.groupBy(*PAIR).agg(F.max(score).alias("predicted_rating"))

@@ -18,6 +18,10 @@ class SignalWeights:
     review: float = 1.0
     rating: float = 1.0
 
+    def __post_init__(self) -> None:
+        if min(self.read, self.review, self.rating) < 0:
+            raise ValueError(f"Weights can't be negative: {self}")
+
     def strength(self) -> Column:
         """The strength of a row of :func:`pair_feedback`. Columns without weight are not read."""
         terms = (
@@ -34,17 +38,30 @@ COMBINED = SignalWeights()
 
 def pair_feedback(interactions: DataFrame) -> DataFrame:
     """One row per pair: ``was_read``, ``was_reviewed`` and the highest valid ``rating``, from any rows."""
-    return (
-        interactions.where(has_ids())
-        .groupBy(*PAIR)
-        .agg(
-            F.bool_or(is_read()).alias("was_read"),
-            F.bool_or(is_reviewed()).alias("was_reviewed"),
-            F.max(valid_rating()).alias("rating"),
-        )
+    return merge_feedback(row_feedback(interactions))
+
+
+def row_feedback(interactions: DataFrame) -> DataFrame:
+    """The columns of :func:`pair_feedback` for each row on its own."""
+    return interactions.where(has_ids()).select(
+        *PAIR, is_read().alias("was_read"), is_reviewed().alias("was_reviewed"), valid_rating().alias("rating")
     )
 
 
+def merge_feedback(feedback: DataFrame) -> DataFrame:
+    """Reduce feedback rows to one per pair. Their order and repetition make no difference."""
+    return feedback.groupBy(*PAIR).agg(
+        F.bool_or("was_read").alias("was_read"),
+        F.bool_or("was_reviewed").alias("was_reviewed"),
+        F.max("rating").alias("rating"),
+    )
+
+
+def pair_strengths(interactions: DataFrame, weights: SignalWeights) -> DataFrame:
+    """The pairs with a positive ``strength``. Rows that add nothing to it are dropped before the shuffle."""
+    return with_strength(merge_feedback(with_strength(row_feedback(interactions), weights)), weights)
+
+
 def with_strength(feedback: DataFrame, weights: SignalWeights) -> DataFrame:
-    """Add ``strength`` to :func:`pair_feedback`, keeping the pairs where it is positive."""
+    """Add ``strength`` to feedback rows, keeping those where it is positive."""
     return feedback.withColumn("strength", weights.strength()).where(F.col("strength") > 0)

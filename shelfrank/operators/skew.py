@@ -70,6 +70,7 @@ def join_both_ends(
     sizes: Sequence[int],
     how: str = "inner",
     row_bytes: int = NARROW_ROW_BYTES,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join pairs to a table of users and a table of books, whose rows ``sizes`` bounds in that order.
 
@@ -79,7 +80,7 @@ def join_both_ends(
     for kind, lookup, size in zip(KINDS, (users, books), sizes):
         key = f"{kind}_id"
         prefixed = lookup.withColumnsRenamed({name: f"{kind}_{name}" for name in lookup.columns if name != key})
-        joined = lookup_join(joined, prefixed, key, size, how, row_bytes, sized_by=pairs)
+        joined = lookup_join(joined, prefixed, key, size, how, row_bytes, pairs if sized_by is None else sized_by)
     return joined
 
 

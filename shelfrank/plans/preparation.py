@@ -19,8 +19,7 @@ def clean_ratings(spark: SparkSession, data: Tables) -> DataFrame:
 
 def implicit_signal(spark: SparkSession, data: Tables) -> DataFrame:
     """Give each pair a point for being read and a point for being reviewed, as the implicit model's input."""
-    feedback = signals.pair_feedback(read_table(spark, data, "interactions"))
-    return signals.with_strength(feedback, signals.IMPLICIT).drop("rating")
+    return signals.pair_strengths(read_table(spark, data, "interactions"), signals.IMPLICIT).drop("rating")
 
 
 def combined_signal(
@@ -32,9 +31,8 @@ def combined_signal(
     rating_weight: float = 1.0,
 ) -> DataFrame:
     """Blend reading, reviewing and a fifth of the rating into one strength, as the combined model's input."""
-    feedback = signals.pair_feedback(read_table(spark, data, "interactions"))
     weights = signals.SignalWeights(read_weight, review_weight, rating_weight)
-    return signals.with_strength(feedback, weights).select(*PAIR, "strength")
+    return signals.pair_strengths(read_table(spark, data, "interactions"), weights).select(*PAIR, "strength")
 
 
 def compact_id_index(spark: SparkSession, data: Tables) -> DataFrame:

@@ -92,6 +92,7 @@ def approx_recommend_all_users(
 
 def predict_known_pairs(spark: SparkSession, data: Tables, *, rank: int = SAVED_RANK) -> DataFrame:
     """Score every pair of the interactions with the saved model, dropping those that it can't score."""
-    pairs = pair_feedback(read_table(spark, data, "interactions")).select(*PAIR, F.col("rating").cast("float"))
-    scored = FactorModel.load(spark, data, rank).predict(pairs)
+    interactions = read_table(spark, data, "interactions")
+    pairs = pair_feedback(interactions).select(*PAIR, F.col("rating").cast("float"))
+    scored = FactorModel.load(spark, data, rank).predict(pairs, sized_by=interactions)
     return scored.withColumn("predicted_rating", F.col("predicted_rating").cast("float"))

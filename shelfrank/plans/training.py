@@ -14,7 +14,7 @@ from shelfrank.models.normal_equations import Ridge
 from shelfrank.operators.cleaning import distinct_users, highest_ratings, rated_rows, with_float_rating
 from shelfrank.operators.graph import degrees
 from shelfrank.operators.ranking import CANDIDATE_DEPTH, LIST_LENGTH
-from shelfrank.operators.signals import COMBINED, IMPLICIT, SignalWeights, pair_feedback, with_strength
+from shelfrank.operators.signals import COMBINED, IMPLICIT, SignalWeights, pair_strengths
 from shelfrank.operators.splitting import TRAINING_TABLES, training_ratings, training_rows
 from shelfrank.runtime import output_folder
 from shelfrank.sources.sinks import write_parquet
@@ -33,7 +33,7 @@ def train_implicit_als(
     spark: SparkSession, data: Tables, *, output_dir: str | None = None, settings: AlsSettings = IMPLICIT_SETTINGS
 ) -> DataFrame:
     """Fit and save a model of reading and reviewing; return each vector with the pairs behind it."""
-    trainer = AlsTrainer(with_strength(pair_feedback(read_table(spark, data, "train")), IMPLICIT), "strength")
+    trainer = AlsTrainer(pair_strengths(read_table(spark, data, "train"), IMPLICIT), "strength")
     return _fit_and_save(trainer, settings, output_folder(spark, output_dir), "n_pairs")
 
 
@@ -78,7 +78,7 @@ def combined_als_recommendations(
 ) -> DataFrame:
     """Train on reading, reviewing and ratings together and list each test user's best unseen books."""
     splits = read_splits(spark, data, TRAINING_TABLES["test"])
-    model = fit_als(with_strength(pair_feedback(training_rows(splits, "test")), weights), settings, "strength")
+    model = fit_als(pair_strengths(training_rows(splits, "test"), weights), settings, "strength")
     return _save_and_recommend(model, splits["test_observed"].where(has_ids()), output_dir, k, depth)
 
 

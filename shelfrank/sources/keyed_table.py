@@ -1,8 +1,8 @@
-"""A Parquet table whose rows can be replaced by key without rewriting it."""
+"""A Parquet table whose rows can be updated by key without rewriting it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,8 @@ class KeyedTable:
     Attributes:
         schema: the columns, in DDL notation.
         key: the columns that identify a row; never null.
-        keep_largest: an upsert raises each value of a stored row instead of replacing the row. Such a table
-            can be updated without being read.
+        combine: reduces any rows to one per key, for example by sums, so that a table can be added to without
+            being read. Without it, a key's newest row replaces the others.
         snapshot_every: how many upserts may pile up before they are folded into a new snapshot.
     """
 
@@ -32,7 +32,7 @@ class KeyedTable:
     path: str
     schema: str
     key: Sequence[str]
-    keep_largest: bool = False
+    combine: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 32
 
     def exists(self) -> bool:
@@ -44,15 +44,16 @@ class KeyedTable:
         if not self.exists():
             self._snapshots.write(rows, 0)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch has been stored."""
+        return self._latest_version() > batch_id
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert ``rows``, one per key, or update the stored rows that have the same keys.
 
-        A stream passes its ``batch_id``, so that a batch delivered again after a restart is stored once.
+        A stream passes its ``batch_id``, so that :meth:`has_batch` knows the batch after a restart.
         """
-        latest = self._latest_version()
-        version = latest + 1 if batch_id is None else batch_id + 1
-        if version <= latest:
-            return
+        version = (self._latest_version() if batch_id is None else batch_id) + 1
         self._changes.write(rows, version)
         if len(self._live_versions()[1]) >= self.snapshot_every:
             self._snapshots.write(self.read(), version)
@@ -63,15 +64,14 @@ class KeyedTable:
         older, newer = self._snapshots.read(snapshot), self._changes.read(changes)
         if snapshot and changes:
             changed_keys = broadcast_if_small(newer.select(*self.key))
-            if self.keep_largest:
+            if self.combine:
                 newer = newer.unionByName(older.join(changed_keys, list(self.key), "left_semi"))
             older = older.join(changed_keys, list(self.key), "left_anti")
-        if self.keep_largest:
-            values = [F.max(name).alias(name) for name in newer.columns if name not in self.key]
-            newer = newer.groupBy(*self.key).agg(*values)
+        if self.combine and len(snapshot + changes) > 1:
+            newer = self.combine(newer.drop("version"))
         elif len(changes) > 1:
             newer = first_per_group(newer, 1, self.key, [F.desc("version")], "age").drop("age")
-        return newer.unionByName(older).drop("version")
+        return older.drop("version").unionByName(newer.drop("version"))
 
     def lookup(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with ``rows``, which should be unique by key and cheap to count."""

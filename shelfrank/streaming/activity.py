@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import PAIR, has_ids, is_read
 from shelfrank.functions.reporting import utc_week_start
-from shelfrank.operators.ranking import LIST_LENGTH, in_rank_order
-from shelfrank.operators.signals import COMBINED, pair_feedback, with_strength
+from shelfrank.operators.ranking import LIST_LENGTH
+from shelfrank.operators.signals import COMBINED, merge_feedback, row_feedback, with_strength
 from shelfrank.operators.skew import first_per_group
 from shelfrank.operators.splitting import MIN_READS
-from shelfrank.schemas import INTERACTION_TYPES
-from shelfrank.streaming.live_table import LiveTable
+from shelfrank.streaming.live_table import LiveTable, first_arrivals
 
 
 class LatestInteractions(LiveTable):
@@ -24,12 +23,12 @@ class LatestInteractions(LiveTable):
     )
     key = PAIR
 
-    def changes(self, events: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("event_time", "event_id", "is_read", "rating", "is_reviewed"))
-        return events.where(has_ids()).groupBy(*PAIR).agg(latest.alias("latest")).select(*PAIR, "latest.*")
+    def arrivals(self, events: DataFrame) -> DataFrame:
+        return events.where(has_ids()).drop("arrived_at")
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        return batch
+    def combine(self, rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("event_time", "event_id", "is_read", "rating", "is_reviewed"))
+        return rows.groupBy(*PAIR).agg(latest.alias("latest")).select(*PAIR, "latest.*")
 
 
 class CombinedSignal(LiveTable):
@@ -37,17 +36,16 @@ class CombinedSignal(LiveTable):
 
     schema = "user_id bigint, book_id bigint, was_read boolean, was_reviewed boolean, rating double"
     key = PAIR
-    keep_largest = True
 
     def load(self, history: DataFrame) -> None:
         """Fill the table from past interactions, unless that was done before."""
-        self.table.create(self.rows_for(history))
+        self.table.create(self.combine(self.arrivals(history)))
 
-    def changes(self, events: DataFrame) -> DataFrame:
-        return events.select(*INTERACTION_TYPES)
+    def arrivals(self, events: DataFrame) -> DataFrame:
+        return with_strength(row_feedback(events), COMBINED).drop("strength")
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        return with_strength(pair_feedback(batch), COMBINED)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return merge_feedback(rows)
 
     def read(self) -> DataFrame:
         return with_strength(self.table.read(), COMBINED).select(*PAIR, "strength")
@@ -63,18 +61,19 @@ class EligibleUsers(LiveTable):
         super().__init__(spark, folder)
         self._min_reads = min_reads
 
-    def changes(self, events: DataFrame) -> DataFrame:
-        reads = events.where(has_ids() & is_read()).select("event_id", "user_id", "event_time")
-        return reads.dropDuplicates()
+    def arrivals(self, events: DataFrame) -> DataFrame:
+        return first_arrivals(events.where(has_ids() & is_read()).select("event_id", "user_id", "event_time"))
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy("user_id").agg(F.count("*").alias("n_reads"))
-        earliest = first_per_group(batch, self._min_reads, ["user_id"], ["event_time"])
-        parts = self.table.lookup(counts)
-        for part in (counts, earliest.select("user_id", F.array("event_time").alias("first_reads"))):
-            parts = parts.unionByName(part, allowMissingColumns=True)
+    def contributions(self, batch: DataFrame) -> DataFrame:
+        reads = self.staged(batch)
+        counts = reads.groupBy("user_id").agg(F.count("*").alias("n_reads"))
+        earliest = first_per_group(reads, self._min_reads, ["user_id"], ["event_time"])
+        times = earliest.select("user_id", F.array("event_time").alias("first_reads"))
+        return counts.unionByName(times, allowMissingColumns=True)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
         first_reads = F.slice(F.sort_array(F.flatten(F.collect_list("first_reads"))), 1, self._min_reads)
-        return parts.groupBy("user_id").agg(F.sum("n_reads").alias("n_reads"), first_reads.alias("first_reads"))
+        return rows.groupBy("user_id").agg(F.sum("n_reads").alias("n_reads"), first_reads.alias("first_reads"))
 
     def read(self) -> DataFrame:
         eligible = self.table.read().where(F.col("n_reads") >= self._min_reads)
@@ -82,29 +81,22 @@ class EligibleUsers(LiveTable):
 
 
 class WeeklyPopularBooks(LiveTable):
-    """Each UTC week's most-read books by distinct readers, stored as one chart per week.
-
-    Counts only rise, so a week's new chart is among its old chart and the books that the batch counted.
-    """
+    """Each book's distinct readers per UTC week, read as a chart. All are kept, as a late event can lift any."""
 
-    schema = "week_start date, chart array<struct<book_id: bigint, n_readers: bigint>>"
-    key = ("week_start",)
+    schema = "week_start date, book_id bigint, n_readers bigint"
+    key = ("week_start", "book_id")
 
     def __init__(self, spark: SparkSession, folder: str, n_books: int = LIST_LENGTH) -> None:
         super().__init__(spark, folder)
         self._n_books = n_books
 
-    def changes(self, events: DataFrame) -> DataFrame:
+    def arrivals(self, events: DataFrame) -> DataFrame:
         reads = events.where(has_ids() & is_read()).select(utc_week_start("event_time").alias("week_start"), *PAIR)
-        return reads.dropDuplicates().groupBy("week_start", "book_id").agg(F.count("*").alias("n_readers"))
+        return first_arrivals(reads).select(*self.key, F.lit(1).alias("n_readers"))
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        charted = self.table.lookup(batch.select("week_start").distinct()).select("week_start", F.inline("chart"))
-        counts = batch.unionByName(charted).groupBy("week_start", "book_id")
-        counts = counts.agg(F.max("n_readers").alias("n_readers"))
-        top = first_per_group(counts, self._n_books, ["week_start"], [F.desc("n_readers"), "book_id"])
-        return top.groupBy("week_start").agg(in_rank_order(F.struct("book_id", "n_readers")).alias("chart"))
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(F.sum("n_readers").alias("n_readers"))
 
     def read(self) -> DataFrame:
-        entries = self.table.read().select("week_start", F.posexplode("chart").alias("at", "entry"))
-        return entries.select("week_start", (F.col("at") + 1).alias("rank_order"), "entry.*")
+        charts = first_per_group(self.table.read(), self._n_books, ["week_start"], [F.desc("n_readers"), "book_id"])
+        return charts.select("week_start", "rank_order", "book_id", "n_readers")

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.runtime import is_single_machine, new_folder
@@ -22,39 +23,50 @@ _starting = threading.Lock()
 class LiveTable(ABC):
     """A keyed table in ``<folder>/table``, fed by a stream whose progress is kept in ``<folder>/progress``.
 
-    A batch is stored under its batch number, so one that Spark delivers again after a stop is applied once.
-    Starting again on the same folder resumes; other jobs may read the table at any time.
+    A batch adds its own combined rows without looking up the stored ones. It is stored under its batch number,
+    so one that Spark delivers again after a stop counts once. Starting again on the same folder resumes;
+    other jobs may read the table at any time.
     """
 
     schema: ClassVar[str]
     key: ClassVar[Sequence[str]]
-    keep_largest: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, self.keep_largest)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, self.combine)
         self._progress = f"{folder}/progress"
         self._scratch = new_folder(spark)
 
     @abstractmethod
-    def changes(self, events: DataFrame) -> DataFrame:
-        """The streaming part: what is new in the events, with Spark keeping any state."""
+    def arrivals(self, events: DataFrame) -> DataFrame:
+        """The stream of what the table needs from the events."""
 
     @abstractmethod
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The batch part: the new rows of the table for one batch of :meth:`changes`."""
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows of the table to one per key. Their order and grouping must not matter."""
+
+    def contributions(self, batch: DataFrame) -> DataFrame:
+        """What one batch of :meth:`arrivals` adds, as rows of the table. See :meth:`staged`."""
+        return batch
 
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
         return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of :meth:`changes`."""
-        # Spark commits a batch's state as it computes the batch, so that must happen once and in full.
-        self.table.upsert(self.rows_for(write_parquet(batch, self._scratch)), batch_id)
+        """Store one batch of :meth:`arrivals`."""
+        if self.table.has_batch(batch_id):
+            # Spark rebuilds a batch's state only by computing the batch.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(self.combine(self.contributions(batch)), batch_id)
+
+    def staged(self, batch: DataFrame) -> DataFrame:
+        """A copy of the batch for repeated reading. Computing the batch itself writes the stream's state."""
+        return write_parquet(batch, self._scratch)
 
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start following ``events``, for example with ``processingTime="1 minute"``."""
-        writer = self.changes(events).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.arrivals(events).writeStream.outputMode("update").foreachBatch(self.apply)
         with _state_settings(events.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=self._progress)
 
@@ -64,6 +76,16 @@ class LiveTable(ABC):
         return self.read()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. For update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate merges copies before
+    the shuffle. All rows of a batch get the same timestamp, so a row is new while it has only one.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return stamped.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it has no opinion on. A stream copies them when it starts.

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.feedback import PAIR
+from shelfrank.functions.feedback import PAIR, has_ids, is_relevant
 from shelfrank.functions.reporting import utc_date
 from shelfrank.models.factors import FactorModel
-from shelfrank.operators.cleaning import rated_rows, relevant_pairs
+from shelfrank.operators.cleaning import distinct_users, rated_rows
 from shelfrank.operators.metrics import METRICS_SCHEMA, mean_metrics, user_hits, with_user_metrics
 from shelfrank.operators.ranking import LIST_LENGTH, tidy_run_lists
 from shelfrank.operators.run_analysis import RUN
 from shelfrank.operators.skew import broadcast_if_small
 from shelfrank.sources.keyed_table import KeyedTable
-from shelfrank.streaming.live_table import LiveTable
+from shelfrank.streaming.live_table import LiveTable, first_arrivals
 
 
 class DailyRatingError(LiveTable):
@@ -27,21 +27,22 @@ class DailyRatingError(LiveTable):
         super().__init__(spark, folder)
         self._model = model
 
-    def changes(self, events: DataFrame) -> DataFrame:
+    def arrivals(self, events: DataFrame) -> DataFrame:
         day = utc_date("event_time").alias("event_day")
-        return rated_rows(events).select("event_id", *PAIR, "rating", day).dropDuplicates(["event_id"])
+        return first_arrivals(rated_rows(events).select("event_id", *PAIR, "rating", day))
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
+    def contributions(self, batch: DataFrame) -> DataFrame:
         error = F.col("predicted_rating") - F.col("rating")
-        terms = self._model.predict(batch, keep_cold=True).select(
+        return self._model.predict(self.staged(batch), keep_cold=True).select(
             "event_day",
             F.lit(1).alias("n_rated"),
             error.isNotNull().cast("int").alias("n_scored"),
             (error * error).alias("squared_error"),
             F.abs(error).alias("absolute_error"),
         )
-        days = terms.unionByName(self.table.lookup(batch.select("event_day").distinct())).groupBy("event_day")
-        return days.agg(*(F.sum(name).alias(name) for name in terms.columns[1:]))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("event_day").agg(*(F.sum(name).alias(name) for name in rows.drop("event_day").columns))
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -57,7 +58,7 @@ class LiveRankingMetrics(LiveTable):
     """The ranking metrics of stored runs, with the books that users go on to like as ground truth.
 
     The table holds each list's hit ranks and its user's number of relevant books. After every batch, the
-    means per run are stored in ``<folder>/metrics``.
+    means per run are computed from it and stored in ``<folder>/metrics``.
     """
 
     schema = "run_id bigint, user_id bigint, hit_ranks array<int>, n_true bigint"
@@ -74,24 +75,24 @@ class LiveRankingMetrics(LiveTable):
         """Fix the lists to be evaluated and start every run at zero, unless that was done before."""
         self._lists.create(tidy_run_lists(run_lists, self._k))
         runs = self._lists.read().select("run_id").distinct()
-        self._metrics.create(self._means(runs.unionByName(self.table.read(), allowMissingColumns=True)))
+        self._metrics.create(runs.unionByName(self._metrics.read(), allowMissingColumns=True).fillna(0))
+
+    def arrivals(self, events: DataFrame) -> DataFrame:
+        return first_arrivals(events.where(has_ids() & is_relevant()).select(*PAIR))
 
-    def changes(self, events: DataFrame) -> DataFrame:
-        return relevant_pairs(events)
+    def contributions(self, batch: DataFrame) -> DataFrame:
+        newly_relevant = self.staged(batch)
+        lists = self._lists.read().join(broadcast_if_small(distinct_users(newly_relevant)), "user_id", "left_semi")
+        return user_hits(lists, newly_relevant, RUN)
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        users = broadcast_if_small(batch.select("user_id").distinct())
-        lists, known = (table.read().join(users, "user_id", "left_semi") for table in (self._lists, self.table))
-        per_list = user_hits(lists, batch, RUN).unionByName(known).groupBy(*self.key)
+    def combine(self, rows: DataFrame) -> DataFrame:
         hit_ranks = F.sort_array(F.flatten(F.collect_list("hit_ranks")))
-        return per_list.agg(hit_ranks.alias("hit_ranks"), F.sum("n_true").alias("n_true"))
+        return rows.groupBy(*self.key).agg(hit_ranks.alias("hit_ranks"), F.sum("n_true").alias("n_true"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        self._metrics.upsert(self._means(self.table.read()), batch_id)
+        if not self._metrics.has_batch(batch_id):
+            self._metrics.upsert(mean_metrics(with_user_metrics(self.table.read(), self._k), RUN), batch_id)
 
     def read(self) -> DataFrame:
         return self._metrics.read()
-
-    def _means(self, hits: DataFrame) -> DataFrame:
-        return mean_metrics(with_user_metrics(hits, self._k), RUN)

@@ -32,10 +32,16 @@ def test_the_newest_row_wins_before_and_after_a_new_snapshot(spark, stored, tmp_
     assert rows_of(first_view) == [(0, "first"), (9, "untouched")]
 
 
-def test_a_redelivered_batch_is_stored_once(spark, stored):
-    stored.upsert(table(spark, SCHEMA, [(1, "once")]), batch_id=0)
-    stored.upsert(table(spark, SCHEMA, [(1, "twice")]), batch_id=0)
-    assert rows_of(stored.read()) == [(1, "once")]
+def test_a_table_of_sums_counts_every_batch_once_across_snapshots(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    sums = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], add_up, snapshot_every=2)
+    for batch_id in range(5):
+        assert not sums.has_batch(batch_id)
+        sums.upsert(table(spark, sums.schema, [(-1, 10), (batch_id, 1)]), batch_id)
+        assert sums.has_batch(batch_id)
+        assert rows_of(sums.read()) == [(-1, 10 * (batch_id + 1)), *((key, 1) for key in range(batch_id + 1))]
 
 
 def test_a_failed_write_leaves_the_table_whole_and_can_be_repeated(spark, stored):
