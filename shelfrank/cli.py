@@ -20,6 +20,7 @@ from shelfrank.plans import (
     recommending,
     splits,
     training,
+    tuning,
     updates,
 )
 from shelfrank.runtime import start_session
@@ -38,6 +39,7 @@ _JOB_MODULES = (
     training,
     recommending,
     evaluation,
+    tuning,
     experiments,
     updates,
     streaming,

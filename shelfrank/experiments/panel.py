@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from shelfrank.functions.feedback import PAIR, has_ids
-from shelfrank.operators.cleaning import distinct_pairs, distinct_users, rated_rows, relevant_pairs
+from shelfrank.functions.feedback import has_ids, is_rated
+from shelfrank.operators.cleaning import distinct_pairs, distinct_users, relevant_pairs
 from shelfrank.operators.metrics import evaluate
 from shelfrank.operators.ranking import CANDIDATE_DEPTH, LIST_LENGTH
 from shelfrank.runtime import checkpoint_all
@@ -37,26 +38,23 @@ class Panel:
     depth: int = CANDIDATE_DEPTH
 
     @classmethod
-    def of_observed(
-        cls, observed: DataFrame, heldout: DataFrame, k: int = LIST_LENGTH, depth: int = CANDIDATE_DEPTH
+    def of_group(
+        cls, splits: Mapping[str, DataFrame], group: str, k: int = LIST_LENGTH, depth: int = CANDIDATE_DEPTH
     ) -> Panel:
-        """Serve every user of ``observed``; any book they have there is seen."""
-        seen = observed.where(has_ids()).select(*PAIR)
-        return cls(distinct_users(seen), seen, relevant_pairs(heldout), k, depth)
+        """Serve every user of the group's observed half; any book that they have there is seen."""
+        seen = splits[f"{group}_observed"].where(has_ids())
+        return cls(distinct_users(seen), seen, relevant_pairs(splits[f"{group}_heldout"]), k, depth)
 
-    @classmethod
-    def of_rated(
-        cls, observed: DataFrame, heldout: DataFrame, k: int = LIST_LENGTH, depth: int = CANDIDATE_DEPTH
-    ) -> Panel:
-        """The ratings-only view, in which a book that a user has but never rated may still be listed."""
-        return cls.of_observed(rated_rows(observed), heldout, k, depth)
+    def ratings_only(self) -> Panel:
+        """The view of an explicit model, in which a book that a user has but never rated may be listed."""
+        return replace(self.serving(is_rated()), seen=self.seen.where(is_rated()))
 
-    def serving(self, rows: DataFrame) -> Panel:
-        """The same panel, serving the users who have a book in ``rows``."""
-        return replace(self, users=distinct_users(rows.where(has_ids())))
+    def serving(self, condition: Column) -> Panel:
+        """The same panel, serving only the users with a seen row that meets ``condition``."""
+        return replace(self, users=distinct_users(self.seen.where(condition)))
 
     def stored(self) -> Panel:
-        """Compute the panel's tables once, before many models are scored on it."""
+        """Compute the finished panel's tables once, before many models are scored on it."""
         users, seen, relevant = checkpoint_all(self.users, distinct_pairs(self.seen), self.relevant)
         return replace(self, users=users, seen=seen, relevant=relevant)
 

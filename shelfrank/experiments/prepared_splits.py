@@ -11,25 +11,14 @@ from pyspark.sql import functions as F
 from shelfrank.experiments.panel import Panel
 from shelfrank.functions.feedback import PAIR, is_relevant
 from shelfrank.functions.reporting import total
-from shelfrank.operators.cleaning import distinct_users, rated_rows, with_float_rating
+from shelfrank.operators.cleaning import distinct_users, highest_ratings, rated_rows, with_float_rating
 from shelfrank.operators.reshape import labelled_union, with_placeholders
-from shelfrank.operators.sampling import Cohort, sample_rows
+from shelfrank.operators.sampling import Cohort, Sampling, sample_rows
 from shelfrank.operators.splitting import TRAINING_TABLES
-from shelfrank.runtime import checkpointed
+from shelfrank.runtime import checkpoint_all
 from shelfrank.schemas import SPLITS
 
 
-@dataclass(frozen=True)
-class Sampling:
-    """The share of raw training rows to keep, the users to keep of validation and of test, and the seeds."""
-
-    train_fraction: float = 0.02
-    cohort_size: int = 5000
-    train_seed: int = 37
-    validation_seed: int = 37
-    test_seed: int = 38
-
-
 @dataclass(frozen=True)
 class PreparedSplits:
     """``rows`` has one row per ``split`` and pair, with its ``rating`` and, if held out, ``is_relevant``."""
@@ -39,7 +28,7 @@ class PreparedSplits:
     @classmethod
     def of(cls, raw: Mapping[str, DataFrame], sampling: Sampling = Sampling()) -> PreparedSplits:
         """Sample train before cleaning it, and cut both halves of a group to one cohort of its raters."""
-        kept = {"train": rated_rows(sample_rows(raw["train"], sampling.train_fraction, sampling.train_seed))}
+        kept = {}
         for group, seed in (("validation", sampling.validation_seed), ("test", sampling.test_seed)):
             halves = {name: rated_rows(raw[name]) for name in (f"{group}_observed", f"{group}_heldout")}
             cohort = Cohort.draw(halves[f"{group}_observed"], sampling.cohort_size, seed)
@@ -47,9 +36,14 @@ class PreparedSplits:
 
         # Relevance is decided on raw rows, so that one row's read flag never meets another row's rating.
         relevance = F.when(F.col("split").endswith("_heldout"), F.bool_or(is_relevant()))
-        pairs = labelled_union(kept, "split").groupBy("split", *PAIR)
-        pairs = pairs.agg(F.max("rating").alias("rating"), relevance.alias("is_relevant"))
-        return cls(checkpointed(with_float_rating(pairs)))
+        cohorts = labelled_union(kept, "split").groupBy("split", *PAIR)
+        cohorts = cohorts.agg(F.max("rating").alias("rating"), relevance.alias("is_relevant"))
+        train = highest_ratings(sample_rows(raw["train"], sampling.train_fraction, sampling.train_seed))
+
+        # Train is stored apart, so that reading a cohort does not scan it.
+        cohorts, train = checkpoint_all(cohorts, train)
+        rows = cohorts.unionByName(train.withColumn("split", F.lit("train")), allowMissingColumns=True)
+        return cls(with_float_rating(rows))
 
     def split(self, *names: str) -> DataFrame:
         """The rows of one or more splits."""

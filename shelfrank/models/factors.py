@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from shelfrank.operators.skew import join_both_ends
 from shelfrank.sources.sinks import write_tables
 from shelfrank.sources.tables import Tables, read_table
 
+log = logging.getLogger(__name__)
+
 # The vector length that scoring jobs expect of a saved model unless they are told otherwise.
 SAVED_RANK = 10
 
@@ -51,7 +54,7 @@ class FactorModel:
         """
         users, books = (self._side(kind).select(f"{kind}_id", "features") for kind in KINDS)
         how, row_bytes = "left" if keep_cold else "inner", vector_row_bytes(self.rank)
-        joined = join_both_ends(pairs, users, books, count_each(users, books), how, row_bytes, sized_by)
+        joined = join_both_ends(pairs, users, books, self._sizes(users), how, row_bytes, sized_by)
         prediction = dot("user_features", "book_features", self.rank)
         return joined.select(*pairs.columns, prediction.alias("predicted_rating"))
 
@@ -70,7 +73,13 @@ class FactorModel:
 
     def _retrieval(self, users: DataFrame) -> Retrieval:
         vectors = self.users.select("user_id", "features").join(users, "user_id", "left_semi")
-        return Retrieval(vectors, self.books, self.rank, *count_each(users, self.books))
+        return Retrieval(vectors, self.books, self.rank, *self._sizes(users))
+
+    def _sizes(self, users: DataFrame) -> tuple[int, int]:
+        n_users, n_books = count_each(users, self.books)
+        if not n_books:
+            log.warning("The model has no book vector of rank %d, so it can score nothing.", self.rank)
+        return n_users, n_books
 
     def _side(self, kind: str) -> DataFrame:
         return self.users if kind == "user" else self.books

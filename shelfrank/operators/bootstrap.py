@@ -20,9 +20,11 @@ from shelfrank.limits import Limits
 from shelfrank.operators.metrics import exact_mean
 from shelfrank.runtime import checkpointed
 
+REPLICATES = 2000
+
 
 def mean_intervals(
-    per_user: DataFrame, metric: str, replicates: int = 1000, confidence: float = 0.95, seed: int = 42
+    per_user: DataFrame, metric: str, replicates: int = REPLICATES, confidence: float = 0.95, seed: int = 42
 ) -> DataFrame:
     """Per ``run_id``: the number of users, the mean of ``metric`` and its percentile interval."""
     scores = checkpointed(per_user.select("run_id", "user_id", metric))

@@ -12,6 +12,17 @@ from shelfrank.operators.cleaning import distinct_users
 from shelfrank.operators.skew import lookup_join
 
 
+@dataclass(frozen=True)
+class Sampling:
+    """The share of raw training rows to keep, the users to keep of validation and of test, and the seeds."""
+
+    train_fraction: float = 0.02
+    cohort_size: int = 5000
+    train_seed: int = 37
+    validation_seed: int = 37
+    test_seed: int = 38
+
+
 def sample_rows(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row of a Parquet table independently with chance ``fraction``.
 

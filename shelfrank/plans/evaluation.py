@@ -75,7 +75,7 @@ def bootstrap_ndcg_intervals(
     data: Tables,
     *,
     k: int = LIST_LENGTH,
-    replicates: int = 1000,
+    replicates: int = bootstrap.REPLICATES,
     confidence: float = 0.95,
     seed: int = 42,
 ) -> DataFrame:

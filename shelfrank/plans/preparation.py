@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.experiments.prepared_splits import Sampling
 from shelfrank.functions.feedback import PAIR
 from shelfrank.operators import cleaning, graph, id_index, signals
-from shelfrank.operators.sampling import Cohort, sample_rows
+from shelfrank.operators.sampling import Cohort, Sampling, sample_rows
 from shelfrank.operators.splitting import MIN_READS
 from shelfrank.sources.tables import Tables, read_table
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.experiments.prepared_splits import PreparedSplits, Sampling
+from shelfrank.experiments.prepared_splits import PreparedSplits
 from shelfrank.functions.feedback import PAIR
 from shelfrank.operators import audits, profiling, splitting
 from shelfrank.operators.cleaning import relevant_pairs, with_float_rating
 from shelfrank.operators.reshape import labelled_union
+from shelfrank.operators.sampling import Sampling
 from shelfrank.operators.splitting import MIN_READS, TRAINING_TABLES, SplitRules
 from shelfrank.runtime import output_folder
 from shelfrank.sources.sinks import write_csv_report, write_tables

@@ -1,13 +1,15 @@
 """Fixtures: one Spark session, and the folders of tables that jobs are tested on."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
-from shelfrank.limits import SETTING_PREFIX
+from shelfrank.models.als import AlsTrainer
 from shelfrank.runtime import start_session
+from tests.brute_force import vectors_of
 from tests.made_up_tables import odd_tables, write_tables
-from tests.support import settings
+from tests.support import CLUSTER_LIMITS, rows_of, settings
 
 
 @pytest.fixture(scope="session")
@@ -58,15 +60,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def cluster_limits(spark):
-    """Make small tables take the paths of huge ones: no broadcasts, sliced hot keys, sharded catalogues."""
-    limits = {
-        f"{SETTING_PREFIX}broadcast_bytes": 0,
-        f"{SETTING_PREFIX}rows_per_slice": 150,
-        f"{SETTING_PREFIX}ratings_per_id": 150,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with settings(spark, limits):
+    with settings(spark, CLUSTER_LIMITS):
         yield
 
 
@@ -75,3 +69,18 @@ def any_limits(request):
     """Run a test once on each set of paths."""
     if request.param == "cluster_limits":
         request.getfixturevalue("cluster_limits")
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """The training ratings, the settings and the resulting vectors of every ALS fit in the test."""
+    made, fit = [], AlsTrainer.fit
+
+    def recording_fit(trainer, chosen):
+        model = fit(trainer, chosen)
+        users, books = vectors_of(model.users), vectors_of(model.books)
+        made.append(SimpleNamespace(ratings=rows_of(trainer.ratings), settings=chosen, users=users, books=books))
+        return model
+
+    monkeypatch.setattr(AlsTrainer, "fit", recording_fit)
+    return made

@@ -10,11 +10,21 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
+from shelfrank.limits import SETTING_PREFIX
 from shelfrank.schemas import SCHEMAS
 from shelfrank.sources.sinks import from_records
 
 INTERACTIONS = SCHEMAS["interactions"]
 
+# These make small tables take the paths of huge ones: no broadcasts, sliced hot keys, sharded catalogues.
+CLUSTER_LIMITS = {
+    f"{SETTING_PREFIX}broadcast_bytes": 0,
+    f"{SETTING_PREFIX}rows_per_slice": 150,
+    f"{SETTING_PREFIX}ratings_per_id": 150,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def table(spark, schema, rows):
     """A DataFrame from tuples."""
@@ -42,15 +52,15 @@ def run_sql(statement, folder, **extra_tables):
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same(result, expected):
+def assert_same(result, expected, case=""):
     """Assert equal column names and equal rows in any order, with floats equal to nine digits."""
     names = expected.column_names if isinstance(expected, pa.Table) else expected.columns
-    assert result.columns == names
+    assert result.columns == names, case
     got, wanted = rows_of(result), rows_of(expected)
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), case
     for got_row, wanted_row in zip(got, wanted):
         if got_row != wanted_row:
-            assert got_row == tuple(map(_roughly, wanted_row))
+            assert got_row == tuple(map(_roughly, wanted_row)), case
 
 
 def csv_report(folder):

@@ -95,14 +95,27 @@ def test_lists_follow_from_the_saved_vectors(spark, odd_dir, tmp_path, job, trai
     assert lists == brute_force.lists(served, books, seen, 100, 500)
 
 
-def test_heldout_ratings_are_predicted_better_than_by_the_mean(spark, large_dir):
-    predicted = training.predict_heldout_ratings(spark, large_dir).toArrow()
+def predictions_by_mean(folder):
+    """The held-out test pairs whose user and book were trained on, each with the mean training rating."""
     statement = f"""
         WITH known AS {shared_sql.highest_ratings(shared_sql.FINAL_TRAINING_ROWS)}
-        SELECT user_id, book_id, rating, (SELECT avg(rating) FROM known)
+        SELECT user_id, book_id, rating::FLOAT, (SELECT avg(rating) FROM known)
         FROM {shared_sql.highest_ratings("test_heldout")}
         SEMI JOIN known a USING (user_id) SEMI JOIN known b USING (book_id)
     """
-    by_model, by_mean = rows_of(predicted), rows_of(run_sql(statement, large_dir))
-    assert [row[:3] for row in by_model] == [row[:3] for row in by_mean]
+    return rows_of(run_sql(statement, folder))
+
+
+def test_known_heldout_pairs_get_their_dot_product(spark, odd_dir, fits):
+    predicted = rows_of(training.predict_heldout_ratings(spark, odd_dir))
+    (fit,) = fits
+    assert predicted == [
+        (user, book, rating, pytest.approx(fit.users[user] @ fit.books[book], abs=1e-6))
+        for user, book, rating, _ in predictions_by_mean(odd_dir)
+    ]
+
+
+def test_heldout_ratings_are_predicted_better_than_by_the_mean(spark, large_dir):
+    by_model, by_mean = rows_of(training.predict_heldout_ratings(spark, large_dir)), predictions_by_mean(large_dir)
+    assert len(by_model) == len(by_mean)
     assert sum((row[2] - row[3]) ** 2 for row in by_model) < sum((row[2] - row[3]) ** 2 for row in by_mean)

@@ -39,17 +39,19 @@ def test_readers_are_estimated_closely_and_alike_with_repeats(many_rows):
     assert rows_of(estimates.reader_counts(many_rows.union(many_rows).repartition(5))) == estimated
 
 
-def test_the_estimated_chart_is_exact_while_books_have_few_readers(spark, medium_dir):
-    exact = popular_books(spark, {"interactions": f"{medium_dir}/train.parquet"})
-    assert rows_of(approx_popular_books(spark, medium_dir)) == rows_of(exact)
+def test_the_estimated_chart_is_exact_while_books_have_few_readers(spark, odd_dir):
+    exact = popular_books(spark, {"interactions": f"{odd_dir}/train.parquet"})
+    assert rows_of(approx_popular_books(spark, odd_dir)) == rows_of(exact)
 
 
-def test_percentiles_have_the_right_rank(spark, medium_dir):
-    result = rows_of(approx_activity_quantiles(spark, medium_dir))
+@pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
+def test_percentiles_have_the_right_rank(spark, tables, request):
+    data = request.getfixturevalue(tables)
+    result = rows_of(approx_activity_quantiles(spark, data))
     assert len(result) == 12
     for kind, percentile, n_ids, n_reads in result:
         exact = f"SELECT count(*) FILTER (is_read = 1) FROM interactions WHERE {HAS_IDS} GROUP BY {kind}_id"
-        counts = np.asarray(run_sql(exact, medium_dir)[0])
+        counts = np.asarray(run_sql(exact, data)[0])
         target, slack = percentile * n_ids / 100, 0.0001 * n_ids + 1
         assert n_ids == len(counts) and n_reads in counts
         assert (counts < n_reads).sum() - slack <= target <= (counts <= n_reads).sum() + slack

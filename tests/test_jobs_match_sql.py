@@ -23,7 +23,7 @@ from shelfrank.plans import (
 from shelfrank.runtime import in_parallel
 from shelfrank.streaming import jobs as streaming
 from shelfrank.streaming import jobs_sql as streaming_sql
-from tests.support import assert_same, plan_of, run_sql
+from tests.support import CLUSTER_LIMITS, assert_same, plan_of, run_sql, settings
 
 STATEMENTS = {
     ingest.csv_file_report: ingest_sql.CSV_FILE_REPORT,
@@ -76,20 +76,27 @@ STATEMENTS = {
     streaming.stream_ranking_metrics: streaming_sql.RANKING_METRICS_ON_EVENTS,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module")
+def cluster_session(spark):
+    session = spark.newSession()
+    with settings(session, CLUSTER_LIMITS):
+        yield session
 
-@each_job
-def test_result(spark, job, small_dir, odd_dir, empty_dir):
-    folders = [small_dir, odd_dir] if job is evaluation.select_best_run else [small_dir, odd_dir, empty_dir]
-    in_parallel(spark, lambda data: assert_same(job(spark, data), run_sql(STATEMENTS[job], data)), folders)
 
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_result(spark, cluster_session, job, small_dir, odd_dir, empty_dir):
+    cases = {"ordinary": (spark, small_dir), "odd": (spark, odd_dir), "odd, as if huge": (cluster_session, odd_dir)}
+    if job is not evaluation.select_best_run:
+        cases["empty"] = (spark, empty_dir)
 
-@each_job
-def test_result_without_broadcasts(spark, job, odd_dir, cluster_limits):
-    result = job(spark, odd_dir)
-    assert "CartesianProduct" not in plan_of(result) and "NestedLoopJoin" not in plan_of(result)
-    assert_same(result, run_sql(STATEMENTS[job], odd_dir))
+    def check(case):
+        session, data = cases[case]
+        result = job(session, data)
+        assert "CartesianProduct" not in plan_of(result) and "NestedLoopJoin" not in plan_of(result), case
+        assert_same(result, run_sql(STATEMENTS[job], data), case)
+
+    in_parallel(spark, check, cases)
 
 
 def test_choosing_among_no_runs_is_an_error(spark, empty_dir):

@@ -32,11 +32,11 @@ def test_folded_in_vectors_are_the_minimisers(spark, odd_dir, start, any_limits)
     assert rows_of(fold_in_users(spark, odd_dir)) == expected
 
 
-def test_folded_in_users_get_the_lists_of_their_new_vectors(spark, small_dir):
-    books = brute_force.vectors_of(load_vectors(spark, small_dir, "book"))
-    users = brute_force.solve_side(ratings_of("test_observed", small_dir, books), books, 0.1)
-    seen = set(rows_of(run_sql("SELECT user_id, book_id FROM test_observed", small_dir)))
-    assert rows_of(fold_in_recommendations(spark, small_dir)) == brute_force.lists(users, books, seen, 100, 500)
+def test_folded_in_users_get_the_lists_of_their_new_vectors(spark, odd_dir):
+    books = brute_force.vectors_of(load_vectors(spark, odd_dir, "book"))
+    users = brute_force.solve_side(ratings_of("test_observed", odd_dir, books), books, 0.1)
+    seen = set(rows_of(run_sql("SELECT user_id, book_id FROM test_observed", odd_dir)))
+    assert rows_of(fold_in_recommendations(spark, odd_dir)) == brute_force.lists(users, books, seen, 100, 500)
 
 
 def test_a_warm_start_follows_the_same_path_and_saves_its_result(spark, odd_dir, start, tmp_path, any_limits):

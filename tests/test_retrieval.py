@@ -66,6 +66,11 @@ def test_shortlisted_lists_are_full_unseen_and_nearly_exact(spark, medium_dir):
     assert rescored.where("listed != float(predicted_rating)").isEmpty()
 
 
+def test_a_few_users_get_exact_lists(spark, odd_dir):
+    model, seen = FactorModel.load(spark, odd_dir), read_table(spark, odd_dir, "interactions")
+    assert rows_of(approx_recommend_all_users(spark, odd_dir)) == exact_lists(model, seen, 100)
+
+
 def random_model(spark, n_users, n_books, shared_taste):
     dice = np.random.default_rng(3)
     users, books = dice.normal(shared_taste, size=(n_users, 16)), dice.normal(size=(n_books, 16))

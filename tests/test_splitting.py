@@ -8,10 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.experiments.prepared_splits import Sampling
 from shelfrank.operators import splitting
 from shelfrank.operators.cleaning import distinct_pairs, highest_ratings, relevant_pairs, with_float_rating
-from shelfrank.operators.sampling import Cohort, sample_rows
+from shelfrank.operators.sampling import Cohort, Sampling, sample_rows
 from shelfrank.operators.splitting import SplitRules
 from shelfrank.plans import preparation, splits
 from shelfrank.schemas import SPLITS
