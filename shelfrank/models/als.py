@@ -81,7 +81,7 @@ class AlsTrainer:
         """Fit a vector for every user and book. The same ratings and settings give the same model."""
         if not self.n_ratings:
             log.warning("There is nothing to train on, so the model knows no user and no book.")
-            no_vector = F.array().cast("array<float>").alias("features")
+            no_vector = F.lit(None).cast("array<float>").alias("features")
             return FactorModel(*(self.ratings.select(key, no_vector) for key in PAIR), settings.rank)
         return self._fit_in_slices(settings) if self._codes is None else self._fit_with_mllib(settings)
 

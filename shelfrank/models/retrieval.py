@@ -27,9 +27,9 @@ from shelfrank.schemas import NESTED_LISTS
 
 _SHARD_LISTS = f"{NESTED_LISTS}, passed_over array<struct<book_id: bigint, rating: float>>"
 
-# Bounds on one scoring task: its user-book scores (from a tenth of a second to a minute) and its list entries.
+# Bounds on one scoring task: its user-book scores (about 0.1 to 20 seconds of work) and its list entries.
 _MIN_TASK_SCORES = 10**7
-_MAX_TASK_SCORES = 5 * 10**9
+_MAX_TASK_SCORES = 2 * 10**9
 _MAX_TASK_ENTRIES = 10**7
 
 

@@ -61,7 +61,7 @@ CSV_LINES = [
     ("1,2 3,1,4,0", "rejected"),
     ("1,\t2,1,4,0", "rejected"),
     ("1,2,1,4,0\r\r", "rejected"),
-    ("1,2,1,4,0 ", "rejected"),
+    ("1,2,1,4,0\u2028", "rejected"),
     ("USER_ID,book_id,is_read,rating,is_reviewed", "rejected"),
     ("user_id;book_id", "rejected"),
     (" " * 50_000 + "x", "rejected"),

@@ -64,6 +64,7 @@ def test_large_ids_with_a_common_stride_get_evenly_spread_codes(spark):
 def test_without_ratings_the_model_knows_nobody(spark, empty_dir):
     assert training.train_explicit_als(spark, empty_dir).isEmpty()
     assert training.implicit_als_recommendations(spark, empty_dir).isEmpty()
+    assert training.predict_heldout_ratings(spark, empty_dir).collect() == []
 
 
 def test_impossible_settings_are_refused():
