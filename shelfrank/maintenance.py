@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import PAIR
-from shelfrank.operators.cleaning import distinct_pairs, distinct_users, highest_ratings, with_float_rating
+from shelfrank.operators.cleaning import distinct_pairs, highest_ratings, with_float_rating
 from shelfrank.operators.ranking import LIST_LENGTH, flatten, nest, top_unseen, usable_scores
 from shelfrank.operators.sampling import Cohort
 from shelfrank.runtime import checkpointed
@@ -51,13 +51,11 @@ class StoredLists:
 
     def refresh(self, candidates: DataFrame, seen_before: DataFrame, newly_seen: DataFrame) -> None:
         """Rebuild the lists that hold a newly seen book, and only those."""
-        stale_rows = self.read().join(distinct_pairs(newly_seen), PAIR, "left_semi")
-        users = checkpointed(distinct_users(stale_rows))
-        stale = Cohort(users, users.count())
+        stale = Cohort.of(self.read().join(distinct_pairs(newly_seen), PAIR, "left_semi"))
         seen = seen_before.select(*PAIR).unionByName(newly_seen.select(*PAIR))
         rebuilt = self._lists(stale.restrict(candidates), stale.restrict(seen))
         # A user with no candidate left gets a null list, which still replaces the stale one.
-        self.table.upsert(users.join(rebuilt, "user_id", "left").withColumn("refreshed", F.lit(True)))
+        self.table.upsert(stale.users.join(rebuilt, "user_id", "left").withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
         """Flat lists, with ``refreshed`` on the rows of users whose list has been rebuilt."""

@@ -43,9 +43,7 @@ def recommend_to_everyone(
 
     lists = checkpointed(quick.best_books(k, seen))
     is_full = F.size("recommendations") == k
-    unserved = lists.where(~is_full).select("user_id")
-    rest = Cohort(unserved, unserved.count())
-    served = flatten(lists.where(is_full))
+    served, rest = flatten(lists.where(is_full)), Cohort.of(lists.where(~is_full))
     return served.unionByName(_cohort_lists(exact, rest, seen, k)) if rest.size else served
 
 

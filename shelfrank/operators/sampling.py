@@ -10,6 +10,7 @@ from shelfrank.functions.draws import as_fraction, keyed_draw
 from shelfrank.functions.feedback import PAIR
 from shelfrank.operators.cleaning import distinct_users
 from shelfrank.operators.skew import lookup_join
+from shelfrank.runtime import checkpointed
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ def sample_rows(stored: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cohort:
-    """At most ``size`` users."""
+    """A set of at most ``size`` users. The bound decides whether the set may be broadcast."""
 
     users: DataFrame
     size: int
@@ -50,6 +51,12 @@ class Cohort:
         shuffled = distinct_users(interactions).orderBy(keyed_draw(seed, "cohort", "user_id"), "user_id")
         return cls(shuffled.limit(size), size)
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Cohort:
+        """All users who occur in ``rows``, stored and counted."""
+        users = checkpointed(distinct_users(rows))
+        return cls(users, users.count())
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """All rows of the cohort's users."""
         return lookup_join(rows, self.users, "user_id", self.size, "left_semi")

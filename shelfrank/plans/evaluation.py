@@ -16,6 +16,7 @@ from shelfrank.operators import audits, bootstrap, metrics, ranking, run_analysi
 from shelfrank.operators.cleaning import distinct_users, relevant_pairs
 from shelfrank.operators.ranking import CANDIDATE_DEPTH, LIST_LENGTH, REPORT_USERS
 from shelfrank.operators.reshape import union_all
+from shelfrank.operators.sampling import Cohort
 from shelfrank.operators.splitting import EVALUATED_GROUPS
 from shelfrank.runtime import output_folder
 from shelfrank.sources.sinks import write_csv_report
@@ -34,7 +35,7 @@ def prediction_lists(spark: SparkSession, data: Tables) -> DataFrame:
 
 def per_user_metrics(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
     """Score each test user's list in every run by precision, recall, average precision and NDCG."""
-    return metrics.user_metrics(_lists(spark, data, k), _relevant(spark, data), k, run_analysis.RUN)
+    return metrics.user_metrics(*_test_lists_and_truth(spark, data, k), k, run_analysis.RUN)
 
 
 def ranking_metrics(
@@ -90,8 +91,7 @@ def list_coverage(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) ->
 
 def recall_by_book_popularity(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
     """Show whether each run finds only best-sellers or also the relevant books of the long tail."""
-    lists, relevant = _lists(spark, data, k), _relevant(spark, data)
-    return run_analysis.recall_by_book_popularity(lists, relevant, _readers(spark, data))
+    return run_analysis.recall_by_book_popularity(*_test_lists_and_truth(spark, data, k), _readers(spark, data))
 
 
 def list_audit(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
@@ -141,6 +141,12 @@ def _relevant(spark: SparkSession, data: Tables, group: str = "test") -> DataFra
     return relevant_pairs(read_table(spark, data, f"{group}_heldout"))
 
 
+def _test_lists_and_truth(spark: SparkSession, data: Tables, k: int) -> tuple[DataFrame, DataFrame]:
+    """Lists that can't be scored on test are dropped before the work of repairing them."""
+    relevant = _relevant(spark, data)
+    return ranking.tidy_run_lists(Cohort.of(relevant).restrict(read_table(spark, data, "run_lists")), k), relevant
+
+
 def _readers(spark: SparkSession, data: Tables) -> DataFrame:
     return PopularityModel.fit(read_table(spark, data, "train")).readers
 
