@@ -26,7 +26,7 @@ class Limits:
     broadcast_bytes: int = 64 * 2**20
     rows_per_slice: int = 100_000
     ratings_per_id: int = 1_000_000
-    concurrent_actions: int = 4
+    concurrent_actions: int = 5
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

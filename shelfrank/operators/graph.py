@@ -1,13 +1,22 @@
 """User-book pairs seen as a graph: degrees, and the part in which every user and book has enough pairs."""
 
+from collections import defaultdict
+from itertools import count
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.draws import bucket_of
 from shelfrank.functions.feedback import PAIR
+from shelfrank.limits import Limits
 from shelfrank.operators.reshape import KINDS, PARTNER, by_kind, count_each, of_kind, union_all
 from shelfrank.operators.skew import join_both_ends, lookup_join
 from shelfrank.runtime import checkpointed
 
+# Real data settles within a handful of passes. More mean that ids are falling one by one along a chain.
+_PASSES_PER_LOOK_AHEAD = 8
+
 
 def degrees(pairs: DataFrame) -> DataFrame:
     """The number of pairs of each user and each book, as ``kind``, ``id`` and ``degree``."""
@@ -22,8 +31,11 @@ def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     """
     pairs = checkpointed(pairs)
     remaining = checkpointed(degrees(pairs))
-    is_weak = F.col("degree") < min_degree
+    is_weak, passes = F.col("degree") < min_degree, count(1)
     while n_weak := remaining.where(is_weak).count():
+        if next(passes) % _PASSES_PER_LOOK_AHEAD == 0:
+            remaining = checkpointed(_look_ahead(pairs, remaining, min_degree))
+            continue
         losses = [_partner_losses(pairs, remaining.where(is_weak), n_weak, kind) for kind in KINDS]
         balance = union_all([remaining.where(~is_weak), *losses]).groupBy("kind", "id")
         # An id that was peeled before has only losses, so it drops out again.
@@ -36,3 +48,34 @@ def _partner_losses(pairs: DataFrame, peeled: DataFrame, n_peeled: int, kind: st
     """A degree of -1 for the other end of each pair of a peeled user, or of a peeled book."""
     lost, partner = lookup_join(pairs, of_kind(peeled, kind), f"{kind}_id", n_peeled, "left_semi"), PARTNER[kind]
     return lost.select(F.lit(partner).alias("kind"), F.col(f"{partner}_id").alias("id"), F.lit(-1).alias("degree"))
+
+
+def _look_ahead(pairs: DataFrame, remaining: DataFrame, min_degree: int) -> DataFrame:
+    """Give degree 0 to ids that later passes would peel, so that the next one takes whole chains.
+
+    Chains run between ids near the threshold. Each task follows them through a bounded block of such pairs.
+    It takes pairs outside its block to survive, so it can miss an id but never condemns one wrongly.
+    """
+    users, books = (of_kind(remaining.where(F.col("degree") < 2 * min_degree), kind) for kind in KINDS)
+    links = checkpointed(join_both_ends(pairs, users, books, count_each(users, books)))
+    n_blocks = links.count() // Limits.of(pairs.sparkSession).rows_per_slice + 1
+
+    def follow_chains(block: pd.DataFrame) -> pd.DataFrame:
+        degree, partners = {}, defaultdict(list)
+        for link in block.itertuples():
+            user, book = ("user", link.user_id), ("book", link.book_id)
+            degree[user], degree[book] = link.user_degree, link.book_degree
+            partners[user].append(book)
+            partners[book].append(user)
+        fallen = [end for end in degree if degree[end] < min_degree]
+        # The list is also the queue: it grows while it is walked.
+        for end in fallen:
+            for partner in partners[end]:
+                degree[partner] -= 1
+                if degree[partner] == min_degree - 1:
+                    fallen.append(partner)
+        return pd.DataFrame(fallen, columns=["kind", "id"])
+
+    blocks = links.withColumn("block", bucket_of(n_blocks, "user_id")).groupBy("block")
+    condemned = blocks.applyInPandas(follow_chains, "kind string, id bigint").withColumn("degree", F.lit(0))
+    return remaining.unionByName(condemned).groupBy("kind", "id").agg(F.min("degree").alias("degree"))

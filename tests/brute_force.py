@@ -1,6 +1,7 @@
-"""Slow and obvious NumPy versions of what the library computes."""
+"""Slow and obvious versions of what the library computes."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 
@@ -53,3 +54,13 @@ def lists(users, books, seen, k, depth=None):
         unseen = (at for at in candidates if (user, ids[at]) not in seen)
         rows += [(user, int(ids[at]), float(scores[at]), rank) for rank, at in zip(range(1, k + 1), unseen)]
     return sorted(rows)
+
+
+def dense_core(pairs, min_degree):
+    """The pairs of the core with their two degrees, and the number of layers that were peeled."""
+    for n_layers in count():
+        users, books = Counter(user for user, _ in pairs), Counter(book for _, book in pairs)
+        kept = [(user, book) for user, book in pairs if min(users[user], books[book]) >= min_degree]
+        if kept == pairs:
+            return [(user, book, users[user], books[book]) for user, book in pairs], n_layers
+        pairs = kept

@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators.graph import dense_core
 from shelfrank.operators.skew import first_per_group, lookup_join, salted_join
-from tests.support import assert_same, plan_of, rows_of, settings, table
+from tests.support import assert_same, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -40,10 +39,3 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, lookup):
 def test_groups_are_cut_before_the_shuffle(skewed):
     after_shuffle, before_shuffle = plan_of(first_per_group(skewed, 100, ["key"], ["id"])).split("Exchange")
     assert "WindowGroupLimit" in after_shuffle and "WindowGroupLimit" in before_shuffle
-
-
-def test_peeling_follows_a_long_chain_to_its_end(spark):
-    square = [(1, 1), (1, 2), (2, 1), (2, 2)]
-    chain = [(link + 1, book) for link in range(2, 8) for book in (link, link + 1)]
-    core = dense_core(table(spark, "user_id bigint, book_id bigint", square + chain), 2)
-    assert rows_of(core) == [(*pair, 2, 2) for pair in square]
