@@ -31,6 +31,7 @@ from shelfrank.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
+_SHOWN_ROWS = 40
 _JOB_MODULES = (
     ingest,
     profiling,
@@ -68,6 +69,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
             "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="one table's own path"
         )
         command.add_argument("--output-dir", required=True, metavar="FOLDER", help="where results are written")
+        command.add_argument("--show", action="store_true", help="print the first rows of the result")
         for option, (hint, default) in _options(job).items():
             _add_option(command, option, hint, default)
     return parser.parse_args(argv)
@@ -85,12 +87,14 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job in a new session and show the first rows of its result."""
+    """Run one job in a new session."""
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     with start_session(f"shelfrank {arguments.job}") as spark:
-        run(spark, arguments).show()
+        result = run(spark, arguments)
+        if arguments.show:
+            result.show(_SHOWN_ROWS)
 
 
 def _options(job: Job) -> dict[str, tuple[Any, Any]]:

@@ -27,8 +27,8 @@ log = logging.getLogger(__name__)
 _RATINGS_PER_CELL = 18_000
 _MAX_BLOCKS = 1024
 
-# MLlib checkpoints its factors once per this many iterations. A fit that is no longer needs no checkpoint.
-_CHECKPOINT_INTERVAL = 10
+# From this many ratings on, repeating an iteration costs more than checkpointing it.
+_LARGE_FIT = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -104,11 +104,17 @@ class AlsTrainer:
             seed=settings.seed,
             numUserBlocks=blocks,
             numItemBlocks=blocks,
-            checkpointInterval=_CHECKPOINT_INTERVAL if settings.max_iter > _CHECKPOINT_INTERVAL else -1,
+            checkpointInterval=self._checkpoint_interval(settings),
         ).fit(self._codes.ratings)
         users, books = self._codes.decode(fitted.userFactors, "user"), self._codes.decode(fitted.itemFactors, "book")
         return FactorModel(users, books, settings.rank)
 
+    def _checkpoint_interval(self, settings: AlsSettings) -> int:
+        """After a lost executor, a large fit goes back at most two iterations, and a small, short one reruns."""
+        if self.n_ratings >= _LARGE_FIT:
+            return 2
+        return 10 if settings.max_iter > 10 else -1
+
     def _fit_in_slices(self, settings: AlsSettings) -> FactorModel:
         start = checkpointed(least_squares.random_start(self.ratings, settings.rank, settings.seed))
         ridge = Ridge(settings.rank, settings.reg_param, settings.alpha)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.limits import Limits
 from shelfrank.operators.skew import broadcast_if_small, first_per_group
 from shelfrank.sources.numbered_parts import NumberedParts
 
@@ -25,7 +26,6 @@ class KeyedTable:
         key: the columns that identify a row; never null.
         combine: reduces any rows to one per key, for example by sums, so that a table can be added to without
             being read. Without it, a key's newest row replaces the others.
-        snapshot_every: how many upserts may pile up before they are folded into a new snapshot.
     """
 
     spark: SparkSession
@@ -33,7 +33,6 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 32
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -55,7 +54,7 @@ class KeyedTable:
         """
         version = (self._latest_version() if batch_id is None else batch_id) + 1
         self._changes.write(rows, version)
-        if len(self._live_versions()[1]) >= self.snapshot_every:
+        if len(self._live_versions()[1]) >= Limits.of(self.spark).upserts_per_snapshot:
             self._snapshots.write(self.read(), version)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,6 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, self.combine)
         self._progress = f"{folder}/progress"
-        self._scratch = new_folder(spark)
 
     @abstractmethod
     def arrivals(self, events: DataFrame) -> DataFrame:
@@ -75,6 +75,10 @@ class LiveTable(ABC):
         self.start(events, availableNow=True).awaitTermination()
         return self.read()
 
+    @cached_property
+    def _scratch(self) -> str:
+        return new_folder(self.table.spark)
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it. For update mode.

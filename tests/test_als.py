@@ -50,6 +50,13 @@ def test_a_fit_is_repeatable_under_any_partitioning(spark):
     assert rows_of(first.vectors()) == rows_of(second.vectors())
 
 
+def test_checkpoints_do_not_change_a_fit(spark, monkeypatch):
+    ratings = spark.range(2000).selectExpr("id % 97 AS user_id", "id % 89 AS book_id", "id % 5 + 1 AS rating")
+    without = rows_of(fit_als(ratings).vectors())
+    monkeypatch.setattr("shelfrank.models.als._LARGE_FIT", 1)
+    assert rows_of(fit_als(ratings).vectors()) == without
+
+
 def test_large_ids_with_a_common_stride_get_evenly_spread_codes(spark):
     ids = [-(2**62) + 1024 * step for step in range(800)]
     ratings = table(spark, RATINGS, [(key, 0, 1.0) for key in ids])

@@ -4,19 +4,26 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from shelfrank.limits import SETTING_PREFIX
 from shelfrank.maintenance import StoredLists, StoredRatings
 from shelfrank.plans import updates
 from shelfrank.schemas import NESTED_LISTS
 from shelfrank.sources.keyed_table import KeyedTable
-from tests.support import rows_of, table
+from tests.support import rows_of, settings, table
 
 SCHEMA = "id bigint, value string"
 PAIRS = "user_id bigint, book_id bigint"
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(spark):
+    with settings(spark, {f"{SETTING_PREFIX}upserts_per_snapshot": 3}):
+        yield
+
+
 @pytest.fixture
 def stored(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], snapshot_every=3)
+    return KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
 
 
 def test_the_newest_row_wins_before_and_after_a_new_snapshot(spark, stored, tmp_path):
@@ -36,8 +43,8 @@ def test_a_table_of_sums_counts_every_batch_once_across_snapshots(spark, tmp_pat
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    sums = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], add_up, snapshot_every=2)
-    for batch_id in range(5):
+    sums = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"], add_up)
+    for batch_id in range(7):
         assert not sums.has_batch(batch_id)
         sums.upsert(table(spark, sums.schema, [(-1, 10), (batch_id, 1)]), batch_id)
         assert sums.has_batch(batch_id)

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfrank.limits import SETTING_PREFIX
 from shelfrank.schemas import SCHEMAS
 from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.tables import stream_table, table_path
 from shelfrank.streaming import jobs, jobs_sql
-from shelfrank.streaming.activity import EligibleUsers
-from tests.support import assert_same, run_sql
+from shelfrank.streaming.activity import EligibleUsers, WeeklyPopularBooks
+from tests.support import assert_same, run_sql, settings
 
 STATEMENTS = {
     jobs.stream_latest_interactions: jobs_sql.LATEST_INTERACTIONS,
@@ -62,6 +63,16 @@ def test_disorder_restarts_and_a_crash_change_nothing(spark, job, feed, odd_dir,
     assert_same(deliver_and_run(), run_sql(STATEMENTS[job], odd_dir))
 
 
+def test_a_stream_carries_on_across_a_new_snapshot(spark, feed, odd_dir, tmp_path):
+    for _ in range(3):
+        feed.deliver()
+    events = stream_table(spark, feed.data, "interaction_events", files_per_batch=1)
+    with settings(spark, {f"{SETTING_PREFIX}upserts_per_snapshot": 2}):
+        charts = WeeklyPopularBooks(spark, str(tmp_path / "out")).catch_up(events)
+    assert (tmp_path / "out" / "table" / "snapshots" / "version=2").is_dir()
+    assert_same(charts, run_sql(jobs_sql.WEEKLY_POPULAR_BOOKS, odd_dir))
+
+
 def test_a_running_stream_can_be_read_between_batches_and_leaves_the_session_as_it_was(spark, feed, odd_dir, tmp_path):
     before, eligible = spark.conf.getAll, EligibleUsers(spark, str(tmp_path / "out"))
     query = eligible.start(stream_table(spark, feed.data, "interaction_events"), processingTime="100 milliseconds")
