@@ -34,20 +34,29 @@ def prediction_lists(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def per_user_metrics(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Score each test user's list in every run by precision, recall, average precision and NDCG."""
+    """Score each test user's list in every run by precision, recall, average precision and NDCG.
+
+    Returns one row per run and user. Users without a relevant book get no row, rather than zeros.
+    """
     return metrics.user_metrics(*_test_lists_and_truth(spark, data, k), k, run_analysis.RUN)
 
 
 def ranking_metrics(
     spark: SparkSession, data: Tables, *, output_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Write every run's mean metrics on validation and on test to ``ranking_metrics_csv``."""
+    """Write every run's mean metrics on validation and on test to ``ranking_metrics_csv``.
+
+    A run that lists none of a split's users keeps its row there, with zeros.
+    """
     path = f"{output_folder(spark, output_dir)}/ranking_metrics_csv"
     return write_csv_report(_metrics_by_split(spark, data, k), path, ["run_id", "split"])
 
 
 def select_best_run(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Pick the run with the best validation NDCG and report it on test, which has no say in the choice."""
+    """Pick the run with the best validation NDCG and report it on test, which has no say in the choice.
+
+    The earliest run wins a tie. Returns one row, or raises ``ValueError`` if there is no run.
+    """
     if read_table(spark, data, "run_lists").isEmpty():
         raise ValueError("There is no run to choose from: run_lists is empty.")
     return run_analysis.best_run(_metrics_by_split(spark, data, k))
@@ -61,13 +70,20 @@ def metrics_at_cutoffs(
 
 
 def metrics_by_history_size(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Break each run's test quality down by the users' history, to see whether light readers lose out."""
+    """Break each run's test quality down by the users' history, to see whether light readers lose out.
+
+    ``history_from`` bands users by powers of two of their observed books, and is 0 for those with none.
+    """
     observed = read_table(spark, data, "test_observed")
     return run_analysis.metrics_by_history_size(per_user_metrics(spark, data, k=k), observed)
 
 
 def paired_run_comparison(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Compare every two runs on the test users they share, to tell a real NDCG gain from noise."""
+    """Compare every two runs on the test users they share, to tell a real NDCG gain from noise.
+
+    ``mean_diff`` is the gain of the later ``run_b`` over ``run_a``. ``n_better`` and ``n_worse`` count the users
+    who gain and lose.
+    """
     return run_analysis.paired_comparison(per_user_metrics(spark, data, k=k))
 
 
@@ -85,17 +101,28 @@ def bootstrap_ndcg_intervals(
 
 
 def list_coverage(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Measure how personalised each run is: catalogue coverage, popularity and overlap of its lists."""
+    """Measure how personalised each run is: catalogue coverage, popularity and overlap of its lists.
+
+    The catalogue is the books with a reader in ``train``. ``mean_readers`` averages those readers over all list
+    entries, and ``mean_shared_books`` is how many books two users' lists have in common on average.
+    """
     return run_analysis.list_coverage(_lists(spark, data, k), _readers(spark, data))
 
 
 def recall_by_book_popularity(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Show whether each run finds only best-sellers or also the relevant books of the long tail."""
+    """Show whether each run finds only best-sellers or also the relevant books of the long tail.
+
+    ``readers_from`` bands books by powers of two of their readers in ``train``, and is 0 for unread ones. A run
+    answers only for the users whom it lists.
+    """
     return run_analysis.recall_by_book_popularity(*_test_lists_and_truth(spark, data, k), _readers(spark, data))
 
 
 def list_audit(spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Check each run's lists as delivered: full length, consecutive ranks, no book twice, no seen book."""
+    """Check each run's lists as delivered: full length, consecutive ranks, no book twice, no seen book.
+
+    Returns one row per run, with its repeated rows and the number of users whose list breaks each rule.
+    """
     seen = union_all(read_table(spark, data, f"{group}_observed") for group in EVALUATED_GROUPS)
     return audits.list_audit(read_table(spark, data, "run_lists"), seen, k)
 
@@ -119,7 +146,10 @@ def report_first_users(
 def candidate_depth_sweep(
     spark: SparkSession, data: Tables, *, depths: tuple[int, ...] = audits.DEPTHS, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Measure what retrieving fewer candidates before the seen filter costs in short lists and lost hits."""
+    """Measure what retrieving fewer candidates before the seen filter costs in short lists and lost hits.
+
+    Returns one row per depth. A user with a null or empty candidate list counts as a list of length 0.
+    """
     candidates, seen = read_table(spark, data, "candidate_lists"), read_table(spark, data, "test_observed")
     return audits.depth_sweep(candidates, seen, _relevant(spark, data), depths, k)
 

@@ -12,7 +12,10 @@ from shelfrank.sources.tables import Tables, read_table, read_text_lines, table_
 
 
 def csv_file_report(spark: SparkSession, data: Tables) -> DataFrame:
-    """Count each export file's good, skipped and rejected lines, to catch a broken file before conversion."""
+    """Count each export file's good, skipped and rejected lines, to catch a broken file before conversion.
+
+    Blank lines and headers are skipped. Returns one row per file, with the id of its first rejected line.
+    """
     return csv_lines.file_report(read_table(spark, data, "interaction_lines"))
 
 

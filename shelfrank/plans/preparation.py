@@ -12,7 +12,10 @@ from shelfrank.sources.tables import Tables, read_table
 
 
 def clean_ratings(spark: SparkSession, data: Tables) -> DataFrame:
-    """Reduce the interactions to explicit ratings: within 1 to 5, and only the highest of each pair."""
+    """Reduce the interactions to explicit ratings: within 1 to 5, and only the highest of each pair.
+
+    ``is_read`` is the largest flag among the pair's validly rated rows. A pair without one is dropped.
+    """
     return cleaning.clean_ratings(read_table(spark, data, "interactions"))
 
 
@@ -29,25 +32,37 @@ def combined_signal(
     review_weight: float = 1.0,
     rating_weight: float = 1.0,
 ) -> DataFrame:
-    """Blend reading, reviewing and a fifth of the rating into one strength, as the combined model's input."""
+    """Blend reading, reviewing and a fifth of the rating into one strength, as the combined model's input.
+
+    The three terms may come from different rows of a pair. Pairs with none of them are dropped.
+    """
     weights = signals.SignalWeights(read_weight, review_weight, rating_weight)
     return signals.pair_strengths(read_table(spark, data, "interactions"), weights).select(*PAIR, "strength")
 
 
 def compact_id_index(spark: SparkSession, data: Tables) -> DataFrame:
-    """Number users and books densely from 0 in id order, for tools that take only 32-bit ids."""
+    """Number users and books densely from 0 in id order, for tools that take only 32-bit ids.
+
+    Returns ``kind`` (user or book), the original ``id`` and its ``compact_id``.
+    """
     return id_index.compact_id_index(read_table(spark, data, "interactions"))
 
 
 def dense_core(spark: SparkSession, data: Tables, *, min_reads: int = MIN_READS) -> DataFrame:
-    """Keep the largest set of read pairs in which every user and every book has at least ``min_reads``."""
+    """Keep the largest set of read pairs in which every user and every book has at least ``min_reads``.
+
+    That leaves a training set without barely known users or books. Each pair carries both its degrees.
+    """
     return graph.dense_core(cleaning.read_pairs(read_table(spark, data, "interactions")), min_reads)
 
 
 def sample_training_rows(
     spark: SparkSession, data: Tables, *, fraction: float = Sampling.train_fraction, seed: int = Sampling.train_seed
 ) -> DataFrame:
-    """Draw the sample of raw training rows on which the explicit experiment trains."""
+    """Draw the sample of raw training rows on which the explicit experiment trains.
+
+    Rows are neither cleaned nor changed, and each copy of a repeated row has its own chance.
+    """
     return sample_rows(read_table(spark, data, "train"), fraction, seed)
 
 

@@ -9,37 +9,61 @@ from shelfrank.sources.tables import Tables, read_splits, read_table
 
 
 def dataset_stats(spark: SparkSession, data: Tables) -> DataFrame:
-    """Count rows, users, books and pairs exactly, and tell how sparse the user-book matrix is."""
+    """Count rows, users, books and pairs exactly, and tell how sparse the user-book matrix is.
+
+    Returns one row. Its ``density`` is the share of all user-book combinations that occur.
+    """
     return profiling.dataset_stats(read_table(spark, data, "interactions"))
 
 
 def cleaning_funnel(spark: SparkSession, data: Tables) -> DataFrame:
-    """Account for every raw row that rating cleaning drops, by reason, and for the reads lost with them."""
+    """Account for every raw row that rating cleaning drops, by reason, and for the reads lost with them.
+
+    A row is ``null_id``, ``unrated`` (null or 0) or ``invalid_rating``, whichever applies first. Of a pair's other
+    rows, the best-rated is ``kept``, a read one if there is a choice, and the rest are ``repeat_same`` or
+    ``repeat_lower``. Returns one row per outcome.
+    """
     return cleaning.cleaning_funnel(read_table(spark, data, "interactions"))
 
 
 def signal_coverage(spark: SparkSession, data: Tables) -> DataFrame:
-    """Show how reading, rating and reviewing overlap, and so what a ratings-only model never sees."""
+    """Show how reading, rating and reviewing overlap, and so what a ratings-only model never sees.
+
+    Returns one row per combination of the three signals, with its pairs, users and books.
+    """
     return profiling.signal_coverage(read_table(spark, data, "interactions"))
 
 
 def activity_histograms(spark: SparkSession, data: Tables) -> DataFrame:
-    """Describe the long tails: how many users and books have how many pairs, and what the heaviest hold."""
+    """Describe the long tails: how many users and books have how many pairs, and what the heaviest hold.
+
+    Users and books are banded by powers of two of their number of pairs, named by ``degree_from``.
+    ``share_at_or_above`` is the share of all pairs in that band and the heavier ones.
+    """
     return profiling.activity_histograms(read_table(spark, data, "interactions"))
 
 
 def book_rating_stats(spark: SparkSession, data: Tables) -> DataFrame:
-    """Profile each book's reads, reviews and ratings, to find thinly rated books that models overrate."""
+    """Profile each book's reads, reviews and ratings, to find thinly rated books that models overrate.
+
+    Each user counts once, with their highest rating. ``liked_share`` is the share of ratings of 4 or more.
+    """
     return profiling.book_rating_stats(read_table(spark, data, "interactions"))
 
 
 def approx_dataset_stats(spark: SparkSession, data: Tables) -> DataFrame:
-    """Estimate the distinct users, books and pairs of each split, cheaply enough to run on every load."""
+    """Estimate the distinct users, books and pairs of each split, cheaply enough to run on every load.
+
+    Returns one row per split and one for ``all``. Row counts are exact; the rest has a standard error of 0.8 percent.
+    """
     return estimates.distinct_counts(read_splits(spark, data))
 
 
 def approx_activity_quantiles(
     spark: SparkSession, data: Tables, *, percentiles: tuple[int, ...] = estimates.PERCENTILES
 ) -> DataFrame:
-    """Estimate percentiles of reads per user and book, to choose the eligibility threshold and the depth."""
+    """Estimate percentiles of reads per user and book, to choose the eligibility threshold and the depth.
+
+    Every read row counts, and an id without any has 0. Returns one row per kind and percentile.
+    """
     return estimates.read_count_percentiles(read_table(spark, data, "interactions"), percentiles)

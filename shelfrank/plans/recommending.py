@@ -33,14 +33,20 @@ def approx_popular_books(spark: SparkSession, data: Tables, *, n_books: int = CA
 def popularity_recommendations(
     spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH, depth: int = CANDIDATE_DEPTH
 ) -> DataFrame:
-    """Give every test user the most-read books that they don't have yet, as the baseline's lists."""
+    """Give every test user the most-read books that they don't have yet, as the baseline's lists.
+
+    A book's score is its number of distinct readers in train and the two observed halves.
+    """
     splits = read_splits(spark, data, TRAINING_TABLES["test"])
     seen = splits["test_observed"].where(has_ids())
     return PopularityModel.fit(training_rows(splits, "test")).recommend(distinct_users(seen), seen, k, depth)
 
 
 def flatten_candidates(spark: SparkSession, data: Tables) -> DataFrame:
-    """Unnest outside candidate lists, unchanged, into one row per entry, ready for joins."""
+    """Unnest outside candidate lists, unchanged, into one row per entry, ready for joins.
+
+    ``list_position`` counts from 1. Null, NaN and repeated entries are kept.
+    """
     entries = ranking.flatten(read_table(spark, data, "candidate_lists"))
     return entries.select("user_id", F.col("rank_order").alias("list_position"), "book_id", "predicted_rating")
 
@@ -54,7 +60,10 @@ def top_unseen_candidates(spark: SparkSession, data: Tables, *, k: int = LIST_LE
 def saved_model_candidates(
     spark: SparkSession, data: Tables, *, depth: int = CANDIDATE_DEPTH, rank: int = SAVED_RANK
 ) -> DataFrame:
-    """Retrieve each validation user's best-scored books from the saved model, as one nested list each."""
+    """Retrieve each validation user's best-scored books from the saved model, as one nested list each.
+
+    Seen books are not removed, and users without a vector get no row.
+    """
     users = distinct_users(read_table(spark, data, "validation_observed"))
     return FactorModel.load(spark, data, rank).candidates(users, depth)
 
@@ -91,7 +100,10 @@ def approx_recommend_all_users(
 
 
 def predict_known_pairs(spark: SparkSession, data: Tables, *, rank: int = SAVED_RANK) -> DataFrame:
-    """Score every pair of the interactions with the saved model, dropping those that it can't score."""
+    """Score every pair of the interactions with the saved model, dropping those that it can't score.
+
+    Returns the unclipped prediction beside the pair's highest valid ``rating``, which is null if it has none.
+    """
     interactions = read_table(spark, data, "interactions")
     pairs = pair_feedback(interactions).select(*PAIR, F.col("rating").cast("float"))
     scored = FactorModel.load(spark, data, rank).predict(pairs, sized_by=interactions)

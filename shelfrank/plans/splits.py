@@ -18,7 +18,10 @@ from shelfrank.sources.tables import Tables, read_and_cast_splits, read_splits,
 
 
 def eligible_users(spark: SparkSession, data: Tables, *, min_reads: int = MIN_READS) -> DataFrame:
-    """Find the users with enough read interactions to take part in evaluation."""
+    """Find the users with enough read interactions to take part in evaluation.
+
+    Repeated rows count each time. Returns each such user with their read rows, all rows and distinct books.
+    """
     return splitting.eligible_users(read_table(spark, data, "interactions"), min_reads)
 
 
@@ -28,14 +31,21 @@ def split_users(spark: SparkSession, data: Tables, *, rules: SplitRules = SplitR
 
 
 def holdout_split(spark: SparkSession, data: Tables, *, rules: SplitRules = SplitRules()) -> DataFrame:
-    """Divide every user's books at random into an observed and a held-out portion."""
+    """Divide every user's books at random into an observed and a held-out portion.
+
+    The observed share is exact, taken downwards, so a lone book is held out. Returns one row per pair.
+    """
     return splitting.holdout_split(read_table(spark, data, "interactions"), rules)
 
 
 def build_splits(
     spark: SparkSession, data: Tables, *, output_dir: str | None = None, rules: SplitRules = SplitRules()
 ) -> DataFrame:
-    """Write the five split tables that the experiments read, and return where each pair's rows went."""
+    """Write the five split tables that the experiments read, and return where each pair's rows went.
+
+    Eligible users are dealt to train, validation and test, and the histories of the last two are divided into
+    observed and held-out books. Rows are written unchanged, and those of one pair stay together.
+    """
     splits = splitting.build_splits(read_table(spark, data, "interactions"), rules)
     written = write_tables(splits, output_folder(spark, output_dir))
     return labelled_union(written, "split").groupBy(*PAIR, "split").agg(F.count("*").alias("n_rows"))
@@ -55,7 +65,10 @@ def prepare_splits(
 
 
 def training_sets(spark: SparkSession, data: Tables) -> DataFrame:
-    """Assemble the ratings of the final fit, marking those that tuning may use. Nothing held out is read."""
+    """Assemble the ratings of the final fit, marking those that tuning may use. Nothing held out is read.
+
+    Each ``source`` table is cleaned on its own, so a pair that is in two of them gives two rows.
+    """
     ratings = splitting.training_ratings(read_splits(spark, data, TRAINING_TABLES["test"]), "test")
     in_tuning_set = F.col("source").isin(*TRAINING_TABLES["validation"])
     return with_float_rating(ratings).withColumn("in_tuning_set", in_tuning_set)
@@ -67,11 +80,19 @@ def split_summary(spark: SparkSession, data: Tables) -> DataFrame:
 
 
 def split_leakage_audit(spark: SparkSession, data: Tables) -> DataFrame:
-    """List the evaluated users whose split is unsound. Sound splits give no rows."""
+    """List the evaluated users whose split is unsound. Sound splits give no rows.
+
+    A user is listed if they lack a half, if some of their held-out books are also in the training data
+    (``n_leaked``), or if they occur in another group too.
+    """
     return audits.split_leakage(read_splits(spark, data))
 
 
 def cold_start_report(spark: SparkSession, data: Tables) -> DataFrame:
-    """Count the relevant test books that each kind of model can never recommend, which caps its recall."""
+    """Count the relevant test books that each kind of model can never recommend, which caps its recall.
+
+    A model knows the users and books of the rows that it trains on. Returns one row each for the explicit, implicit
+    and combined model; a pair whose user and book are both unknown counts under the user.
+    """
     training = splitting.training_rows(read_splits(spark, data, TRAINING_TABLES["test"]), "test")
     return audits.cold_start(training, relevant_pairs(read_table(spark, data, "test_heldout")))

@@ -46,7 +46,10 @@ def explicit_als_recommendations(
     k: int = LIST_LENGTH,
     depth: int = CANDIDATE_DEPTH,
 ) -> DataFrame:
-    """Train on all observed ratings and list each test user's best books among those they haven't rated."""
+    """Train on all observed ratings and list each test user's best books among those they haven't rated.
+
+    Like the implicit and combined jobs, it writes the ``model`` and the table ``recommendations``.
+    """
     splits = read_splits(spark, data, TRAINING_TABLES["test"])
     model = fit_als(training_ratings(splits, "test"), settings)
     return _save_and_recommend(model, rated_rows(splits["test_observed"]), output_dir, k, depth)
@@ -90,7 +93,11 @@ def predict_heldout_ratings(spark: SparkSession, data: Tables, *, settings: AlsS
 
 
 def fold_in_users(spark: SparkSession, data: Tables, *, reg_param: float = 0.1, rank: int = SAVED_RANK) -> DataFrame:
-    """Give test users a vector from their observed ratings and the saved book vectors, without retraining."""
+    """Give test users a vector from their observed ratings and the saved book vectors, without retraining.
+
+    Each vector is the ridge regression of the user's ratings on their books' vectors. Returns one row per user and
+    dimension.
+    """
     ratings = highest_ratings(read_table(spark, data, "test_observed"))
     users = least_squares.fold_in(ratings, load_vectors(spark, data, "book", rank), Ridge(rank, reg_param))
     return _one_row_per_factor(users).select("user_id", "dim", "factor", "n_ratings")
@@ -120,7 +127,10 @@ def als_warm_start(
     reg_param: float = 0.1,
     rank: int = SAVED_RANK,
 ) -> DataFrame:
-    """Retrain on the training ratings from the saved book vectors, and save the result as a new model."""
+    """Retrain on the training ratings from the saved book vectors, and save the result as a new model.
+
+    Nothing is random, and books without a saved vector are left out. Returns one row per id and dimension.
+    """
     ratings, start = highest_ratings(read_table(spark, data, "train")), load_vectors(spark, data, "book", rank)
     model = least_squares.alternate(ratings, start, Ridge(rank, reg_param), iterations)[-1]
     model.save(f"{output_folder(spark, output_dir)}/model")
@@ -130,7 +140,10 @@ def als_warm_start(
 def als_convergence_curve(
     spark: SparkSession, data: Tables, *, iterations: int = 10, reg_param: float = 0.1, rank: int = SAVED_RANK
 ) -> DataFrame:
-    """Trace loss and validation error from the saved book vectors on, to see how many iterations pay."""
+    """Trace loss and validation error from the saved book vectors on, to see how many iterations pay.
+
+    Returns one row per iteration. ``objective`` is the squared training error plus the penalty, and never rises.
+    """
     splits = read_splits(spark, data, (*TRAINING_TABLES["validation"], "validation_heldout"))
     ratings, start = highest_ratings(training_rows(splits, "validation")), load_vectors(spark, data, "book", rank)
     models = least_squares.alternate(ratings, start, Ridge(rank, reg_param), iterations)

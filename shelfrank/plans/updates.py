@@ -11,7 +11,11 @@ from shelfrank.sources.tables import Tables, read_table
 
 
 def upsert_clean_ratings(spark: SparkSession, data: Tables, *, output_dir: str | None = None) -> DataFrame:
-    """Merge the events into the stored clean ratings, so that they needn't be rebuilt from all history."""
+    """Merge the events into the stored clean ratings, so that they needn't be rebuilt from all history.
+
+    The higher rating wins, whatever its time. Returns the table, in which ``merge_action`` tells whether events
+    have inserted or updated a pair or left it unchanged.
+    """
     ratings = StoredRatings(spark, f"{output_folder(spark, output_dir)}/clean_ratings")
     ratings.load(read_table(spark, data, "interactions"))
     ratings.merge(read_table(spark, data, "interaction_events"))
@@ -21,7 +25,10 @@ def upsert_clean_ratings(spark: SparkSession, data: Tables, *, output_dir: str |
 def refresh_recommendations(
     spark: SparkSession, data: Tables, *, output_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Keep stored lists free of seen books, rebuilding only those whose user has since touched a listed one."""
+    """Keep stored lists free of seen books, rebuilding only those whose user has since touched a listed one.
+
+    Returns all stored lists, with ``refreshed`` on the rows of the rebuilt ones.
+    """
     candidates, observed = read_table(spark, data, "candidate_lists"), read_table(spark, data, "test_observed")
     lists = StoredLists(spark, f"{output_folder(spark, output_dir)}/lists", k)
     lists.load(candidates, observed)

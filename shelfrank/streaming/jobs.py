@@ -32,7 +32,10 @@ def stream_ingest_csv(
 
 
 def stream_latest_interactions(spark: SparkSession, data: Tables, *, output_dir: str | None = None) -> DataFrame:
-    """Maintain the current state of every user-book pair, for batch jobs to read."""
+    """Maintain the current state of every user-book pair, for batch jobs to read.
+
+    The state is the pair's latest event, unchanged; the larger ``event_id`` wins at equal times.
+    """
     latest = LatestInteractions(spark, output_folder(spark, output_dir))
     return latest.catch_up(stream_table(spark, data, _EVENTS))
 
@@ -47,7 +50,10 @@ def stream_combined_signal(spark: SparkSession, data: Tables, *, output_dir: str
 def stream_eligible_users(
     spark: SparkSession, data: Tables, *, output_dir: str | None = None, min_reads: int = MIN_READS
 ) -> DataFrame:
-    """Detect when each user has read enough books to take part in evaluation."""
+    """Detect when each user has read enough books to take part in evaluation.
+
+    ``eligible_at`` is the time of the read event that reached ``min_reads``. A late event can move it earlier.
+    """
     eligible = EligibleUsers(spark, output_folder(spark, output_dir), min_reads)
     return eligible.catch_up(stream_table(spark, data, _EVENTS))
 
@@ -55,7 +61,10 @@ def stream_eligible_users(
 def stream_weekly_popular_books(
     spark: SparkSession, data: Tables, *, output_dir: str | None = None, n_books: int = LIST_LENGTH
 ) -> DataFrame:
-    """Keep a chart of each week's most-read books, as a fresh popularity baseline."""
+    """Keep a chart of each week's most-read books, as a fresh popularity baseline.
+
+    Weeks start on Monday in UTC, and a user counts once per book and week.
+    """
     charts = WeeklyPopularBooks(spark, output_folder(spark, output_dir), n_books)
     return charts.catch_up(stream_table(spark, data, _EVENTS))
 
@@ -63,7 +72,10 @@ def stream_weekly_popular_books(
 def stream_rating_error(
     spark: SparkSession, data: Tables, *, output_dir: str | None = None, rank: int = SAVED_RANK
 ) -> DataFrame:
-    """Track a saved model's daily error and cold-start losses, to see when retraining is due."""
+    """Track a saved model's daily error and cold-start losses, to see when retraining is due.
+
+    Returns one row per UTC day: the rated events, those that the model could score, and their RMSE and MAE.
+    """
     errors = DailyRatingError(spark, output_folder(spark, output_dir), FactorModel.load(spark, data, rank))
     return errors.catch_up(stream_table(spark, data, _EVENTS))
 
