@@ -121,7 +121,8 @@ class _Layout:
 
         volume = sizes[0].n / rows_per_slice if sizes else 0
         to_fill_cores = min(spark.sparkContext.defaultParallelism, ceil(volume / _SMALLEST_BLOCK))
-        n_blocks = max(to_fill_cores, ceil(volume / _LARGEST_BLOCK), 1)
+        # With a single block, Spark would not see the two sides as partitioned alike and would shuffle both again.
+        n_blocks = max(to_fill_cores, ceil(volume / _LARGEST_BLOCK), 2)
         self._n_tasks = min(n_blocks, MAX_TASKS)
 
         self._ratings = stored
