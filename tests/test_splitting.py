@@ -141,3 +141,11 @@ def test_prepared_splits_share_one_cohort_per_group(spark, odd_dir, tmp_path):
         relevant = spark.sql(f"SELECT user_id, book_id FROM {heldout} WHERE is_relevant")
         assert_same(relevant, relevant_pairs(raw[heldout].where(in_cohort)))
         assert spark.table(observed).where("is_relevant IS NOT NULL").isEmpty()
+
+
+def test_splits_stored_in_other_types_and_without_reviews_are_prepared_alike(spark, small_dir, tmp_path):
+    stored_as = pa.schema({"user_id": pa.string(), "book_id": pa.int32(), "is_read": pa.int64(), "rating": pa.string()})
+    for name in SPLITS:
+        rows = pq.read_table(f"{small_dir}/{name}.parquet", columns=stored_as.names)
+        pq.write_table(rows.cast(stored_as), tmp_path / f"{name}.parquet")
+    assert_same(splits.prepare_splits(spark, str(tmp_path)), splits.prepare_splits(spark, small_dir))
