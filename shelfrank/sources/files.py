@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
 def matching_files(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths of the files, not folders, that match a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _located(spark, pattern)
     return [found.getPath().toString() for found in file_system.globStatus(path) or [] if found.isFile()]
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path as an absolute URI, which means the same to every process and library."""
+    file_system, path = _located(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def _located(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
