@@ -1,0 +1,68 @@
+"""Connected components of a graph that no single machine needs to hold."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.operators.skew import lookup_join
+from shelfrank.runtime import checkpointed
+
+LINKS = "node bigint, parent bigint"
+
+
+class Forest:
+    """Union-find over the nodes of one batch, with whole arrays of links joined at a time."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self._nodes, self._index = np.unique(nodes, return_inverse=True)
+        self._root = np.arange(len(self._nodes))
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Link the nodes at the places ``left`` of the original array with those at ``right``."""
+        left, right, root = self._index[left], self._index[right], self._root
+        while (apart := root[left] != root[right]).any():
+            left, right = root[left[apart]], root[right[apart]]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while (root[root] != root).any():
+                root[:] = root[root]
+
+    def links(self) -> pa.RecordBatch:
+        """One link from each node to the smallest of its tree, and none for that one."""
+        linked = np.flatnonzero(self._root != np.arange(len(self._root)))
+        return pa.record_batch({"node": self._nodes[linked], "parent": self._nodes[self._root[linked]]})
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Reduce links from a ``node`` to a smaller ``parent`` until each parent is the smallest of its component.
+
+    The result has one row for every other node. Each round replaces parents by their own smallest parent, which
+    halves long chains, and then merges the parents that a node has. Links are grouped only by their larger end,
+    which has at most one parent from each batch, so the members of a huge component never meet in one task.
+    """
+    links = checkpointed(links)
+    while not _are_stars(links):
+        lowest = links.groupBy("node").agg(F.min("parent").alias("grandparent")).withColumnRenamed("node", "parent")
+        jumped = lookup_join(links, lowest, "parent", links.count(), "left")
+        gathered = jumped.groupBy("node").agg(F.collect_set(F.coalesce("grandparent", "parent")).alias("parents"))
+        links = checkpointed(gathered.mapInArrow(_merge_parents, LINKS))
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    ends = links.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "node"))
+    n_roles = F.count_if(F.col("is_parent") == 0) + F.max("is_parent")
+    return ends.groupBy("node").agg(n_roles.alias("n_roles")).where(F.col("n_roles") > 1).count() == 0
+
+
+def _merge_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, parents = batch["node"].to_numpy(), batch["parents"].flatten().to_numpy()
+        forest = Forest(np.concatenate([nodes, parents]))
+        forest.join(batch["parents"].value_parent_indices().to_numpy(), len(nodes) + np.arange(len(parents)))
+        yield forest.links()
