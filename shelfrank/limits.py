@@ -19,14 +19,12 @@ class Limits:
     Attributes:
         broadcast_bytes: the largest table that is copied to every executor; larger ones are shuffled.
         rows_per_slice: the rows of one user or book that one task takes; heavier ids are cut into slices.
-        ratings_per_id: the longest rating history that MLlib's ALS, which cannot cut one up, is given.
         concurrent_actions: how many independent steps, such as the trials of a search, run at a time.
         upserts_per_snapshot: how many upserts a stored table collects before it is rewritten whole.
     """
 
     broadcast_bytes: int = 64 * 2**20
     rows_per_slice: int = 100_000
-    ratings_per_id: int = 1_000_000
     concurrent_actions: int = 5
     upserts_per_snapshot: int = 100
 

@@ -1,31 +1,25 @@
-"""Explicit and implicit matrix factorisation with MLlib's ALS, for 64-bit ids and histories of any length."""
+"""Explicit and implicit matrix factorisation with MLlib's ALS, for 64-bit ids."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from math import log2
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import PAIR
-from shelfrank.limits import Limits
-from shelfrank.models import least_squares
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.id_codes import id_codes
-from shelfrank.models.normal_equations import Ridge
-from shelfrank.operators.graph import degrees
 from shelfrank.operators.reshape import KINDS
 from shelfrank.runtime import checkpointed
 
 log = logging.getLogger(__name__)
 
-# MLlib sorts ratings into a square of user and book blocks. Its side is the power of two at which a cell holds
-# about this many ratings, up to the side at which every task's table of cells becomes a burden itself.
-_RATINGS_PER_CELL = 18_000
-_MAX_BLOCKS = 1024
+BLOCKS = 4
+# A block is one task's share of the ratings. With more than this many in each, a fit asks for more blocks.
+_ADVISED_BLOCK_RATINGS = 5_000_000
 
 # From this many ratings on, repeating an iteration costs more than checkpointing it.
 _LARGE_FIT = 10_000_000
@@ -39,8 +33,9 @@ class AlsSettings:
         reg_param: the penalty on a vector's squared length, per rating of its user or book.
         alpha: None fits explicit ratings. A number fits implicit feedback, in which a value is a strength
             with confidence ``1 + alpha * strength`` (Hu, Koren and Volinsky, 2008).
-        blocks: MLlib's user and book blocks. By default their number follows from the number of ratings
-            and not from the cluster, because it affects the random start.
+        user_blocks, book_blocks: the tasks among which users and books are divided. The default suits up to 20 million
+            ratings; beyond that, allow a block per 5 million. Like the seed they decide the random start, so they
+            never follow the data or the cluster by themselves.
     """
 
     rank: int = 5
@@ -48,10 +43,12 @@ class AlsSettings:
     max_iter: int = 5
     alpha: float | None = None
     seed: int = 42
-    blocks: int | None = None
+    user_blocks: int = BLOCKS
+    book_blocks: int = BLOCKS
 
     def __post_init__(self) -> None:
-        if min(self.rank, self.max_iter) < 1 or self.reg_param < 0 or (self.alpha is not None and self.alpha <= 0):
+        counts = (self.rank, self.max_iter, self.user_blocks, self.book_blocks)
+        if min(counts) < 1 or self.reg_param < 0 or (self.alpha is not None and self.alpha <= 0):
             raise ValueError(f"ALS needs positive settings, not {self}.")
 
 
@@ -63,8 +60,7 @@ IMPLICIT_SETTINGS = AlsSettings(rank=20, reg_param=0.1, alpha=10.0)
 class AlsTrainer:
     """A training set, measured and stored once, from which any number of models can be fitted.
 
-    MLlib does the fitting unless one user or book has more ratings than a task should hold, or the set
-    outgrows MLlib's blocks. Then :mod:`shelfrank.models.least_squares` minimises the same objective.
+    Every rating is used. MLlib solves each user and book within one task, which must hold that id's whole history.
     """
 
     def __init__(self, pairs: DataFrame, value: str = "rating") -> None:
@@ -72,10 +68,7 @@ class AlsTrainer:
         self.ratings = checkpointed(pairs.select(*PAIR, F.col(value).cast("float").alias("rating")))
         ranges = [F.struct(F.min(f"{kind}_id"), F.max(f"{kind}_id")) for kind in KINDS]
         self.n_ratings, *id_ranges = self.ratings.agg(F.count("*"), *ranges).first()
-        self._blocks = 2 ** round(log2(max(self.n_ratings / _RATINGS_PER_CELL, 1)) / 2)
-        self._codes = None
-        if self.n_ratings and self._suits_mllib():
-            self._codes = id_codes(self.ratings, dict(zip(KINDS, id_ranges)))
+        self._codes = id_codes(self.ratings, dict(zip(KINDS, id_ranges))) if self.n_ratings else None
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Fit a vector for every user and book. The same ratings and settings give the same model."""
@@ -83,16 +76,8 @@ class AlsTrainer:
             log.warning("There is nothing to train on, so the model knows no user and no book.")
             no_vector = F.lit(None).cast("array<float>").alias("features")
             return FactorModel(*(self.ratings.select(key, no_vector) for key in PAIR), settings.rank)
-        return self._fit_in_slices(settings) if self._codes is None else self._fit_with_mllib(settings)
-
-    def _suits_mllib(self) -> bool:
-        limit = Limits.of(self.ratings.sparkSession).ratings_per_id
-        if self._blocks > _MAX_BLOCKS:
-            return False
-        return self.n_ratings <= limit or degrees(self.ratings).where(F.col("degree") > limit).isEmpty()
-
-    def _fit_with_mllib(self, settings: AlsSettings) -> FactorModel:
-        blocks = settings.blocks or self._blocks
+        if self.n_ratings > _ADVISED_BLOCK_RATINGS * min(settings.user_blocks, settings.book_blocks):
+            log.warning("%d ratings call for more user_blocks and book_blocks than in %s.", self.n_ratings, settings)
         fitted = ALS(
             userCol="user_id",
             itemCol="book_id",
@@ -102,8 +87,8 @@ class AlsTrainer:
             implicitPrefs=settings.alpha is not None,
             alpha=settings.alpha or 0.0,
             seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numUserBlocks=settings.user_blocks,
+            numItemBlocks=settings.book_blocks,
             checkpointInterval=self._checkpoint_interval(settings),
         ).fit(self._codes.ratings)
         users, books = self._codes.decode(fitted.userFactors, "user"), self._codes.decode(fitted.itemFactors, "book")
@@ -115,13 +100,6 @@ class AlsTrainer:
             return 2
         return 10 if settings.max_iter > 10 else -1
 
-    def _fit_in_slices(self, settings: AlsSettings) -> FactorModel:
-        start = checkpointed(least_squares.random_start(self.ratings, settings.rank, settings.seed))
-        ridge = Ridge(settings.rank, settings.reg_param, settings.alpha)
-        model = least_squares.alternate(self.ratings, start, ridge, settings.max_iter)[-1]
-        features = F.col("features").cast("array<float>")
-        return FactorModel(model.users.select("user_id", features), model.books.select("book_id", features), model.rank)
-
 
 def fit_als(pairs: DataFrame, settings: AlsSettings = AlsSettings(), value: str = "rating") -> FactorModel:
     """Fit one model. See :class:`AlsTrainer`."""

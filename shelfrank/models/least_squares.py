@@ -1,27 +1,24 @@
 """Least-squares steps as DataFrame jobs, for what MLlib's ALS cannot do.
 
 MLlib cannot start from given vectors, fold in new users, show the state after each iteration or work in
-double precision, and it holds each user's or book's whole history in one task. Here a history of any length
-is cut into bounded slices. Histories are grouped into blocks once; each step then shuffles only vectors,
-one copy per block that needs it, and checkpoints its result.
+double precision. Histories are grouped into blocks once, long ones in bounded slices; each step then shuffles only
+vectors, one copy per block that needs it, and checkpoints its result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfrank.functions.draws import as_fraction, bucket_of, keyed_draw
+from shelfrank.functions.draws import bucket_of
 from shelfrank.functions.feedback import PAIR
 from shelfrank.limits import MAX_TASKS, Limits
-from shelfrank.models.arrays import to_matrix
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.normal_equations import SOLVED_SCHEMA, Ridge
 from shelfrank.operators.graph import degrees
@@ -64,14 +61,6 @@ def alternate(ratings: DataFrame, books: DataFrame, ridge: Ridge, iterations: in
     return models
 
 
-def random_start(ratings: DataFrame, rank: int, seed: int) -> DataFrame:
-    """A repeatable random vector for each rated book."""
-    features = F.transform(
-        F.sequence(F.lit(1), F.lit(rank)), lambda dim: as_fraction(keyed_draw(seed, "start", "book_id", dim))
-    )
-    return ratings.select("book_id").distinct().withColumn("features", features)
-
-
 @dataclass(frozen=True)
 class _Side:
     """The users or the books, ready to be solved.
@@ -88,8 +77,6 @@ class _Side:
 
     def solve(self, partners: DataFrame, ridge: Ridge) -> DataFrame:
         """Solve every history against ``partners``, which hold ``id``, ``features`` and ``needed_in``."""
-        if ridge.alpha is not None:
-            ridge = replace(ridge, gram=_gram(partners, ridge.rank))
 
         def solve_block(block_histories: pa.Table, block_partners: pa.Table) -> pa.Table:
             return ridge.solve_block(block_histories, block_partners)
@@ -174,18 +161,3 @@ def _of_known_books(ratings: DataFrame, books: DataFrame) -> DataFrame:
 
 def _as_vectors(solved: DataFrame, kind: str) -> DataFrame:
     return solved.select(F.col("id").alias(f"{kind}_id"), "n_ratings", "features", "squared_error")
-
-
-def _gram(vectors: DataFrame, rank: int) -> np.ndarray:
-    """The sum of ``y y'`` over all vectors: ``rank`` squared numbers, however many vectors there are."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["features"], rank)
-            yield pa.record_batch({"cell": np.arange(rank**2), "value": (matrix.T @ matrix).ravel()})
-
-    cells = vectors.select("features").mapInArrow(partial_sums, "cell bigint, value double")
-    gram = np.zeros(rank**2)
-    for cell, value in cells.groupBy("cell").sum("value").collect():
-        gram[cell] = value
-    return gram.reshape(rank, rank)

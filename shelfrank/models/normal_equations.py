@@ -30,16 +30,10 @@ class Ridge:
 
     A history enters only through its *moments*, the matrix ``Z'Z`` of its rows ``[partner vector, rating]``.
     Moments add up, so the slices of a long history can be reduced separately and solved together.
-
-    Attributes:
-        alpha: None for explicit ratings; else a rating is a strength with confidence ``1 + alpha * rating``.
-        gram: for implicit feedback, the sum of ``y y'`` over all partners, rated or not.
     """
 
     rank: int
     reg_param: float
-    alpha: float | None = None
-    gram: np.ndarray | float = 0.0
 
     def solve_block(self, histories: pa.Table, partners: pa.Table) -> pa.Table:
         """One row per history. For a slice of a history only ``moments`` counts; else it is empty."""
@@ -54,7 +48,8 @@ class Ridge:
         slice_number = np.cumsum(is_slice) - 1
         for rows in _equal_length_steps(lengths):
             cells = starts[rows, None] + np.arange(lengths[rows[0]])
-            moments = self._moments(vectors[partner_rows[cells]], ratings[cells, None])
+            stacked = np.concatenate([vectors[partner_rows[cells]], ratings[cells, None]], axis=2)
+            moments = stacked.mT @ stacked
             features[rows], errors[rows] = self._solve(moments, cells.shape[1])
             slice_moments[slice_number[rows[is_slice[rows]]]] = moments[is_slice[rows]]
 
@@ -73,18 +68,10 @@ class Ridge:
         columns = [batch["id"][:1], [[]], [n_ratings], from_matrix(features), errors, [[]]]
         return pa.record_batch(columns, schema=SOLVED_SCHEMA)
 
-    def _moments(self, vectors: np.ndarray, ratings: np.ndarray) -> np.ndarray:
-        if self.alpha is not None:
-            extra_confidence = self.alpha * ratings
-            scale = np.sqrt(extra_confidence)
-            vectors, ratings = vectors * scale, (1 + extra_confidence) / scale
-        rows = np.concatenate([vectors, ratings], axis=2)
-        return rows.mT @ rows
-
     def _solve(self, moments: np.ndarray, n_ratings: int) -> tuple[np.ndarray, np.ndarray]:
-        """The minimisers and, for explicit ratings, the squared errors that they leave."""
+        """The minimisers and the squared errors that they leave."""
         gram, target, squares = moments[:, :-1, :-1], moments[:, :-1, -1:], moments[:, -1, -1]
-        solution = np.linalg.solve(gram + (self.gram + self.reg_param * n_ratings * np.eye(self.rank)), target)
+        solution = np.linalg.solve(gram + self.reg_param * n_ratings * np.eye(self.rank), target)
         errors = squares + (solution.mT @ (gram @ solution - 2 * target))[:, 0, 0]
         return solution[:, :, 0], np.maximum(errors, 0)
 

@@ -20,7 +20,6 @@ INTERACTIONS = SCHEMAS["interactions"]
 CLUSTER_LIMITS = {
     f"{SETTING_PREFIX}broadcast_bytes": 0,
     f"{SETTING_PREFIX}rows_per_slice": 150,
-    f"{SETTING_PREFIX}ratings_per_id": 150,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }

@@ -10,7 +10,7 @@ from shelfrank.models.factors import FactorModel
 from shelfrank.models.id_codes import ComputedCodes, id_codes
 from shelfrank.plans import shared_sql, training
 from tests import brute_force
-from tests.support import rows_of, run_sql, table
+from tests.support import CLUSTER_LIMITS, rows_of, run_sql, settings, table
 
 RATINGS = "user_id bigint, book_id bigint, rating double"
 
@@ -46,10 +46,30 @@ def test_implicit_vectors_minimise_the_weighted_error(spark, odd_dir, any_limits
 
 def test_a_fit_is_repeatable_under_any_partitioning(spark):
     ratings = spark.range(2000).selectExpr("id % 97 AS user_id", "id % 89 AS book_id", "id % 5 + 1 AS rating")
-    first, second = (fit_als(rows, AlsSettings(blocks=2)) for rows in (ratings, ratings.repartition(3)))
+    first, second = (fit_als(rows, AlsSettings(user_blocks=2, book_blocks=3)) for rows in (ratings, ratings.repartition(3)))
     assert rows_of(first.vectors()) == rows_of(second.vectors())
 
 
+@pytest.mark.parametrize("job", [training.explicit_als_recommendations, training.implicit_als_recommendations])
+def test_size_limits_change_neither_vectors_nor_lists(spark, odd_dir, fits, job):
+    lists = rows_of(job(spark, odd_dir))
+    with settings(spark, CLUSTER_LIMITS):
+        assert rows_of(job(spark, odd_dir)) == lists
+    np.testing.assert_equal((fits[0].users, fits[0].books), (fits[1].users, fits[1].books))
+
+
+def test_an_implicit_fit_ends_far_below_the_objective_of_zero_vectors(spark, medium_dir, fits):
+    training.train_implicit_als(spark, medium_dir)
+    (fit,) = fits
+    users, books = np.array(list(fit.users.values())), np.array(list(fit.books.values()))
+    objective, of_zeros = ((users.T @ users) * (books.T @ books)).sum(), 0
+    for user, book, strength in fit.ratings:
+        x, y, confidence = fit.users[user], fit.books[book], 1 + 10 * strength
+        objective += confidence * (1 - x @ y) ** 2 - (x @ y) ** 2 + 0.1 * (x @ x + y @ y)
+        of_zeros += confidence
+    assert objective < 0.8 * of_zeros
+
+
 def test_checkpoints_do_not_change_a_fit(spark, monkeypatch):
     ratings = spark.range(2000).selectExpr("id % 97 AS user_id", "id % 89 AS book_id", "id % 5 + 1 AS rating")
     without = rows_of(fit_als(ratings).vectors())
