@@ -2,8 +2,8 @@
 
 Few books ever reach the top of anyone's list. A random pilot of users is scored exactly, and the books on
 their lists become the shortlist. The share of the pilot's entries whose book is on no other pilot list
-estimates how much of a new user's exact list the shortlist misses (the Good-Turing estimate). The pilot
-grows until that share is small enough, so accuracy is measured on each model and not assumed.
+estimates how much of a new user's exact list the shortlist misses (the Good-Turing estimate), so accuracy
+is measured on each model and not assumed.
 """
 
 from __future__ import annotations
@@ -24,44 +24,40 @@ from shelfrank.runtime import checkpointed
 
 log = logging.getLogger(__name__)
 
-MAX_MISS_RATE = 0.03
-_FIRST_PILOT = 256
-_PILOT_GROWTH = 8
+PILOT_SIZE = 512
+MAX_MISS_RATE = 0.1
 
 
 def recommend_to_everyone(
-    model: FactorModel, seen: DataFrame, k: int = LIST_LENGTH, max_miss_rate: float = MAX_MISS_RATE, seed: int = 42
+    model: FactorModel,
+    seen: DataFrame,
+    k: int = LIST_LENGTH,
+    pilot_size: int = PILOT_SIZE,
+    max_miss_rate: float = MAX_MISS_RATE,
+    seed: int = 42,
 ) -> DataFrame:
     """Flat lists of ``k`` unseen books for every user of the model, with their true scores.
 
-    A user who has seen too much of the shortlist to fill a list is scored against all books instead.
+    The shortlist has at most ``pilot_size * k`` books. A user who has seen too much of it to fill a list is scored
+    against all books. Raises ``ValueError`` if the lists are expected to miss more than ``max_miss_rate``.
     """
     exact = Retrieval(model.users, model.books, model.rank, *count_each(model.users, model.books))
-    quick = _on_shortlist(exact, seen, k, max_miss_rate, seed)
-    if quick is None:
-        return flatten(exact.best_books(k, seen))
+    votes = _cohort_lists(exact, Cohort.draw(exact.users, pilot_size, seed), seen, k).groupBy("book_id").count()
+    shortlist = checkpointed(exact.books.join(votes, "book_id"))
+    n_books, n_lone, n_entries = shortlist.agg(F.count("*"), F.count_if(F.col("count") == 1), total("count")).first()
 
-    lists = checkpointed(quick.best_books(k, seen))
+    # The pilot's own users miss nothing.
+    miss_rate = n_lone / max(n_entries, 1) * (1 - pilot_size / max(exact.n_users, pilot_size))
+    log.info("The shortlist of %d books is expected to miss %.1f%% of the best books.", n_books, 100 * miss_rate)
+    if miss_rate > max_miss_rate:
+        raise ValueError(f"The shortlist would miss {miss_rate:.0%} of the best books. Raise pilot_size.")
+
+    lists = checkpointed(replace(exact, books=shortlist.drop("count"), n_books=n_books).best_books(k, seen))
     is_full = F.size("recommendations") == k
     served, rest = flatten(lists.where(is_full)), Cohort.of(lists.where(~is_full))
     return served.unionByName(_cohort_lists(exact, rest, seen, k)) if rest.size else served
 
 
-def _on_shortlist(exact: Retrieval, seen: DataFrame, k: int, max_miss_rate: float, seed: int) -> Retrieval | None:
-    """The same retrieval over fewer books, or None if no pilot smaller than all users is accurate enough."""
-    pilot_size = _FIRST_PILOT
-    while pilot_size < exact.n_users:
-        votes = _cohort_lists(exact, Cohort.draw(exact.users, pilot_size, seed), seen, k).groupBy("book_id").count()
-        shortlist = checkpointed(exact.books.join(votes, "book_id"))
-        is_lone = F.col("count") == 1
-        n_books, n_lone, n_entries = shortlist.agg(F.count("*"), F.count_if(is_lone), total("count")).first()
-        log.info("%d users list %d books, %d of them only once", pilot_size, n_books, n_lone)
-        if n_lone <= max_miss_rate * n_entries:
-            return replace(exact, books=shortlist.drop("count"), n_books=n_books)
-        pilot_size *= _PILOT_GROWTH
-    return None
-
-
 def _cohort_lists(exact: Retrieval, cohort: Cohort, seen: DataFrame, k: int) -> DataFrame:
     for_cohort = replace(exact, users=cohort.restrict(exact.users), n_users=cohort.size)
     return flatten(for_cohort.best_books(k, cohort.restrict(seen)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import PAIR, has_ids
 from shelfrank.models.factors import SAVED_RANK, FactorModel
 from shelfrank.models.popularity import PopularityModel
-from shelfrank.models.shortlist import MAX_MISS_RATE, recommend_to_everyone
+from shelfrank.models.shortlist import MAX_MISS_RATE, PILOT_SIZE, recommend_to_everyone
 from shelfrank.operators import estimates, ranking
 from shelfrank.operators.cleaning import distinct_users
 from shelfrank.operators.ranking import CANDIDATE_DEPTH, LIST_LENGTH
@@ -88,15 +88,17 @@ def approx_recommend_all_users(
     data: Tables,
     *,
     k: int = LIST_LENGTH,
+    pilot_size: int = PILOT_SIZE,
     max_miss_rate: float = MAX_MISS_RATE,
     rank: int = SAVED_RANK,
 ) -> DataFrame:
     """Recommend unseen books to every user of the saved model, scoring only a shortlist of the catalogue.
 
-    The lists are expected to miss at most ``max_miss_rate`` of the books that exact lists would hold.
+    The shortlist is the books on the exact lists of ``pilot_size`` random users. The job fails if it is expected to
+    miss more than ``max_miss_rate`` of the books that exact lists would hold.
     """
     model = FactorModel.load(spark, data, rank)
-    return recommend_to_everyone(model, read_table(spark, data, "interactions"), k, max_miss_rate)
+    return recommend_to_everyone(model, read_table(spark, data, "interactions"), k, pilot_size, max_miss_rate)
 
 
 def predict_known_pairs(spark: SparkSession, data: Tables, *, rank: int = SAVED_RANK) -> DataFrame:

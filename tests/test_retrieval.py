@@ -83,7 +83,9 @@ def random_model(spark, n_users, n_books, shared_taste):
 
 def test_users_with_nothing_in_common_are_not_forced_onto_a_shortlist(spark):
     model, seen = random_model(spark, 600, 3000, shared_taste=0), table(spark, "user_id bigint, book_id bigint", [])
-    assert rows_of(recommend_to_everyone(model, seen, k=3)) == exact_lists(model, seen, 3)
+    with pytest.raises(ValueError, match="Raise pilot_size"):
+        recommend_to_everyone(model, seen, k=3, pilot_size=256)
+    assert rows_of(recommend_to_everyone(model, seen, k=3, pilot_size=600)) == exact_lists(model, seen, 3)
 
 
 def test_users_who_have_seen_the_shortlist_still_get_their_best_books(spark):
