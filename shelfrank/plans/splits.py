@@ -14,7 +14,7 @@ from shelfrank.operators.sampling import Sampling
 from shelfrank.operators.splitting import MIN_READS, TRAINING_TABLES, SplitRules
 from shelfrank.runtime import output_folder
 from shelfrank.sources.sinks import write_csv_report, write_tables
-from shelfrank.sources.tables import Tables, read_and_cast_splits, read_splits, read_table
+from shelfrank.sources.tables import Tables, read_splits, read_table
 
 
 def eligible_users(spark: SparkSession, data: Tables, *, min_reads: int = MIN_READS) -> DataFrame:
@@ -58,7 +58,7 @@ def prepare_splits(
 
     Each prepared split becomes a SQL view under its name, and their sizes go to ``split_report_csv``.
     """
-    prepared = PreparedSplits.of(read_and_cast_splits(spark, data), sampling)
+    prepared = PreparedSplits.of(read_splits(spark, data), sampling)
     prepared.register_views()
     write_csv_report(prepared.report(), f"{output_folder(spark, output_dir)}/split_report_csv", ["split"])
     return prepared.rows

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from shelfrank.functions.feedback import PAIR
 from shelfrank.runtime import in_parallel
@@ -30,36 +31,31 @@ def table_path(data: Tables, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data: Tables, name: str) -> DataFrame:
-    """Read a table against its declared schema. Narrower stored types widen; absent columns are null."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data, name))
+    """Read a table in whatever types it was stored, even as text, and cast it with :func:`as_declared`."""
+    return as_declared(spark.read.parquet(table_path(data, name)), name)
 
 
 def read_splits(spark: SparkSession, data: Tables, names: tuple[str, ...] = SPLITS) -> dict[str, DataFrame]:
     """Read several tables, by default the five splits, keyed by name."""
-    return {name: read_table(spark, data, name) for name in names}
+    return dict(zip(names, in_parallel(spark, lambda name: read_table(spark, data, name), names)))
 
 
-def read_and_cast_splits(spark: SparkSession, data: Tables) -> dict[str, DataFrame]:
-    """Read the five splits in whatever types they were stored, even as text, and cast them."""
-    stored = in_parallel(spark, lambda name: spark.read.parquet(table_path(data, name)), SPLITS)
-    return dict(zip(SPLITS, map(cast_interactions, stored)))
-
-
-def cast_interactions(raw: DataFrame) -> DataFrame:
-    """Keep the interaction columns and give them their declared types.
+def as_declared(raw: DataFrame, name: str) -> DataFrame:
+    """Keep the columns that the table ``name`` declares, in their declared types.
 
     An unreadable flag or rating becomes null, whereas an unreadable id fails under Spark's ANSI casts.
-    Only ``is_reviewed`` may be absent.
+    Only ``is_reviewed`` may be absent; any other missing column raises ``ValueError``.
     """
-    if "is_reviewed" not in raw.columns:
-        raw = raw.withColumn("is_reviewed", F.lit(None))
-    if missing := sorted(set(INTERACTION_TYPES) - set(raw.columns)):
-        raise ValueError(f"The interactions lack the columns {missing}.")
-    typed = [
-        (F.col(name).cast(kind) if name in PAIR else F.col(name).try_cast(kind)).alias(name)
-        for name, kind in INTERACTION_TYPES.items()
-    ]
-    return raw.select(typed)
+    declared, present = StructType.fromDDL(SCHEMAS[name]), {column.lower() for column in raw.columns}
+    if missing := sorted(set(declared.names) - present - {"is_reviewed"}):
+        raise ValueError(f"The table '{name}' lacks the columns {missing}.")
+
+    def typed(field: StructField) -> str:
+        cast = "try_cast" if field.name in INTERACTION_TYPES and field.name not in PAIR else "cast"
+        source = field.name if field.name in present else "NULL"
+        return f"{cast}({source} AS {field.dataType.simpleString()}) AS {field.name}"
+
+    return raw.selectExpr(*map(typed, declared))
 
 
 def stream_table(spark: SparkSession, data: Tables, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.experiments.search import Grid
 from shelfrank.operators import splitting
 from shelfrank.operators.cleaning import distinct_pairs, highest_ratings, relevant_pairs, with_float_rating
 from shelfrank.operators.sampling import Cohort, Sampling, sample_rows
 from shelfrank.operators.splitting import SplitRules
 from shelfrank.plans import preparation, splits
+from shelfrank.plans.tuning import tune_explicit_als
 from shelfrank.schemas import SPLITS
 from shelfrank.sources.tables import read_splits, read_table
 from tests.support import assert_same, csv_report, rows_of, settings
@@ -149,3 +151,12 @@ def test_splits_stored_in_other_types_and_without_reviews_are_prepared_alike(spa
         rows = pq.read_table(f"{small_dir}/{name}.parquet", columns=stored_as.names)
         pq.write_table(rows.cast(stored_as), tmp_path / f"{name}.parquet")
     assert_same(splits.prepare_splits(spark, str(tmp_path)), splits.prepare_splits(spark, small_dir))
+    grid = Grid(ranks=(3,), reg_params=(0.1,), max_iters=(2,))
+    assert_same(*(tune_explicit_als(spark, data, grid=grid) for data in (str(tmp_path), small_dir)))
+
+
+def test_a_missing_column_is_named(spark, small_dir, tmp_path):
+    unrated = pq.read_table(f"{small_dir}/interactions.parquet").drop_columns("rating")
+    pq.write_table(unrated, tmp_path / "interactions.parquet")
+    with pytest.raises(ValueError, match="'interactions' lacks the columns .'rating'"):
+        splits.eligible_users(spark, str(tmp_path))
