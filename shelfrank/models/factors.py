@@ -13,13 +13,14 @@ from shelfrank.models.retrieval import Retrieval
 from shelfrank.operators.ranking import CANDIDATE_DEPTH, LIST_LENGTH, flatten
 from shelfrank.operators.reshape import KINDS, count_each, labelled_union
 from shelfrank.operators.skew import join_both_ends
+from shelfrank.runtime import in_parallel
 from shelfrank.sources.sinks import write_tables
-from shelfrank.sources.tables import Tables, read_table
+from shelfrank.sources.tables import Tables, read_table, table_path
 
 log = logging.getLogger(__name__)
 
-# The vector length that scoring jobs expect of a saved model unless they are told otherwise.
-SAVED_RANK = 10
+# The vector length of factor tables that do not state theirs, as those of other tools don't.
+UNSTATED_RANK = 10
 
 
 @dataclass(frozen=True)
@@ -31,13 +32,14 @@ class FactorModel:
     rank: int
 
     @classmethod
-    def load(cls, spark: SparkSession, data: Tables, rank: int = SAVED_RANK) -> FactorModel:
-        """Load the tables ``user_factors`` and ``book_factors``."""
-        return cls(*(load_vectors(spark, data, kind, rank) for kind in KINDS), rank)
+    def load(cls, spark: SparkSession, data: Tables, rank: int | None = None) -> FactorModel:
+        """Load the tables ``user_factors`` and ``book_factors``, by default at the rank that they were saved with."""
+        rank = rank or saved_rank(spark, data)
+        return cls(*in_parallel(spark, lambda kind: load_vectors(spark, data, kind, rank), KINDS), rank)
 
     def save(self, folder: str) -> FactorModel:
         """Write both tables so that :meth:`load` finds them in ``folder``, and return the saved model."""
-        features = F.col("features").cast("array<float>")
+        features = F.col("features").cast("array<float>").alias("features", metadata={"rank": self.rank})
         tables = {f"{kind}_factors": self._side(kind).select(f"{kind}_id", features) for kind in KINDS}
         return FactorModel(*write_tables(tables, folder).values(), self.rank)
 
@@ -85,6 +87,12 @@ class FactorModel:
         return self.users if kind == "user" else self.books
 
 
-def load_vectors(spark: SparkSession, data: Tables, kind: str, rank: int = SAVED_RANK) -> DataFrame:
+def saved_rank(spark: SparkSession, data: Tables) -> int:
+    """The rank that :meth:`FactorModel.save` noted in the Parquet schema of the book vectors."""
+    return spark.read.parquet(table_path(data, "book_factors")).schema["features"].metadata.get("rank", UNSTATED_RANK)
+
+
+def load_vectors(spark: SparkSession, data: Tables, kind: str, rank: int | None = None) -> DataFrame:
     """The saved user or book vectors. One that is not ``rank`` finite numbers counts as missing."""
-    return read_table(spark, data, f"{kind}_factors").where(is_finite_vector("features", rank))
+    is_usable = is_finite_vector("features", rank or saved_rank(spark, data))
+    return read_table(spark, data, f"{kind}_factors").where(is_usable)

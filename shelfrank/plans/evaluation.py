@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.models.factors import SAVED_RANK, FactorModel
+from shelfrank.models.factors import FactorModel
 from shelfrank.models.popularity import PopularityModel
 from shelfrank.operators import audits, bootstrap, metrics, ranking, run_analysis
 from shelfrank.operators.cleaning import distinct_users, relevant_pairs
@@ -155,7 +155,7 @@ def candidate_depth_sweep(
 
 
 def evaluate_saved_model(
-    spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH, depth: int = CANDIDATE_DEPTH, rank: int = SAVED_RANK
+    spark: SparkSession, data: Tables, *, k: int = LIST_LENGTH, depth: int = CANDIDATE_DEPTH, rank: int | None = None
 ) -> DataFrame:
     """Recommend to the test users with the saved model and score the lists, in one pass."""
     seen = read_table(spark, data, "test_observed")

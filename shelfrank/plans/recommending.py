@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import PAIR, has_ids
-from shelfrank.models.factors import SAVED_RANK, FactorModel
+from shelfrank.models.factors import FactorModel
 from shelfrank.models.popularity import PopularityModel
 from shelfrank.models.shortlist import MAX_MISS_RATE, PILOT_SIZE, recommend_to_everyone
 from shelfrank.operators import estimates, ranking
@@ -58,7 +58,7 @@ def top_unseen_candidates(spark: SparkSession, data: Tables, *, k: int = LIST_LE
 
 
 def saved_model_candidates(
-    spark: SparkSession, data: Tables, *, depth: int = CANDIDATE_DEPTH, rank: int = SAVED_RANK
+    spark: SparkSession, data: Tables, *, depth: int = CANDIDATE_DEPTH, rank: int | None = None
 ) -> DataFrame:
     """Retrieve each validation user's best-scored books from the saved model, as one nested list each.
 
@@ -75,7 +75,7 @@ def saved_model_recommendations(
     output_dir: str | None = None,
     k: int = LIST_LENGTH,
     depth: int = CANDIDATE_DEPTH,
-    rank: int = SAVED_RANK,
+    rank: int | None = None,
 ) -> DataFrame:
     """Write each test user's best unseen books under the saved model to the table ``recommendations``."""
     seen = read_table(spark, data, "test_observed")
@@ -90,7 +90,7 @@ def approx_recommend_all_users(
     k: int = LIST_LENGTH,
     pilot_size: int = PILOT_SIZE,
     max_miss_rate: float = MAX_MISS_RATE,
-    rank: int = SAVED_RANK,
+    rank: int | None = None,
 ) -> DataFrame:
     """Recommend unseen books to every user of the saved model, scoring only a shortlist of the catalogue.
 
@@ -101,7 +101,7 @@ def approx_recommend_all_users(
     return recommend_to_everyone(model, read_table(spark, data, "interactions"), k, pilot_size, max_miss_rate)
 
 
-def predict_known_pairs(spark: SparkSession, data: Tables, *, rank: int = SAVED_RANK) -> DataFrame:
+def predict_known_pairs(spark: SparkSession, data: Tables, *, rank: int | None = None) -> DataFrame:
     """Score every pair of the interactions with the saved model, dropping those that it can't score.
 
     Returns the unclipped prediction beside the pair's highest valid ``rating``, which is null if it has none.

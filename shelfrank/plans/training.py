@@ -9,7 +9,7 @@ from shelfrank.functions.feedback import has_ids
 from shelfrank.models import least_squares
 from shelfrank.models.als import EXPLICIT_SETTINGS, IMPLICIT_SETTINGS, AlsSettings, AlsTrainer, fit_als
 from shelfrank.models.convergence import convergence_curve
-from shelfrank.models.factors import SAVED_RANK, FactorModel, load_vectors
+from shelfrank.models.factors import FactorModel, load_vectors, saved_rank
 from shelfrank.models.normal_equations import Ridge
 from shelfrank.operators.cleaning import distinct_users, highest_ratings, rated_rows, with_float_rating
 from shelfrank.operators.graph import degrees
@@ -92,12 +92,13 @@ def predict_heldout_ratings(spark: SparkSession, data: Tables, *, settings: AlsS
     return predicted.withColumn("predicted_rating", F.col("predicted_rating").cast("float"))
 
 
-def fold_in_users(spark: SparkSession, data: Tables, *, reg_param: float = 0.1, rank: int = SAVED_RANK) -> DataFrame:
+def fold_in_users(spark: SparkSession, data: Tables, *, reg_param: float = 0.1, rank: int | None = None) -> DataFrame:
     """Give test users a vector from their observed ratings and the saved book vectors, without retraining.
 
     Each vector is the ridge regression of the user's ratings on their books' vectors. Returns one row per user and
     dimension.
     """
+    rank = rank or saved_rank(spark, data)
     ratings = highest_ratings(read_table(spark, data, "test_observed"))
     users = least_squares.fold_in(ratings, load_vectors(spark, data, "book", rank), Ridge(rank, reg_param))
     return _one_row_per_factor(users).select("user_id", "dim", "factor", "n_ratings")
@@ -110,9 +111,10 @@ def fold_in_recommendations(
     reg_param: float = 0.1,
     k: int = LIST_LENGTH,
     depth: int = CANDIDATE_DEPTH,
-    rank: int = SAVED_RANK,
+    rank: int | None = None,
 ) -> DataFrame:
     """List each test user's best unseen books from a folded-in vector, so that new users are served too."""
+    rank = rank or saved_rank(spark, data)
     observed, books = read_table(spark, data, "test_observed"), load_vectors(spark, data, "book", rank)
     users = least_squares.fold_in(highest_ratings(observed), books, Ridge(rank, reg_param))
     return FactorModel(users, books, rank).recommend(users.select("user_id"), observed, k, depth)
@@ -125,12 +127,13 @@ def als_warm_start(
     output_dir: str | None = None,
     iterations: int = 5,
     reg_param: float = 0.1,
-    rank: int = SAVED_RANK,
+    rank: int | None = None,
 ) -> DataFrame:
     """Retrain on the training ratings from the saved book vectors, and save the result as a new model.
 
     Nothing is random, and books without a saved vector are left out. Returns one row per id and dimension.
     """
+    rank = rank or saved_rank(spark, data)
     ratings, start = highest_ratings(read_table(spark, data, "train")), load_vectors(spark, data, "book", rank)
     model = least_squares.alternate(ratings, start, Ridge(rank, reg_param), iterations)[-1]
     model.save(f"{output_folder(spark, output_dir)}/model")
@@ -138,12 +141,13 @@ def als_warm_start(
 
 
 def als_convergence_curve(
-    spark: SparkSession, data: Tables, *, iterations: int = 10, reg_param: float = 0.1, rank: int = SAVED_RANK
+    spark: SparkSession, data: Tables, *, iterations: int = 10, reg_param: float = 0.1, rank: int | None = None
 ) -> DataFrame:
     """Trace loss and validation error from the saved book vectors on, to see how many iterations pay.
 
     Returns one row per iteration. ``objective`` is the squared training error plus the penalty, and never rises.
     """
+    rank = rank or saved_rank(spark, data)
     splits = read_splits(spark, data, (*TRAINING_TABLES["validation"], "validation_heldout"))
     ratings, start = highest_ratings(training_rows(splits, "validation")), load_vectors(spark, data, "book", rank)
     models = least_squares.alternate(ratings, start, Ridge(rank, reg_param), iterations)

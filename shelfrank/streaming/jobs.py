@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.models.factors import SAVED_RANK, FactorModel
+from shelfrank.models.factors import FactorModel
 from shelfrank.operators.ranking import LIST_LENGTH
 from shelfrank.operators.splitting import MIN_READS
 from shelfrank.runtime import output_folder
@@ -70,7 +70,7 @@ def stream_weekly_popular_books(
 
 
 def stream_rating_error(
-    spark: SparkSession, data: Tables, *, output_dir: str | None = None, rank: int = SAVED_RANK
+    spark: SparkSession, data: Tables, *, output_dir: str | None = None, rank: int | None = None
 ) -> DataFrame:
     """Track a saved model's daily error and cold-start losses, to see when retraining is due.
 

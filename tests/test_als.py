@@ -8,7 +8,7 @@ import pytest
 from shelfrank.models.als import AlsSettings, fit_als
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.id_codes import ComputedCodes, id_codes
-from shelfrank.plans import shared_sql, training
+from shelfrank.plans import recommending, shared_sql, training
 from tests import brute_force
 from tests.support import CLUSTER_LIMITS, rows_of, run_sql, settings, table
 
@@ -110,7 +110,7 @@ def test_impossible_settings_are_refused():
 )
 def test_lists_follow_from_the_saved_vectors(spark, odd_dir, tmp_path, job, trains_on, counts_as_seen):
     lists = rows_of(job(spark, odd_dir, output_dir=str(tmp_path)))
-    model = FactorModel.load(spark, str(tmp_path / "model"), rank=20)
+    model = FactorModel.load(spark, str(tmp_path / "model"))
     users, books = brute_force.vectors_of(model.users), brute_force.vectors_of(model.books)
 
     def pairs(rows, condition):
@@ -123,6 +123,16 @@ def test_lists_follow_from_the_saved_vectors(spark, odd_dir, tmp_path, job, trai
     assert lists == brute_force.lists(served, books, seen, 100, 500)
 
 
+@pytest.mark.parametrize("job", [training.train_explicit_als, training.train_implicit_als], ids=["rank 5", "rank 20"])
+def test_a_saved_model_is_scored_at_its_own_rank(spark, odd_dir, tmp_path, fits, job):
+    job(spark, odd_dir, output_dir=str(tmp_path))
+    data = {name: tmp_path / "model" / f"{name}.parquet" for name in ("user_factors", "book_factors")}
+    lists = recommending.saved_model_recommendations(spark, data | {"test_observed": f"{odd_dir}/test_observed.parquet"})
+    (fit,), seen = fits, set(rows_of(run_sql("SELECT user_id, book_id FROM test_observed", odd_dir)))
+    served = {user: fit.users[user] for user, _ in seen if user in fit.users}
+    assert served and rows_of(lists) == brute_force.lists(served, fit.books, seen, 100, 500)
+
+
 def predictions_by_mean(folder):
     """The held-out test pairs whose user and book were trained on, each with the mean training rating."""
     statement = f"""
