@@ -13,34 +13,38 @@ _BOOKS_PER_STEP = 2048
 
 # A score and a book's place in id order share one integer, so that plain integer order is list order.
 _PLACE_MASK = 2**32 - 1
+# An empty place in a list. Its score is NaN.
 _NO_BOOK = 2**63 - 1
 
 
 class BookShard:
     """Book vectors, longest first. A user's scan ends once no shorter vector could still make the list."""
 
-    def __init__(self, books: pa.Table, rank: int) -> None:
+    def __init__(self, books: pa.Table, rank: int, by_cosine: bool = False) -> None:
         ids, vectors = np.asarray(books["book_id"]), to_matrix(books["features"], rank)
         lengths = np.linalg.norm(vectors, axis=1)
         longest_first = np.argsort(-lengths)
         self._vectors, self._lengths = vectors[longest_first], lengths[longest_first]
-        self._ids = np.sort(ids)
+        self._ids, self._by_cosine = np.sort(ids), by_cosine
         self._row_of_place = np.argsort(ids[longest_first])
         self._place_of_row = np.argsort(self._row_of_place)
 
     def lists(self, users: pa.RecordBatch | pa.Table, k: int, depth: int | None) -> pa.RecordBatch:
         """Each user's first ``k`` books that are not in their ``seen``, among their ``depth`` best or all.
 
-        With a ``depth``, ``passed_over`` holds the seen books that were skipped on the way.
+        With a ``depth``, ``passed_over`` holds the seen books that were skipped on the way. If the users have a
+        ``floor``, books that score less are left out.
         """
+        floors = np.asarray(users["floor"]) if "floor" in users.column_names else np.full(len(users), -np.inf, np.float32)
         ranked = np.empty((len(users), min(depth or k, len(self._ids))), np.int64)
         is_seen = np.zeros(ranked.shape, bool)
         for start in range(0, len(users), _USERS_PER_STEP):
             step, at = users.slice(start, _USERS_PER_STEP), slice(start, start + _USERS_PER_STEP)
             vectors, seen = to_matrix(step["features"], self._vectors.shape[1]), self._seen_mask(step["seen"])
-            ranked[at] = self._best(vectors, ranked.shape[1], barred=None if depth else seen)
+            ranked[at] = self._best(vectors, ranked.shape[1], floors[at], barred=None if depth else seen)
             if depth:
-                is_seen[at] = np.take_along_axis(seen, self._row_of_place[ranked[at] & _PLACE_MASK], axis=1)
+                rows = self._row_of_place.take(ranked[at] & _PLACE_MASK, mode="clip")
+                is_seen[at] = np.take_along_axis(seen, rows, axis=1) & (ranked[at] != _NO_BOOK)
 
         n_unseen = np.cumsum(~is_seen, axis=1, dtype=np.int32)
         columns = {
@@ -56,17 +60,19 @@ class BookShard:
         mask[np.repeat(np.arange(len(seen)), list_lengths(seen)), rows] = True
         return mask
 
-    def _best(self, users: np.ndarray, n: int, barred: np.ndarray | None) -> np.ndarray:
+    def _best(self, users: np.ndarray, n: int, floors: np.ndarray, barred: np.ndarray | None) -> np.ndarray:
         """The sorted keys of each user's ``n`` best books, filled up with ``_NO_BOOK``."""
         best = np.full((len(users), n), _NO_BOOK)
         user_lengths = np.linalg.norm(users, axis=1)
         for start in range(0, len(self._ids), _BOOKS_PER_STEP):
             # A score at or below this bar can't be rounded up to tie with the user's last listed book.
-            bar = np.where(best[:, -1] == _NO_BOOK, -np.inf, np.nextafter(_scores(best[:, -1]), -np.inf))
-            open_users = np.flatnonzero(user_lengths * self._lengths[start] > bar)
+            bar = np.nextafter(np.fmax(floors, _scores(best[:, -1])), -np.inf)
+            open_users = np.flatnonzero(self._by_cosine | (user_lengths * self._lengths[start] > bar))
             if not len(open_users):
                 break
             scores = users[open_users] @ self._vectors[start : start + _BOOKS_PER_STEP].T
+            if self._by_cosine:
+                scores /= np.outer(user_lengths, self._lengths[start : start + _BOOKS_PER_STEP])
             wanted = np.flatnonzero((scores > bar[open_users, None].astype(np.float64)).any(axis=0))
             keys = _keys(scores.take(wanted, axis=1), self._place_of_row[start + wanted])
             if barred is not None:
@@ -74,7 +80,7 @@ class BookShard:
             contenders = np.hstack([best[open_users], keys])
             contenders.partition(n - 1, axis=1)
             best[open_users] = contenders[:, :n]
-        return np.sort(best, axis=1)
+        return np.sort(np.where(_scores(best) < floors[:, None], _NO_BOOK, best), axis=1)
 
     def _entries(self, keys: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
         found = keys[chosen]

@@ -1,47 +1,55 @@
-"""Exact top-k retrieval by dot product.
+"""Exact top-k retrieval by dot product or by cosine.
 
 User-book pairs never exist as rows. Vectors meet in matrix products inside tasks, and only each user's best
-books come out. A catalogue within the broadcast limit goes to every task, and nothing is shuffled after
-scoring. A larger one is cut into shards, and each shard's best books are merged per user.
+books come out. A catalogue within the broadcast limit goes to every task, and nothing is shuffled after scoring.
+
+A larger one is cut into shards by vector length. All users meet the longest books first. No score exceeds the product
+of the two lengths, so a user goes on only to the shards that could still reach the last book of their list.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.draws import bucket_of, every_bucket
 from shelfrank.functions.feedback import PAIR
-from shelfrank.functions.vectors import vector_row_bytes
-from shelfrank.limits import MAX_TASKS, Limits
+from shelfrank.functions.vectors import dot, vector_row_bytes
+from shelfrank.limits import Limits
 from shelfrank.models.book_shard import BookShard
-from shelfrank.operators.cleaning import distinct_pairs
-from shelfrank.operators.ranking import best_per_user, nest
+from shelfrank.models.tiles import in_tiles, shard_count, task_count, with_seen
 from shelfrank.operators.skew import lookup_join
+from shelfrank.runtime import stored
 from shelfrank.schemas import NESTED_LISTS
 
+log = logging.getLogger(__name__)
+
 _SHARD_LISTS = f"{NESTED_LISTS}, passed_over array<struct<book_id: bigint, rating: float>>"
 
-# Bounds on one scoring task: its user-book scores (about 0.1 to 20 seconds of work) and its list entries.
-_MIN_TASK_SCORES = 10**7
-_MAX_TASK_SCORES = 2 * 10**9
+# The most list entries that one task holds.
 _MAX_TASK_ENTRIES = 10**7
+# Makes a bound on scores safe against the rounding of lengths.
+_ROUNDING_MARGIN = 1 + 1e-9
 
 
 @dataclass(frozen=True)
 class Retrieval:
-    """``users`` and ``books`` hold an id and ``features``; ``n_users`` and ``n_books`` are counted bounds."""
+    """``users`` and ``books`` hold an id and ``features``; ``n_users`` and ``n_books`` are counted bounds.
+
+    With ``by_cosine``, a dot product is divided by both lengths, neither of which may be zero.
+    """
 
     users: DataFrame
     books: DataFrame
     rank: int
     n_users: int
     n_books: int
+    by_cosine: bool = False
 
     def best_books(self, k: int, seen: DataFrame | None = None, depth: int | None = None) -> DataFrame:
         """Nested lists of each user's ``k`` best books that they have no row for in ``seen``.
@@ -51,61 +59,82 @@ class Retrieval:
         """
         if k < 1 or (depth is not None and depth < 1):
             raise ValueError(f"Lists need a positive length and depth, not {k} and {depth}.")
-        if seen is not None:
-            known = self.books.select("book_id")
-            seen = distinct_pairs(lookup_join(seen.select(*PAIR), known, "book_id", self.n_books, "left_semi"))
-        limits = Limits.of(self.users.sparkSession)
-        row_bytes = vector_row_bytes(self.rank)
-        if limits.can_broadcast(self.n_books, row_bytes):
-            return self._from_whole_catalogue(k, seen, depth)
-        books_per_shard = max(limits.broadcast_bytes // row_bytes, limits.rows_per_slice)
-        return self._from_shards(ceil(self.n_books / books_per_shard), k, seen, depth)
-
-    def _from_whole_catalogue(self, k: int, seen: DataFrame | None, depth: int | None) -> DataFrame:
-        catalogue = self.users.sparkSession.sparkContext.broadcast(self.books.select("book_id", "features").toArrow())
-        rank = self.rank
+        if self._fits_broadcast(self.n_books):
+            return self._by_broadcast(self.books, self.n_books, k, seen, depth).drop("passed_over")
+        return self._from_shards(k, seen, depth)
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard = BookShard(catalogue.value, rank)
-            for batch in batches:
-                yield shard.lists(batch, k, depth).drop_columns(["passed_over"])
+    def _fits_broadcast(self, n_books: int) -> bool:
+        return Limits.of(self.users.sparkSession).can_broadcast(n_books, vector_row_bytes(self.rank))
+
+    def _by_broadcast(self, books: DataFrame, n_books: int, k: int, seen: DataFrame | None, depth: int | None) -> DataFrame:
+        spark, rank, by_cosine = self.users.sparkSession, self.rank, self.by_cosine
+        catalogue = spark.sparkContext.broadcast(books.select("book_id", "features").toArrow())
 
-        users = _with_seen(self.users, seen, ["user_id"])
-        return users.repartition(self._task_count(), "user_id").mapInArrow(score, NESTED_LISTS)
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard = BookShard(catalogue.value, rank, by_cosine)
+            return (shard.lists(batch, k, depth) for batch in batches)
 
-    def _from_shards(self, n_shards: int, k: int, seen: DataFrame | None, depth: int | None) -> DataFrame:
-        """Each task scores one block of users against one shard of books."""
-        rank, shard = self.rank, bucket_of(n_shards, "book_id")
-        n_blocks = max(ceil(self._task_count() / n_shards), ceil(self.n_users * (depth or k) / _MAX_TASK_ENTRIES))
-        books = self.books.withColumns({"block": every_bucket(n_blocks), "shard": shard})
-        users = self.users.withColumns({"block": bucket_of(n_blocks, "user_id"), "shard": every_bucket(n_shards)})
-        users = _with_seen(users, None if seen is None else seen.withColumn("shard", shard), ["user_id", "shard"])
+        if seen is not None:
+            seen = lookup_join(seen.select(*PAIR), books.select("book_id"), "book_id", n_books, "left_semi")
+        users = with_seen(self.users, seen, ["user_id"])
+        return users.repartition(task_count(spark, self.n_users * n_books), "user_id").mapInArrow(score, _SHARD_LISTS)
+
+    def _from_shards(self, k: int, seen: DataFrame | None, depth: int | None) -> DataFrame:
+        spark, rank, by_cosine = self.users.sparkSession, self.rank, self.by_cosine
+        length = F.lit(1.0) if by_cosine else F.sqrt(dot("features", "features", rank))
+        books = self.books.select("book_id", "features", length.alias("length"))
+        books = books.repartitionByRange(shard_count(spark, self.n_books, rank), F.desc("length"), "book_id")
+        books = stored(books.withColumn("shard", F.spark_partition_id()))
+        shards, sizes, longest = zip(*sorted(books.groupBy("shard").agg(F.count("*"), F.max("length")).collect()))
 
         def score(block_users: pa.Table, shard_books: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([BookShard(shard_books, rank).lists(block_users, k, depth)])
-
-        left, right = (
-            side.withColumn("tile", F.col("block") * n_shards + F.col("shard"))
-            .repartitionById(min(n_blocks * n_shards, MAX_TASKS), "tile")
-            .groupBy("tile")
-            for side in (users, books)
-        )
-        per_shard = left.cogroup(right).applyInArrow(score, _SHARD_LISTS)
-        # The seen books that a shard passed over still use up depth.
-        entries = per_shard.selectExpr("user_id", "stack(2, false, recommendations, true, passed_over) AS (is_seen, e)")
-        scores = entries.select("user_id", "is_seen", F.inline("e").alias("book_id", "predicted_rating"))
-        candidates = scores if depth is None else best_per_user(scores, depth)
-        return nest(best_per_user(candidates.where(~F.col("is_seen")), k))
-
-    def _task_count(self) -> int:
-        """Size the scoring stage by its arithmetic. Spark would size it by its input, which is small."""
-        n_scores, n_cores = self.n_users * self.n_books, self.users.sparkSession.sparkContext.defaultParallelism
-        wanted = max(min(n_cores, ceil(n_scores / _MIN_TASK_SCORES)), ceil(n_scores / _MAX_TASK_SCORES), 1)
-        return min(wanted, MAX_TASKS)
-
-
-def _with_seen(users: DataFrame, seen: DataFrame | None, per: list[str]) -> DataFrame:
-    """Add the array ``seen``. It is never longer than the books that the scoring task holds anyway."""
-    if seen is None:
-        return users.withColumn("seen", F.lit(None).cast("array<bigint>"))
-    return users.join(seen.groupBy(*per).agg(F.collect_list("book_id").alias("seen")), per, "left")
+            return pa.Table.from_batches([BookShard(shard_books, rank, by_cosine).lists(block_users, k, depth)])
+
+        def visit(users: DataFrame, n_visitors: dict[int, int]) -> DataFrame:
+            n_blocks = {
+                shard: max(task_count(spark, n * max(sizes)), ceil(n * (depth or k) / _MAX_TASK_ENTRIES))
+                for shard, n in n_visitors.items()
+            }
+            homes = books.select("book_id", "shard")
+            seen_in_shard = None if seen is None else lookup_join(seen.select(*PAIR), homes, "book_id", self.n_books)
+            return in_tiles(with_seen(users, seen_in_shard, ["user_id", "shard"]), books, n_blocks, score, _SHARD_LISTS)
+
+        if self._fits_broadcast(sizes[0]):
+            first = stored(self._by_broadcast(books.where(F.col("shard") == shards[0]), sizes[0], k, seen, depth))
+        else:
+            first = stored(visit(self.users.withColumn("shard", F.lit(shards[0])), {shards[0]: self.n_users}))
+
+        def is_in_reach(shard: Column, place: Column) -> Column:
+            best_possible = (F.col("length") * F.lit(list(longest))[place] * _ROUNDING_MARGIN).cast("float")
+            return (shard != shards[0]) & (best_possible >= F.col("floor"))
+
+        floors = first.select("user_id", _score_to_reach(k, depth).alias("floor"))
+        users = self.users.withColumn("length", length).join(floors, "user_id")
+        onward = F.explode(F.filter(F.lit(list(shards)), is_in_reach)).alias("shard")
+        visitors = stored(users.select("user_id", "features", "floor", onward))
+        n_visitors = dict(visitors.groupBy("shard").count().collect())
+        log.info("%d of %d shards are out of every user's reach.", len(shards) - 1 - len(n_visitors), len(shards))
+        if not n_visitors:
+            return first.drop("passed_over")
+        return _merged(first.unionByName(visit(visitors, n_visitors)), k, depth)
+
+
+def _score_to_reach(k: int, depth: int | None) -> Column:
+    """The last score of a shard's list if that has used up its length or its depth; else any score will do."""
+    entries = F.concat("recommendations", "passed_over")
+    is_closed = (F.size("recommendations") == k) | (F.size(entries) == (depth or k))
+    return F.when(is_closed, F.array_min(entries["rating"])).otherwise(F.lit("-inf").cast("float"))
+
+
+def _merged(shard_lists: DataFrame, k: int, depth: int | None) -> DataFrame:
+    """Join each user's arrays, one per shard visited. The seen books that were passed over still use up depth."""
+
+    def entries(column: str, is_seen: bool) -> Column:
+        def sortable(entry: Column) -> Column:
+            return F.struct((-entry["rating"]).alias("order"), entry.alias("entry"), F.lit(is_seen).alias("is_seen"))
+
+        return F.transform(F.flatten(F.collect_list(column)), sortable)
+
+    ranked = F.sort_array(F.concat(entries("recommendations", False), entries("passed_over", True)))
+    unseen = F.filter(F.slice(ranked, 1, depth) if depth else ranked, lambda candidate: ~candidate["is_seen"])
+    return shard_lists.groupBy("user_id").agg(F.slice(unseen["entry"], 1, k).alias("recommendations"))

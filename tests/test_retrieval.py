@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfrank.limits import SETTING_PREFIX
 from shelfrank.models.arrays import from_matrix
 from shelfrank.models.book_shard import BookShard
 from shelfrank.models.factors import FactorModel
@@ -11,7 +12,15 @@ from shelfrank.models.shortlist import recommend_to_everyone
 from shelfrank.plans.recommending import approx_recommend_all_users
 from shelfrank.sources.tables import read_table
 from tests import brute_force
-from tests.support import rows_of, table
+from tests.support import rows_of, settings, table
+
+
+def model_of(spark, users, books):
+    sides = [
+        table(spark, f"{key} bigint, features array<float>", enumerate(vectors.tolist()))
+        for key, vectors in (("user_id", users), ("book_id", books))
+    ]
+    return FactorModel(*sides, users.shape[1])
 
 
 def exact_lists(model, seen, k, depth=None):
@@ -53,6 +62,25 @@ def test_lists_are_exact_for_whole_and_sharded_catalogues(spark, odd_dir, k, dep
     assert rows_of(lists) == exact_lists(model, seen, k, depth)
 
 
+@pytest.mark.parametrize(("k", "depth"), [(10, 14), (10, None), (200, 300)])
+def test_shards_of_short_vectors_are_skipped_without_loss(spark, cluster_limits, caplog, k, depth):
+    dice = np.random.default_rng(1)
+    users = dice.integers(1, 4, (30, 3)) * dice.choice([-1.0, 1.0], (30, 3))
+    books = dice.integers(-2, 3, (3000, 3)) * 2.0 ** dice.integers(-8, 1, (3000, 1))
+    model = model_of(spark, users, books)
+    seen = spark.range(30 * 3000).selectExpr("id div 3000 AS user_id", "id % 3000 AS book_id").where("id % 7 < 2")
+    with caplog.at_level("INFO", "shelfrank.models.retrieval"):
+        assert rows_of(model.recommend(model.users.select("user_id"), seen, k, depth)) == exact_lists(model, seen, k, depth)
+    n_skipped, n_shards = caplog.records[-1].args
+    assert n_shards == 20 and 5 <= n_skipped < 19
+
+
+def test_a_broadcast_first_shard_gives_the_same_lists(spark, odd_dir, cluster_limits):
+    model, seen = FactorModel.load(spark, odd_dir), read_table(spark, odd_dir, "test_observed")
+    with settings(spark, {f"{SETTING_PREFIX}broadcast_bytes": 40_000}):
+        assert rows_of(model.recommend(model.users.select("user_id"), seen, 10, 12)) == exact_lists(model, seen, 10, 12)
+
+
 def test_shortlisted_lists_are_full_unseen_and_nearly_exact(spark, medium_dir):
     model, seen = FactorModel.load(spark, medium_dir), read_table(spark, medium_dir, "interactions")
     result = approx_recommend_all_users(spark, medium_dir)
@@ -73,12 +101,7 @@ def test_a_few_users_get_exact_lists(spark, odd_dir):
 
 def random_model(spark, n_users, n_books, shared_taste):
     dice = np.random.default_rng(3)
-    users, books = dice.normal(shared_taste, size=(n_users, 16)), dice.normal(size=(n_books, 16))
-    sides = [
-        table(spark, f"{key} bigint, features array<float>", enumerate(vectors.tolist()))
-        for key, vectors in (("user_id", users), ("book_id", books))
-    ]
-    return FactorModel(*sides, 16)
+    return model_of(spark, dice.normal(shared_taste, size=(n_users, 16)), dice.normal(size=(n_books, 16)))
 
 
 def test_users_with_nothing_in_common_are_not_forced_onto_a_shortlist(spark):
