@@ -20,13 +20,15 @@ class Limits:
         broadcast_bytes: the largest table that is copied to every executor; larger ones are shuffled.
         rows_per_slice: the rows of one user or book that one task takes; heavier ids are cut into slices.
         concurrent_actions: how many independent steps, such as the trials of a search, run at a time.
-        upserts_per_snapshot: how many upserts a stored table collects before it is rewritten whole.
+        upserts_per_snapshot: how many upserts a bucket of a stored table collects before it is rewritten.
+        table_buckets: the hash buckets of a new stored table. One per few gigabytes keeps lookups cheap.
     """
 
     broadcast_bytes: int = 64 * 2**20
     rows_per_slice: int = 100_000
     concurrent_actions: int = 5
     upserts_per_snapshot: int = 100
+    table_buckets: int = 16
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

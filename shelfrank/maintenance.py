@@ -39,10 +39,14 @@ class StoredRatings:
 
 
 class StoredLists:
-    """Each user's top ``k`` unseen candidates. A list is stored as one row, so it is replaced as a whole."""
+    """Each user's top ``k`` unseen candidates, and beside them every pair that a refresh has reported as seen.
+
+    A list is stored as one row, so it is replaced as a whole.
+    """
 
     def __init__(self, spark: SparkSession, path: str, k: int = LIST_LENGTH) -> None:
         self.table = KeyedTable(spark, path, f"{NESTED_LISTS}, refreshed boolean", ["user_id"])
+        self.seen_since = KeyedTable(spark, f"{path}/seen", "user_id bigint, book_id bigint", PAIR)
         self._k = k
 
     def load(self, candidates: DataFrame, seen: DataFrame) -> None:
@@ -50,9 +54,15 @@ class StoredLists:
         self.table.create(self._lists(candidates, seen).withColumn("refreshed", F.lit(False)))
 
     def refresh(self, candidates: DataFrame, seen_before: DataFrame, newly_seen: DataFrame) -> None:
-        """Rebuild the lists that hold a newly seen book, and only those."""
-        stale = Cohort.of(self.read().join(distinct_pairs(newly_seen), PAIR, "left_semi"))
-        seen = seen_before.select(*PAIR).unionByName(newly_seen.select(*PAIR))
+        """Rebuild the lists that hold a newly seen book, and only those, without any book seen so far.
+
+        The pairs are stored first, so a refresh that was stopped can simply be repeated.
+        """
+        pairs = checkpointed(distinct_pairs(newly_seen))
+        self.seen_since.upsert(pairs)
+        touched = flatten(self.table.lookup(Cohort.of(pairs).users))
+        stale = Cohort.of(touched.join(pairs, PAIR, "left_semi"))
+        seen = seen_before.select(*PAIR).unionByName(self.seen_since.lookup(stale.users))
         rebuilt = self._lists(stale.restrict(candidates), stale.restrict(seen))
         # A user with no candidate left gets a null list, which still replaces the stale one.
         self.table.upsert(stale.users.join(rebuilt, "user_id", "left").withColumn("refreshed", F.lit(True)))

@@ -24,6 +24,10 @@ from shelfrank.operators.ranking import LIST_LENGTH
 METRICS_SCHEMA = (
     "mean_ap double, ndcg_at_k double, precision_at_k double, recall_at_k double, num_eval_users bigint"
 )
+METRIC_SUMS_SCHEMA = METRICS_SCHEMA.replace("double", "decimal(30, 18)")
+
+_EXACT = "decimal(20, 18)"
+_MEAN_OF = {"mean_ap": "average_precision", **{name: name for name in ("ndcg_at_k", "precision_at_k", "recall_at_k")}}
 
 
 def relevant_book_sets(relevant: DataFrame) -> DataFrame:
@@ -72,13 +76,24 @@ def user_metrics(
     return with_user_metrics(hits.select(*by, "user_id", "n_true", "hit_ranks"), k).drop("hit_ranks")
 
 
+def metric_sums(per_user: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """The sums of the metrics over the users with relevant books, and their number.
+
+    Decimals add up alike in any order, so a rerun gives the same bits, equal models tie exactly, and a user's
+    share can be taken out again without a trace.
+    """
+    sums = (F.sum(F.col(source).cast(_EXACT)).alias(name) for name, source in _MEAN_OF.items())
+    return per_user.groupBy(*by).agg(*sums, F.count("n_true").alias("num_eval_users"))
+
+
+def means_of(sums: DataFrame) -> DataFrame:
+    """Turn :func:`metric_sums` into means, which are 0 without users."""
+    return sums.withColumns({name: _mean(F.col(name), F.col("num_eval_users")) for name in _MEAN_OF})
+
+
 def mean_metrics(per_user: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """Unweighted means over the users with relevant books; all zero for a group that has none."""
-    return per_user.groupBy(*by).agg(
-        exact_mean("average_precision").alias("mean_ap"),
-        *(exact_mean(name).alias(name) for name in ("ndcg_at_k", "precision_at_k", "recall_at_k")),
-        F.count("n_true").alias("num_eval_users"),
-    )
+    return means_of(metric_sums(per_user, by))
 
 
 def evaluate(lists: DataFrame, relevant: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = ()) -> DataFrame:
@@ -87,12 +102,12 @@ def evaluate(lists: DataFrame, relevant: DataFrame, k: int = LIST_LENGTH, by: Se
 
 
 def exact_mean(metric: str) -> Column:
-    """The mean of values within 0 to 1, or 0 if there are none.
+    """The mean of values within 0 to 1, added up as in :func:`metric_sums`, or 0 if there are none."""
+    return _mean(F.sum(F.col(metric).cast(_EXACT)), F.count(metric))
 
-    Decimals add up alike in any order, so a rerun gives the same bits and equal models tie exactly.
-    """
-    summed = F.sum(F.col(metric).cast("decimal(20, 18)")).cast("double")
-    return F.coalesce(F.try_divide(summed, F.count(metric)), F.lit(0.0))
+
+def _mean(summed: Column, count: Column) -> Column:
+    return F.coalesce(F.try_divide(summed.cast("double"), count), F.lit(0.0))
 
 
 def _gain(ranks: Column) -> Column:

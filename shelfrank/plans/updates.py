@@ -27,7 +27,7 @@ def refresh_recommendations(
 ) -> DataFrame:
     """Keep stored lists free of seen books, rebuilding only those whose user has since touched a listed one.
 
-    Returns all stored lists, with ``refreshed`` on the rows of the rebuilt ones.
+    The events of earlier runs stay seen. Returns all stored lists, with ``refreshed`` on the rows of the rebuilt ones.
     """
     candidates, observed = read_table(spark, data, "candidate_lists"), read_table(spark, data, "test_observed")
     lists = StoredLists(spark, f"{output_folder(spark, output_dir)}/lists", k)

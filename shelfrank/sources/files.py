@@ -1,7 +1,10 @@
-"""Questions about paths, answered by whichever Hadoop file system holds them."""
+"""Paths and small notes, on whichever Hadoop file system holds them."""
 
 from __future__ import annotations
 
+import re
+import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +16,34 @@ def matching_files(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(path) or [] if found.isFile()]
 
 
+def matching_numbers(spark: SparkSession, pattern: str, numbers: str) -> list[tuple[int, ...]]:
+    """For each path that matches a glob pattern, the integers that the regex ``numbers`` captures at its end."""
+    file_system, path = _located(spark, pattern)
+    # One string crosses from the JVM much faster than thousands of path objects.
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
+    listing = "" if found is None else spark._jvm.java.util.Arrays.toString(found)
+    return [tuple(map(int, match.groups())) for match in re.finditer(rf"{numbers}(?:, |]$)", listing)]
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    file_system, path = _located(spark, location)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, path = _located(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, path):
+        raise OSError(f"Could not write {location}.")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A path as an absolute URI, which means the same to every process and library."""
     file_system, path = _located(spark, location)

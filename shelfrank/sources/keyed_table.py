@@ -1,29 +1,35 @@
-"""A Parquet table whose rows can be updated by key without rewriting it."""
+"""A Parquet table whose rows can be updated and looked up by key without reading or rewriting all of it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.draws import bucket_of
 from shelfrank.limits import Limits
 from shelfrank.operators.skew import broadcast_if_small, first_per_group
+from shelfrank.sources.files import read_note, write_note
 from shelfrank.sources.numbered_parts import NumberedParts
 
+Places = list[tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a full snapshot plus the rows changed since.
+    """A table with one row per key, in hash buckets that each consist of a snapshot and the rows changed since.
 
     Every write goes to a new numbered folder, which counts only once Spark has marked it complete. A stopped
-    write therefore leaves the table as it was, and an upsert costs as much as its own rows. One job at a
-    time may write. Nothing is ever removed: folders numbered below the newest snapshot are free to expire.
+    write therefore leaves the table as it was. An upsert costs as much as its own rows, a lookup reads only the
+    buckets of its keys, and only much-changed buckets are rewritten. One job at a time may write.
 
     Attributes:
         schema: the columns, in DDL notation.
-        key: the columns that identify a row; never null.
+        key: the columns that identify a row; never null. The first decides the bucket.
         combine: reduces any rows to one per key, for example by sums, so that a table can be added to without
             being read. Without it, a key's newest row replaces the others.
     """
@@ -41,7 +47,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table exists already."""
         if not self.exists():
-            self._snapshots.write(rows, 0)
+            self._snapshots.write(rows, 0, self._bucket)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch has been stored."""
@@ -53,28 +59,51 @@ class KeyedTable:
         A stream passes its ``batch_id``, so that :meth:`has_batch` knows the batch after a restart.
         """
         version = (self._latest_version() if batch_id is None else batch_id) + 1
-        self._changes.write(rows, version)
-        if len(self._live_versions()[1]) >= Limits.of(self.spark).upserts_per_snapshot:
-            self._snapshots.write(self.read(), version)
+        self._changes.write(rows, version, self._bucket)
+        limit, n_changes = Limits.of(self.spark).upserts_per_snapshot, Counter(b for _, b in self._live_places()[1])
+        if much_changed := {bucket for bucket, n in n_changes.items() if n >= limit}:
+            self._snapshots.write(self._read(much_changed), version, self._bucket)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't affect the result."""
-        snapshot, changes = self._live_versions()
-        older, newer = self._snapshots.read(snapshot), self._changes.read(changes)
-        if snapshot and changes:
+        return self._read(None)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that match a row of ``keys``: a stored table of the first key column, or of all of them."""
+        buckets = {bucket for (bucket,) in keys.select(self._bucket).distinct().collect()}
+        columns = [name for name in self.key if name in keys.columns]
+        return self._read(buckets).join(broadcast_if_small(keys.select(columns)), columns, "left_semi")
+
+    def expired_folders(self) -> list[str]:
+        """The folders that newer snapshots have replaced. They can be deleted once no earlier reader is running."""
+        return [
+            parts.folder(*place)
+            for parts, live in zip((self._snapshots, self._changes), self._live_places())
+            for place in sorted(set(parts.completed_buckets()) - set(live))
+        ]
+
+    def _read(self, buckets: Container[int] | None) -> DataFrame:
+        snapshots, changes = ([p for p in live if buckets is None or p[1] in buckets] for live in self._live_places())
+        older, newer = self._snapshots.read_buckets(snapshots), self._changes.read_buckets(changes)
+        n_changes = len({version for version, _ in changes})
+        if snapshots and changes:
             changed_keys = broadcast_if_small(newer.select(*self.key))
             if self.combine:
                 newer = newer.unionByName(older.join(changed_keys, list(self.key), "left_semi"))
             older = older.join(changed_keys, list(self.key), "left_anti")
-        if self.combine and len(snapshot + changes) > 1:
+        if self.combine and bool(snapshots) + n_changes > 1:
             newer = self.combine(newer.drop("version"))
-        elif len(changes) > 1:
+        elif n_changes > 1:
             newer = first_per_group(newer, 1, self.key, [F.desc("version")], "age").drop("age")
         return older.drop("version").unionByName(newer.drop("version"))
 
-    def lookup(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``, which should be unique by key and cheap to count."""
-        return self.read().join(broadcast_if_small(rows.select(*self.key)), list(self.key), "left_semi")
+    @cached_property
+    def _bucket(self) -> Column:
+        """A row's bucket. Their number is fixed when the table is first used, whatever later sessions set."""
+        note = f"{self.path}/_buckets"
+        if read_note(self.spark, note) is None:
+            write_note(self.spark, note, str(Limits.of(self.spark).table_buckets))
+        return bucket_of(int(read_note(self.spark, note)), F.col(self.key[0]).cast("string"))
 
     @property
     def _snapshots(self) -> NumberedParts:
@@ -84,11 +113,11 @@ class KeyedTable:
     def _changes(self) -> NumberedParts:
         return NumberedParts(self.spark, f"{self.path}/changes", self.schema, "version")
 
-    def _live_versions(self) -> tuple[list[int], list[int]]:
-        """The version of the newest snapshot, if there is one, and those of the changes after it."""
-        snapshot = self._snapshots.completed()[-1:]
-        return snapshot, [v for v in self._changes.completed() if v > max(snapshot, default=-1)]
+    def _live_places(self) -> tuple[Places, Places]:
+        """The version and bucket of each bucket's newest snapshot, and of the changes after it."""
+        newest = {bucket: version for version, bucket in self._snapshots.completed_buckets()}
+        changes = [(version, b) for version, b in self._changes.completed_buckets() if version > newest.get(b, -1)]
+        return [(version, bucket) for bucket, version in newest.items()], changes
 
     def _latest_version(self) -> int:
-        snapshot, changes = self._live_versions()
-        return max(snapshot + changes, default=-1)
+        return max(self._snapshots.completed() + self._changes.completed(), default=-1)

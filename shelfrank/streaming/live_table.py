@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.runtime import is_single_machine, new_folder
+from shelfrank.sources.files import matching_files, read_note, write_note
 from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.sinks import write_parquet
 
@@ -26,7 +28,8 @@ class LiveTable(ABC):
 
     A batch adds its own combined rows without looking up the stored ones. It is stored under its batch number,
     so one that Spark delivers again after a stop counts once. Starting again on the same folder resumes;
-    other jobs may read the table at any time.
+    other jobs may read the table at any time. Batch numbers mean something only within one stream, so the table
+    notes its stream's id and refuses any other.
     """
 
     schema: ClassVar[str]
@@ -34,7 +37,7 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, self.combine)
-        self._progress = f"{folder}/progress"
+        self._progress, self._owner_note = f"{folder}/progress", f"{folder}/table/_stream_id"
 
     @abstractmethod
     def arrivals(self, events: DataFrame) -> DataFrame:
@@ -54,18 +57,25 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of :meth:`arrivals`."""
+        if read_note(self.table.spark, self._owner_note) is None:
+            write_note(self.table.spark, self._owner_note, self._stream_id())
         if self.table.has_batch(batch_id):
             # Spark rebuilds a batch's state only by computing the batch.
             batch.write.format("noop").mode("append").save()
         else:
-            self.table.upsert(self.combine(self.contributions(batch)), batch_id)
+            self.store(self.combine(self.contributions(batch)), batch_id)
 
-    def staged(self, batch: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's combined contributions to the table."""
+        self.table.upsert(rows, batch_id)
+
+    def staged(self, batch: DataFrame, name: str = "batch") -> DataFrame:
         """A copy of the batch for repeated reading. Computing the batch itself writes the stream's state."""
-        return write_parquet(batch, self._scratch)
+        return write_parquet(batch, f"{self._scratch}/{name}")
 
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start following ``events``, for example with ``processingTime="1 minute"``."""
+        self._check_progress_matches_table()
         writer = self.arrivals(events).writeStream.outputMode("update").foreachBatch(self.apply)
         with _state_settings(events.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=self._progress)
@@ -75,6 +85,20 @@ class LiveTable(ABC):
         self.start(events, availableNow=True).awaitTermination()
         return self.read()
 
+    def _check_progress_matches_table(self) -> None:
+        owner = read_note(self.table.spark, self._owner_note)
+        has_committed = bool(matching_files(self.table.spark, f"{self._progress}/commits/[0-9]*"))
+        if (owner or has_committed) and owner != self._stream_id():
+            raise RuntimeError(
+                f"{self.table.path} was not filled by the stream whose progress is in {self._progress}, so events "
+                "would be lost. Restore the missing folder, or start again with a new output folder."
+            )
+
+    def _stream_id(self) -> str | None:
+        """The id that Spark gave the stream on its first start, and keeps across restarts."""
+        metadata = read_note(self.table.spark, f"{self._progress}/metadata")
+        return metadata and json.loads(metadata)["id"]
+
     @cached_property
     def _scratch(self) -> str:
         return new_folder(self.table.spark)
@@ -84,7 +108,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it. For update mode.
 
     ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate merges copies before
-    the shuffle. All rows of a batch get the same timestamp, so a row is new while it has only one.
+    the shuffle. All rows of a batch get the same timestamp, so a row is new while it has only one. This
+    assumes that no two batches start in the same millisecond, which holds unless the clock is set back.
     """
     stamped = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
     return stamped.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")

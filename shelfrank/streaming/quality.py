@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,9 @@ from shelfrank.functions.feedback import PAIR, has_ids, is_relevant
 from shelfrank.functions.reporting import utc_date
 from shelfrank.models.factors import FactorModel
 from shelfrank.operators.cleaning import distinct_users, rated_rows
-from shelfrank.operators.metrics import METRICS_SCHEMA, mean_metrics, user_hits, with_user_metrics
+from shelfrank.operators.metrics import METRIC_SUMS_SCHEMA, means_of, metric_sums, user_hits, with_user_metrics
 from shelfrank.operators.ranking import LIST_LENGTH, tidy_run_lists
 from shelfrank.operators.run_analysis import RUN
-from shelfrank.operators.skew import broadcast_if_small
 from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.streaming.live_table import LiveTable, first_arrivals
 
@@ -42,7 +43,7 @@ class DailyRatingError(LiveTable):
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("event_day").agg(*(F.sum(name).alias(name) for name in rows.drop("event_day").columns))
+        return _sums_by("event_day", rows)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -57,42 +58,55 @@ class DailyRatingError(LiveTable):
 class LiveRankingMetrics(LiveTable):
     """The ranking metrics of stored runs, with the books that users go on to like as ground truth.
 
-    The table holds each list's hit ranks and its user's number of relevant books. After every batch, the
-    means per run are computed from it and stored in ``<folder>/metrics``.
+    The table holds each list's hit ranks and its user's number of relevant books, and ``<folder>/metrics`` the sums
+    of the metrics per run. A batch reads only the buckets of its own users, and adds what it changes to the sums.
     """
 
     schema = "run_id bigint, user_id bigint, hit_ranks array<int>, n_true bigint"
-    key = ("run_id", "user_id")
+    key = ("user_id", "run_id")
 
     def __init__(self, spark: SparkSession, folder: str, k: int = LIST_LENGTH) -> None:
         super().__init__(spark, folder)
         self._k = k
         list_schema = "run_id bigint, user_id bigint, book_id bigint, rank_order int"
-        self._lists = KeyedTable(spark, f"{folder}/lists", list_schema, (*RUN, *PAIR))
-        self._metrics = KeyedTable(spark, f"{folder}/metrics", f"run_id bigint, {METRICS_SCHEMA}", RUN)
+        self._lists = KeyedTable(spark, f"{folder}/lists", list_schema, (*PAIR, *RUN))
+        sums_schema = f"run_id bigint, {METRIC_SUMS_SCHEMA}"
+        self._sums = KeyedTable(spark, f"{folder}/metrics", sums_schema, RUN, partial(_sums_by, "run_id"))
 
     def load(self, run_lists: DataFrame) -> None:
         """Fix the lists to be evaluated and start every run at zero, unless that was done before."""
         self._lists.create(tidy_run_lists(run_lists, self._k))
         runs = self._lists.read().select("run_id").distinct()
-        self._metrics.create(runs.unionByName(self._metrics.read(), allowMissingColumns=True).fillna(0))
+        self._sums.create(runs.unionByName(self._sums.read(), allowMissingColumns=True).fillna(0))
 
     def arrivals(self, events: DataFrame) -> DataFrame:
         return first_arrivals(events.where(has_ids() & is_relevant()).select(*PAIR))
 
     def contributions(self, batch: DataFrame) -> DataFrame:
         newly_relevant = self.staged(batch)
-        lists = self._lists.read().join(broadcast_if_small(distinct_users(newly_relevant)), "user_id", "left_semi")
+        lists = self._lists.lookup(distinct_users(newly_relevant))
         return user_hits(lists, newly_relevant, RUN)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         hit_ranks = F.sort_array(F.flatten(F.collect_list("hit_ranks")))
         return rows.groupBy(*self.key).agg(hit_ranks.alias("hit_ranks"), F.sum("n_true").alias("n_true"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        if not self._metrics.has_batch(batch_id):
-            self._metrics.upsert(mean_metrics(with_user_metrics(self.table.read(), self._k), RUN), batch_id)
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """The sums go first, because after a stop in between they must find the table as it was before the batch."""
+        added = self.staged(rows, "added")
+        if not self._sums.has_batch(batch_id):
+            before = self.staged(self.table.lookup(added), "before")
+            old, new = (
+                metric_sums(with_user_metrics(hits, self._k), RUN)
+                for hits in (before, self.combine(before.unionByName(added)))
+            )
+            taken_out = old.withColumns({name: -F.col(name) for name in old.drop(*RUN).columns})
+            self._sums.upsert(_sums_by("run_id", new.unionByName(taken_out)), batch_id)
+        super().store(added, batch_id)
 
     def read(self) -> DataFrame:
-        return self._metrics.read()
+        return means_of(self._sums.read())
+
+
+def _sums_by(key: str, rows: DataFrame) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.drop(key).columns))

@@ -5,7 +5,7 @@ from pyspark.errors import NumberFormatException
 
 from shelfrank.operators.cleaning import clean_ratings, relevant_pairs
 from shelfrank.operators.signals import SignalWeights, pair_feedback, with_strength
-from shelfrank.sources.tables import cast_interactions
+from shelfrank.sources.tables import as_declared
 from tests.support import INTERACTIONS, rows_of, table
 
 ROWS = [
@@ -42,13 +42,14 @@ def test_weights_scale_each_term_of_the_strength(spark):
 
 def test_text_columns_are_cast_and_the_review_flag_is_optional(spark):
     schema = "book_id string, user_id string, rating string, is_read boolean, note string"
-    typed = cast_interactions(table(spark, schema, [("2", "1", "4.5", True, "x"), ("3", "1", "n/a", False, "y")]))
+    raw = table(spark, schema, [("2", "1", "4.5", True, "x"), ("3", "1", "n/a", False, "y")])
+    typed = as_declared(raw, "interactions")
     assert rows_of(typed) == [(1, 2, 1, 4.5, None), (1, 3, 0, None, None)]
 
 
 def test_an_unreadable_id_or_a_missing_column_is_an_error(spark):
     raw = table(spark, "user_id string, book_id int, is_read int, rating int", [("abc", 2, 1, 4)])
     with pytest.raises(NumberFormatException):
-        cast_interactions(raw).collect()
+        as_declared(raw, "interactions").collect()
     with pytest.raises(ValueError, match="rating"):
-        cast_interactions(raw.drop("rating"))
+        as_declared(raw.drop("rating"), "interactions")

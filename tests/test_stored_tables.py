@@ -1,5 +1,8 @@
 """Keyed tables, and the batch jobs that update them, survive stops and repeats."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.limits import SETTING_PREFIX
 from shelfrank.maintenance import StoredLists, StoredRatings
 from shelfrank.plans import updates
-from shelfrank.schemas import NESTED_LISTS
+from shelfrank.schemas import NESTED_LISTS, SCHEMAS
 from shelfrank.sources.keyed_table import KeyedTable
 from tests.support import rows_of, settings, table
 
@@ -39,6 +42,21 @@ def test_the_newest_row_wins_before_and_after_a_new_snapshot(spark, stored, tmp_
     assert rows_of(first_view) == [(0, "first"), (9, "untouched")]
 
 
+def test_one_key_is_looked_up_and_compacted_in_its_own_bucket(spark, stored, tmp_path):
+    stored.create(spark.range(500).withColumn("value", F.lit("old")))
+    for step in range(3):
+        stored.upsert(table(spark, SCHEMA, [(7, f"change {step}")]))
+    with settings(spark, {f"{SETTING_PREFIX}table_buckets": 5}):
+        found = KeyedTable(spark, stored.path, SCHEMA, ["id"]).lookup(table(spark, "id int", [(7,)]))
+
+    (rewritten,) = tmp_path.glob("snapshots/version=3/bucket=*")
+    assert rows_of(found) == [(7, "change 2")]
+    assert all(f"{rewritten}/" in file for file in found.inputFiles())
+    assert len({re.search(r"bucket=\d+", file)[0] for file in stored.read().inputFiles()}) == 16
+    assert [folder.rpartition("/")[2] for folder in stored.expired_folders()] == [rewritten.name] * 4
+    assert stored.read().count() == 500
+
+
 def test_a_table_of_sums_counts_every_batch_once_across_snapshots(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -67,6 +85,16 @@ def test_applying_the_same_events_again_changes_nothing(spark, odd_dir, tmp_path
     assert rows_of(job(spark, odd_dir, output_dir=str(tmp_path))) == once
 
 
+def test_two_refreshes_equal_one_with_the_events_of_both(spark, medium_dir, tmp_path):
+    events = pq.read_table(f"{medium_dir}/interaction_events.parquet")
+    data = {name: f"{medium_dir}/{name}.parquet" for name in SCHEMAS}
+    for number, half in enumerate((events[: len(events) // 2], events[len(events) // 2 :])):
+        pq.write_table(half, path := tmp_path / f"events-{number}.parquet")
+        lists = updates.refresh_recommendations(spark, data | {"interaction_events": path}, output_dir=str(tmp_path))
+    assert not {row[:2] for row in rows_of(lists)} & set(rows_of(events.select(["user_id", "book_id"])))
+    assert rows_of(lists) == rows_of(updates.refresh_recommendations(spark, medium_dir))
+
+
 def test_merging_in_steps_keeps_each_pairs_origin(spark, tmp_path):
     ratings, schema = StoredRatings(spark, str(tmp_path)), f"{PAIRS}, rating double"
     ratings.load(table(spark, schema, [(1, 1, 2.0), (1, 2, 3.0)]))

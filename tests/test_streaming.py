@@ -1,7 +1,10 @@
 """Live tables end up as if all events had come at once, whatever happens to the stream."""
 
 import random
+import re
+import shutil
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +15,7 @@ from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.sources.tables import stream_table, table_path
 from shelfrank.streaming import jobs, jobs_sql
 from shelfrank.streaming.activity import EligibleUsers, WeeklyPopularBooks
+from tests.made_up_tables import BULK_USER
 from tests.support import assert_same, run_sql, settings
 
 STATEMENTS = {
@@ -63,6 +67,33 @@ def test_disorder_restarts_and_a_crash_change_nothing(spark, job, feed, odd_dir,
     assert_same(deliver_and_run(), run_sql(STATEMENTS[job], odd_dir))
 
 
+@pytest.mark.parametrize("surviving", ["table", "progress"])
+def test_a_table_and_a_checkpoint_that_do_not_belong_together_are_refused(spark, feed, tmp_path, surviving):
+    feed.deliver()
+    jobs.stream_latest_interactions(spark, feed.data, output_dir=str(tmp_path / "out"))
+    shutil.copytree(tmp_path / "out" / surviving, tmp_path / "damaged" / surviving)
+    with pytest.raises(RuntimeError, match="events would be lost"):
+        jobs.stream_latest_interactions(spark, feed.data, output_dir=str(tmp_path / "damaged"))
+
+
+def test_a_batch_of_one_user_reads_only_that_users_buckets(spark, feed, odd_dir, tmp_path, monkeypatch):
+    events = pq.read_table(table_path(odd_dir, "interaction_events"))
+    is_one_user, lookup, files = pc.field("user_id") == BULK_USER, KeyedTable.lookup, []
+
+    def recording_lookup(*arguments):
+        found = lookup(*arguments)
+        files.extend(found.inputFiles())
+        return found
+
+    monkeypatch.setattr(KeyedTable, "lookup", recording_lookup)
+    for name, chosen in (("others", ~is_one_user), ("one", is_one_user)):
+        files.clear()
+        pq.write_table(events.filter(chosen), tmp_path / "feed" / f"{name}.parquet")
+        metrics = jobs.stream_ranking_metrics(spark, feed.data, output_dir=str(tmp_path / "out"))
+    assert len(set(re.findall(r"bucket=\d+", " ".join(files)))) == 1
+    assert_same(metrics, run_sql(jobs_sql.RANKING_METRICS_ON_EVENTS, odd_dir))
+
+
 def test_a_stream_carries_on_across_a_new_snapshot(spark, feed, odd_dir, tmp_path):
     for _ in range(3):
         feed.deliver()
