@@ -1,21 +1,23 @@
 """User-book pairs seen as a graph: degrees, and the part in which every user and book has enough pairs."""
 
-from collections import defaultdict
 from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import bucket_of
 from shelfrank.functions.feedback import PAIR
 from shelfrank.limits import Limits
-from shelfrank.operators.reshape import KINDS, PARTNER, by_kind, count_each, of_kind, union_all
+from shelfrank.operators.components import connected_components
+from shelfrank.operators.reshape import KINDS, by_kind, count_each, of_kind
 from shelfrank.operators.skew import join_both_ends, lookup_join
-from shelfrank.runtime import checkpointed
+from shelfrank.runtime import checkpointed, stored
 
 # Real data settles within a handful of passes. More mean that ids are falling one by one along a chain.
-_PASSES_PER_LOOK_AHEAD = 8
+_PASSES_PER_CHAIN_SEARCH = 6
+_MARKED_PAIRS = "user_id bigint, book_id bigint, is_cut boolean"
 
 
 def degrees(pairs: DataFrame) -> DataFrame:
@@ -26,56 +28,72 @@ def degrees(pairs: DataFrame) -> DataFrame:
 def dense_core(pairs: DataFrame, min_degree: int) -> DataFrame:
     """Peel users and books with fewer than ``min_degree`` of the distinct ``pairs`` until none is left.
 
-    Returns the remaining pairs with ``user_degree`` and ``book_degree``. The pairs are stored once and never
-    rewritten. A pass only takes the pairs of the ids that it peels off their partners' degrees.
+    Returns the remaining pairs with ``user_degree`` and ``book_degree``. Long cascades run among the *fringe*, the
+    ids below twice the threshold, so they are followed to their end on the few pairs between those. Only then do the
+    stored pairs shrink and all degrees get counted again, which also confirms the result.
     """
-    pairs = checkpointed(pairs)
-    remaining = checkpointed(degrees(pairs))
-    is_weak, passes = F.col("degree") < min_degree, count(1)
-    while n_weak := remaining.where(is_weak).count():
-        if next(passes) % _PASSES_PER_LOOK_AHEAD == 0:
-            remaining = checkpointed(_look_ahead(pairs, remaining, min_degree))
-            continue
-        losses = [_partner_losses(pairs, remaining.where(is_weak), n_weak, kind) for kind in KINDS]
-        balance = union_all([remaining.where(~is_weak), *losses]).groupBy("kind", "id")
-        # An id that was peeled before has only losses, so it drops out again.
-        remaining = checkpointed(balance.agg(F.sum("degree").alias("degree")).where(F.col("degree") > 0))
-    users, books = of_kind(remaining, "user"), of_kind(remaining, "book")
+    in_fringe, is_weak = F.col("degree") < 2 * min_degree, F.col("degree") < min_degree
+    while True:
+        pairs = stored(pairs.select(*PAIR))
+        counted = checkpointed(degrees(pairs))
+        if not counted.where(is_weak).count():
+            return _with_degrees(pairs, counted)
+        fringe = _after_cascades(pairs, counted.where(in_fringe), min_degree)
+        pairs = _with_degrees(pairs, fringe.where(~is_weak).unionByName(counted.where(~in_fringe)))
+
+
+def _with_degrees(pairs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The pairs with both ends among ``ids``, and their degrees."""
+    users, books = of_kind(ids, "user"), of_kind(ids, "book")
     return join_both_ends(pairs, users, books, count_each(users, books)).select(*PAIR, "user_degree", "book_degree")
 
 
-def _partner_losses(pairs: DataFrame, peeled: DataFrame, n_peeled: int, kind: str) -> DataFrame:
-    """A degree of -1 for the other end of each pair of a peeled user, or of a peeled book."""
-    lost, partner = lookup_join(pairs, of_kind(peeled, kind), f"{kind}_id", n_peeled, "left_semi"), PARTNER[kind]
-    return lost.select(F.lit(partner).alias("kind"), F.col(f"{partner}_id").alias("id"), F.lit(-1).alias("degree"))
+def _after_cascades(pairs: DataFrame, fringe: DataFrame, min_degree: int) -> DataFrame:
+    """The degrees of the fringe once no pair within it has a weak end. Each pass keeps only the uncut pairs."""
+    for number in count(1):
+        mark = _cut_chains if number % _PASSES_PER_CHAIN_SEARCH == 0 else _cut_in_blocks
+        marked = checkpointed(mark(checkpointed(_with_degrees(pairs, fringe)), min_degree))
+        if not marked.where("is_cut").count():
+            break
+        losses = by_kind(marked.where("is_cut")).withColumn("degree", F.lit(-1))
+        fringe = checkpointed(fringe.unionByName(losses).groupBy("kind", "id").agg(F.sum("degree").alias("degree")))
+        pairs = marked.where(~F.col("is_cut"))
+    return fringe
 
 
-def _look_ahead(pairs: DataFrame, remaining: DataFrame, min_degree: int) -> DataFrame:
-    """Give degree 0 to ids that later passes would peel, so that the next one takes whole chains.
+def _cut_in_blocks(pairs: DataFrame, min_degree: int) -> DataFrame:
+    """Peel bounded blocks of pairs. A task takes all other pairs to survive, so it never cuts one wrongly."""
 
-    Chains run between ids near the threshold. Each task follows them through a bounded block of such pairs.
-    It takes pairs outside its block to survive, so it can miss an id but never condemns one wrongly.
+    def peel(block: pa.Table) -> pa.Table:
+        sides = []
+        for kind in KINDS:
+            _, first, place = np.unique(block[f"{kind}_id"], return_index=True, return_inverse=True)
+            sides.append((place, block[f"{kind}_degree"].to_numpy()[first]))
+        is_cut = np.zeros(len(block), bool)
+        while (falling := ~is_cut & (np.minimum(*(degree[place] for place, degree in sides)) < min_degree)).any():
+            is_cut |= falling
+            for place, degree in sides:
+                np.subtract.at(degree, place[falling], 1)
+        return block.select(PAIR).append_column("is_cut", [is_cut])
+
+    n_blocks = pairs.count() // Limits.of(pairs.sparkSession).rows_per_slice + 1
+    return pairs.withColumn("block", bucket_of(n_blocks, "user_id")).groupBy("block").applyInArrow(peel, _MARKED_PAIRS)
+
+
+def _cut_chains(pairs: DataFrame, min_degree: int) -> DataFrame:
+    """Cut chains of any length at once, however they are spread over tasks.
+
+    An id with no pair to spare falls with any of its partners. So a connected group of such ids falls whole if one
+    of them is weak.
     """
-    users, books = (of_kind(remaining.where(F.col("degree") < 2 * min_degree), kind) for kind in KINDS)
-    links = checkpointed(join_both_ends(pairs, users, books, count_each(users, books)))
-    n_blocks = links.count() // Limits.of(pairs.sparkSession).rows_per_slice + 1
-
-    def follow_chains(block: pd.DataFrame) -> pd.DataFrame:
-        degree, partners = {}, defaultdict(list)
-        for link in block.itertuples():
-            user, book = ("user", link.user_id), ("book", link.book_id)
-            degree[user], degree[book] = link.user_degree, link.book_degree
-            partners[user].append(book)
-            partners[book].append(user)
-        fallen = [end for end in degree if degree[end] < min_degree]
-        # The list is also the queue: it grows while it is walked.
-        for end in fallen:
-            for partner in partners[end]:
-                degree[partner] -= 1
-                if degree[partner] == min_degree - 1:
-                    fallen.append(partner)
-        return pd.DataFrame(fallen, columns=["kind", "id"])
-
-    blocks = links.withColumn("block", bucket_of(n_blocks, "user_id")).groupBy("block")
-    condemned = blocks.applyInPandas(follow_chains, "kind string, id bigint").withColumn("degree", F.lit(0))
-    return remaining.unionByName(condemned).groupBy("kind", "id").agg(F.min("degree").alias("degree"))
+    degree_pair = ("user_degree", "book_degree")
+    is_tight = F.greatest(*degree_pair) <= min_degree
+    through_user = F.min("book_id").over(Window.partitionBy("user_id")).alias("parent")
+    links = pairs.where(is_tight).select(F.col("book_id").alias("node"), through_user).where("node != parent")
+    roots = connected_components(links).withColumnRenamed("node", "book_id")
+
+    chained = pairs.where(is_tight).join(roots, "book_id", "left").withColumn("chain", F.coalesce("parent", "book_id"))
+    broken = chained.where(F.least(*degree_pair) < min_degree).select("chain", F.lit(True).alias("is_cut")).distinct()
+    broken = checkpointed(broken)
+    marked = lookup_join(chained, broken, "chain", broken.count(), "left")
+    return marked.unionByName(pairs.where(~is_tight), allowMissingColumns=True).select(*PAIR, "is_cut").fillna(False)

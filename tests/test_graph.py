@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from shelfrank.limits import SETTING_PREFIX
 from shelfrank.operators.graph import dense_core
 from tests import brute_force
@@ -10,10 +12,12 @@ from tests.support import rows_of, settings, table
 PAIRS = "user_id bigint, book_id bigint"
 
 
-def test_a_chain_of_thousands_is_peeled_to_its_end(spark):
+@pytest.mark.parametrize("rows_per_block", [100_000, 150])
+def test_a_chain_of_thousands_is_peeled_to_its_end(spark, rows_per_block):
     square = [(1, 1), (1, 2), (2, 1), (2, 2)]
     chain = [(link + 1, book) for link in range(2, 3000) for book in (link, link + 1)]
-    assert rows_of(dense_core(table(spark, PAIRS, square + chain), 2)) == [(*pair, 2, 2) for pair in square]
+    with settings(spark, {f"{SETTING_PREFIX}rows_per_slice": rows_per_block}):
+        assert rows_of(dense_core(table(spark, PAIRS, square + chain), 2)) == [(*pair, 2, 2) for pair in square]
 
 
 def test_looking_ahead_in_several_blocks_condemns_no_id_of_the_core(spark):
