@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.blocks import list_bounds
-from shelfrank.llm.components import LINKS, Forest
+from shelfrank.operators.components import LINKS, Forest
 from shelfrank.operators.skew import lookup_join
 from shelfrank.runtime import checkpointed
 from shelfrank.sources.sinks import from_records

@@ -28,7 +28,7 @@ OPERATORS = {
     "secrets": find_secrets,
     "toxicity": lambda docs: ToxicityClassifier.train(docs, docs.select("doc_id", F.lit(0).alias("toxic"))).score(docs),
     "spot_signatures": fingerprint_documents,
-    "sharding": assign_shards,
+    "sharding": lambda docs: assign_shards(docs, 4),
     "quality": assess_quality,
 }
 

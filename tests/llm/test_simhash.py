@@ -6,9 +6,9 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from shelfrank.llm.components import LINKS, connected_components
 from shelfrank.llm.covering_lsh import covering_masks, near_links
 from shelfrank.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from shelfrank.operators.components import LINKS, connected_components
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, corpus, lowered, prose, smallest_reachable, words_of
 from tests.support import rows_of, table
 
