@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from shelfrank.functions.feedback import has_ids, is_rated
 from shelfrank.operators.cleaning import distinct_pairs, distinct_users, relevant_pairs
-from shelfrank.operators.metrics import evaluate
+from shelfrank.operators.metrics import mean_metrics, truth_sizes, user_hits, with_user_metrics
 from shelfrank.operators.ranking import CANDIDATE_DEPTH, LIST_LENGTH
 from shelfrank.runtime import checkpoint_all
 
@@ -20,8 +20,11 @@ Record = dict[str, Any]
 class Recommender(Protocol):
     """Anything that can list books for users."""
 
-    def recommend(self, users: DataFrame, seen: DataFrame, k: int, depth: int) -> DataFrame:
-        """Flat lists of the first ``k`` books not in ``seen`` among each user's ``depth`` best."""
+    def recommend(self, users: DataFrame, seen: DataFrame, k: int, depth: int, n_users: int | None) -> DataFrame:
+        """Flat lists of the first ``k`` books not in ``seen`` among each user's ``depth`` best.
+
+        ``n_users`` is the number of ``users``, if they have been counted.
+        """
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,7 @@ class Panel:
     """Users to serve, the pairs that must not be listed, and the distinct pairs that should be.
 
     Users who get no list, or have no relevant book, are left out of the means and not scored as zero.
+    :meth:`stored` fills in ``n_users`` and ``n_relevant``, the number of relevant books of each user.
     """
 
     users: DataFrame
@@ -36,6 +40,8 @@ class Panel:
     relevant: DataFrame
     k: int = LIST_LENGTH
     depth: int = CANDIDATE_DEPTH
+    n_users: int | None = None
+    n_relevant: DataFrame | None = None
 
     @classmethod
     def of_group(
@@ -51,20 +57,21 @@ class Panel:
 
     def serving(self, condition: Column) -> Panel:
         """The same panel, serving only the users with a seen row that meets ``condition``."""
-        return replace(self, users=distinct_users(self.seen.where(condition)))
+        return replace(self, users=distinct_users(self.seen.where(condition)), n_users=None)
 
     def stored(self) -> Panel:
         """Compute the finished panel's tables once, before many models are scored on it."""
-        users, seen, relevant = checkpoint_all(self.users, distinct_pairs(self.seen), self.relevant)
-        return replace(self, users=users, seen=seen, relevant=relevant)
+        tables = (self.users, distinct_pairs(self.seen), self.relevant, truth_sizes(self.relevant))
+        users, seen, relevant, n_relevant = checkpoint_all(*tables)
+        return replace(self, users=users, seen=seen, relevant=relevant, n_users=users.count(), n_relevant=n_relevant)
 
     def lists(self, model: Recommender) -> DataFrame:
         """The model's lists for the panel's users."""
-        return model.recommend(self.users, self.seen, self.k, self.depth)
+        return model.recommend(self.users, self.seen, self.k, self.depth, self.n_users)
 
     def metrics(self, lists: DataFrame) -> DataFrame:
         """One row with the mean metrics of ``lists``."""
-        return evaluate(lists, self.relevant, self.k)
+        return mean_metrics(with_user_metrics(user_hits(lists, self.relevant, sizes=self.n_relevant), self.k))
 
     def score(self, model: Recommender) -> Record:
         """Recommend and evaluate in one pass, and fetch the one row of mean metrics."""

@@ -12,10 +12,10 @@ from shelfrank.experiments.panel import Panel
 from shelfrank.functions.feedback import PAIR, is_relevant
 from shelfrank.functions.reporting import total
 from shelfrank.operators.cleaning import distinct_users, highest_ratings, rated_rows, with_float_rating
-from shelfrank.operators.reshape import labelled_union, with_placeholders
+from shelfrank.operators.reshape import labelled_union, union_all, with_placeholders
 from shelfrank.operators.sampling import Cohort, Sampling, sample_rows
 from shelfrank.operators.splitting import TRAINING_TABLES
-from shelfrank.runtime import checkpoint_all
+from shelfrank.runtime import checkpoint_all, in_parallel
 from shelfrank.schemas import SPLITS
 
 
@@ -28,15 +28,18 @@ class PreparedSplits:
     @classmethod
     def of(cls, raw: Mapping[str, DataFrame], sampling: Sampling = Sampling()) -> PreparedSplits:
         """Sample train before cleaning it, and cut both halves of a group to one cohort of its raters."""
-        kept = {}
-        for group, seed in (("validation", sampling.validation_seed), ("test", sampling.test_seed)):
+        seeds = {"validation": sampling.validation_seed, "test": sampling.test_seed}
+
+        def cohort_rows(group: str) -> DataFrame:
             halves = {name: rated_rows(raw[name]) for name in (f"{group}_observed", f"{group}_heldout")}
-            cohort = Cohort.draw(halves[f"{group}_observed"], sampling.cohort_size, seed)
-            kept |= {name: cohort.restrict(rows) for name, rows in halves.items()}
+            cohort = Cohort.draw(halves[f"{group}_observed"], sampling.cohort_size, seeds[group]).stored()
+            return cohort.restrict(labelled_union(halves, "split"))
+
+        kept = in_parallel(raw["train"].sparkSession, cohort_rows, seeds)
 
         # Relevance is decided on raw rows, so that one row's read flag never meets another row's rating.
         relevance = F.when(F.col("split").endswith("_heldout"), F.bool_or(is_relevant()))
-        cohorts = labelled_union(kept, "split").groupBy("split", *PAIR)
+        cohorts = union_all(kept).groupBy("split", *PAIR)
         cohorts = cohorts.agg(F.max("rating").alias("rating"), relevance.alias("is_relevant"))
         train = highest_ratings(sample_rows(raw["train"], sampling.train_fraction, sampling.train_seed))
 

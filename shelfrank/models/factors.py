@@ -65,20 +65,26 @@ class FactorModel:
         return self._retrieval(users).best_books(depth)
 
     def recommend(
-        self, users: DataFrame, seen: DataFrame, k: int = LIST_LENGTH, depth: int | None = CANDIDATE_DEPTH
+        self,
+        users: DataFrame,
+        seen: DataFrame,
+        k: int = LIST_LENGTH,
+        depth: int | None = CANDIDATE_DEPTH,
+        n_users: int | None = None,
     ) -> DataFrame:
         """Flat lists of the first ``k`` books not in ``seen``, among a user's ``depth`` best or among all.
 
-        Lists are not padded: a user who has seen most of their candidates gets a short one.
+        Lists are not padded: a user who has seen most of their candidates gets a short one. ``n_users``
+        saves counting the users.
         """
-        return flatten(self._retrieval(users).best_books(k, seen, depth))
+        return flatten(self._retrieval(users, n_users).best_books(k, seen, depth))
 
-    def _retrieval(self, users: DataFrame) -> Retrieval:
+    def _retrieval(self, users: DataFrame, n_users: int | None = None) -> Retrieval:
         vectors = self.users.select("user_id", "features").join(users, "user_id", "left_semi")
-        return Retrieval(vectors, self.books, self.rank, *self._sizes(users))
+        return Retrieval(vectors, self.books, self.rank, *self._sizes(users, n_users))
 
-    def _sizes(self, users: DataFrame) -> tuple[int, int]:
-        n_users, n_books = count_each(users, self.books)
+    def _sizes(self, users: DataFrame, n_users: int | None = None) -> tuple[int, int]:
+        n_users, n_books = count_each(users, self.books) if n_users is None else (n_users, self.books.count())
         if not n_books:
             log.warning("The model has no book vector of rank %d, so it can score nothing.", self.rank)
         return n_users, n_books

@@ -31,16 +31,27 @@ def line_status() -> Column:
     return F.when(_is_good(), GOOD).when(F.col("line").rlike(_BLANK_OR_HEADER), SKIPPED).otherwise(REJECTED)
 
 
-def good_rows(lines: DataFrame, *carried: str) -> DataFrame:
-    """One typed interaction per good line, after the ``carried`` columns. Works on streams too."""
-    fields = _fields()
-    typed = [fields[at].try_cast(kind).alias(name) for at, (name, kind) in enumerate(INTERACTION_TYPES.items())]
-    return lines.where(_is_good()).select(*carried, *typed)
+def classified(lines: DataFrame) -> DataFrame:
+    """Match every line once, and add its ``status`` and the typed columns of a good one. Works on streams too.
+
+    Only rejected lines keep their text, so the result is about as small as the converted table.
+    """
+    status = F.col("status")
+    # The generator keeps the optimiser from copying the match into each of its uses.
+    matched = lines.select("*", F.explode(F.array(line_status())).alias("status"))
+    split = matched.withColumn("fields", F.when(status == GOOD, _fields()))
+    typed = {name: F.col("fields")[at].try_cast(kind) for at, (name, kind) in enumerate(INTERACTION_TYPES.items())}
+    return split.withColumns({**typed, "line": F.when(status == REJECTED, F.col("line"))}).drop("fields")
+
+
+def good_rows(classified_lines: DataFrame, *carried: str) -> DataFrame:
+    """One typed interaction per good line, after the ``carried`` columns."""
+    return classified_lines.where(F.col("status") == GOOD).select(*carried, *INTERACTION_TYPES)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The malformed lines, unchanged. Works on streams too."""
-    return lines.where(line_status() == REJECTED)
+def rejected_lines(classified_lines: DataFrame) -> DataFrame:
+    """The malformed lines, as they were before :func:`classified`."""
+    return classified_lines.where(F.col("status") == REJECTED).drop("status", *INTERACTION_TYPES)
 
 
 def file_report(lines: DataFrame) -> DataFrame:

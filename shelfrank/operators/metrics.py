@@ -36,19 +36,30 @@ def relevant_book_sets(relevant: DataFrame) -> DataFrame:
     return sets.withColumn("n_true", F.size("true_items").cast("long"))
 
 
-def user_hits(lists: DataFrame, relevant: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def truth_sizes(relevant: DataFrame) -> DataFrame:
+    """Each user's number of relevant books, ``n_true``."""
+    return relevant.groupBy("user_id").agg(F.count("*").alias("n_true"))
+
+
+def hits_and_heads(lists: DataFrame, relevant: DataFrame) -> DataFrame:
+    """The list rows that join a relevant pair, marked ``is_hit``, and each list's first row, which stands for the list."""
+    marked = lists.join(relevant.withColumn("is_hit", F.lit(True)), PAIR, "left")
+    return marked.where(F.col("is_hit") | (F.col("rank_order") == 1))
+
+
+def ranks_where(is_hit: Column) -> Column:
+    """Aggregate the rows of one list into the ascending ranks of its hits."""
+    return F.sort_array(F.collect_list(F.when(is_hit, F.col("rank_order"))))
+
+
+def user_hits(lists: DataFrame, relevant: DataFrame, by: Sequence[str] = (), sizes: DataFrame | None = None) -> DataFrame:
     """One row per list: its ascending ``hit_ranks``, and ``n_true``, null for a user without relevant books.
 
     ``lists`` are flat and ranked from 1, ``relevant`` holds distinct pairs, and ``by`` names the columns
-    that tell one user's lists apart.
+    that tell one user's lists apart. ``sizes`` can be the :func:`truth_sizes`, if they are at hand.
     """
-    marked = lists.join(relevant.withColumn("is_hit", F.lit(True)), PAIR, "left")
-    # A list's first row stands in for it when it has no hit.
-    telling = marked.where(F.col("is_hit") | (F.col("rank_order") == 1))
-    hit_ranks = F.sort_array(F.collect_list(F.when(F.col("is_hit"), F.col("rank_order"))))
-    truth_sizes = relevant.groupBy("user_id").agg(F.count("*").alias("n_true"))
-    hits = telling.groupBy(*by, "user_id").agg(hit_ranks.alias("hit_ranks"))
-    return hits.join(truth_sizes, "user_id", "left")
+    hits = hits_and_heads(lists, relevant).groupBy(*by, "user_id").agg(ranks_where(F.col("is_hit")).alias("hit_ranks"))
+    return hits.join(truth_sizes(relevant) if sizes is None else sizes, "user_id", "left")
 
 
 def with_user_metrics(hits: DataFrame, k: Column | int = LIST_LENGTH) -> DataFrame:

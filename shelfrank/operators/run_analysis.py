@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import PAIR
 from shelfrank.functions.reporting import power_of_two_band, total
 from shelfrank.operators.cleaning import distinct_pairs
-from shelfrank.operators.metrics import evaluate, mean_metrics, user_hits, with_user_metrics
+from shelfrank.operators.metrics import hits_and_heads, mean_metrics, ranks_where, user_hits, with_user_metrics
 from shelfrank.operators.reshape import labelled_union
 from shelfrank.operators.skew import salted_join
 from shelfrank.runtime import checkpointed
@@ -27,9 +27,14 @@ NDCG_DECIMALS = 9
 
 
 def metrics_by_split(lists: DataFrame, relevant: Mapping[str, DataFrame], k: int) -> DataFrame:
-    """Every run's mean metrics against each named ground truth."""
-    scored = labelled_union({name: evaluate(lists, pairs, k, RUN) for name, pairs in relevant.items()}, "split")
-    return scored.select("run_id", *(name for name in scored.columns if name != "run_id"))
+    """Every run's mean metrics against each named ground truth, from one pass over the lists."""
+    truth = labelled_union(relevant, "split")
+    splits_of_pair = truth.groupBy(*PAIR).agg(*(F.bool_or(F.col("split") == name).alias(name) for name in relevant))
+    per_split = [F.struct(F.lit(name).alias("split"), ranks_where(F.col(name)).alias("hit_ranks")) for name in relevant]
+    hits = hits_and_heads(lists, splits_of_pair).groupBy(*RUN, "user_id").agg(F.array(*per_split).alias("per_split"))
+    sizes = truth.groupBy("user_id", "split").agg(F.count("*").alias("n_true"))
+    sized = hits.select(*RUN, "user_id", F.inline("per_split")).join(sizes, ["user_id", "split"], "left")
+    return mean_metrics(with_user_metrics(sized, k), [*RUN, "split"])
 
 
 def best_run(split_metrics: DataFrame) -> DataFrame:
@@ -106,12 +111,11 @@ def recall_by_book_popularity(lists: DataFrame, relevant: DataFrame, readers: Da
     """The share of its users' relevant pairs that each run finds, per power-of-two band of a book's readers."""
     band = power_of_two_band("n_readers").alias("readers_from")
     banded = checkpointed(salted_join(relevant, readers, "book_id", "left").select(*PAIR, band))
-    per_user = banded.groupBy("user_id", "readers_from").agg(F.count("*").alias("n_relevant"))
-    to_find = lists.where(F.col("rank_order") == 1).join(per_user, "user_id")
-    found = lists.join(banded, PAIR).withColumn("n_hits", F.lit(1))
-    counts = (
-        to_find.unionByName(found, allowMissingColumns=True)
-        .groupBy("run_id", "readers_from")
-        .agg(total("n_relevant").alias("n_relevant"), total("n_hits").alias("n_hits"))
+    per_band = banded.groupBy("user_id", "readers_from").agg(F.count("*").alias("n_relevant"))
+    per_user = per_band.groupBy("user_id").agg(F.collect_list(F.struct("readers_from", "n_relevant")).alias("bands"))
+    rows = hits_and_heads(lists, banded.withColumnRenamed("readers_from", "hit_band")).join(per_user, "user_id")
+    counts = rows.select("*", F.inline("bands")).groupBy("run_id", "readers_from").agg(
+        total(F.when(F.col("rank_order") == 1, F.col("n_relevant"))).alias("n_relevant"),
+        F.count_if(F.col("hit_band") == F.col("readers_from")).alias("n_hits"),
     )
     return counts.withColumn("hit_share", F.col("n_hits") / F.col("n_relevant"))

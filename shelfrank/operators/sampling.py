@@ -57,6 +57,10 @@ class Cohort:
         users = checkpointed(distinct_users(rows))
         return cls(users, users.count())
 
+    def stored(self) -> Cohort:
+        """The same cohort, computed once for repeated use."""
+        return Cohort(checkpointed(self.users), self.size)
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """All rows of the cohort's users."""
         return lookup_join(rows, self.users, "user_id", self.size, "left_semi")

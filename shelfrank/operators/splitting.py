@@ -13,7 +13,8 @@ from shelfrank.functions.feedback import PAIR, has_ids, is_read
 from shelfrank.operators.cleaning import distinct_pairs, highest_ratings
 from shelfrank.operators.reshape import labelled_union, union_all
 from shelfrank.operators.skew import hot_keys, lookup_join, with_slice_count
-from shelfrank.runtime import checkpointed
+from shelfrank.runtime import checkpointed, stored
+from shelfrank.schemas import SPLITS
 
 MIN_READS = 5
 
@@ -90,21 +91,22 @@ def build_splits(interactions: DataFrame, rules: SplitRules = SplitRules()) -> d
     """
     rows = interactions.where(has_ids())
     group = rules.user_group()
-    evaluated = checkpointed(rows.where(group != "train"))
-    first_heldout = _shuffled_histories(evaluated, rules).where(F.col("place") == rules.n_observed() + 1)
+    is_evaluated = group != "train"
+    # One narrow scan finds both who is eligible and, for the evaluated users only, which books they have.
+    reads = rows.groupBy("user_id", F.when(is_evaluated, F.col("book_id")).alias("book_id"))
+    reads = checkpointed(reads.agg(F.count_if(is_read()).alias("n_reads")))
+    eligible = reads.groupBy("user_id").agg(F.sum("n_reads").alias("n")).where(F.col("n") >= max(rules.min_reads, 1))
+    first_heldout = _shuffled_histories(reads, rules).where(F.col("place") == rules.n_observed() + 1)
     cuts = first_heldout.select("user_id", F.col("draw").alias("cut"))
-    users = checkpointed(user_groups(rows, rules).select("user_id").join(cuts, "user_id", "left"))
+    users = checkpointed(eligible.select("user_id").join(cuts, "user_id", "left"))
     n_users = users.count()
 
-    def eligible_rows(source: DataFrame, name: str) -> DataFrame:
-        members = users.where(group == name)
-        return lookup_join(source.where(group == name), members, "user_id", n_users)
+    def eligible_rows(condition: Column) -> DataFrame:
+        return lookup_join(rows.where(condition), users.where(condition), "user_id", n_users)
 
-    splits = {"train": eligible_rows(rows, "train")}
-    for name in EVALUATED_GROUPS:
-        history = eligible_rows(evaluated, name)
-        splits[f"{name}_observed"] = history.where(rules.book_draw() < F.col("cut"))
-        splits[f"{name}_heldout"] = history.where(rules.book_draw() >= F.col("cut"))
+    half = F.when(rules.book_draw() < F.col("cut"), "observed").otherwise("heldout")
+    evaluated = stored(eligible_rows(is_evaluated).withColumn("split", F.concat_ws("_", group, half)).drop("cut"))
+    splits = {name: evaluated.where(F.col("split") == name) for name in SPLITS} | {"train": eligible_rows(~is_evaluated)}
     return {name: split.select(*interactions.columns) for name, split in splits.items()}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import csv_lines
 from shelfrank.operators.profiling import dataset_stats
-from shelfrank.runtime import output_folder, side_by_side
+from shelfrank.runtime import output_folder, side_by_side, stored
 from shelfrank.sources.sinks import write_csv_report, write_parquet
 from shelfrank.sources.tables import Tables, read_table, read_text_lines, table_path
 
@@ -28,7 +28,8 @@ def ingest_interactions_csv(
     unchanged to the table ``quarantine``, and the size of the new table to ``ingest_report_csv``.
     """
     folder = output_folder(spark, output_dir)
-    lines = read_text_lines(spark, csv_path) if csv_path else read_table(spark, data, "interaction_lines")
+    raw = read_text_lines(spark, csv_path) if csv_path else read_table(spark, data, "interaction_lines")
+    lines = stored(csv_lines.classified(raw))
     interactions, _ = side_by_side(
         spark,
         lambda: write_parquet(csv_lines.good_rows(lines), table_path(folder, "interactions")),

@@ -65,7 +65,7 @@ def stream_table(spark: SparkSession, data: Tables, name: str, files_per_batch:
         # A file stream takes a folder as it is, but a single file only through a pattern.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    return _arrivals(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
+    return file_arrivals(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,11 +75,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_text_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the raw CSV files that arrive in a folder as a stream of ``file_name`` and ``line``."""
-    return _named_lines(_arrivals(spark, files_per_batch).text(path, lineSep="\n"))
+    return _named_lines(file_arrivals(spark, files_per_batch).text(path, lineSep="\n"))
 
 
-def _arrivals(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """By default Spark would ignore a file that arrives with a modification time over a week old."""
+def file_arrivals(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader of arriving files. Unlike the default one, it also takes those modified over a week ago."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 

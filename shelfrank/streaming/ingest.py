@@ -7,33 +7,47 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.operators.csv_lines import good_rows, rejected_lines
-from shelfrank.sources.tables import table_path
+from shelfrank.operators.csv_lines import classified, good_rows, rejected_lines
+from shelfrank.sources.tables import file_arrivals, table_path
+
+_CLASSIFIED = "classified_lines"
 
 
 def start_ingest(lines: DataFrame, folder: str, **trigger: Any) -> list[StreamingQuery]:
     """Append good rows to the table ``interactions`` in ``folder``, and rejected lines to ``quarantine``.
 
-    Spark's file sink logs the files of each finished batch, and readers see only those. So every line
-    lands exactly once, also across a restart.
+    One stream matches each line once, into the table ``classified_lines``, and two more copy from that. Spark's file
+    sink logs the files of each finished batch, and readers see only those. So every line lands exactly once, also
+    across a restart.
     """
-    outputs = {"interactions": good_rows(lines, "file_name"), "quarantine": rejected_lines(lines)}
-    return [
-        rows.writeStream.trigger(**trigger).start(
-            table_path(folder, name), "parquet", checkpointLocation=f"{folder}/progress/{name}"
-        )
-        for name, rows in outputs.items()
-    ]
+    return [_append(classified(lines), folder, _CLASSIFIED, trigger), *_start_copying(lines, folder, trigger)]
 
 
 def catch_up_ingest(lines: DataFrame, folder: str) -> DataFrame:
     """Convert all lines that have arrived, stop, and return the table of good rows."""
-    queries = start_ingest(lines, folder, availableNow=True)
+    trigger = {"availableNow": True}
+    _await([_append(classified(lines), folder, _CLASSIFIED, trigger)])
+    _await(_start_copying(lines, folder, trigger))
+    schema = good_rows(classified(lines), "file_name").schema
+    return lines.sparkSession.read.schema(schema).parquet(table_path(folder, "interactions"))
+
+
+def _start_copying(lines: DataFrame, folder: str, trigger: dict[str, Any]) -> list[StreamingQuery]:
+    reader = file_arrivals(lines.sparkSession).schema(classified(lines).schema)
+    matched = reader.parquet(table_path(folder, _CLASSIFIED))
+    outputs = {"interactions": good_rows(matched, "file_name"), "quarantine": rejected_lines(matched)}
+    return [_append(rows, folder, name, trigger) for name, rows in outputs.items()]
+
+
+def _append(rows: DataFrame, folder: str, name: str, trigger: dict[str, Any]) -> StreamingQuery:
+    writer = rows.writeStream.trigger(**trigger)
+    return writer.start(table_path(folder, name), "parquet", checkpointLocation=f"{folder}/progress/{name}")
+
+
+def _await(queries: list[StreamingQuery]) -> None:
     try:
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
-    schema = good_rows(lines, "file_name").schema
-    return lines.sparkSession.read.schema(schema).parquet(table_path(folder, "interactions"))

@@ -102,3 +102,8 @@ def test_result(spark, cluster_session, job, small_dir, odd_dir, empty_dir):
 def test_choosing_among_no_runs_is_an_error(spark, empty_dir):
     with pytest.raises(ValueError, match="no run to choose from"):
         evaluation.select_best_run(spark, empty_dir)
+
+
+@pytest.mark.parametrize("job", [evaluation.select_best_run, evaluation.recall_by_book_popularity])
+def test_lists_are_repaired_once(spark, small_dir, job):
+    assert plan_of(job(spark, small_dir)).count("Window [") == 1
