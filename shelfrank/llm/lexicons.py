@@ -1,6 +1,6 @@
 """Counting lexicon terms in texts, and learning a lexicon from labelled ones.
 
-A term is a whole word in lower case, or a stem with a star, such as ``idiot*``, that stands for all words it begins.
+A term is a whole word in lower case, or a stem with a star, such as ``idiot*``, for all longer words that it begins.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.blocks import byte_view, cut_bytes, map_blocks, per_text
 from shelfrank.runtime import stored
 
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
 # A learnt term occurs in this many positive documents at least, and this share of its uses is in such documents.
 MIN_POSITIVE_DOCS = 3
 MIN_PRECISION = 0.8
@@ -117,9 +117,9 @@ def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _spellings(words: pa.Array, stem_lengths: Iterable[int]) -> Iterator[pa.Array]:
-    """The words themselves, and then their stems of each length, which are null for shorter words."""
+    """The words themselves, and then their stems of each length, which are null unless the word is longer."""
     yield words
     n_letters = pc.utf8_length(words)
     for length in stem_lengths:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-        yield pc.if_else(pc.greater_equal(n_letters, length), stems, None)
+        yield pc.if_else(pc.greater(n_letters, length), stems, None)

@@ -34,6 +34,7 @@ class ToxicitySettings:
         sample_size: lexicons and classifier learn from at most this many labelled documents, and as many others.
             The label model sees the votes on all documents.
         max_terms: the most terms that are learnt.
+        label_weight: a labelled document counts as much as this many whose label is inferred.
         ridge: the classifier's L2 penalty.
         threshold: the score from which a document counts as toxic.
         seed: picks the samples.
@@ -41,7 +42,8 @@ class ToxicitySettings:
 
     sample_size: int = 20_000
     max_terms: int = 200
-    ridge: float = 0.1
+    label_weight: float = 10.0
+    ridge: float = 1.0
     threshold: float = 0.7
     seed: int = 42
 
@@ -65,10 +67,11 @@ class ToxicityClassifier:
         examples = _examples(docs, labels, settings)
         labelled = examples.where(F.col("label").isNotNull())
         voters = Voters.with_learnt(_marking_terms(labelled, F.col("label") == 1, settings))
-        label_model = _fit_label_model(docs, labelled, voters)
+        label_model = _fit_label_model(docs, labelled, voters, settings.label_weight)
 
         posterior = per_text(lambda texts: pa.array(label_model.posterior(voters.votes(texts))), "double")
-        taught = stored(examples.select("doc_id", "text", F.coalesce("label", posterior).alias("target")))
+        weight = F.when(F.col("label").isNotNull(), settings.label_weight).otherwise(1.0).alias("weight")
+        taught = stored(examples.select("text", weight, F.coalesce("label", posterior).alias("target")))
         final = Voters.with_learnt(_marking_terms(taught, F.col("target") >= 0.5, settings))
         weights = fit_logistic(*_feature_rows(taught, final), settings.ridge)
         return cls(final, weights, settings.threshold, label_model)
@@ -127,21 +130,23 @@ def _marking_terms(examples: DataFrame, is_positive: Column, settings: ToxicityS
     return learn_terms(examples.select("text", is_positive.alias("is_positive")), settings.max_terms)
 
 
-def _fit_label_model(docs: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
+def _fit_label_model(docs: DataFrame, labelled: DataFrame, voters: Voters, label_weight: float) -> LabelModel:
     """Only the count of each vote pattern leaves the executors, and the voters bound the number of patterns."""
     bits = np.arange(len(voters.names))
     pattern = per_text(lambda texts: pa.array(voters.votes(texts) @ 2**bits), "bigint")
     voted = docs.select("text").unionByName(labelled.select("text", "label"), allowMissingColumns=True)
     counted = voted.select(pattern.alias("pattern"), "label").groupBy("pattern", "label").count().toArrow()
-    patterns, labels, counts = (column.to_numpy() for column in counted.sort_by([("pattern", "ascending"), ("label", "ascending")]))
-    return LabelModel.fit(patterns[:, None] >> bits & 1, counts, labels, voters.polarity)
+    patterns, labels, counts = map(np.asarray, counted.sort_by([("pattern", "ascending"), ("label", "ascending")]))
+    weights = np.where(np.isnan(labels), counts, label_weight * counts)
+    return LabelModel.fit(patterns[:, None] >> bits & 1, weights, labels, voters.polarity)
 
 
 def _feature_rows(taught: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct feature vectors of the examples, with the number of examples and the sum of targets for each."""
+    """The distinct feature vectors of the examples, each with its examples' weight and the toxic part of that."""
     packed = per_text(lambda texts: pa.array([row.tobytes() for row in voters.features(texts)]), "binary")
-    grouped = taught.select(packed.alias("features"), "target").groupBy("features").agg(F.count("*"), F.sum("target"))
-    features, n_rows, n_positive = grouped.toArrow().sort_by("features")
+    grouped = taught.withColumn("features", packed).groupBy("features")
+    totals = grouped.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("target")))
+    features, n_rows, n_positive = totals.toArrow().sort_by("features")
     template = voters.features(pa.array([""]))
     matrix = np.frombuffer(b"".join(features.to_pylist()), template.dtype).reshape(-1, template.shape[1])
     return matrix, n_rows.to_numpy(), n_positive.to_numpy()

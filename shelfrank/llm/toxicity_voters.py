@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from shelfrank.llm.lexicons import count_terms
 
-# Abusive terms by kind and language. A star stands for any ending.
+# Abusive terms by kind and language. A star stands for any ending or none.
 ABUSIVE_LEXICONS = {
     "stupidity": ("idiot*", "moron*", "stupid*", "imbecil*", "cretin*", "dumb", "dimwit*", "halfwit*", "brainless"),
     "ridicule": ("loser*", "clown*", "pathetic", "jerk", "jerks", "freak", "freaks", "buffoon*", "coward*"),
@@ -48,7 +48,8 @@ class Voters:
     def with_learnt(cls, terms: Sequence[str]) -> Voters:
         """The built-in lexicons and further ones made of ``terms``."""
         learnt = {f"learnt_{index}": terms[index::_LEARNT_LEXICONS] for index in range(_LEARNT_LEXICONS)}
-        return cls(ABUSIVE_LEXICONS | learnt)
+        built_in = {name: (*own, *(term.rstrip("*") for term in own)) for name, own in ABUSIVE_LEXICONS.items()}
+        return cls(built_in | learnt)
 
     @property
     def names(self) -> list[str]:
