@@ -6,26 +6,20 @@ takes exactly k pieces. So a piece's sequence follows from counting, and no work
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from itertools import accumulate, chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfrank.functions.draws import bucket_of
-from shelfrank.llm.blocks import block_slices, cut_bytes, list_bounds, per_text
-from shelfrank.llm.chunks import encode_by_chunk
+from shelfrank.llm.blocks import cut_bytes, list_bounds, per_text
+from shelfrank.llm.json_tokenizer import block_encoder
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-# The tokenizer keeps several objects per token, so it is given little text at a time.
-_BYTES_PER_CALL = 2**17
 
 
 @dataclass(frozen=True)
@@ -120,37 +114,15 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int = 0) -> Dat
 
 
 def _cut_documents(docs: DataFrame, tokenizer_path: str, method: Harmonic) -> DataFrame:
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    has_independent_chunks = _splits_at_white_space(json.loads(definition))
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        # This setting is lost when a tokenizer is pickled.
-        shared.value.encode_special_tokens = True
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for part in block_slices(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            encodings = shared.value.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
+    encode = block_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(texts: pa.Array) -> pa.ListArray:
-        return _pieces_of(encode_by_chunk(texts, encode) if has_independent_chunks else encode(texts), method)
+        return _pieces_of(encode(texts), method)
 
     pieces = per_text(cut, "array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>")
     return docs.select("doc_id", F.inline_outer(pieces)).withColumn("ids_crc32", F.crc32("ids"))
 
 
-def _splits_at_white_space(definition: dict) -> bool:
-    """Whether a tokenizer does nothing to a text but cut it by the split pattern of byte-level BPE."""
-    splitter = definition.get("pre_tokenizer") or {}
-    by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    rewrites_text = definition.get("normalizer") or splitter.get("add_prefix_space")
-    return by_pattern and not rewrites_text and all(token["special"] for token in definition.get("added_tokens", ()))
-
-
 def _pieces_of(ids: pa.ListArray, method: Harmonic) -> pa.ListArray:
     bounds = list_bounds(ids)
     ended = np.insert(ids.flatten().to_numpy().astype(ID_TYPE), bounds[1:], method.end_id)
