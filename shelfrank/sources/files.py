@@ -21,8 +21,8 @@ def matching_numbers(spark: SparkSession, pattern: str, numbers: str) -> list[tu
     file_system, path = _located(spark, pattern)
     # One string crosses from the JVM much faster than thousands of path objects.
     found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path))
-    listing = "" if found is None else spark._jvm.java.util.Arrays.toString(found)
-    return [tuple(map(int, match.groups())) for match in re.finditer(rf"{numbers}(?:, |]$)", listing)]
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)
+    return [tuple(map(int, match.groups())) for match in re.finditer(numbers + "[,}]", listing)]
 
 
 def read_note(spark: SparkSession, location: str) -> str | None:
