@@ -7,7 +7,7 @@ from itertools import accumulate
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import bucket_of, every_bucket
@@ -48,14 +48,14 @@ def in_tiles(
     first_tiles = accumulate(n_blocks.values(), initial=0)
     records = [{"shard": shard, "n_blocks": n, "first_tile": at} for (shard, n), at in zip(n_blocks.items(), first_tiles)]
     layout = from_records(users.sparkSession, records, "shard int, n_blocks int, first_tile int")
-    left, right = (
-        lookup_join(side, layout, "shard", len(records))
-        .withColumn("block", block)
-        .withColumn("tile", F.col("first_tile") + F.col("block"))
-        .repartitionById(min(sum(n_blocks.values()), MAX_TASKS), "tile")
-        .groupBy("tile")
-        for side, block in ((users, bucket_of(F.col("n_blocks"), *spread_by)), (books, every_bucket(F.col("n_blocks"))))
-    )
+
+    def by_tile(rows: DataFrame, block: Column) -> GroupedData:
+        placed = lookup_join(rows, layout, "shard", len(records)).withColumn("block", block)
+        # Both sides may stem from one table. New aliases let Spark tell their columns apart.
+        tiled = placed.select(*rows.columns, F.col("first_tile") + F.col("block")).toDF(*rows.columns, "tile")
+        return tiled.repartitionById(min(sum(n_blocks.values()), MAX_TASKS), "tile").groupBy("tile")
+
+    left, right = by_tile(users, bucket_of(F.col("n_blocks"), *spread_by)), by_tile(books, every_bucket(F.col("n_blocks")))
     return left.cogroup(right).applyInArrow(score, schema)
 
 

@@ -72,7 +72,8 @@ def test_shards_of_short_vectors_are_skipped_without_loss(spark, cluster_limits,
     with caplog.at_level("INFO", "shelfrank.models.retrieval"):
         assert rows_of(model.recommend(model.users.select("user_id"), seen, k, depth)) == exact_lists(model, seen, k, depth)
     n_skipped, n_shards = caplog.records[-1].args
-    assert n_shards == 20 and 5 <= n_skipped < 19
+    # A list longer than the first shard's 150 books is not yet full there, and so rules no shard out.
+    assert n_shards == 20 and n_skipped in (range(5, 19) if k < 150 else [0])
 
 
 def test_a_broadcast_first_shard_gives_the_same_lists(spark, odd_dir, cluster_limits):
