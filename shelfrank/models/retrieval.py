@@ -23,6 +23,7 @@ from shelfrank.functions.vectors import dot, vector_row_bytes
 from shelfrank.limits import Limits
 from shelfrank.models.book_shard import BookShard
 from shelfrank.models.tiles import in_tiles, shard_count, task_count, with_seen
+from shelfrank.operators.ranking import flatten
 from shelfrank.operators.skew import lookup_join
 from shelfrank.runtime import stored
 from shelfrank.schemas import NESTED_LISTS
@@ -119,6 +120,14 @@ class Retrieval:
         return _merged(first.unionByName(visit(visitors, n_visitors)), k, depth)
 
 
+def nearest_books(books: DataFrame, rank: int, k: int) -> DataFrame:
+    """Each book's ``k`` nearest other books by the cosine of their vectors. Zero vectors appear on neither side."""
+    books = books.select("book_id", "features").where(F.exists("features", lambda value: value != 0))
+    n_books, themselves = books.count(), books.select(F.col("book_id").alias("user_id"), "book_id")
+    nearest = Retrieval(books.toDF("user_id", "features"), books, rank, n_books, n_books, by_cosine=True)
+    return flatten(nearest.best_books(k, themselves)).toDF("book_id", "similar_book_id", "similarity", "rank_order")
+
+
 def _score_to_reach(k: int, depth: int | None) -> Column:
     """The last score of a shard's list if that has used up its length or its depth; else any score will do."""
     entries = F.concat("recommendations", "passed_over")

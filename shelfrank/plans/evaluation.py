@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.models.catalogue_ranks import catalogue_ranks
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.popularity import PopularityModel
 from shelfrank.operators import audits, bootstrap, metrics, ranking, run_analysis
@@ -163,6 +164,15 @@ def evaluate_saved_model(
     return metrics.evaluate(lists, _relevant(spark, data), k)
 
 
+def heldout_book_ranks(spark: SparkSession, data: Tables, *, rank: int | None = None) -> DataFrame:
+    """Find where the saved model ranks each relevant test book among all the user's unseen books, however far down.
+
+    That tells models apart even when their top-100 metrics are near zero. ``share_ahead`` is 0 at best and 0.5 by chance.
+    """
+    model = FactorModel.load(spark, data, rank)
+    return catalogue_ranks(model, _relevant(spark, data), read_table(spark, data, "test_observed"))
+
+
 def _lists(spark: SparkSession, data: Tables, k: int) -> DataFrame:
     return ranking.tidy_run_lists(read_table(spark, data, "run_lists"), k)
 

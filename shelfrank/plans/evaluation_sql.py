@@ -2,6 +2,7 @@
 
 from shelfrank.plans.recommending_sql import SAVED_MODEL_RECOMMENDATIONS
 from shelfrank.plans.shared_sql import (
+    DOT_PRODUCT,
     MEAN_METRICS,
     TIDY_RUN_LISTS,
     USABLE_CANDIDATES,
@@ -13,6 +14,7 @@ from shelfrank.plans.shared_sql import (
     run_metrics,
     top_unseen,
     user_metrics,
+    vectors,
 )
 
 RELEVANT_BOOK_SETS = f"""
@@ -137,3 +139,23 @@ CANDIDATE_DEPTH_SWEEP = " UNION ALL ".join(
 SAVED_MODEL_METRICS = f"""
     SELECT {MEAN_METRICS} FROM {user_metrics(as_one_run(f"({SAVED_MODEL_RECOMMENDATIONS})"), "test_heldout")}
 """
+
+HELDOUT_BOOK_RANKS = f"""
+    WITH wanted AS {relevant("test_heldout")},
+    users AS (FROM {vectors("user_factors")} SEMI JOIN wanted USING (user_id)),
+    books AS {vectors("book_factors")},
+    places AS (
+        SELECT user_id, book_id, count(*) OVER (PARTITION BY user_id) AS n_unseen,
+               row_number() OVER (PARTITION BY user_id ORDER BY score DESC, book_id) AS rank_order,
+               rank() OVER (PARTITION BY user_id ORDER BY score DESC) - 1
+                   + (count(*) OVER (PARTITION BY user_id, score) - 1) / 2 AS n_ahead
+        FROM (SELECT user_id, book_id, {DOT_PRODUCT} AS score FROM users u, books b)
+        ANTI JOIN test_observed USING (user_id, book_id)
+    )
+    SELECT user_id, book_id,
+           CASE WHEN user_id NOT IN (SELECT user_id FROM users) THEN 'unknown_user'
+                WHEN book_id NOT IN (SELECT book_id FROM books) THEN 'unknown_book'
+                WHEN rank_order IS NULL THEN 'seen' ELSE 'ranked' END AS status,
+           n_unseen, rank_order, n_ahead / nullif(n_unseen - 1, 0) AS share_ahead
+    FROM wanted LEFT JOIN places USING (user_id, book_id)
+"""

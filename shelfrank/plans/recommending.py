@@ -1,4 +1,4 @@
-"""Jobs that produce lists and scores from popularity, outside candidates or a saved factor model."""
+"""Jobs that produce lists and scores from popularity, co-reading, outside candidates or a saved factor model."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import PAIR, has_ids
-from shelfrank.models.factors import FactorModel
+from shelfrank.models.coread import MIN_COMMON_READERS, NEIGHBOURS, CoReadModel
+from shelfrank.models.factors import FactorModel, load_vectors, saved_rank
 from shelfrank.models.popularity import PopularityModel
+from shelfrank.models.retrieval import nearest_books
 from shelfrank.models.shortlist import MAX_MISS_RATE, PILOT_SIZE, recommend_to_everyone
 from shelfrank.operators import estimates, ranking
 from shelfrank.operators.cleaning import distinct_users
@@ -42,6 +44,25 @@ def popularity_recommendations(
     return PopularityModel.fit(training_rows(splits, "test")).recommend(distinct_users(seen), seen, k, depth)
 
 
+def coread_recommendations(
+    spark: SparkSession,
+    data: Tables,
+    *,
+    output_dir: str | None = None,
+    k: int = LIST_LENGTH,
+    n_neighbours: int = NEIGHBOURS,
+    min_common_readers: int = MIN_COMMON_READERS,
+) -> DataFrame:
+    """Give each test user the books that readers of their books also read: a personalised baseline without factors.
+
+    Writes every book's nearest books to the table ``book_neighbours``, and the lists to ``recommendations``.
+    """
+    splits, folder = read_splits(spark, data, TRAINING_TABLES["test"]), output_folder(spark, output_dir)
+    fitted = CoReadModel.fit(training_rows(splits, "test"), n_neighbours, min_common_readers)
+    saved = CoReadModel(write_parquet(fitted.neighbours, table_path(folder, "book_neighbours")), n_neighbours)
+    return write_parquet(saved.recommend(splits["test_observed"], k), table_path(folder, "recommendations"))
+
+
 def flatten_candidates(spark: SparkSession, data: Tables) -> DataFrame:
     """Unnest outside candidate lists, unchanged, into one row per entry, ready for joins.
 
@@ -101,6 +122,15 @@ def approx_recommend_all_users(
     return recommend_to_everyone(model, read_table(spark, data, "interactions"), k, pilot_size, max_miss_rate)
 
 
+def similar_books(spark: SparkSession, data: Tables, *, k: int = 20, rank: int | None = None) -> DataFrame:
+    """Find each book's most similar books in the saved model, for "more like this" lists and to inspect the model.
+
+    Similarity is the cosine of two vectors, and the search is exact.
+    """
+    rank = rank or saved_rank(spark, data)
+    return nearest_books(load_vectors(spark, data, "book", rank), rank, k)
+
+
 def predict_known_pairs(spark: SparkSession, data: Tables, *, rank: int | None = None) -> DataFrame:
     """Score every pair of the interactions with the saved model, dropping those that it can't score.
 

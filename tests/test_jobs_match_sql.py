@@ -50,6 +50,9 @@ STATEMENTS = {
     recommending.saved_model_candidates: recommending_sql.SAVED_MODEL_CANDIDATES,
     recommending.saved_model_recommendations: recommending_sql.SAVED_MODEL_RECOMMENDATIONS,
     recommending.predict_known_pairs: recommending_sql.KNOWN_PAIR_PREDICTIONS,
+    recommending.similar_books: recommending_sql.SIMILAR_BOOKS,
+    recommending.coread_recommendations: recommending_sql.COREAD_RECOMMENDATIONS,
+    evaluation.heldout_book_ranks: evaluation_sql.HELDOUT_BOOK_RANKS,
     evaluation.relevant_book_sets: evaluation_sql.RELEVANT_BOOK_SETS,
     evaluation.prediction_lists: evaluation_sql.PREDICTION_LISTS,
     evaluation.per_user_metrics: evaluation_sql.PER_USER_METRICS,
