@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields, is_dataclass, replace
+from types import ModuleType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,23 +48,26 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> argparse.Namespace:
     """Read the job's name, its tables and its options from the command line."""
-    parser = argparse.ArgumentParser("shelfrank", description="Offline book recommendation on Spark.")
+    parser = argparse.ArgumentParser("shelfrank", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=job)
         command.add_argument("--data", metavar="FOLDER", help="the folder that holds <table>.parquet")
         command.add_argument(
             "--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="one table's own path"
@@ -75,10 +79,10 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return parser.parse_args(argv)
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def run(spark: SparkSession, arguments: argparse.Namespace, tables: Iterable[str] = SCHEMAS) -> DataFrame:
     """Run the chosen job. The result of a job that writes nothing itself goes to ``<job>.parquet``."""
-    job, given = all_jobs()[arguments.job], vars(arguments)
-    data = {name: table_path(arguments.data, name) for name in SCHEMAS} if arguments.data else {}
+    job, given = arguments.function, vars(arguments)
+    data = {name: table_path(arguments.data, name) for name in tables} if arguments.data else {}
     data.update(arguments.table)
     options = {name: _chosen(given, name, default) for name, (_, default) in _options(job).items()}
     if "output_dir" in inspect.signature(job).parameters:
@@ -86,13 +90,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return write_parquet(job(spark, data, **options), table_path(arguments.output_dir, arguments.job))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job in a new session."""
-    arguments = parse_arguments(argv)
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES, tables: Iterable[str] = SCHEMAS
+) -> None:
+    """Run one job of ``modules`` in a new session. ``tables`` are the names that its data folder may hold."""
+    arguments = parse_arguments(argv, modules)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     with start_session(f"shelfrank {arguments.job}") as spark:
-        result = run(spark, arguments)
+        result = run(spark, arguments, tables)
         if arguments.show:
             result.show(_SHOWN_ROWS)
 
