@@ -60,7 +60,9 @@ def packing_plan(
     return pack_documents(read_documents(spark, data), path, method).drop("ids")
 
 
-def language_model_scores(spark: SparkSession, data: Tables, *, settings: TrigramSettings = TrigramSettings()) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, data: Tables, *, settings: TrigramSettings = TrigramSettings()
+) -> DataFrame:
     """Train a trigram model on four fifths of the documents, and score all of them with it and with its unigrams."""
     docs, held_out = read_documents(spark, data), is_held_out(LANGUAGE_MODEL_FOLDS)
     scores = LanguageModel.fit(docs.where(~held_out), settings).score(docs)
@@ -74,7 +76,8 @@ def secret_report(spark: SparkSession, data: Tables) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.concat_ws(",", F.transform(secrets, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        spans = F.transform(secrets, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", spans)
 
     base_kinds = [rule.kind for rule in BASE_RULES]
     return find_secrets(read_documents(spark, data)).select(

@@ -55,7 +55,7 @@ def _equivalent_ranks(tokenizer: Tokenizer, definition: dict) -> dict[bytes, int
     what the merges make of its own bytes.
     """
     model, splitter, added = definition["model"], definition.get("pre_tokenizer") or {}, definition["added_tokens"]
-    is_byte_bpe = (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) == ("BPE", "ByteLevel", True)
+    is_byte_bpe = model.get("type") == "BPE" and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     rewrites = [definition.get("normalizer"), splitter.get("add_prefix_space"), *(not t["special"] for t in added)]
     if not is_byte_bpe or any(options + rewrites):

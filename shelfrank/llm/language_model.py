@@ -15,7 +15,7 @@ from its exact count.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -32,7 +32,7 @@ from shelfrank.llm.parcels import PARCELS, pack, unpack
 from shelfrank.llm.word_ids import END, ID_BITS, N_IDS, PSEUDO_COUNT, START_ID, WordIds, count_tokens, tokens_of
 from shelfrank.runtime import output_folder, releasing_shuffles, stored
 from shelfrank.sources.files import qualified
-from shelfrank.sources.sinks import from_records, write_parquet
+from shelfrank.sources.sinks import from_records
 
 # A trigram is one number: the ids of w, v and u from the high bits down.
 _COUNTED = np.dtype([("trigram", "<i8"), ("count", "<i8")])
@@ -99,27 +99,30 @@ class LanguageModel:
     tries: _Tries
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: TrigramSettings = TrigramSettings(), folder: str | None = None) -> LanguageModel:
-        """Count every token and trigram of ``docs``, repeated rows again, and write the model to ``folder``.
+    def fit(
+        cls, docs: DataFrame, settings: TrigramSettings = TrigramSettings(), folder: str | None = None
+    ) -> LanguageModel:
+        """Count every token and trigram of ``docs``, repeated rows again, and write the model to a new ``folder``.
 
         A model of no documents knows only the unknown token, and gives every text the score 0.
         """
         spark = docs.sparkSession
         folder = qualified(spark, output_folder(spark, folder))
         with releasing_shuffles(spark):
-            token_counts = write_parquet(count_tokens(docs), f"{folder}/token_counts.parquet")
+            count_tokens(docs).write.parquet(f"{folder}/token_counts.parquet")
+            token_counts = spark.read.parquet(f"{folder}/token_counts.parquet")
             word_ids = WordIds.of(token_counts, settings.listed_words)
             n_shards = word_ids.n_tokens // settings.tokens_per_shard + 1
             tries = _Tries(folder, n_shards, settings, spark.sparkContext.broadcast(vars(word_ids)))
 
-            # Counts are first summed by whole trigram, so that a frequent word pair brings its shard only distinct ones.
+            # Summing by whole trigram first means that a frequent word pair brings its shard only distinct ones.
             counted = map_blocks(docs, partial(_count_block, tries), PARCELS)
             summed = counted.groupBy("shard").applyInArrow(_summing(tries), PARCELS)
             every_shard = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
             by_shard = summed.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
             by_shard.applyInArrow(_building(tries), "shard int").write.save(format="noop", mode="append")
         description = from_records(spark, [{**vars(settings), "n_shards": n_shards}], _DESCRIPTION)
-        write_parquet(description, f"{folder}/description.parquet")
+        description.write.parquet(f"{folder}/description.parquet")
         return cls(token_counts, tries)
 
     @classmethod
@@ -204,7 +207,7 @@ def _total_counts(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     return totals
 
 
-def _summing(tries: _Tries):
+def _summing(tries: _Tries) -> Callable:
     def sum_and_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = _total_counts(batches)
         yield pack(tries.shard_of(totals["trigram"] >> ID_BITS), totals)
@@ -212,7 +215,7 @@ def _summing(tries: _Tries):
     return sum_and_forward
 
 
-def _building(tries: _Tries):
+def _building(tries: _Tries) -> Callable:
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         write_trie(_smoothed_levels(tries, _total_counts(batches)), tries.uri(key[0].as_py()))
         yield pa.record_batch({"shard": pa.array(key)})

@@ -85,7 +85,8 @@ def _significant_terms(examples: DataFrame, limit: int) -> list[str]:
 
     positive, share = F.col("positive_uses"), positive_uses / n_uses
     evidence = surprise(positive, share) + surprise(F.col("n_uses") - positive, 1 - share)
-    is_precise = (F.col("positive_docs") >= MIN_POSITIVE_DOCS) & (positive >= max(MIN_PRECISION, share) * F.col("n_uses"))
+    is_pure = positive >= max(MIN_PRECISION, share) * F.col("n_uses")
+    is_precise = is_pure & (F.col("positive_docs") >= MIN_POSITIVE_DOCS)
     passing = tested.where(is_precise & (evidence > math.log(n_tested) + 2))
     return [row.term for row in passing.orderBy(evidence.desc(), F.desc("term")).limit(limit).collect()]
 

@@ -26,7 +26,8 @@ def pack(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
 
     def parcel(start: int, stop: int) -> bytes:
         stream = compressor.compressobj(size=(stop - start) * records.itemsize)
-        runs = [stream.compress(plane[start:stop]) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+        runs = [stream.compress(plane[start:stop]) + stream.flush(end_block) for plane in planes]
         return b"".join([*runs, stream.flush()])
 
     return pa.record_batch({

@@ -119,7 +119,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES) ->
     Findings of different rules may overlap. An empty text has none. Rows are scanned one by one, whatever their ids.
     """
     scanner = SecretScanner(rules)
-    return docs.withColumn("secrets", per_text(lambda texts: pa.array(scanner.scan(texts), _FINDINGS_IN_ARROW), _FINDINGS))
+    secrets = per_text(lambda texts: pa.array(scanner.scan(texts), _FINDINGS_IN_ARROW), _FINDINGS)
+    return docs.withColumn("secrets", secrets)
 
 
 def redact_secrets(

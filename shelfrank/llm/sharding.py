@@ -6,7 +6,7 @@ window within the range adds the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.id_ranges import id_range
@@ -64,7 +64,8 @@ def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
 def _range_starts(sizes: DataFrame) -> tuple[DataFrame, int]:
     """The bytes and rows before each range, and all bytes. There are at most ``MAX_TASKS`` ranges."""
     starts, n_bytes, n_rows = [], 0, 0
-    for range_id, range_bytes, range_rows in sorted(sizes.groupBy("range_id").agg(F.sum("size"), F.count("*")).collect()):
+    totals = sizes.groupBy("range_id").agg(F.sum("size"), F.count("*"))
+    for range_id, range_bytes, range_rows in sorted(totals.collect()):
         starts.append({"range_id": range_id, "bytes_before": n_bytes, "rows_before": n_rows})
         n_bytes, n_rows = n_bytes + range_bytes, n_rows + range_rows
     return from_records(sizes.sparkSession, starts, "range_id int, bytes_before bigint, rows_before bigint"), n_bytes

@@ -58,7 +58,9 @@ class ToxicityClassifier:
     label_model: LabelModel
 
     @classmethod
-    def train(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityClassifier:
+    def train(
+        cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+    ) -> ToxicityClassifier:
         """Learn from a corpus and from ``labels`` (``doc_id``, ``toxic``) for some, or none, of its documents.
 
         Labels other than 0 and 1 are ignored, and of a document's conflicting labels 1 wins. Rows without an id are

@@ -75,7 +75,7 @@ class Voters:
         return np.column_stack([(counts > 0) @ membership, has_pattern, *overall]).astype(np.int64)
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """What a classifier sees of each text: each term and pattern, the number and variety of terms, and its length."""
+        """What a classifier sees of a text: each term and pattern, the number and variety of terms, and its length."""
         counts, n_words, has_pattern = self._observe(texts)
         n_abusive, n_different = counts.sum(axis=1), (counts > 0).sum(axis=1)
         overall = [n_abusive > 0, np.log1p(n_abusive), np.log1p(n_different), (n_abusive > 0) * np.log1p(n_words / 100)]

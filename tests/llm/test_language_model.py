@@ -71,7 +71,8 @@ def test_elias_fano_acts_like_a_sorted_array(values, wanted):
     coded = EliasFano.of(values)
     places, is_equal = coded.successor(wanted)
     assert coded.at(np.arange(len(values))).tolist() == values.tolist()
-    assert (places.tolist(), is_equal.tolist()) == (values.searchsorted(wanted).tolist(), np.isin(wanted, values).tolist())
+    assert places.tolist() == values.searchsorted(wanted).tolist()
+    assert is_equal.tolist() == np.isin(wanted, values).tolist()
 
 
 def test_elias_fano_takes_two_bits_more_than_a_gap():
@@ -97,7 +98,8 @@ def test_the_formulas_give_a_distribution():
 def test_a_saved_model_in_many_shards_scores_by_the_formulas(spark, tmp_path):
     chosen = TrigramSettings(prior_scale=1.0, tokens_per_shard=700)
     LanguageModel.fit(corpus(spark, TRAINING), chosen, str(tmp_path))
-    rows, plain = by_id(LanguageModel.load(spark, str(tmp_path)).score(corpus(spark, SCORED))), PlainModel(TRAINING, chosen)
+    rows = by_id(LanguageModel.load(spark, str(tmp_path)).score(corpus(spark, SCORED)))
+    plain = PlainModel(TRAINING, chosen)
     for doc_id, text in enumerate(SCORED):
         plain.assert_scores(rows[doc_id], text)
 

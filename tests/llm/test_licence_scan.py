@@ -12,7 +12,8 @@ BSD = """/*
  * 1. Redistributions of source code must retain the above copyright notice.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ENDORSEMENT = " * 3. Neither the name of the holder nor the names of its contributors may\n * be used to endorse or promote products."
+ENDORSEMENT = """ * 3. Neither the name of the holder nor the names of its contributors may
+ * be used to endorse or promote products."""
 MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 # a copy of this software, to deal in it without restriction:
 #

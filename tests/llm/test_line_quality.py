@@ -41,7 +41,8 @@ def plain_statistics(text):
 
 def test_statistics_equal_brute_force(spark):
     half_repeated = " ".join(map(str, [*range(15), *range(15), *range(100, 130)]))
-    texts = [*ODD_TEXTS, *LINES, "a b c a b c", "ab c d a bc d", half_repeated, half_repeated[:-4], prose(1, 49), prose(1, 50), prose(2, 50_000)]
+    texts = [*ODD_TEXTS, *LINES, "a b c a b c", "ab c d a bc d", half_repeated, half_repeated[:-4]]
+    texts += [prose(1, 49), prose(1, 50), prose(2, 50_000)]
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     expected = [(place, *plain_statistics(text)) for place, text in enumerate(texts)]
     assert rows_of(assess_quality(corpus(spark, texts)).select(names)) == expected
@@ -53,7 +54,8 @@ def test_each_line_gets_its_first_fault(spark):
 
 def test_lines_go_first_and_then_documents_that_lost_too_much(spark):
     clean = prose(3) + "\n\n" + prose(4)
-    rows = [(1, clean, 0), (None, f"{MENU}\n{clean}\nAll rights reserved.", 0), (3, prose(5).replace(" ", " | "), 0), (4, None, 0)]
+    framed, junk = f"{MENU}\n{clean}\nAll rights reserved.", prose(5).replace(" ", " | ")
+    rows = [(1, clean, 0), (None, framed, 0), (3, junk, 0), (4, None, 0)]
     kept = keep_clean_documents(table(spark, "doc_id bigint, text string, n_chars bigint", rows))
     assert rows_of(kept) == [(None, clean, len(clean)), (1, clean, len(clean))]
 

@@ -33,13 +33,15 @@ def starts_of(pieces):
 def test_pieces_add_up_to_each_documents_ids(spark, file_name):
     tokenizer = Tokenizer.from_file(tokenizer_file(file_name))
     tokenizer.encode_special_tokens = True
-    documents = grouped(pack_documents(corpus(spark, TEXTS), tokenizer_file(file_name), SMALL).collect(), "doc_id", "start")
+    packed = pack_documents(corpus(spark, TEXTS), tokenizer_file(file_name), SMALL)
+    documents = grouped(packed.collect(), "doc_id", "start")
     for doc_id, text in enumerate(TEXTS):
         pieces, ids = documents[doc_id], [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == ids
         assert [piece.start for piece in pieces] == starts_of(pieces)
         for piece in pieces:
-            assert (piece.ids_crc32, 4 * piece.length, piece.doc_tokens) == (zlib.crc32(piece.ids), len(piece.ids), len(ids))
+            assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(piece.ids), len(ids))
+            assert 4 * piece.length == len(piece.ids)
 
 
 def test_a_sequence_holds_the_count_of_its_class(spark):
@@ -61,7 +63,8 @@ def test_a_sequence_holds_the_count_of_its_class(spark):
 
 def test_the_layout_of_the_input_changes_nothing(spark):
     docs, path = corpus(spark, TEXTS), tokenizer_file(TOKENIZER_FILE)
-    assert rows_of(pack_documents(docs, path, SMALL)) == rows_of(pack_documents(docs.repartition(5, "text"), path, SMALL))
+    first, second = (rows_of(pack_documents(rows, path, SMALL)) for rows in (docs, docs.repartition(5, "text")))
+    assert first == second
 
 
 def test_rows_with_null_or_repeated_ids_are_all_packed(spark):

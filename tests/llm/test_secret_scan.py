@@ -49,7 +49,8 @@ def test_equivalent_patterns_get_the_same_minimal_automaton():
 def test_one_pass_marks_where_each_pattern_ends():
     patterns, rng = ["ab+c", "(?i:a)[^c]*cc", "(ab|c){2,3}", "b?a."], random.Random(0)
     text = "".join(rng.choices("abcA", k=400)) + "a" + "b" * 300 + "cc"
-    places, accepted = compile_patterns(patterns, anywhere=True).accepting_places(np.frombuffer(text.encode(), np.uint8))
+    data = np.frombuffer(text.encode(), np.uint8)
+    places, accepted = compile_patterns(patterns, anywhere=True).accepting_places(data)
     for bit, pattern in enumerate(patterns):
         ends = [end for end in range(len(text)) if re.search(f"(?:{pattern})$", text[: end + 1])]
         assert places[accepted >> bit & 1 == 1].tolist() == ends
@@ -63,7 +64,8 @@ def test_what_no_automaton_expresses_is_refused(pattern):
 
 def test_jumbled_fragments_give_what_each_rule_finds_alone():
     rng = random.Random(1)
-    fragments = [*EXAMPLES.values(), "token", "Secret", "passwd", "toKen", "AKIA", HEX[:12], "ABCDEFGH", *"=:  '\"é😀\nx"]
+    fragments = [*EXAMPLES.values(), "token", "Secret", "passwd", "to\u212aen", "AKIA", HEX[:12], "ABCDEFGH"]
+    fragments += "=:  '\"é😀\nx"
     texts = ["".join(rng.choices(fragments, k=rng.randrange(12))) for _ in range(3000)]
     assert SecretScanner(SECRET_RULES).scan(pa.array(texts)) == list(map(plain_findings, texts))
 

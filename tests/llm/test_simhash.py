@@ -58,7 +58,8 @@ def test_groups_equal_brute_force(spark):
     edited = [f"{text} {prose(edit, edit)}" for text in originals for edit in (1, 2, 4, 8, 16, 200)]
     texts = [*edited, *ODD_TEXTS, *originals, *originals, originals[0].replace("the", "THE")]
     values = dict(enumerate(map(plain_fingerprint, texts)))
-    expected = smallest_reachable(values, [(a, b) for a, b in combinations(values, 2) if are_near(values[a], values[b])])
+    links = [(a, b) for a, b in combinations(values, 2) if are_near(values[a], values[b])]
+    expected = smallest_reachable(values, links)
     assert len(set(values.values())) > len(set(expected.values())) > len(originals)
 
     docs = corpus(spark, texts)

@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 from tests.support import rows_of, table
 
 TEXTS = [
-    *(prose(seed, 400)[: 2400 - cut] + " " + prose(9, extra) for seed in range(3) for cut in (0, 500) for extra in (1, 40, 150)),
+    *(f"{prose(seed, 400)[:end]} {prose(9, n)}" for seed in range(3) for end in (2400, 1900) for n in (1, 40, 150)),
     "the cat is on the mat",
     "menu | home | The CAT, is of on the mat!",
     "of the",
@@ -31,7 +31,8 @@ def plain_signatures(text, method):
 @pytest.mark.parametrize("method", [SpotSigs(), SpotSigs(chain_length=2, spot_distance=2)])
 def test_signatures_overlap_like_their_word_chains(spark, method):
     rows = by_id(fingerprint_documents(corpus(spark, TEXTS), method))
-    hashed, plain = [set(rows[place].signatures) for place in sorted(rows)], [plain_signatures(text, method) for text in TEXTS]
+    hashed = [set(rows[place].signatures) for place in sorted(rows)]
+    plain = [plain_signatures(text, method) for text in TEXTS]
     assert [[len(a & b) for a in hashed] for b in hashed] == [[len(a & b) for a in plain] for b in plain]
 
 

@@ -40,7 +40,8 @@ def test_the_label_model_finds_accuracies_and_correlations_without_labels():
 
 
 def test_terms_are_words_or_stems_in_any_case():
-    counts, n_words = count_terms(pa.array(["“Idiots”, IDIOT! idio trashy trash-can", "ÉTÉ"]), ["idiot*", "trash", "été"])
+    texts = pa.array(["“Idiots”, IDIOT! idio trashy trash-can", "ÉTÉ"])
+    counts, n_words = count_terms(texts, ["idiot*", "trash", "été"])
     assert (counts.tolist(), n_words.tolist()) == ([[1, 1, 0], [0, 0, 1]], [6, 1])
 
 
@@ -76,4 +77,5 @@ def test_held_out_labels_are_predicted_but_never_used(spark, medium_dir, tmp_pat
 
     flipped = F.when(is_held_out(TOXICITY_FOLDS), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels"))
-    assert_same(toxicity_scores(spark, {"documents": f"{medium_dir}/documents.parquet", "labels": tmp_path / "labels"}), scores)
+    data = {"documents": f"{medium_dir}/documents.parquet", "labels": tmp_path / "labels"}
+    assert_same(toxicity_scores(spark, data), scores)
