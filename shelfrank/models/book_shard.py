@@ -35,7 +35,8 @@ class BookShard:
         With a ``depth``, ``passed_over`` holds the seen books that were skipped on the way. If the users have a
         ``floor``, books that score less are left out.
         """
-        floors = np.asarray(users["floor"]) if "floor" in users.column_names else np.full(len(users), -np.inf, np.float32)
+        no_floors = np.full(len(users), -np.inf, np.float32)
+        floors = np.asarray(users["floor"]) if "floor" in users.column_names else no_floors
         ranked = np.empty((len(users), min(depth or k, len(self._ids))), np.int64)
         is_seen = np.zeros(ranked.shape, bool)
         for start in range(0, len(users), _USERS_PER_STEP):

@@ -41,13 +41,15 @@ def catalogue_ranks(model: FactorModel, pairs: DataFrame, seen: DataFrame) -> Da
         .when(F.col("is_seen"), "seen")
         .otherwise("ranked")
     )
-    judged = stored(joined.select(*PAIR, status.alias("status"), dot("user_features", "book_features", rank).alias("score")))
+    score = dot("user_features", "book_features", rank)
+    judged = stored(joined.select(*PAIR, status.alias("status"), score.alias("score")))
 
     # A user with very many books to place is cut into slices, which count in separate tasks.
     ranked = judged.where(F.col("status") == "ranked")
     sliced = with_slice_count(ranked, hot_keys(ranked, "user_id"), "user_id")
     targets = sliced.groupBy("user_id", bucket_of(F.col("n_slices"), "book_id").alias("slice"))
-    targets = stored(targets.agg(F.collect_list(F.struct("book_id", "score")).alias("targets")).join(model.users, "user_id"))
+    targets = targets.agg(F.collect_list(F.struct("book_id", "score")).alias("targets"))
+    targets = stored(targets.join(model.users, "user_id"))
 
     n_shards = shard_count(spark, n_books, rank)
     shard, n_blocks = bucket_of(n_shards, "book_id"), task_count(spark, targets.count() * n_books // n_shards)
@@ -75,7 +77,8 @@ def _count_in_shard(users: pa.Table, books: pa.Table, rank: int) -> pa.Table:
     books = books.sort_by("book_id")
     ids, by_dimension = np.asarray(books["book_id"]), to_matrix(books["features"], rank).T.copy()
     rows = [np.empty((len(PAIR) + len(_COUNTS), 0), np.int64)]
-    for user_id, vector, seen, targets in zip(users["user_id"], to_matrix(users["features"], rank), users["seen"], users["targets"]):
+    vectors = to_matrix(users["features"], rank)
+    for user_id, vector, seen, targets in zip(users["user_id"], vectors, users["seen"], users["targets"]):
         # Adding the terms in order gives the very bits that Spark gave the targets. A matrix product would not.
         scores = sum(weight * row for weight, row in zip(vector, by_dimension))
         is_unseen = ~np.isin(ids, seen.as_py() or ids[:0])
@@ -85,7 +88,8 @@ def _count_in_shard(users: pa.Table, books: pa.Table, rank: int) -> pa.Table:
 
         n_before = np.zeros(len(wanted), np.int64)
         for tied_score in np.unique(wanted[n_up_to - n_lower > np.isin(book_ids, unseen_ids)]):
-            n_before[wanted == tied_score] = unseen_ids[scores == tied_score].searchsorted(book_ids[wanted == tied_score])
+            is_tied = wanted == tied_score
+            n_before[is_tied] = unseen_ids[scores == tied_score].searchsorted(book_ids[is_tied])
         counts = (len(scores), len(scores) - n_up_to, n_up_to - n_lower, n_before)
         rows.append(np.stack(np.broadcast_arrays(user_id.as_py(), book_ids, *counts)))
     return pa.table(list(np.hstack(rows)), [*PAIR, *_COUNTS])

@@ -43,7 +43,7 @@ class CoReadModel:
     def fit(
         cls, interactions: DataFrame, n_neighbours: int = NEIGHBOURS, min_common: int = MIN_COMMON_READERS
     ) -> CoReadModel:
-        """Find each book's nearest by the cosine of their reader sets, among those with ``min_common`` common readers."""
+        """Find each book's nearest by the cosine of their reader sets, given ``min_common`` common readers."""
         pairs = stored(read_pairs(interactions))
         readers = checkpointed(pairs.groupBy("book_id").count().where(F.col("count") >= min_common))
         n_books = readers.count()
@@ -55,13 +55,14 @@ class CoReadModel:
             linked = lookup_join(linked, readers.toDF(key, f"{key}_readers"), key, n_books)
         similarity = F.col("n_common") / F.sqrt(F.col("book_id_readers").cast("double") * F.col("neighbour_id_readers"))
         scored = linked.select("book_id", "neighbour_id", similarity.alias("similarity"))
-        return cls(first_per_group(scored, n_neighbours, ["book_id"], [_best_first("similarity"), "neighbour_id"]), n_neighbours)
+        order = [_best_first("similarity"), "neighbour_id"]
+        return cls(first_per_group(scored, n_neighbours, ["book_id"], order), n_neighbours)
 
     def recommend(self, observed: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Flat lists of the books that a user lacks in ``observed``, by summed similarity to those they read there."""
-        nested = self.neighbours.groupBy("book_id").agg(F.collect_list(F.struct("neighbour_id", "similarity")).alias("near"))
-        nested, row_bytes = stored(nested), NARROW_ROW_BYTES * self.n_neighbours
-        votes = lookup_join(read_pairs(observed), nested, "book_id", nested.count(), row_bytes=row_bytes, sized_by=observed)
+        near = F.collect_list(F.struct("neighbour_id", "similarity")).alias("near")
+        nested, row_bytes = stored(self.neighbours.groupBy("book_id").agg(near)), NARROW_ROW_BYTES * self.n_neighbours
+        votes = lookup_join(read_pairs(observed), nested, "book_id", nested.count(), "inner", row_bytes, observed)
         terms = votes.select("user_id", F.inline("near").alias("book_id", "similarity"))
         scores = terms.groupBy(*PAIR).agg(F.sum("similarity").alias("predicted_rating"))
         unseen = scores.join(distinct_pairs(observed), PAIR, "left_anti")
@@ -69,16 +70,17 @@ class CoReadModel:
 
 
 def common_readers(pairs: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
-    """Each two books ``a`` and ``b`` once, with ``n_common``, if at least ``min_common`` of the distinct pairs' users have both.
+    """Each two books ``a`` and ``b`` of distinct ``pairs`` once, with their ``n_common`` users, if enough.
 
     A tile of two blocks with many users, as that of a best-seller, is counted in slices that are then added up.
     """
-    shelves = pairs.groupBy("user_id", bucket_of(n_blocks, "book_id").alias("block")).agg(F.collect_list("book_id").alias("books"))
-    shelves = stored(shelves)
+    shelves = pairs.groupBy("user_id", bucket_of(n_blocks, "book_id").alias("block"))
+    shelves = stored(shelves.agg(F.collect_list("book_id").alias("books")))
     left, right = (shelves.toDF("user_id", f"{side}_block", side) for side in ("left", "right"))
     tile = (F.col("left_block").cast("long") * n_blocks + F.col("right_block")).alias("tile")
     tiled = left.join(right, "user_id").where("left_block <= right_block").select(tile, "*")
-    sliced = with_slice_count(tiled, hot_keys(tiled, "tile"), "tile").withColumn("slice", bucket_of(F.col("n_slices"), "user_id"))
+    sliced = with_slice_count(tiled, hot_keys(tiled, "tile"), "tile")
+    sliced = sliced.withColumn("slice", bucket_of(F.col("n_slices"), "user_id"))
 
     def count_tile(rows: pa.Table) -> pa.Table:
         a, b, counts = _count_pairs(rows["left"], rows["right"])

@@ -67,7 +67,9 @@ class Retrieval:
     def _fits_broadcast(self, n_books: int) -> bool:
         return Limits.of(self.users.sparkSession).can_broadcast(n_books, vector_row_bytes(self.rank))
 
-    def _by_broadcast(self, books: DataFrame, n_books: int, k: int, seen: DataFrame | None, depth: int | None) -> DataFrame:
+    def _by_broadcast(
+        self, books: DataFrame, n_books: int, k: int, seen: DataFrame | None, depth: int | None
+    ) -> DataFrame:
         spark, rank, by_cosine = self.users.sparkSession, self.rank, self.by_cosine
         catalogue = spark.sparkContext.broadcast(books.select("book_id", "features").toArrow())
 

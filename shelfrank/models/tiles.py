@@ -46,7 +46,7 @@ def in_tiles(
     ``n_blocks`` gives the blocks for each shard. A shard that it leaves out is not shuffled at all.
     """
     first_tiles = accumulate(n_blocks.values(), initial=0)
-    records = [{"shard": shard, "n_blocks": n, "first_tile": at} for (shard, n), at in zip(n_blocks.items(), first_tiles)]
+    records = [dict(shard=shard, n_blocks=n, first_tile=at) for (shard, n), at in zip(n_blocks.items(), first_tiles)]
     layout = from_records(users.sparkSession, records, "shard int, n_blocks int, first_tile int")
 
     def by_tile(rows: DataFrame, block: Column) -> GroupedData:
@@ -55,7 +55,8 @@ def in_tiles(
         tiled = placed.select(*rows.columns, F.col("first_tile") + F.col("block")).toDF(*rows.columns, "tile")
         return tiled.repartitionById(min(sum(n_blocks.values()), MAX_TASKS), "tile").groupBy("tile")
 
-    left, right = by_tile(users, bucket_of(F.col("n_blocks"), *spread_by)), by_tile(books, every_bucket(F.col("n_blocks")))
+    left = by_tile(users, bucket_of(F.col("n_blocks"), *spread_by))
+    right = by_tile(books, every_bucket(F.col("n_blocks")))
     return left.cogroup(right).applyInArrow(score, schema)
 
 

@@ -42,7 +42,7 @@ def truth_sizes(relevant: DataFrame) -> DataFrame:
 
 
 def hits_and_heads(lists: DataFrame, relevant: DataFrame) -> DataFrame:
-    """The list rows that join a relevant pair, marked ``is_hit``, and each list's first row, which stands for the list."""
+    """The list rows that join a relevant pair, marked ``is_hit``, and each list's first, which stands for it."""
     marked = lists.join(relevant.withColumn("is_hit", F.lit(True)), PAIR, "left")
     return marked.where(F.col("is_hit") | (F.col("rank_order") == 1))
 
@@ -52,7 +52,9 @@ def ranks_where(is_hit: Column) -> Column:
     return F.sort_array(F.collect_list(F.when(is_hit, F.col("rank_order"))))
 
 
-def user_hits(lists: DataFrame, relevant: DataFrame, by: Sequence[str] = (), sizes: DataFrame | None = None) -> DataFrame:
+def user_hits(
+    lists: DataFrame, relevant: DataFrame, by: Sequence[str] = (), sizes: DataFrame | None = None
+) -> DataFrame:
     """One row per list: its ascending ``hit_ranks``, and ``n_true``, null for a user without relevant books.
 
     ``lists`` are flat and ranked from 1, ``relevant`` holds distinct pairs, and ``by`` names the columns

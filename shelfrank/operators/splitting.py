@@ -106,7 +106,8 @@ def build_splits(interactions: DataFrame, rules: SplitRules = SplitRules()) -> d
 
     half = F.when(rules.book_draw() < F.col("cut"), "observed").otherwise("heldout")
     evaluated = stored(eligible_rows(is_evaluated).withColumn("split", F.concat_ws("_", group, half)).drop("cut"))
-    splits = {name: evaluated.where(F.col("split") == name) for name in SPLITS} | {"train": eligible_rows(~is_evaluated)}
+    splits = {name: evaluated.where(F.col("split") == name) for name in SPLITS}
+    splits["train"] = eligible_rows(~is_evaluated)
     return {name: split.select(*interactions.columns) for name, split in splits.items()}
 
 

@@ -167,7 +167,8 @@ def evaluate_saved_model(
 def heldout_book_ranks(spark: SparkSession, data: Tables, *, rank: int | None = None) -> DataFrame:
     """Find where the saved model ranks each relevant test book among all the user's unseen books, however far down.
 
-    That tells models apart even when their top-100 metrics are near zero. ``share_ahead`` is 0 at best and 0.5 by chance.
+    That tells models apart even when their top-100 metrics are near zero. ``share_ahead`` is 0 at best and 0.5 by
+    chance.
     """
     model = FactorModel.load(spark, data, rank)
     return catalogue_ranks(model, _relevant(spark, data), read_table(spark, data, "test_observed"))

@@ -46,7 +46,8 @@ def test_implicit_vectors_minimise_the_weighted_error(spark, odd_dir, any_limits
 
 def test_a_fit_is_repeatable_under_any_partitioning(spark):
     ratings = spark.range(2000).selectExpr("id % 97 AS user_id", "id % 89 AS book_id", "id % 5 + 1 AS rating")
-    first, second = (fit_als(rows, AlsSettings(user_blocks=2, book_blocks=3)) for rows in (ratings, ratings.repartition(3)))
+    chosen = AlsSettings(user_blocks=2, book_blocks=3)
+    first, second = (fit_als(rows, chosen) for rows in (ratings, ratings.repartition(3)))
     assert rows_of(first.vectors()) == rows_of(second.vectors())
 
 
@@ -127,7 +128,8 @@ def test_lists_follow_from_the_saved_vectors(spark, odd_dir, tmp_path, job, trai
 def test_a_saved_model_is_scored_at_its_own_rank(spark, odd_dir, tmp_path, fits, job):
     job(spark, odd_dir, output_dir=str(tmp_path))
     data = {name: tmp_path / "model" / f"{name}.parquet" for name in ("user_factors", "book_factors")}
-    lists = recommending.saved_model_recommendations(spark, data | {"test_observed": f"{odd_dir}/test_observed.parquet"})
+    data["test_observed"] = f"{odd_dir}/test_observed.parquet"
+    lists = recommending.saved_model_recommendations(spark, data)
     (fit,), seen = fits, set(rows_of(run_sql("SELECT user_id, book_id FROM test_observed", odd_dir)))
     served = {user: fit.users[user] for user, _ in seen if user in fit.users}
     assert served and rows_of(lists) == brute_force.lists(served, fit.books, seen, 100, 500)

@@ -23,7 +23,10 @@ TABLES = {
     "validation_heldout": [(5, 10, 1, 4.0, 0)],
     "test_observed": [(1, 40, 1, 5.0, 0), (1, 41, 0, 0.0, 0), (1, 42, 0, 0.0, 0)],
     # User 1 likes books 10 and 30, and user 2 likes book 20.
-    "test_heldout": [(1, 10, 1, 5.0, 0), (1, 30, 1, 4.0, 0), (1, 20, 1, 3.0, 0), (2, 20, 1, 4.0, 0), (2, 10, 0, 5.0, 0)],
+    "test_heldout": [
+        (1, 10, 1, 5.0, 0), (1, 30, 1, 4.0, 0), (1, 20, 1, 3.0, 0),
+        (2, 20, 1, 4.0, 0), (2, 10, 0, 5.0, 0),
+    ],
     # Repaired, run 1 lists [10, 20, 30] for user 1 and [10, 20] for user 2.
     # Run 2 lists [40] for user 1, [20] for user 2 and [20, 10] for user 5.
     "run_lists": [
@@ -31,7 +34,10 @@ TABLES = {
         (1, 2, 10, 1.0, 1), (1, 2, 20, 1.0, 5), (1, 2, 10, 1.0, 7),
         (2, 1, 40, 1.0, 1), (2, 2, 20, 1.0, 1), (2, 5, 20, 1.0, 1), (2, 5, 10, 1.0, 2),
     ],
-    "candidate_lists": [(1, [{"book_id": book, "rating": score} for book, score in ((30, 1.0), (40, 9.0), (10, 5.0))]), (2, None)],
+    "candidate_lists": [
+        (1, [{"book_id": book, "rating": score} for book, score in ((30, 1.0), (40, 9.0), (10, 5.0))]),
+        (2, None),
+    ],
 }
 
 SECOND_PLACE = 1 / log2(3)
@@ -41,7 +47,10 @@ TWO_HITS = 1.5 / (1 + SECOND_PLACE)
 CASES = {
     profiling.cleaning_funnel: (
         {},
-        [("invalid_rating", 2, 1), ("kept", 2, 1), ("null_id", 1, 1), ("repeat_lower", 1, 1), ("repeat_same", 1, 0), ("unrated", 2, 1)],
+        [
+            ("invalid_rating", 2, 1), ("kept", 2, 1), ("null_id", 1, 1),
+            ("repeat_lower", 1, 1), ("repeat_same", 1, 0), ("unrated", 2, 1),
+        ],
     ),
     profiling.signal_coverage: (
         {},
@@ -69,7 +78,10 @@ CASES = {
     evaluation.select_best_run: ({}, [(2, SECOND_PLACE, 1, 0.5, 2)]),
     evaluation.recall_by_book_popularity: (
         {},
-        [(1, 0, 1, 1, 1.0), (1, 1, 1, 1, 1.0), (1, 2, 1, 1, 1.0), (2, 0, 1, 0, 0.0), (2, 1, 1, 1, 1.0), (2, 2, 1, 0, 0.0)],
+        [
+            (1, 0, 1, 1, 1.0), (1, 1, 1, 1, 1.0), (1, 2, 1, 1, 1.0),
+            (2, 0, 1, 0, 0.0), (2, 1, 1, 1, 1.0), (2, 2, 1, 0, 0.0),
+        ],
     ),
     evaluation.paired_run_comparison: (
         {},
