@@ -1,8 +1,8 @@
 """A generative model of noisy, correlated voters, which turns their votes into probabilistic labels.
 
-Given the true label, the voters form a tree in which each depends on one other (Chow and Liu, 1968). So two voters
-that fire for the same reason are not counted as independent witnesses. Tree and probabilities are fitted together
-by expectation-maximisation, as in data programming (Ratner and others, NeurIPS 2016).
+Given the true label, each voter depends on at most one other, along a spanning tree of their correlations (after Chow
+and Liu, 1968). So two voters that fire for the same reason are not counted as independent witnesses. Tree and
+probabilities are fitted together by expectation-maximisation, as in data programming (Ratner and others, 2016).
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 30
+_ROUNDS = 100
 # The share of a document that is added to every cell of a table of two voters.
 _SMOOTHING = 0.05
+# Weaker dependencies are left out. They could explain away the very agreement that reveals the label.
+_MIN_CORRELATION = 0.5
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class LabelModel:
         prior: the share of documents with the label 1.
         accuracies: for each voter, how often it is right when it votes.
         correlations: for each two voters, the correlation of their votes among documents with the same label.
-        parents: for each voter, the one that it depends on; the root depends on itself.
+        parents: for each voter, the one that it depends on, or else itself.
         log_ratios: by voter, parent's vote and own vote, the log odds that this adds in favour of the label 1.
     """
 
@@ -45,7 +47,9 @@ class LabelModel:
             polarity: the label that each voter votes for.
         """
         is_known = ~np.isnan(labels)
-        posterior = (votes @ polarity > 0).astype(float)
+        # The fit starts from a majority vote, which must be clearer than that on the average document.
+        lead = votes @ (2 * polarity - 1)
+        posterior = lead > max(counts @ lead / max(counts.sum(), 1), 0)
         for _ in range(_ROUNDS):
             posterior = np.where(is_known, labels, posterior)
             model = cls._most_likely(votes, np.stack([1 - posterior, posterior]) * counts, polarity)
@@ -67,19 +71,21 @@ class LabelModel:
         joint, shares = tables / n_docs[:, None, None, None, None], n_docs / n_docs.sum()
         first, second = joint.sum(axis=4, keepdims=True), joint.sum(axis=3, keepdims=True)
 
-        parents = _strongest_tree(np.einsum("l,lijab->ij", shares, joint * np.log(joint / (first * second))))
-        voters = np.arange(len(parents))
+        covariance = np.einsum("l,lij->ij", shares, (joint - first * second)[..., 1, 1])
+        spread = np.sqrt(np.einsum("l,li->i", shares, second[:, 0, :, 0].prod(axis=2)))
+        correlations = covariance / np.outer(spread, spread)
+
+        voters, parents = np.arange(len(spread)), _strongest_tree(np.abs(correlations))
+        is_free = (parents == voters) | (np.abs(correlations[parents, voters]) < _MIN_CORRELATION)
         given_parent = (joint / first)[:, parents, voters]
-        given_parent[:, 0] = second[:, 0, 0]
+        given_parent[:, is_free] = second[:, 0, is_free]
 
         voting = second[:, 0, :, 0, 1] * shares[:, None]
-        covariance = np.einsum("l,lij->ij", shares, (joint - first * second)[..., 1, 1])
-        spread = np.sqrt(np.einsum("l,li->i", shares, second[:, 0, :, 0].prod(axis=2)))
         return cls(
             prior=float(shares[1]),
             accuracies=voting[polarity, voters] / voting.sum(axis=0),
-            correlations=covariance / np.outer(spread, spread),
-            parents=parents,
+            correlations=correlations,
+            parents=np.where(is_free, voters, parents),
             log_ratios=np.log(given_parent[1] / given_parent[0]),
         )
 

@@ -37,7 +37,7 @@ def test_exactly_the_clean_text_is_packed(spark, folder):
     assert {doc_id: decode(ids[:-1]) for doc_id, ids in packed.items()} == dict(enumerate([*CLEAN, *MENDED.values()]))
 
 
-@pytest.mark.parametrize(("stage", "n_rows"), zip(dict(corpus_pipeline.STAGES).values(), (5, 3, 3, 5, 5)))
+@pytest.mark.parametrize(("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), (5, 3, 3, 5, 5))))
 def test_stages_take_awkward_tables(spark, folder, stage, n_rows):
     rows = [(1, prose(1, 50)), (1, prose(1, 50)), (None, prose(2, 50)), (3, None), (4, "")]
     clashing = ["score", "kept", "document", "fingerprint", "text_hash", "is_first", "count", "ids", "lane", "odd.name"]

@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +41,15 @@ def test_the_label_model_finds_accuracies_and_correlations_without_labels():
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.93
 
 
+def test_the_built_in_voters_need_no_labels(medium_dir):
+    docs, labels = (pq.read_table(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    english, voters = docs.filter(pc.field("lang") == "en").join(labels, "doc_id"), Voters.with_learnt([])
+    votes = voters.votes(english["text"].combine_chunks())
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    model = LabelModel.fit(patterns, counts, np.full(len(counts), np.nan), voters.polarity)
+    assert np.nanmean(abs(model.posterior(votes) - np.asarray(english["toxic"]))) < 0.03
+
+
 def test_terms_are_words_or_stems_in_any_case():
     texts = pa.array(["“Idiots”, IDIOT! idio trashy trash-can", "ÉTÉ"])
     counts, n_words = count_terms(texts, ["idiot*", "trash", "été"])
