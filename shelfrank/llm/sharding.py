@@ -47,8 +47,7 @@ def assign_shards(docs: DataFrame, n_shards: int, overhead: int = RECORD_OVERHEA
     shard_starts = located(sizes).groupBy("shard").agg(F.min("place").alias("first_place"))
     # The caller's columns travel under numbered names, where they cannot meet the working columns.
     carried = {f"column_{index}": name for index, name in enumerate(docs.columns)}
-    numbered = [docs[index].alias(alias) for index, alias in enumerate(carried)]
-    rows = docs.select(*numbered, "doc_id", size.alias("size"), F.xxhash64("text").alias("checksum"))
+    rows = docs.select("*", "doc_id", size, F.xxhash64("text")).toDF(*carried, "doc_id", "size", "checksum")
     placed = located(rows, "checksum").join(F.broadcast(shard_starts), "shard")
     own = ("size", "shard", "slot")
     restored = [F.col(alias).alias(name) for alias, name in carried.items() if name.lower() not in own]
