@@ -15,10 +15,11 @@ from its exact count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.blocks import block_slices, list_bounds, map_blocks, run_bounds
+from shelfrank.llm.blocks import list_bounds, map_blocks, run_bounds
 from shelfrank.llm.ngram_trie import ABSENT, Level, open_trie, write_trie
-from shelfrank.llm.parcels import PARCELS, pack, unpack
+from shelfrank.llm.parcels import PARCELS, Route, gathered
 from shelfrank.llm.word_ids import END, ID_BITS, N_IDS, PSEUDO_COUNT, START_ID, WordIds, count_tokens, tokens_of
 from shelfrank.runtime import output_folder, releasing_shuffles, stored
 from shelfrank.sources.files import qualified
@@ -38,10 +39,6 @@ from shelfrank.sources.sinks import from_records
 _COUNTED = np.dtype([("trigram", "<i8"), ("count", "<i8")])
 _ASKED = np.dtype([("w", "<u4"), ("v", "<u4"), ("u", "<u4"), ("doc_id", "<i8"), ("has_no_id", "?")])
 _ID_MASK = N_IDS - 1
-# A task merges or looks up about this many trigrams at a time.
-_TRIGRAMS_PER_STEP = 2**20
-# Fibonacci hashing: 2 ** 64 divided by the golden ratio.
-_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _DESCRIPTION = "prior_scale double, prior_growth double, listed_words int, tokens_per_shard bigint, n_shards int"
 
 
@@ -87,8 +84,17 @@ class _Tries:
     def uri(self, shard: int) -> str:
         return f"{self.folder}/tries/shard-{shard:08d}.arrow"
 
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * _SCRAMBLE >> 32) * np.uint64(self.n_shards) >> 32
+    @property
+    def to_be_summed(self) -> Route:
+        return Route(_COUNTED, lambda counted: counted["trigram"], self.n_shards)
+
+    @property
+    def to_be_stored(self) -> Route:
+        return Route(_COUNTED, lambda counted: counted["trigram"] >> ID_BITS, self.n_shards)
+
+    @property
+    def to_be_looked_up(self) -> Route:
+        return Route(_ASKED, lambda asked: _joined(asked["w"], asked["v"]), self.n_shards)
 
 
 @dataclass(frozen=True)
@@ -114,13 +120,7 @@ class LanguageModel:
             word_ids = WordIds.of(token_counts, settings.listed_words)
             n_shards = word_ids.n_tokens // settings.tokens_per_shard + 1
             tries = _Tries(folder, n_shards, settings, spark.sparkContext.broadcast(vars(word_ids)))
-
-            # Summing by whole trigram first means that a frequent word pair brings its shard only distinct ones.
-            counted = map_blocks(docs, partial(_count_block, tries), PARCELS)
-            summed = counted.groupBy("shard").applyInArrow(_summing(tries), PARCELS)
-            every_shard = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
-            by_shard = summed.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
-            by_shard.applyInArrow(_building(tries), "shard int").write.save(format="noop", mode="append")
+            _write_tries(docs, tries)
         description = from_records(spark, [{**vars(settings), "n_shards": n_shards}], _DESCRIPTION)
         description.write.parquet(f"{folder}/description.parquet")
         return cls(token_counts, tries)
@@ -144,8 +144,7 @@ class LanguageModel:
         with releasing_shuffles(docs.sparkSession):
             unigrams = stored(self._unigram_scores(docs))
         asked = map_blocks(docs, partial(_ask_block, self.tries), PARCELS, F.col("doc_id").cast("bigint"))
-        # Any task can open any trie, so Spark is free to split the questions of a much-asked shard.
-        by_shard = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
+        by_shard = gathered(self.tries.to_be_looked_up.addressed(asked))
         gains = by_shard.mapInArrow(partial(_context_gains, self.tries), "doc_id bigint, score double")
         return unigrams.unionByName(gains, allowMissingColumns=True).groupBy("doc_id").agg(
             *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
@@ -189,38 +188,37 @@ def _joined(*ids: np.ndarray) -> np.ndarray:
     return key
 
 
-def _count_block(tries: _Tries, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    trigrams, counts = np.unique(_joined(*_trigram_ids(tries, block["text"])[:3]), return_counts=True)
-    yield pack(tries.shard_of(trigrams), np.rec.fromarrays([trigrams, counts], dtype=_COUNTED))
-
-
-def _total_counts(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """The counts in some parcels, summed by trigram and sorted. Only the distinct trigrams are held throughout."""
-    totals = np.empty(0, _COUNTED)
-    for batch in map(pa.RecordBatch.drop_null, batches):
-        for step in block_slices(batch["n_records"].to_numpy(), 2 * _TRIGRAMS_PER_STEP):
-            records = np.concatenate([totals, unpack(batch["parcel"][step].to_pylist(), _COUNTED)])
-            records = records.take(records["trigram"].argsort(kind="stable"))
-            starts = run_bounds(records["trigram"])[:-1]
-            totals = records.take(starts)
-            totals["count"] = np.add.reduceat(records["count"], starts)
-    return totals
-
-
-def _summing(tries: _Tries) -> Callable:
-    def sum_and_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _total_counts(batches)
-        yield pack(tries.shard_of(totals["trigram"] >> ID_BITS), totals)
+def _write_tries(docs: DataFrame, tries: _Tries) -> None:
+    """Counts are first summed by whole trigram, so that a frequent word pair brings its shard only distinct ones."""
 
-    return sum_and_forward
+    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        counted = np.unique(_joined(*_trigram_ids(tries, block["text"])[:3]), return_counts=True)
+        yield tries.to_be_summed.pack(np.rec.fromarrays(counted, dtype=_COUNTED))
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield tries.to_be_stored.pack(_total_counts(tries.to_be_summed, batches))
 
-def _building(tries: _Tries) -> Callable:
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        write_trie(_smoothed_levels(tries, _total_counts(batches)), tries.uri(key[0].as_py()))
+        write_trie(_smoothed_levels(tries, _total_counts(tries.to_be_stored, batches)), tries.uri(key[0].as_py()))
         yield pa.record_batch({"shard": pa.array(key)})
 
-    return build
+    counted = tries.to_be_summed.addressed(map_blocks(docs, count, PARCELS))
+    summed = tries.to_be_stored.addressed(counted.groupBy("shard").applyInArrow(add_up, PARCELS))
+    every_shard = docs.sparkSession.range(tries.n_shards).select(F.col("id").cast("int").alias("shard"))
+    by_shard = summed.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
+    by_shard.applyInArrow(build, "shard int").write.save(format="noop", mode="append")
+
+
+def _total_counts(route: Route, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """The counts in one shard's parcels, summed by trigram and sorted. Only distinct trigrams are held throughout."""
+    totals = np.empty(0, _COUNTED)
+    for _, arrived in route.unpack(batches):
+        records = np.concatenate([totals, arrived])
+        records = records.take(records["trigram"].argsort(kind="stable"))
+        starts = run_bounds(records["trigram"])[:-1]
+        totals = records.take(starts)
+        totals["count"] = np.add.reduceat(records["count"], starts)
+    return totals
 
 
 def _smoothed_levels(tries: _Tries, totals: np.ndarray) -> list[Level]:
@@ -265,22 +263,20 @@ def _score_listed(tries: _Tries, block: pa.RecordBatch) -> Iterator[pa.RecordBat
 def _ask_block(tries: _Tries, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     w, v, u, n_tokens = _trigram_ids(tries, block["text"])
     owners = (np.repeat(column, n_tokens) for column in (block["doc_id"].fill_null(0), block["doc_id"].is_null()))
-    yield pack(tries.shard_of(_joined(w, v)), np.rec.fromarrays([w, v, u, *owners], dtype=_ASKED))
+    yield tries.to_be_looked_up.pack(np.rec.fromarrays([w, v, u, *owners], dtype=_ASKED))
 
 
 def _context_gains(tries: _Tries, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For parcels sorted by shard, what the contexts of their tokens add to each document's unigram score."""
-    for batch in batches:
-        for start, stop in pairwise(run_bounds(batch["shard"].to_numpy()).tolist()):
-            parcels, levels = batch[start:stop], open_trie(tries.uri(batch["shard"][start].as_py()))
-            for step in block_slices(parcels["n_records"].to_numpy(), _TRIGRAMS_PER_STEP):
-                asked = unpack(parcels["parcel"][step].to_pylist(), _ASKED)
-                trigrams, which = np.unique(_joined(asked["w"], asked["v"], asked["u"]), return_inverse=True)
-                owners = np.union1d(run_bounds(asked["doc_id"]), run_bounds(asked["has_no_id"]))[:-1]
-                yield pa.record_batch({
-                    "doc_id": pa.array(asked["doc_id"][owners], mask=asked["has_no_id"][owners]),
-                    "score": np.add.reduceat(_gains(tries, levels, trigrams)[which], owners),
-                })
+    for shard, steps in groupby(tries.to_be_looked_up.unpack(batches), key=itemgetter(0)):
+        levels = open_trie(tries.uri(shard))
+        for _, asked in steps:
+            trigrams, which = np.unique(_joined(asked["w"], asked["v"], asked["u"]), return_inverse=True)
+            owners = np.union1d(run_bounds(asked["doc_id"]), run_bounds(asked["has_no_id"]))[:-1]
+            yield pa.record_batch({
+                "doc_id": pa.array(asked["doc_id"][owners], mask=asked["has_no_id"][owners]),
+                "score": np.add.reduceat(_gains(tries, levels, trigrams)[which], owners),
+            })
 
 
 def _gains(tries: _Tries, levels: list[Level], trigrams: np.ndarray) -> np.ndarray:

@@ -95,7 +95,9 @@ def test_the_formulas_give_a_distribution():
         assert sum(plain.probability(*context, w) for w in [*plain.tokens, "unseen"]) == pytest.approx(1)
 
 
-def test_a_saved_model_in_many_shards_scores_by_the_formulas(spark, tmp_path):
+@pytest.mark.parametrize("fan_out", [1024, 2])
+def test_a_saved_model_in_many_shards_scores_by_the_formulas(spark, tmp_path, monkeypatch, fan_out):
+    monkeypatch.setattr("shelfrank.llm.parcels.FAN_OUT", fan_out)
     chosen = TrigramSettings(prior_scale=1.0, tokens_per_shard=700)
     LanguageModel.fit(corpus(spark, TRAINING), chosen, str(tmp_path))
     rows = by_id(LanguageModel.load(spark, str(tmp_path)).score(corpus(spark, SCORED)))
