@@ -62,6 +62,8 @@ class StoredLists:
         self.seen_since.upsert(pairs)
         touched = flatten(self.table.lookup(Cohort.of(pairs).users))
         stale = Cohort.of(touched.join(pairs, PAIR, "left_semi"))
+        if not stale.size:
+            return
         seen = seen_before.select(*PAIR).unionByName(self.seen_since.lookup(stale.users))
         rebuilt = self._lists(stale.restrict(candidates), stale.restrict(seen))
         # A user with no candidate left gets a null list, which still replaces the stale one.

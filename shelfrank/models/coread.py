@@ -1,13 +1,13 @@
 """The baseline "readers of this also read": books are alike if the same people read them.
 
-A history of n books holds n squared pairs, so pairs are never made into rows. Books are hashed into blocks, and a task
-counts the common readers of two blocks in a dense matrix, from each user's two arrays of books in those blocks.
+A history of n books holds n squared pairs, too many to shuffle. Books are instead cut into blocks by popularity, so
+that most of a history falls into a few. A task counts the common readers of two blocks in a dense matrix, from each
+user's two arrays of books in those blocks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +47,9 @@ class CoReadModel:
         pairs = stored(read_pairs(interactions))
         readers = checkpointed(pairs.groupBy("book_id").count().where(F.col("count") >= min_common))
         n_books = readers.count()
-        eligible = lookup_join(pairs, readers, "book_id", n_books, "left_semi")
-        counted = common_readers(eligible, max(1, ceil(n_books / BOOKS_PER_BLOCK)), min_common)
+        by_popularity = readers.repartitionByRange(n_books // BOOKS_PER_BLOCK + 1, F.desc("count"), "book_id")
+        blocks = checkpointed(by_popularity.select("book_id", F.spark_partition_id().alias("block")))
+        counted = common_readers(lookup_join(pairs, blocks, "book_id", n_books), min_common)
 
         linked = stored(counted).selectExpr("stack(2, a, b, b, a) AS (book_id, neighbour_id)", "n_common")
         for key in ("book_id", "neighbour_id"):
@@ -69,15 +70,15 @@ class CoReadModel:
         return first_per_group(unseen, k, ["user_id"], [_best_first("predicted_rating"), "book_id"])
 
 
-def common_readers(pairs: DataFrame, n_blocks: int, min_common: int) -> DataFrame:
+def common_readers(pairs: DataFrame, min_common: int) -> DataFrame:
     """Each two books ``a`` and ``b`` of distinct ``pairs`` once, with their ``n_common`` users, if enough.
 
-    A tile of two blocks with many users, as that of a best-seller, is counted in slices that are then added up.
+    Each pair names its book's ``block``. A tile of two blocks with many users, as that of the best-sellers, is counted
+    in slices that are then added up.
     """
-    shelves = pairs.groupBy("user_id", bucket_of(n_blocks, "book_id").alias("block"))
-    shelves = stored(shelves.agg(F.collect_list("book_id").alias("books")))
+    shelves = stored(pairs.groupBy("user_id", "block").agg(F.collect_list("book_id").alias("books")))
     left, right = (shelves.toDF("user_id", f"{side}_block", side) for side in ("left", "right"))
-    tile = (F.col("left_block").cast("long") * n_blocks + F.col("right_block")).alias("tile")
+    tile = (F.shiftleft(F.col("left_block").cast("long"), 32) + F.col("right_block")).alias("tile")
     tiled = left.join(right, "user_id").where("left_block <= right_block").select(tile, "*")
     sliced = with_slice_count(tiled, hot_keys(tiled, "tile"), "tile")
     sliced = sliced.withColumn("slice", bucket_of(F.col("n_slices"), "user_id"))

@@ -11,8 +11,8 @@ from tests.support import rows_of, table
 def test_tiles_and_slices_add_up_to_the_plain_counts(spark, any_limits):
     dice = random.Random(6)
     shelves = [list(range(60)), *(sorted({0, *dice.sample(range(60), dice.randrange(10))}) for _ in range(400))]
-    rows = [(user, book) for user, shelf in enumerate(shelves) for book in shelf]
-    pairs = table(spark, "user_id bigint, book_id bigint", rows)
+    rows = [(user, book, book % 5) for user, shelf in enumerate(shelves) for book in shelf]
+    pairs = table(spark, "user_id bigint, book_id bigint, block int", rows)
     expected = Counter(pair for shelf in shelves for pair in combinations(shelf, 2))
-    found = [(*sorted(books), n) for *books, n in rows_of(common_readers(pairs, n_blocks=5, min_common=5))]
+    found = [(*sorted(books), n) for *books, n in rows_of(common_readers(pairs, min_common=5))]
     assert sorted(found) == sorted((*pair, n) for pair, n in expected.items() if n >= 5)
