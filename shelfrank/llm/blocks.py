@@ -36,7 +36,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for block in block_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+            for block in _text_blocks(texts):
                 yield compute(texts[block])
 
     return F.arrow_udf(run, result_type)(text_of())
@@ -49,7 +49,7 @@ def map_blocks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in block_slices(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
+            for block in _text_blocks(batch["text"]):
                 yield from compute(batch[block])
 
     return docs.select(text_of().alias("text"), *columns).mapInArrow(run, schema)
@@ -72,3 +72,10 @@ def list_bounds(lists: pa.ListArray) -> np.ndarray:
     """The bounds between the lists in ``lists.flatten()``."""
     bounds = lists.offsets.to_numpy()
     return bounds - bounds[0]
+
+
+def _text_blocks(texts: pa.Array) -> Iterator[slice]:
+    """After each block, Arrow hands back the memory that it would keep for itself and NumPy could not use."""
+    for block in block_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+        yield block
+        pa.default_memory_pool().release_unused()

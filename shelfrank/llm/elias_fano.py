@@ -28,14 +28,15 @@ class EliasFano:
     @classmethod
     def of(cls, values: np.ndarray) -> EliasFano:
         """Encode at least one value."""
-        values, places = values.astype(np.uint64), np.arange(len(values), dtype=np.uint64)
         low_bits = max(0, (int(values[-1]) // len(values)).bit_length() - 1)
-        low, word, shift = values & (2**low_bits - 1), places * low_bits >> 6, places * low_bits & 63
-        lows = np.zeros(int(word[-1]) + 2, np.uint64)
-        np.add.at(lows, word.view(np.int64), low << shift)
-        np.add.at(lows, word.view(np.int64) + 1, low >> 1 >> 63 - shift)
-
-        ones = ((values >> low_bits) + places + 1).view(np.int64)
+        # Every 64 values fill exactly ``low_bits`` words, so the n-th of each such group has the same place in them.
+        lows = np.zeros((len(values) // 64 + 1) * low_bits + 2, np.uint64)
+        for place in range(64 if low_bits else 0):
+            low, (word, shift) = values[place::64].astype(np.uint64) & (2**low_bits - 1), divmod(place * low_bits, 64)
+            lows[word::low_bits][: len(low)] |= low << shift
+            lows[word + 1 :: low_bits][: len(low)] |= low >> 1 >> 63 - shift
+
+        ones = (values >> low_bits) + np.arange(1, len(values) + 1)
         highs = np.zeros((int(ones[-1]) // 64 + 2) * 64, dtype=bool)
         highs[ones] = True
         return cls(low_bits, lows, np.packbits(highs, bitorder="little").view("<u8"))

@@ -16,13 +16,14 @@ from shelfrank.llm.inputs import (
     tokenizer_file,
     training_labels,
 )
-from shelfrank.llm.language_model import LanguageModel, TrigramSettings
+from shelfrank.llm.language_model import LanguageModel
 from shelfrank.llm.licence_scan import scan_licences
 from shelfrank.llm.line_quality import LINE_FAULTS, QualityRules, assess_quality
 from shelfrank.llm.packing import Harmonic, pack_documents
 from shelfrank.llm.secret_scan import BASE_RULES, find_secrets
 from shelfrank.llm.sharding import assign_shards
 from shelfrank.llm.simhash import SimHash, near_duplicate_groups
+from shelfrank.llm.smoothing import TrigramSettings
 from shelfrank.llm.spot_signatures import SpotSigs, as_text, fingerprint_documents
 from shelfrank.llm.toxicity import ToxicityClassifier, ToxicitySettings
 from shelfrank.sources.tables import Tables

@@ -1,13 +1,8 @@
 """A trigram language model over a whole corpus, stored as Elias-Fano tries, and the scoring of documents with it.
 
-Each order is a Dirichlet-smoothed update of the order below (MacKay and Peto, 1995)::
-
-    P(w | v)    = (c(v w)   + m(v)   P(w))     / (c(v)   + m(v))
-    P(w | u v)  = (c(u v w) + m(u v) P(w | v)) / (c(u v) + m(u v))
-
 The tries are sharded by the hash of a trigram's last two words and read from the last word backwards. One lookup
-of w, v, u thus gives everything about P(w | u v) but its divisor, and also the divisor for the token after. So a
-document's score is a plain sum over its tokens, which go to the shards; the model never goes to the documents.
+of w, v, u thus gives everything about P(w | u v) but its divisor (see ``smoothing``), and also the divisor for the
+token after. So a document's score is a plain sum over its tokens, which go to the shards; the model never travels.
 
 N-grams are counted over :class:`WordIds`, in which rare words share ids. A word's probability within its id comes
 from its exact count.
@@ -17,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,44 +25,23 @@ from pyspark.sql import functions as F
 from shelfrank.llm.blocks import list_bounds, map_blocks, run_bounds
 from shelfrank.llm.ngram_trie import ABSENT, Level, open_trie, write_trie
 from shelfrank.llm.parcels import PARCELS, Route, gathered
-from shelfrank.llm.word_ids import END, ID_BITS, N_IDS, PSEUDO_COUNT, START_ID, WordIds, count_tokens, tokens_of
+from shelfrank.llm.smoothing import Smoothing, TrigramSettings
+from shelfrank.llm.word_ids import ID_BITS, N_IDS, PSEUDO_COUNT, START_ID, WordIds, count_tokens, tokens_of
 from shelfrank.runtime import output_folder, releasing_shuffles, stored
 from shelfrank.sources.files import qualified
 from shelfrank.sources.sinks import from_records
 
 # A trigram is one number: the ids of w, v and u from the high bits down.
 _COUNTED = np.dtype([("trigram", "<i8"), ("count", "<i8")])
-_ASKED = np.dtype([("w", "<u4"), ("v", "<u4"), ("u", "<u4"), ("doc_id", "<i8"), ("has_no_id", "?")])
-_ID_MASK = N_IDS - 1
+_OWNER = [("doc_id", "<i8"), ("has_no_id", "?")]
+_ASKED = np.dtype([("w", "<u4"), ("v", "<u4"), ("u", "<u4"), *_OWNER])
+_ANSWERED = np.dtype([("gain", "<i8"), *_OWNER])
+# Gains travel as whole multiples of this, which compress well and add up alike in any order.
+_GAIN_UNIT = 2**-20
+_LOOKUPS_PER_STEP = 2**16
 _DESCRIPTION = "prior_scale double, prior_growth double, listed_words int, tokens_per_shard bigint, n_shards int"
 
 
-@dataclass(frozen=True)
-class TrigramSettings:
-    """How a model is smoothed and divided.
-
-    Attributes:
-        prior_scale, prior_growth: a context with n occurrences gives the order below the weight
-            ``m = prior_scale * (1 + n) ** prior_growth``, which grows as its number of different successors does.
-            For two words, n is the count to expect if they were independent.
-        listed_words: the most words that get an id of their own.
-        tokens_per_shard: the training tokens per trie, which bounds a task's memory and changes no score.
-    """
-
-    prior_scale: float = 30.0
-    prior_growth: float = 0.75
-    listed_words: int = N_IDS // 2
-    tokens_per_shard: int = 1_500_000
-
-    def __post_init__(self) -> None:
-        if self.prior_scale <= 0 or self.tokens_per_shard < 1 or not 0 <= self.listed_words < N_IDS - 1:
-            raise ValueError(f"A model needs a positive prior and shard size, and under {N_IDS - 1} listed words.")
-
-    def prior_weight(self, occurrences: np.ndarray) -> np.ndarray:
-        """The weight ``m`` of contexts."""
-        return self.prior_scale * (1 + occurrences) ** self.prior_growth
-
-
 @dataclass(frozen=True)
 class _Tries:
     """What a task needs to build or query a model's shards."""
@@ -81,6 +55,10 @@ class _Tries:
     def word_ids(self) -> WordIds:
         return WordIds(**self.shared_ids.value)
 
+    @cached_property
+    def smoothing(self) -> Smoothing:
+        return Smoothing(self.word_ids, self.settings)
+
     def uri(self, shard: int) -> str:
         return f"{self.folder}/tries/shard-{shard:08d}.arrow"
 
@@ -96,6 +74,10 @@ class _Tries:
     def to_be_looked_up(self) -> Route:
         return Route(_ASKED, lambda asked: _joined(asked["w"], asked["v"]), self.n_shards)
 
+    @property
+    def to_documents(self) -> Route:
+        return Route(_ANSWERED, lambda answered: answered["doc_id"], self.n_shards)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -143,10 +125,7 @@ class LanguageModel:
         """
         with releasing_shuffles(docs.sparkSession):
             unigrams = stored(self._unigram_scores(docs))
-        asked = map_blocks(docs, partial(_ask_block, self.tries), PARCELS, F.col("doc_id").cast("bigint"))
-        by_shard = gathered(self.tries.to_be_looked_up.addressed(asked))
-        gains = by_shard.mapInArrow(partial(_context_gains, self.tries), "doc_id bigint, score double")
-        return unigrams.unionByName(gains, allowMissingColumns=True).groupBy("doc_id").agg(
+        return unigrams.unionByName(_context_gains(docs, self.tries), allowMissingColumns=True).groupBy("doc_id").agg(
             *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
             F.lit(self.tries.word_ids.n_tokens).cast("bigint").alias("train_tokens"),
             *(F.sum(name).alias(name) for name in ("base_score", "score")),
@@ -188,6 +167,10 @@ def _joined(*ids: np.ndarray) -> np.ndarray:
     return key
 
 
+def _split(trigrams: np.ndarray) -> list[np.ndarray]:
+    return [(trigrams >> place * ID_BITS & N_IDS - 1).astype(np.int32) for place in (2, 1, 0)]
+
+
 def _write_tries(docs: DataFrame, tries: _Tries) -> None:
     """Counts are first summed by whole trigram, so that a frequent word pair brings its shard only distinct ones."""
 
@@ -227,24 +210,18 @@ def _smoothed_levels(tries: _Tries, totals: np.ndarray) -> list[Level]:
     A node (w, v) holds P(w | v), and the back-off weight ``m / (c + m)`` of the context "v w". A node (w, v, u) holds
     P(w | u v) divided by the back-off weight of "u v", which the token before has contributed.
     """
-    word_ids, weight_of = tries.word_ids, tries.settings.prior_weight
-    unigram, counts, n_tokens = word_ids.probabilities(), word_ids.counts.astype(np.float64), max(word_ids.n_tokens, 1)
-    pair_bounds = run_bounds(totals["trigram"] >> ID_BITS)
-    pairs, u = totals["trigram"][pair_bounds[:-1]] >> ID_BITS, totals["trigram"] & _ID_MASK
-    w, v = pairs >> ID_BITS, pairs & _ID_MASK
-    pair_counts = np.diff(np.append(0, np.cumsum(totals["count"]))[pair_bounds])
-
-    word_weight, pair_weight = weight_of(counts[v]), weight_of(counts[v] * counts[w] / n_tokens)
-    bigram = (pair_counts + word_weight * unigram[w]) / (counts[v] + word_weight)
-    ends_text = w == word_ids.ids(pa.array([END]))
-    backoff = np.where(ends_text, 1.0, pair_weight / (pair_counts + pair_weight))
-    word_bounds = run_bounds(w)
-    words = Level.of(np.array([0, len(word_bounds) - 1]), w[word_bounds[:-1]])
-    bigrams = Level.of(word_bounds, v, np.log10(bigram), np.log10(backoff))
+    (w, v, u), pair_bounds = _split(totals["trigram"]), run_bounds(totals["trigram"] >> ID_BITS)
+    pair_w, pair_v = w[pair_bounds[:-1]], v[pair_bounds[:-1]]
+    bigram, backoff = tries.smoothing.of_pairs(pair_v, pair_w, np.add.reduceat(totals["count"], pair_bounds[:-1]))
+    trigram = np.repeat(bigram, np.diff(pair_bounds))
+    trigram += totals["count"] * (v != START_ID) / tries.smoothing.pair_weight(u, v)
 
-    v, bigram = np.repeat(v, np.diff(pair_bounds)), np.repeat(bigram, np.diff(pair_bounds))
-    trigram = bigram + totals["count"] * (v != START_ID) / weight_of(counts[u] * counts[v] / n_tokens)
-    return [words, bigrams, Level.of(pair_bounds, u, np.log10(trigram))]
+    word_bounds = run_bounds(pair_w)
+    return [
+        Level.of(np.array([0, len(word_bounds) - 1]), pair_w[word_bounds[:-1]]),
+        Level.of(word_bounds, pair_v, np.log10(bigram), np.log10(backoff)),
+        Level.of(pair_bounds, u, np.log10(trigram, out=trigram)),
+    ]
 
 
 def _score_listed(tries: _Tries, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -260,43 +237,60 @@ def _score_listed(tries: _Tries, block: pa.RecordBatch) -> Iterator[pa.RecordBat
     })
 
 
-def _ask_block(tries: _Tries, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    w, v, u, n_tokens = _trigram_ids(tries, block["text"])
-    owners = (np.repeat(column, n_tokens) for column in (block["doc_id"].fill_null(0), block["doc_id"].is_null()))
-    yield tries.to_be_looked_up.pack(np.rec.fromarrays([w, v, u, *owners], dtype=_ASKED))
+def _context_gains(docs: DataFrame, tries: _Tries) -> DataFrame:
+    """What the contexts of a document's tokens add to its unigram ``score``, in one row or a few.
+
+    Each token asks its shard, and the answers return in parcels too, since a document has some from most shards.
+    """
+
+    def ask(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        w, v, u, n_tokens = _trigram_ids(tries, block["text"])
+        owners = (np.repeat(column, n_tokens) for column in (block["doc_id"].fill_null(0), block["doc_id"].is_null()))
+        yield tries.to_be_looked_up.pack(np.rec.fromarrays([w, v, u, *owners], dtype=_ASKED))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, steps in groupby(tries.to_be_looked_up.unpack(batches), key=itemgetter(0)):
+            levels = open_trie(tries.uri(shard))
+            for _, asked in steps:
+                trigrams, which = np.unique(_joined(asked["w"], asked["v"], asked["u"]), return_inverse=True)
+                parts = np.array_split(trigrams, len(trigrams) // _LOOKUPS_PER_STEP + 1)
+                gains = np.concatenate([_gains(tries.smoothing, levels, part) for part in parts])
+                yield tries.to_documents.pack(_per_owner(asked, np.rint(gains / _GAIN_UNIT)[which]))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, answered in tries.to_documents.unpack(batches):
+            answered = answered.take(answered["doc_id"].argsort())
+            totals = _per_owner(answered, answered["gain"])
+            doc_ids = pa.array(totals["doc_id"], mask=totals["has_no_id"].copy())
+            yield pa.record_batch({"doc_id": doc_ids, "score": totals["gain"] * _GAIN_UNIT})
+
+    questions = tries.to_be_looked_up.addressed(map_blocks(docs, ask, PARCELS, F.col("doc_id").cast("bigint")))
+    answers = tries.to_documents.addressed(gathered(questions).mapInArrow(answer, PARCELS))
+    return gathered(answers).mapInArrow(add_up, "doc_id bigint, score double")
 
 
-def _context_gains(tries: _Tries, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For parcels sorted by shard, what the contexts of their tokens add to each document's unigram score."""
-    for shard, steps in groupby(tries.to_be_looked_up.unpack(batches), key=itemgetter(0)):
-        levels = open_trie(tries.uri(shard))
-        for _, asked in steps:
-            trigrams, which = np.unique(_joined(asked["w"], asked["v"], asked["u"]), return_inverse=True)
-            owners = np.union1d(run_bounds(asked["doc_id"]), run_bounds(asked["has_no_id"]))[:-1]
-            yield pa.record_batch({
-                "doc_id": pa.array(asked["doc_id"][owners], mask=asked["has_no_id"][owners]),
-                "score": np.add.reduceat(_gains(tries, levels, trigrams)[which], owners),
-            })
+def _per_owner(records: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """Add up the gains of neighbouring records of the same document."""
+    starts = np.union1d(run_bounds(records["doc_id"]), run_bounds(records["has_no_id"]))[:-1]
+    columns = [np.add.reduceat(gains, starts), records["doc_id"][starts], records["has_no_id"][starts]]
+    return np.rec.fromarrays(columns, dtype=_ANSWERED)
 
 
-def _gains(tries: _Tries, levels: list[Level], trigrams: np.ndarray) -> np.ndarray:
+def _gains(smoothing: Smoothing, levels: list[Level], trigrams: np.ndarray) -> np.ndarray:
     """For sorted trigrams, the log10 of what their longest stored ending gives, less that of the unigram."""
-    words, bigram_level, trigram_level = levels
-    pair_bounds = run_bounds(trigrams >> ID_BITS)
-    pairs, n_trigrams = trigrams[pair_bounds[:-1]] >> ID_BITS, np.diff(pair_bounds)
-    w, v = pairs >> ID_BITS, pairs & _ID_MASK
+    word_level, pair_level, trigram_level = levels
+    (w, v, u), pair_bounds = _split(trigrams), run_bounds(trigrams >> ID_BITS)
+    w, v, n_trigrams = w[pair_bounds[:-1]], v[pair_bounds[:-1]], np.diff(pair_bounds)
     word_bounds = run_bounds(w)
-    distinct_words = w[word_bounds[:-1]]
-    word_nodes = np.repeat(words.find(np.zeros_like(distinct_words), distinct_words), np.diff(word_bounds))
+    word_nodes = word_level.find(np.zeros(len(word_bounds) - 1, np.int64), w[word_bounds[:-1]])
 
-    word_ids = tries.word_ids
-    unigram, word_weight = np.log10(word_ids.probabilities()[w]), tries.settings.prior_weight(word_ids.counts[v])
-    probability, backoff = unigram + np.log10(word_weight / (word_ids.counts[v] + word_weight)), np.zeros(len(pairs))
-    pair_nodes = bigram_level.find(word_nodes, v)
+    unigram = np.log10(smoothing.unigram[w])
+    probability, backoff = unigram + np.log10(smoothing.word_backoff(v)), np.zeros(len(w))
+    pair_nodes = pair_level.find(np.repeat(word_nodes, np.diff(word_bounds)), v)
     is_stored = pair_nodes != ABSENT
-    probability[is_stored], backoff[is_stored] = bigram_level.log_values(pair_nodes[is_stored])
+    probability[is_stored], backoff[is_stored] = pair_level.log_values(pair_nodes[is_stored])
 
     probability = np.repeat(probability, n_trigrams)
-    nodes = trigram_level.find(np.repeat(pair_nodes, n_trigrams), trigrams & _ID_MASK)
+    nodes = trigram_level.find(np.repeat(pair_nodes, n_trigrams), u)
     (probability[nodes != ABSENT],) = trigram_level.log_values(nodes[nodes != ABSENT])
     return probability + np.repeat(backoff - unigram, n_trigrams)

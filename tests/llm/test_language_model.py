@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from shelfrank.llm.elias_fano import EliasFano
 from shelfrank.llm.jobs import language_model_scores
-from shelfrank.llm.language_model import LanguageModel, TrigramSettings
+from shelfrank.llm.language_model import LanguageModel
 from shelfrank.llm.ngram_trie import ABSENT, LOG_STEP, Level, open_trie, write_trie
+from shelfrank.llm.smoothing import TrigramSettings
 from shelfrank.llm.word_ids import N_IDS
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, corpus, lowered, prose, words_of
 from tests.support import table
