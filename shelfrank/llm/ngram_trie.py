@@ -84,6 +84,8 @@ def open_trie(uri: str) -> list[Level]:
 
 
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 

@@ -100,8 +100,9 @@ def test_the_formulas_give_a_distribution():
 def test_a_saved_model_in_many_shards_scores_by_the_formulas(spark, tmp_path, monkeypatch, fan_out):
     monkeypatch.setattr("shelfrank.llm.parcels.FAN_OUT", fan_out)
     chosen = TrigramSettings(prior_scale=1.0, tokens_per_shard=700)
-    LanguageModel.fit(corpus(spark, TRAINING), chosen, str(tmp_path))
-    rows = by_id(LanguageModel.load(spark, str(tmp_path)).score(corpus(spark, SCORED)))
+    folder = str(tmp_path / "saved model")
+    LanguageModel.fit(corpus(spark, TRAINING), chosen, folder)
+    rows = by_id(LanguageModel.load(spark, folder).score(corpus(spark, SCORED)))
     plain = PlainModel(TRAINING, chosen)
     for doc_id, text in enumerate(SCORED):
         plain.assert_scores(rows[doc_id], text)
