@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding of documents, with the ids that the tiktoken library gives.
 
 Each task gets the vocabulary by broadcast and works on its own documents, so nothing is shuffled. The time for a
-pre-token grows almost linearly with its length, even if it is a whole document without a space.
+pre-token grows almost linearly with its length, even if it is a whole document without a space. Texts are split by
+the Unicode tables of the regex package, so a letter newer than those of tiktoken can get other ids than there.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ WORKING_NAMES = ["range_id", "place", "lane", "bin", "label", "count", "token",
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_awkward_tables_change_neither_columns_nor_results(spark, name):
+def test_awkward_tables_change_neither_columns_nor_results(spark, monkeypatch, name):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 20_000)]), (None, prose(1)), (None, None), (50, prose(2)), (50, prose(2))]
     # The last text is deliberately not UTF-8.
     docs = table(spark, DOCUMENTS, rows).union(spark.sql("SELECT 51, CAST(X'61FF62' AS STRING)"))
@@ -46,6 +46,8 @@ def test_awkward_tables_change_neither_columns_nor_results(spark, name):
 
     clashing = [column.upper() for column in result.columns if column not in docs.columns] + WORKING_NAMES
     crowded = docs.withColumns(dict.fromkeys(clashing, F.lit(None).cast("date")))
+    # This run also cuts every batch into many blocks, as real volumes of text do.
+    monkeypatch.setattr("shelfrank.llm.blocks.BLOCK_BYTES", 100)
     assert_same(OPERATORS[name](crowded).select(expected.column_names), expected)
 
     of_nothing = OPERATORS[name](corpus(spark, []))
