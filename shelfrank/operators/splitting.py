@@ -13,7 +13,7 @@ from shelfrank.functions.feedback import PAIR, has_ids, is_read
 from shelfrank.operators.cleaning import distinct_pairs, highest_ratings
 from shelfrank.operators.reshape import labelled_union, union_all
 from shelfrank.operators.skew import hot_keys, lookup_join, with_slice_count
-from shelfrank.runtime import checkpointed, stored
+from shelfrank.runtime import checkpointed
 from shelfrank.schemas import SPLITS
 
 MIN_READS = 5
@@ -105,7 +105,7 @@ def build_splits(interactions: DataFrame, rules: SplitRules = SplitRules()) -> d
         return lookup_join(rows.where(condition), users.where(condition), "user_id", n_users)
 
     half = F.when(rules.book_draw() < F.col("cut"), "observed").otherwise("heldout")
-    evaluated = stored(eligible_rows(is_evaluated).withColumn("split", F.concat_ws("_", group, half)).drop("cut"))
+    evaluated = checkpointed(eligible_rows(is_evaluated).withColumn("split", F.concat_ws("_", group, half)).drop("cut"))
     splits = {name: evaluated.where(F.col("split") == name) for name in SPLITS}
     splits["train"] = eligible_rows(~is_evaluated)
     return {name: split.select(*interactions.columns) for name, split in splits.items()}

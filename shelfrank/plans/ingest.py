@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import csv_lines
 from shelfrank.operators.profiling import dataset_stats
-from shelfrank.runtime import output_folder, side_by_side, stored
+from shelfrank.runtime import cached, output_folder, side_by_side
 from shelfrank.sources.sinks import write_csv_report, write_parquet
 from shelfrank.sources.tables import Tables, read_table, read_text_lines, table_path
 
@@ -29,11 +29,12 @@ def ingest_interactions_csv(
     """
     folder = output_folder(spark, output_dir)
     raw = read_text_lines(spark, csv_path) if csv_path else read_table(spark, data, "interaction_lines")
-    lines = stored(csv_lines.classified(raw))
-    interactions, _ = side_by_side(
-        spark,
-        lambda: write_parquet(csv_lines.good_rows(lines), table_path(folder, "interactions")),
-        lambda: write_parquet(csv_lines.rejected_lines(lines), table_path(folder, "quarantine")),
-    )
-    write_csv_report(dataset_stats(interactions), f"{folder}/ingest_report_csv")
+    lines = csv_lines.classified(raw)
+    with cached(lines):
+        interactions = write_parquet(csv_lines.good_rows(lines), table_path(folder, "interactions"))
+        side_by_side(
+            spark,
+            lambda: write_parquet(csv_lines.rejected_lines(lines), table_path(folder, "quarantine")),
+            lambda: write_csv_report(dataset_stats(interactions), f"{folder}/ingest_report_csv"),
+        )
     return interactions

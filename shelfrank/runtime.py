@@ -28,6 +28,11 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     defaults = {
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # ALS shuffles and checkpoints pass through this serializer.
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+        # Searches repeat many plans. These two let their generated code be compiled quickly, and once.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
