@@ -30,6 +30,7 @@ def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # ALS shuffles and checkpoints pass through this serializer.
         "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+        "spark.kryoserializer.buffer.max": "1g",
         # Searches repeat many plans. These two let their generated code be compiled quickly, and once.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
