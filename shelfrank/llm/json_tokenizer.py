@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 from shelfrank.llm.chunks import SPLIT_PATTERN, Encoder, encode_by_chunk
 
 _IDS = pa.list_(pa.int32())
+# From this many characters on, a chunk is left to the tokenizer. Very long runs overflow tiktoken's regex stack.
+_LONG_CHUNK = 10_000
 
 # A byte-level vocabulary writes these bytes as themselves, and the others as the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -27,25 +29,27 @@ def block_encoder(spark: SparkSession, path: str) -> Encoder:
     """
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
-    if ranks := _equivalent_ranks(tokenizer, json.loads(definition)):
-        encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        by_ranks = spark.sparkContext.broadcast(encoding)
-
-        def encode_chunks(chunks: pa.Array) -> pa.ListArray:
-            return pa.array(map(by_ranks.value.encode_ordinary, chunks.to_pylist()), _IDS)
-
-        return lambda texts: encode_by_chunk(texts, encode_chunks)
-
     tokenizer.no_truncation()
     tokenizer.no_padding()
     shared = spark.sparkContext.broadcast(tokenizer)
 
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
+    def by_tokenizer(text: str) -> list[int]:
         # This setting is lost when a tokenizer is pickled.
         shared.value.encode_special_tokens = True
-        return pa.array([shared.value.encode(text.as_py(), add_special_tokens=False).ids for text in texts], _IDS)
+        return shared.value.encode(text, add_special_tokens=False).ids
+
+    ranks = _equivalent_ranks(tokenizer, json.loads(definition))
+    if ranks is None:
+        return lambda texts: pa.array(map(by_tokenizer, texts.to_pylist()), _IDS)
+    encoding = tiktoken.Encoding(str(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    shared_encoding = spark.sparkContext.broadcast(encoding)
+
+    def encode_chunks(chunks: pa.Array) -> pa.ListArray:
+        by_ranks = shared_encoding.value.encode_ordinary
+        ids = [by_ranks(chunk) if len(chunk) < _LONG_CHUNK else by_tokenizer(chunk) for chunk in chunks.to_pylist()]
+        return pa.array(ids, _IDS)
 
-    return encode_texts
+    return lambda texts: encode_by_chunk(texts, encode_chunks)
 
 
 def _equivalent_ranks(tokenizer: Tokenizer, definition: dict) -> dict[bytes, int] | None:

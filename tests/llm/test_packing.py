@@ -73,6 +73,11 @@ def test_rows_with_null_or_repeated_ids_are_all_packed(spark):
     assert rows_of(pieces) == [(None, 2, 0), (1, 3, 2), (1, 3, 5), (2, 1, 8)]
 
 
+def test_a_million_spaces_in_a_row_are_packed(spark):
+    pieces = pack_documents(corpus(spark, [" " * 1_100_000 + "x"]), tokenizer_file(TOKENIZER_FILE))
+    assert sum(piece.length for piece in pieces.select("length").collect()) == 1_100_001
+
+
 def test_documents_are_cut_only_to_save_padding():
     assert Harmonic().piece_lengths(2048 + 1300) == [2048, 1024, 276]
     assert Harmonic().piece_lengths(2020) == [2020]
