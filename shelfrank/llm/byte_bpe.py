@@ -1,13 +1,13 @@
 """Byte-level BPE encoding and decoding of documents, with the ids that the tiktoken library gives.
 
 Each task gets the vocabulary by broadcast and works on its own documents, so nothing is shuffled. The time for a
-pre-token grows almost linearly with its length, even if it is a whole document without a space. Texts are split by
-the Unicode tables of the regex package, so a letter newer than those of tiktoken can get other ids than there.
+pre-token grows almost linearly with its length, even if it is a whole document without a space.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -15,7 +15,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from shelfrank.llm.blocks import byte_view, cut_bytes, list_bounds, per_text
 from shelfrank.llm.chunks import SPLIT_PATTERN, encode_by_chunk, encode_distinct
 from shelfrank.llm.columns import with_fields
 from shelfrank.llm.rank_queue import NO_TOKEN, merge_pairs
+from shelfrank.llm.unicode_classes import spelled_out
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,14 @@ class ByteVocabulary:
         byte_ids: the id of each single byte.
         pairs: every two ids whose bytes join to a token, packed into one number each and sorted.
         pair_ids: the id of that token.
+        split_pattern: its matches are the pre-tokens, across which nothing is merged.
     """
 
     tokens: pa.Array
     byte_ids: np.ndarray
     pairs: np.ndarray
     pair_ids: np.ndarray
+    split_pattern: str
 
     @classmethod
     def of(cls, tokens: Sequence[bytes]) -> ByteVocabulary:
@@ -55,8 +57,13 @@ class ByteVocabulary:
             if token[:cut] in ids and token[cut:] in ids
         )
         pairs, pair_ids = zip(*merges, (NO_TOKEN << 32 | NO_TOKEN, NO_TOKEN))
-        byte_ids = np.array([ids[byte] for byte in single_bytes], np.int32)
-        return cls(pa.array(tokens, pa.binary()), byte_ids, np.array(pairs, np.int64), np.array(pair_ids, np.int32))
+        return cls(
+            tokens=pa.array(tokens, pa.binary()),
+            byte_ids=np.array([ids[byte] for byte in single_bytes], np.int32),
+            pairs=np.array(pairs, np.int64),
+            pair_ids=np.array(pair_ids, np.int32),
+            split_pattern=spelled_out(SPLIT_PATTERN),
+        )
 
     @classmethod
     def read(cls, path: str) -> ByteVocabulary:
@@ -77,7 +84,7 @@ class ByteVocabulary:
         return cut_bytes(data, bounds[list_bounds(ids)], pa.binary())
 
     def _split_and_merge(self, chunks: pa.Array) -> pa.ListArray:
-        pretokens = pa.array(map(regex.compile(SPLIT_PATTERN).findall, chunks.to_pylist()), pa.list_(pa.binary()))
+        pretokens = pa.array(map(re.compile(self.split_pattern).findall, chunks.to_pylist()), pa.list_(pa.binary()))
         return encode_distinct(pretokens.flatten(), list_bounds(pretokens), self._merge)
 
     def _merge(self, pretokens: pa.Array) -> pa.ListArray:

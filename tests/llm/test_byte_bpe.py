@@ -52,6 +52,13 @@ def test_any_text_gets_the_ids_of_tiktoken(vocabulary, expected_ids, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
+def test_characters_of_any_unicode_version_split_like_tiktoken(vocabulary, expected_ids):
+    # Only after a letter or a digit is "'s" a pre-token of its own. These planes hold all letters and digits.
+    texts = [f"{chr(code_point)}'s" for code_point in (*range(0xD800), *range(0xE000, 0x40000))]
+    found = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_no_sensible_order_merge_like_tiktoken(seed):
     rng = random.Random(seed)
