@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfrank.limits import MAX_TASKS, Limits
 
 _RANGES_PER_PARTITION = 4
-_SAMPLED_IDS_PER_RANGE = 20
+_SAMPLED_KEYS_PER_RANGE = 20
 
 
-def id_range(docs: DataFrame) -> Column:
-    """The number of the range that a row's ``doc_id`` falls in. It rises with the id, and is 0 for null.
+def id_range(docs: DataFrame, *tie_breaks: str) -> Column:
+    """The number of the range that a row falls in. It rises with ``doc_id``, nulls first, and then with ``tie_breaks``.
 
+    The tie-breaks are integer columns. They spread the rows of one id, or those without any, over several ranges.
     The bounds come from a sample of fixed size per range, so ranges hold about equally many rows of ``docs``.
     Unlike the partitions of ``repartitionByRange``, they are the same in every job and every retried task.
     """
-    spark, n_rows = docs.sparkSession, max(docs.count(), 1)
+    keys = docs.select("doc_id", *tie_breaks)
+    spark, n_rows = docs.sparkSession, max(keys.count(), 1)
     for_every_task = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = min(max(for_every_task, n_rows // Limits.of(spark).rows_per_slice), MAX_TASKS)
-    drawn = docs.select("doc_id").dropna().sample(min(1.0, _SAMPLED_IDS_PER_RANGE * n_ranges / n_rows), seed=0)
-    ids = sorted(drawn.toArrow()["doc_id"].to_pylist())
-    return _bounds_reached(F.col("doc_id"), sorted(set(ids[_SAMPLED_IDS_PER_RANGE::_SAMPLED_IDS_PER_RANGE])))
-
-
-def _bounds_reached(value: Column, bounds: list[int]) -> Column:
-    """How many of the ascending ``bounds`` are at most ``value``, by binary search."""
+    drawn = keys.sample(min(1.0, _SAMPLED_KEYS_PER_RANGE * n_ranges / n_rows), seed=0).toArrow()
+    in_order = drawn.sort_by([(name, "ascending") for name in keys.columns], null_placement="at_start")
+    bounds = in_order.to_pylist()[_SAMPLED_KEYS_PER_RANGE::_SAMPLED_KEYS_PER_RANGE]
     if not bounds:
         return F.lit(0)
     # One string literal reaches the JVM in one call, and Spark folds it into a constant array.
-    table = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
-    steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
+    table = F.from_json(F.lit(json.dumps(bounds)), ArrayType(keys.schema))
+    return _bounds_reached(F.struct(*keys.columns), table, len(bounds))
+
+
+def _bounds_reached(key: Column, bounds: Column, n_bounds: int) -> Column:
+    """How many of the ascending ``bounds`` are at most ``key``, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(n_bounds.bit_length()))])
     return F.aggregate(
-        steps, F.lit(0), lambda known, step: known + F.when(F.get(table, known + step - 1) <= value, step).otherwise(0)
+        steps, F.lit(0), lambda known, step: known + F.when(F.get(bounds, known + step - 1) <= key, step).otherwise(0)
     )

@@ -1,7 +1,7 @@
 """Contiguous shards of near-equal size, cut from a global prefix sum of document sizes.
 
-No task sees more than one range of ids. The ranges' totals give each range the bytes and rows before it, and a
-window within the range adds the rest.
+The documents are divided into ranges of about equally many rows. The ranges' totals give each range the bytes and
+rows before it, and a window within the range adds the rest.
 """
 
 from __future__ import annotations
@@ -25,30 +25,32 @@ def assign_shards(docs: DataFrame, n_shards: int, overhead: int = RECORD_OVERHEA
     most one document's size, and is empty only if documents are few or one is larger than a share.
 
     Every row is placed, repeated ones too. Null ids come first; rows with equal ids are ordered by their text's
-    size and checksum. A null text has no bytes.
+    size and checksum, which also spread them over many tasks. A null text has no bytes.
     """
     if n_shards < 1 or overhead < 1:
         raise ValueError("n_shards and overhead must be at least 1.")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + overhead
-    sizes = stored(docs.select("doc_id", size.alias("size")))
-    range_id = id_range(sizes)
+    order = {"doc_id": F.col("doc_id"), "size": size, "checksum": F.xxhash64("text")}
+    sizes = stored(docs.select(*order.values()).toDF(*order))
+    range_id = id_range(sizes, "size", "checksum")
     range_starts, total_bytes = _range_starts(sizes.withColumn("range_id", range_id))
 
-    def located(rows: DataFrame, *tie_breaks: str) -> DataFrame:
-        in_range = Window.partitionBy("range_id").orderBy("doc_id", "size", *tie_breaks)
+    def located(rows: DataFrame) -> DataFrame:
+        in_range = Window.partitionBy("range_id").orderBy(*order)
         so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         end = F.col("bytes_before") + F.sum("size").over(so_far)
         twice_middle = (2 * end - F.col("size")).cast("decimal(20, 0)")
         shard = F.call_function("div", twice_middle * n_shards, F.lit(2 * total_bytes)).cast("int")
         place = F.col("rows_before") + F.row_number().over(in_range)
-        ranged = rows.withColumn("range_id", range_id).join(F.broadcast(range_starts), "range_id")
+        # An inner join would add a null filter that searches for the range a second time.
+        ranged = rows.withColumn("range_id", range_id).join(F.broadcast(range_starts), "range_id", "left")
         return ranged.withColumns({"shard": shard, "place": place})
 
     shard_starts = located(sizes).groupBy("shard").agg(F.min("place").alias("first_place"))
     # The caller's columns travel under numbered names, where they cannot meet the working columns.
     carried = {f"column_{index}": name for index, name in enumerate(docs.columns)}
-    rows = docs.select("*", "doc_id", size, F.xxhash64("text")).toDF(*carried, "doc_id", "size", "checksum")
-    placed = located(rows, "checksum").join(F.broadcast(shard_starts), "shard")
+    rows = docs.select("*", *order.values()).toDF(*carried, *order)
+    placed = located(rows).join(F.broadcast(shard_starts), "shard")
     own = ("size", "shard", "slot")
     restored = [F.col(alias).alias(name) for alias, name in carried.items() if name.lower() not in own]
     return placed.withColumn("slot", F.col("place") - F.col("first_place")).select(*restored, *own)
@@ -56,7 +58,7 @@ def assign_shards(docs: DataFrame, n_shards: int, overhead: int = RECORD_OVERHEA
 
 def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
     """Write the documents as Parquet, one folder per shard, whose files in name order hold its slots in order."""
-    in_order = assign_shards(docs, n_shards).repartitionByRange("doc_id").sortWithinPartitions("shard", "slot")
+    in_order = assign_shards(docs, n_shards).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
 

@@ -5,10 +5,12 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from shelfrank.llm.id_ranges import id_range
 from shelfrank.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, corpus
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 
 def plain_shards(rows, n_shards):
@@ -31,6 +33,18 @@ def test_shards_equal_the_running_sum(spark, cluster_limits, n_shards):
     assert rows_of(placed.drop("text")) == plain_shards(rows, n_shards)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_of_one_id_are_placed_across_ranges(spark, shared_id):
+    rows = [(shared_id if place % 3 else place, "x" * (place % 50) + str(place)) for place in range(3000)]
+    docs = table(spark, DOCUMENTS, rows).repartition(5)
+    assert rows_of(assign_shards(docs, 40).drop("text")) == plain_shards(rows, 40)
+
+    keys = docs.select("doc_id", F.xxhash64("text").alias("checksum"))
+    ranges = keys.groupBy(id_range(keys, "checksum").alias("range_id")).count()
+    assert max(n_rows for _, n_rows in rows_of(ranges)) < len(rows) / 6
+    assert "from_json" not in plan_of(ranges)
+
+
 def test_written_shards_are_even_and_in_order(spark, tmp_path):
     write_shards(corpus(spark, ["equal size"] * 300), str(tmp_path / "shards"), 3)
     for shard in range(3):
