@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.columns import bind, text_of, with_fields
+from shelfrank.operators.skew import lookup_join, salted_join
 from shelfrank.runtime import stored
 
 # Articles and forms of "to be" in English, German, French and Spanish.
@@ -134,25 +135,46 @@ def as_text(signatures: Column) -> Column:
 def find_matches(queries: DataFrame, docs: DataFrame, method: SpotSigs = SpotSigs()) -> DataFrame:
     """Search a corpus for the near copies of some query documents: ``query_id``, ``doc_id`` and ``similarity``.
 
-    Every pair at or above the threshold is found, once. Candidates come from an inverted index per length class
-    that lists a set under its first few signatures only, because two matching sets must share one of those.
-    Texts without words and rows without an id match nothing.
+    Every pair at or above the threshold is found, once. The search runs between distinct sets, so a group of copies
+    is indexed and compared like one document. Texts without words and rows without an id match nothing, and of the
+    texts that share an id the most similar counts.
     """
+    (asking, wanted), (members, sets) = (_distinct_sets(rows, method) for rows in (queries, docs))
+    candidates = stored(_candidates(wanted, sets, method))
+    paired = salted_join(candidates, sets.select("set_id", "signatures"), "set_id")
+    wanted_sets = wanted.select("set_id", "signatures").toDF("wanted_id", "wanted")
+    paired = salted_join(paired, wanted_sets, "wanted_id", sized_by=candidates)
+    similarity = method.similarity(F.col("wanted"), F.col("signatures"), method.threshold)
+    matched = paired.select("wanted_id", "set_id", similarity.alias("similarity")).dropna()
 
-    def fingerprinted(rows: DataFrame) -> DataFrame:
-        named = fingerprint_documents(rows.select("doc_id", "text").dropna(subset="doc_id"), method)
-        return stored(named.select("doc_id", "signatures", "length_partition"))
+    by_query = matched.join(asking.toDF("query_id", "wanted_id"), "wanted_id")
+    return by_query.join(members, "set_id").groupBy("query_id", "doc_id").agg(F.max("similarity").alias("similarity"))
 
-    signatures = F.col("signatures")
-    n_listed = F.size(signatures) - F.ceil(method.threshold * F.size(signatures) - _SLACK).cast("int") + 1
-    listed = F.explode(F.slice(signatures, 1, n_listed)).alias("signature")
-    wanted, corpus = fingerprinted(queries).withColumnRenamed("doc_id", "query_id"), fingerprinted(docs)
 
-    nearby = F.explode(F.sequence(F.col("length_partition") - 1, F.col("length_partition") + 1))
-    probes = wanted.select("query_id", "length_partition", listed).withColumn("length_partition", nearby)
-    index = corpus.select("doc_id", "length_partition", listed)
-    candidates = index.join(probes, ["length_partition", "signature"]).select("query_id", "doc_id").distinct()
+def _distinct_sets(docs: DataFrame, method: SpotSigs) -> tuple[DataFrame, DataFrame]:
+    """Which ``set_id`` each ``doc_id`` has, and each set once with its signatures and length class."""
+    fingerprinted = fingerprint_documents(docs.select("doc_id", "text").dropna(subset="doc_id"), method)
+    keyed = stored(fingerprinted.drop("text").withColumn("set_id", F.unhex(F.md5(as_text(F.col("signatures"))))))
+    return keyed.select("doc_id", "set_id").distinct(), stored(keyed.drop("doc_id").dropDuplicates(["set_id"]))
+
 
-    paired = candidates.join(corpus, "doc_id").join(wanted.select("query_id", signatures.alias("wanted")), "query_id")
-    similarity = method.similarity(F.col("wanted"), signatures, method.threshold)
-    return paired.groupBy("query_id", "doc_id").agg(F.max(similarity).alias("similarity")).dropna()
+def _candidates(wanted: DataFrame, sets: DataFrame, method: SpotSigs) -> DataFrame:
+    """The pairs of ``wanted_id`` and ``set_id`` that could match, from an inverted index per length class.
+
+    In any one order of all signatures, two matching sets share one of their first few, so only those are listed.
+    The rarest come first, which keeps a passage that many documents quote out of the index.
+    """
+    signature, n_signatures = F.explode("signatures").alias("signature"), F.size("signatures")
+    n_listed = (n_signatures - F.ceil(method.threshold * n_signatures - _SLACK) + 1).alias("n_listed")
+    shared = stored(sets.select(signature).groupBy("signature").count().where(F.col("count") > 1))
+    n_shared = shared.count()
+
+    def listed(rows: DataFrame) -> DataFrame:
+        entries = rows.select("set_id", "length_partition", n_listed, signature)
+        place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.asc_nulls_first("count"), "signature"))
+        ranked = lookup_join(entries, shared, "signature", n_shared, "left").withColumn("place", place)
+        return ranked.where(F.col("place") <= F.col("n_listed")).select("set_id", "length_partition", "signature")
+
+    nearby = F.explode(F.sequence(F.col("length_partition") - 1, F.col("length_partition") + 1))
+    probes = listed(wanted).withColumnRenamed("set_id", "wanted_id").withColumn("length_partition", nearby)
+    return listed(sets).join(probes, ["length_partition", "signature"]).select("wanted_id", "set_id").distinct()

@@ -4,6 +4,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from shelfrank.llm import spot_signatures
 from shelfrank.llm.spot_signatures import SpotSigs, find_matches, fingerprint_documents
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 from tests.support import rows_of, table
@@ -46,6 +47,25 @@ def test_the_search_finds_every_match(spark, threshold):
     assert rows_of(find_matches(docs, docs.union(docs), method)) == expected
 
 
+def test_copies_and_a_common_passage_add_no_comparisons(spark, cluster_limits, monkeypatch):
+    compared, candidates = [], spot_signatures._candidates
+
+    def recorded(*arguments):
+        compared.append(candidates(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(spot_signatures, "_candidates", recorded)
+    texts = [f"{prose(99, 200)} {prose(seed, 200)}" for seed in [*range(20), *[0] * 10]]
+    docs = corpus(spark, texts)
+    expected = [(query, doc, 1.0) for query, a in enumerate(texts) for doc, b in enumerate(texts) if a == b]
+    assert rows_of(find_matches(docs, docs)) == expected
+    assert compared[0].count() == len(set(texts))
+
+
+def test_nothing_matches_in_an_empty_corpus(spark):
+    assert rows_of(find_matches(corpus(spark, TEXTS), corpus(spark, []))) == []
+
+
 def test_pruning_keeps_pairs_exactly_at_the_threshold(spark):
     sizes = [(short, long) for long in range(60) for short in range(long + 1)]
     sets = table(spark, "a array<bigint>, b array<bigint>", [(list(range(a)), list(range(b))) for a, b in sizes])
