@@ -4,8 +4,7 @@ The tries are sharded by the hash of a trigram's last two words and read from th
 of w, v, u thus gives everything about P(w | u v) but its divisor (see ``smoothing``), and also the divisor for the
 token after. So a document's score is a plain sum over its tokens, which go to the shards; the model never travels.
 
-N-grams are counted over :class:`WordIds`, in which rare words share ids. A word's probability within its id comes
-from its exact count.
+Every training word has an id of its own (see ``word_ids``), so all n-gram counts are exact.
 """
 
 from __future__ import annotations
@@ -22,23 +21,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.blocks import list_bounds, map_blocks, run_bounds
+from shelfrank.llm.blocks import list_bounds, run_bounds
 from shelfrank.llm.ngram_trie import ABSENT, Level, open_trie, write_trie
 from shelfrank.llm.parcels import PARCELS, Route, gathered
 from shelfrank.llm.smoothing import Smoothing, TrigramSettings
-from shelfrank.llm.word_ids import ID_BITS, N_IDS, PSEUDO_COUNT, START_ID, WordIds, count_tokens, tokens_of
+from shelfrank.llm.word_ids import START_ID, WordIds, count_tokens, encode, id_blocks, number_tokens
 from shelfrank.runtime import output_folder, releasing_shuffles, stored
 from shelfrank.sources.files import qualified
 from shelfrank.sources.sinks import from_records
 
-# A trigram is one number: the ids of w, v and u from the high bits down.
-_COUNTED = np.dtype([("trigram", "<i8"), ("count", "<i8")])
+# A trigram's ids in the order of the tries' levels: its last word first.
+_TRIGRAM = ("w", "v", "u")
+_PAIR = _TRIGRAM[:2]
 _OWNER = [("doc_id", "<i8"), ("has_no_id", "?")]
-_ASKED = np.dtype([("w", "<u4"), ("v", "<u4"), ("u", "<u4"), *_OWNER])
 _ANSWERED = np.dtype([("gain", "<i8"), *_OWNER])
 # Gains travel as whole multiples of this, which compress well and add up alike in any order.
 _GAIN_UNIT = 2**-20
 _LOOKUPS_PER_STEP = 2**16
+_SPREAD = 1_000_000_007
 _DESCRIPTION = "prior_scale double, prior_growth double, listed_words int, tokens_per_shard bigint, n_shards int"
 
 
@@ -62,17 +62,25 @@ class _Tries:
     def uri(self, shard: int) -> str:
         return f"{self.folder}/tries/shard-{shard:08d}.arrow"
 
+    @property
+    def counted(self) -> np.dtype:
+        return np.dtype([*((name, self.word_ids.id_type) for name in _TRIGRAM), ("count", "<i8")])
+
+    @property
+    def asked(self) -> np.dtype:
+        return np.dtype([*((name, self.word_ids.id_type) for name in _TRIGRAM), *_OWNER])
+
     @property
     def to_be_summed(self) -> Route:
-        return Route(_COUNTED, lambda counted: counted["trigram"], self.n_shards)
+        return Route(self.counted, partial(_spread_key, _TRIGRAM), self.n_shards)
 
     @property
     def to_be_stored(self) -> Route:
-        return Route(_COUNTED, lambda counted: counted["trigram"] >> ID_BITS, self.n_shards)
+        return Route(self.counted, partial(_spread_key, _PAIR), self.n_shards)
 
     @property
     def to_be_looked_up(self) -> Route:
-        return Route(_ASKED, lambda asked: _joined(asked["w"], asked["v"]), self.n_shards)
+        return Route(self.asked, partial(_spread_key, _PAIR), self.n_shards)
 
     @property
     def to_documents(self) -> Route:
@@ -97,12 +105,14 @@ class LanguageModel:
         spark = docs.sparkSession
         folder = qualified(spark, output_folder(spark, folder))
         with releasing_shuffles(spark):
-            count_tokens(docs).write.parquet(f"{folder}/token_counts.parquet")
+            numbered = number_tokens(stored(count_tokens(docs)), settings.listed_words)
+            numbered.write.parquet(f"{folder}/token_counts.parquet")
             token_counts = spark.read.parquet(f"{folder}/token_counts.parquet")
-            word_ids = WordIds.of(token_counts, settings.listed_words)
+            word_ids = WordIds.of(token_counts)
             n_shards = word_ids.n_tokens // settings.tokens_per_shard + 1
             tries = _Tries(folder, n_shards, settings, spark.sparkContext.broadcast(vars(word_ids)))
-            _write_tries(docs, tries)
+            texts = docs.select(F.lit(None).alias("doc_id"), "text")
+            _write_tries(encode(texts, token_counts, tries.shared_ids), tries)
         description = from_records(spark, [{**vars(settings), "n_shards": n_shards}], _DESCRIPTION)
         description.write.parquet(f"{folder}/description.parquet")
         return cls(token_counts, tries)
@@ -113,7 +123,7 @@ class LanguageModel:
         description = spark.read.parquet(f"{folder}/description.parquet").first().asDict()
         n_shards, settings = description.pop("n_shards"), TrigramSettings(**description)
         token_counts = spark.read.parquet(f"{folder}/token_counts.parquet")
-        shared_ids = spark.sparkContext.broadcast(vars(WordIds.of(token_counts, settings.listed_words)))
+        shared_ids = spark.sparkContext.broadcast(vars(WordIds.of(token_counts)))
         return cls(token_counts, _Tries(qualified(spark, folder), n_shards, settings, shared_ids))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -124,59 +134,69 @@ class LanguageModel:
         Rows that share an id, or have none, are parts of one document: their counts and scores add up.
         """
         with releasing_shuffles(docs.sparkSession):
-            unigrams = stored(self._unigram_scores(docs))
-        return unigrams.unionByName(_context_gains(docs, self.tries), allowMissingColumns=True).groupBy("doc_id").agg(
+            encoded = encode(docs, self.token_counts, self.tries.shared_ids)
+            unigrams, gains = _unigram_scores(encoded, self.tries), _context_gains(encoded, self.tries)
+        return unigrams.unionByName(gains, allowMissingColumns=True).groupBy("doc_id").agg(
             *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
             F.lit(self.tries.word_ids.n_tokens).cast("bigint").alias("train_tokens"),
             *(F.sum(name).alias(name) for name in ("base_score", "score")),
         )
 
-    def _unigram_scores(self, docs: DataFrame) -> DataFrame:
-        """Listed tokens are scored in place. Only the rare ones are joined with the table of all counts."""
-        schema = "doc_id bigint, n_tokens bigint, log_counts double, rare array<string>"
-        in_place = stored(map_blocks(docs, partial(_score_listed, self.tries), schema, F.col("doc_id").cast("bigint")))
-        rare = in_place.select("doc_id", F.explode("rare").alias("token"))
-        count = F.coalesce("count", F.lit(0))
-        joined = rare.join(self.token_counts, "token", "left").select(
-            "doc_id", F.lit(0), (count > 0).cast("int"), F.log10(count + PSEUDO_COUNT)
-        )
-        n_listed = F.col("n_tokens") - F.size("rare")
-        parts = in_place.select("doc_id", "n_tokens", n_listed.alias("n_known"), "log_counts").union(joined)
-        base_score = F.sum("log_counts") - F.sum("n_tokens") * np.log10(self.tries.word_ids.total_weight).item()
-        return parts.groupBy("doc_id").agg(
-            *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
-            *(base_score.alias(name) for name in ("base_score", "score")),
-        )
-
 
-def _trigram_ids(tries: _Tries, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each token its id w and the ids v and u before it, and the number of tokens in each text."""
-    tokens = tokens_of(texts)
-    w, bounds = tries.word_ids.ids(tokens.flatten()), list_bounds(tokens)
+def _trigram_ids(lists: pa.ListArray) -> dict[str, np.ndarray]:
+    """For each token its id w and the ids v and u before it."""
+    w, starts = lists.flatten().to_numpy(), list_bounds(lists)[:-1]
     v = np.roll(w, 1)
-    v[bounds[:-1]] = START_ID
+    v[starts] = START_ID
     u = np.roll(v, 1)
-    u[bounds[:-1]] = START_ID
-    return w, v, u, np.diff(bounds)
+    u[starts] = START_ID
+    return {"w": w, "v": v, "u": u}
 
 
-def _joined(*ids: np.ndarray) -> np.ndarray:
-    key = ids[0].astype(np.int64)
-    for following in ids[1:]:
-        key = key << ID_BITS | following
+def _spread_key(names: tuple[str, ...], records: np.ndarray) -> np.ndarray:
+    """A number that decides only where an n-gram goes. Different n-grams may share it."""
+    key = records[names[0]].astype(np.int64)
+    for name in names[1:]:
+        key = key * _SPREAD + records[name]
     return key
 
 
-def _split(trigrams: np.ndarray) -> list[np.ndarray]:
-    return [(trigrams >> place * ID_BITS & N_IDS - 1).astype(np.int32) for place in (2, 1, 0)]
+def _trigram_order(records: np.ndarray) -> np.ndarray:
+    """The order by w, v and u. Sorting each id with its place in one number is several times faster than lexsort."""
+    places, place_bits = np.arange(len(records)), len(records).bit_length()
+    if 8 * records["w"].itemsize + place_bits > 64:
+        return np.lexsort([records[name] for name in reversed(_TRIGRAM)])
+    order = places
+    for name in reversed(_TRIGRAM):
+        keys = records[name].astype(np.int64)[order] << place_bits | places
+        keys.sort()
+        order = order[keys & 2**place_bits - 1]
+    return order
+
+
+def _ngram_bounds(records: np.ndarray, names: tuple[str, ...]) -> np.ndarray:
+    """Where each run of records with the same named ids starts, and where the last one ends."""
+    changes = np.ones(len(records) + 1, dtype=bool)
+    changes[1:-1] = np.any([records[name][1:] != records[name][:-1] for name in names], axis=0)
+    return np.flatnonzero(changes)
+
+
+def _summed(counted: np.ndarray) -> np.ndarray:
+    """Each trigram once, in order, with the sum of its counts."""
+    counted = counted.take(_trigram_order(counted))
+    starts = _ngram_bounds(counted, _TRIGRAM)[:-1]
+    totals = counted.take(starts)
+    totals["count"] = np.add.reduceat(counted["count"], starts)
+    return totals
 
 
-def _write_tries(docs: DataFrame, tries: _Tries) -> None:
+def _write_tries(encoded: DataFrame, tries: _Tries) -> None:
     """Counts are first summed by whole trigram, so that a frequent word pair brings its shard only distinct ones."""
 
-    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        counted = np.unique(_joined(*_trigram_ids(tries, block["text"])[:3]), return_counts=True)
-        yield tries.to_be_summed.pack(np.rec.fromarrays(counted, dtype=_COUNTED))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in id_blocks(batches):
+            w, v, u = _trigram_ids(block["ids"]).values()
+            yield tries.to_be_summed.pack(_summed(np.rec.fromarrays([w, v, u, np.ones_like(w)], dtype=tries.counted)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tries.to_be_stored.pack(_total_counts(tries.to_be_summed, batches))
@@ -185,22 +205,18 @@ def _write_tries(docs: DataFrame, tries: _Tries) -> None:
         write_trie(_smoothed_levels(tries, _total_counts(tries.to_be_stored, batches)), tries.uri(key[0].as_py()))
         yield pa.record_batch({"shard": pa.array(key)})
 
-    counted = tries.to_be_summed.addressed(map_blocks(docs, count, PARCELS))
+    counted = tries.to_be_summed.addressed(encoded.mapInArrow(count, PARCELS))
     summed = tries.to_be_stored.addressed(counted.groupBy("shard").applyInArrow(add_up, PARCELS))
-    every_shard = docs.sparkSession.range(tries.n_shards).select(F.col("id").cast("int").alias("shard"))
+    every_shard = encoded.sparkSession.range(tries.n_shards).select(F.col("id").cast("int").alias("shard"))
     by_shard = summed.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
     by_shard.applyInArrow(build, "shard int").write.save(format="noop", mode="append")
 
 
 def _total_counts(route: Route, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """The counts in one shard's parcels, summed by trigram and sorted. Only distinct trigrams are held throughout."""
-    totals = np.empty(0, _COUNTED)
+    totals = np.empty(0, route.record)
     for _, arrived in route.unpack(batches):
-        records = np.concatenate([totals, arrived])
-        records = records.take(records["trigram"].argsort(kind="stable"))
-        starts = run_bounds(records["trigram"])[:-1]
-        totals = records.take(starts)
-        totals["count"] = np.add.reduceat(records["count"], starts)
+        totals = _summed(np.concatenate([totals, arrived]))
     return totals
 
 
@@ -210,7 +226,7 @@ def _smoothed_levels(tries: _Tries, totals: np.ndarray) -> list[Level]:
     A node (w, v) holds P(w | v), and the back-off weight ``m / (c + m)`` of the context "v w". A node (w, v, u) holds
     P(w | u v) divided by the back-off weight of "u v", which the token before has contributed.
     """
-    (w, v, u), pair_bounds = _split(totals["trigram"]), run_bounds(totals["trigram"] >> ID_BITS)
+    (w, v, u), pair_bounds = (totals[name] for name in _TRIGRAM), _ngram_bounds(totals, _PAIR)
     pair_w, pair_v = w[pair_bounds[:-1]], v[pair_bounds[:-1]]
     bigram, backoff = tries.smoothing.of_pairs(pair_v, pair_w, np.add.reduceat(totals["count"], pair_bounds[:-1]))
     trigram = np.repeat(bigram, np.diff(pair_bounds))
@@ -224,38 +240,48 @@ def _smoothed_levels(tries: _Tries, totals: np.ndarray) -> list[Level]:
     ]
 
 
-def _score_listed(tries: _Tries, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    tokens, word_ids = tokens_of(block["text"]), tries.word_ids
-    ids, bounds = word_ids.listed_ids(tokens.flatten()), list_bounds(tokens)
-    log_counts = np.append(0.0, np.log10(word_ids.counts[1 : len(word_ids.listed) + 1] + PSEUDO_COUNT))
-    rare = np.flatnonzero(ids == 0)
-    yield pa.record_batch({
-        "doc_id": block["doc_id"],
-        "n_tokens": np.diff(bounds).astype(np.int64),
-        "log_counts": np.add.reduceat(log_counts[ids], bounds[:-1]),
-        "rare": pa.ListArray.from_arrays(rare.searchsorted(bounds), tokens.flatten().take(rare)),
-    })
+def _unigram_scores(encoded: DataFrame, tries: _Tries) -> DataFrame:
+    """Each row's counts of tokens, and its score without contexts."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids = tries.word_ids
+        for block in id_blocks(batches):
+            ids, bounds = block["ids"].flatten().to_numpy(), list_bounds(block["ids"])
+            base_score = np.add.reduceat(np.log10(word_ids.probabilities(ids)), bounds[:-1])
+            yield pa.record_batch({
+                "doc_id": block["doc_id"],
+                "n_tokens": np.diff(bounds).astype(np.int64),
+                "n_known": np.add.reduceat(ids != word_ids.unknown_id, bounds[:-1], dtype=np.int64),
+                "base_score": base_score,
+                "score": base_score,
+            })
+
+    return encoded.mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
-def _context_gains(docs: DataFrame, tries: _Tries) -> DataFrame:
+def _context_gains(encoded: DataFrame, tries: _Tries) -> DataFrame:
     """What the contexts of a document's tokens add to its unigram ``score``, in one row or a few.
 
     Each token asks its shard, and the answers return in parcels too, since a document has some from most shards.
     """
 
-    def ask(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        w, v, u, n_tokens = _trigram_ids(tries, block["text"])
-        owners = (np.repeat(column, n_tokens) for column in (block["doc_id"].fill_null(0), block["doc_id"].is_null()))
-        yield tries.to_be_looked_up.pack(np.rec.fromarrays([w, v, u, *owners], dtype=_ASKED))
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in id_blocks(batches):
+            doc_ids, n_tokens = block["doc_id"], np.diff(list_bounds(block["ids"]))
+            owners = (np.repeat(column, n_tokens) for column in (doc_ids.fill_null(0), doc_ids.is_null()))
+            columns = [*_trigram_ids(block["ids"]).values(), *owners]
+            yield tries.to_be_looked_up.pack(np.rec.fromarrays(columns, dtype=tries.asked))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, steps in groupby(tries.to_be_looked_up.unpack(batches), key=itemgetter(0)):
             levels = open_trie(tries.uri(shard))
             for _, asked in steps:
-                trigrams, which = np.unique(_joined(asked["w"], asked["v"], asked["u"]), return_inverse=True)
-                parts = np.array_split(trigrams, len(trigrams) // _LOOKUPS_PER_STEP + 1)
-                gains = np.concatenate([_gains(tries.smoothing, levels, part) for part in parts])
-                yield tries.to_documents.pack(_per_owner(asked, np.rint(gains / _GAIN_UNIT)[which]))
+                order, gains = _trigram_order(asked), np.empty(len(asked))
+                for part in np.array_split(order, len(order) // _LOOKUPS_PER_STEP + 1):
+                    trigrams = asked.take(part)
+                    bounds = _ngram_bounds(trigrams, _TRIGRAM)
+                    gains[part] = _gains(tries.smoothing, levels, trigrams.take(bounds[:-1])).repeat(np.diff(bounds))
+                yield tries.to_documents.pack(_per_owner(asked, np.rint(gains / _GAIN_UNIT)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, answered in tries.to_documents.unpack(batches):
@@ -264,7 +290,7 @@ def _context_gains(docs: DataFrame, tries: _Tries) -> DataFrame:
             doc_ids = pa.array(totals["doc_id"], mask=totals["has_no_id"].copy())
             yield pa.record_batch({"doc_id": doc_ids, "score": totals["gain"] * _GAIN_UNIT})
 
-    questions = tries.to_be_looked_up.addressed(map_blocks(docs, ask, PARCELS, F.col("doc_id").cast("bigint")))
+    questions = tries.to_be_looked_up.addressed(encoded.mapInArrow(ask, PARCELS))
     answers = tries.to_documents.addressed(gathered(questions).mapInArrow(answer, PARCELS))
     return gathered(answers).mapInArrow(add_up, "doc_id bigint, score double")
 
@@ -279,12 +305,12 @@ def _per_owner(records: np.ndarray, gains: np.ndarray) -> np.ndarray:
 def _gains(smoothing: Smoothing, levels: list[Level], trigrams: np.ndarray) -> np.ndarray:
     """For sorted trigrams, the log10 of what their longest stored ending gives, less that of the unigram."""
     word_level, pair_level, trigram_level = levels
-    (w, v, u), pair_bounds = _split(trigrams), run_bounds(trigrams >> ID_BITS)
+    (w, v, u), pair_bounds = (trigrams[name] for name in _TRIGRAM), _ngram_bounds(trigrams, _PAIR)
     w, v, n_trigrams = w[pair_bounds[:-1]], v[pair_bounds[:-1]], np.diff(pair_bounds)
     word_bounds = run_bounds(w)
     word_nodes = word_level.find(np.zeros(len(word_bounds) - 1, np.int64), w[word_bounds[:-1]])
 
-    unigram = np.log10(smoothing.unigram[w])
+    unigram = np.log10(smoothing.unigram(w))
     probability, backoff = unigram + np.log10(smoothing.word_backoff(v)), np.zeros(len(w))
     pair_nodes = pair_level.find(np.repeat(word_nodes, np.diff(word_bounds)), v)
     is_stored = pair_nodes != ABSENT

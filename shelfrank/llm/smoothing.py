@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from shelfrank.llm.word_ids import END, N_IDS, WordIds
+from shelfrank.llm.word_ids import END, WordIds
 
 
 @dataclass(frozen=True)
@@ -23,18 +23,18 @@ class TrigramSettings:
         prior_scale, prior_growth: a context with n occurrences gives the order below the weight
             ``m = prior_scale * (1 + n) ** prior_growth``, which grows as its number of different successors does.
             For two words, n is the count to expect if they were independent.
-        listed_words: the most words that get an id of their own.
+        listed_words: the most words whose ids every task holds. The others are joined, so this changes no score.
         tokens_per_shard: the training tokens per trie, which bounds a task's memory and changes no score.
     """
 
     prior_scale: float = 30.0
     prior_growth: float = 0.75
-    listed_words: int = N_IDS // 2
+    listed_words: int = 2**19
     tokens_per_shard: int = 1_500_000
 
     def __post_init__(self) -> None:
-        if self.prior_scale <= 0 or self.tokens_per_shard < 1 or not 0 <= self.listed_words < N_IDS - 1:
-            raise ValueError(f"A model needs a positive prior and shard size, and under {N_IDS - 1} listed words.")
+        if self.prior_scale <= 0 or self.tokens_per_shard < 1 or self.listed_words < 0:
+            raise ValueError("A model needs a positive prior and shard size, and 0 or more listed words.")
 
     def prior_weight(self, occurrences: np.ndarray) -> np.ndarray:
         """The weight ``m`` of contexts."""
@@ -45,22 +45,23 @@ class Smoothing:
     """The terms of the formulas, for arrays of word ids."""
 
     def __init__(self, word_ids: WordIds, settings: TrigramSettings) -> None:
-        self.unigram = word_ids.probabilities()
+        self.unigram = word_ids.probabilities
         self._counts, self._n_tokens = word_ids.counts, max(word_ids.n_tokens, 1)
         self._end_id = word_ids.listed.index(END).as_py() + 1
         self._weight_of = settings.prior_weight
 
     def word_backoff(self, v: np.ndarray) -> np.ndarray:
         """The share of P(w | v) that comes from P(w)."""
-        weight = self._weight_of(self._counts[v])
-        return weight / (self._counts[v] + weight)
+        counts = self._counts(v)
+        weight = self._weight_of(counts)
+        return weight / (counts + weight)
 
     def pair_weight(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
         """The weight m(u v)."""
-        return self._weight_of(self._counts[u] / self._n_tokens * self._counts[v])
+        return self._weight_of(self._counts(u) / self._n_tokens * self._counts(v))
 
     def of_pairs(self, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For counted pairs, P(w | v) and the back-off weight of "v w", which is 1 where no token follows."""
         kept_back = self.word_backoff(v)
-        probability = (1 - kept_back) * counts / self._counts[v] + kept_back * self.unigram[w]
+        probability = (1 - kept_back) * counts / self._counts(v) + kept_back * self.unigram(w)
         return probability, 1 / (1 + counts * (w != self._end_id) / self.pair_weight(v, w))

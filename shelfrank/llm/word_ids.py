@@ -1,32 +1,37 @@
-"""The tokens of a language model, their exact counts, and the small ids that n-grams are made of."""
+"""The tokens of a language model, their exact counts, and the ids that n-grams are made of."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, repeat
+from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.blocks import map_blocks
+from shelfrank.llm.blocks import block_slices, list_bounds, map_blocks
+from shelfrank.llm.columns import text_of
+from shelfrank.runtime import new_folder, stored
+from shelfrank.sources.sinks import from_records
 
-ID_BITS = 20
-N_IDS = 2**ID_BITS
 # The id that stands before a document's first token, and the token that follows its last word.
 START_ID = 0
 END = ""
 # What every count is raised by, and the count of any unknown token.
 PSEUDO_COUNT = 0.5
 
-# Only words up to this length get an id of their own, which bounds the table that lists them.
+# Only words up to this length are listed, which bounds the table that every task holds.
 _MAX_LISTED_BYTES = 64
-# The seed of Spark's xxhash64, so that Python and the JVM agree on a word's hash.
-_HASH_SEED = 42
+# monotonically_increasing_id keeps a row's place in its partition in this many low bits.
+_PLACE_BITS = 33
+_IDS_PER_BLOCK = 2**20
+# Ids are too many for a dictionary, and small row groups let any number of tasks share a file.
+_ID_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": 4 * 2**20}
 
 
 def tokens_of(texts: pa.Array) -> pa.ListArray:
@@ -44,66 +49,138 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return map_blocks(docs, of_block, "token string, count bigint").groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def number_tokens(token_counts: DataFrame, max_listed: int) -> DataFrame:
+    """Give every token of a stored table of counts its own ``id``, from 1: listed ones first, then by falling count.
+
+    ``is_listed`` holds for ``END`` and at most ``max_listed`` frequent words, equally frequent ones together.
+    """
+    is_short = F.octet_length("token") <= _MAX_LISTED_BYTES
+    # n tokens have fewer than sqrt(2 n) different counts.
+    histogram = sorted(token_counts.where(is_short).groupBy("count").agg(F.count("*")).collect(), reverse=True)
+    n_so_far = accumulate(n_tokens for _, n_tokens in histogram)
+    too_rare = next((count for (count, _), n in zip(histogram, n_so_far) if n > max_listed), 0)
+    is_listed = is_short & (F.col("count") > too_rare) | (F.col("token") == END)
+    in_order = token_counts.withColumn("is_listed", is_listed).orderBy(F.desc("is_listed"), F.desc("count"), "token")
+    placed = stored(in_order.withColumn("place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("part", F.shiftright("place", _PLACE_BITS))
+
+    sizes = sorted(placed.groupBy("part").agg(F.count("*")).collect())
+    first_ids = accumulate((size for _, size in sizes), initial=1)
+    records = [{"part": part, "shift": first - (part << _PLACE_BITS)} for (part, _), first in zip(sizes, first_ids)]
+    shifts = F.broadcast(from_records(token_counts.sparkSession, records, "part bigint, shift bigint"))
+    own_id = (F.col("place") + F.col("shift")).alias("id")
+    return placed.join(shifts, "part").select("token", "count", "is_listed", own_id)
+
+
 @dataclass(frozen=True)
 class WordIds:
-    """Ids for a vocabulary of any size, in a table of at most 80 MB that every task can hold.
+    """What every task holds of a vocabulary of any size: the frequent tokens, and the count of every id.
 
-    The most frequent tokens are numbered from 1 in that order. All others share the remaining ids by their hash.
+    Ids with equal counts form runs, so their counts take little room. The last id stands for any unknown token.
 
     Attributes:
-        listed: the tokens with an id of their own.
-        counts: for each id, how often its tokens occur; for ``START_ID``, the number of documents.
-        n_types: for each id, how many distinct tokens have it.
+        listed: the tokens with the ids from 1 on. The others are only in the table of :func:`number_tokens`.
+        run_starts: the first id of each run.
+        run_counts: how often each token of the run occurs; for ``START_ID``, the number of documents.
     """
 
     listed: pa.Array
-    counts: np.ndarray
-    n_types: np.ndarray
+    run_starts: np.ndarray
+    run_counts: np.ndarray
 
     @classmethod
-    def of(cls, token_counts: DataFrame, max_listed: int) -> WordIds:
-        """List ``END`` and at most ``max_listed`` words of a stored table of counts, equally frequent ones together."""
-        is_short = F.octet_length("token") <= _MAX_LISTED_BYTES
-        # n tokens have fewer than sqrt(2 n) different counts.
-        histogram = sorted(token_counts.where(is_short).groupBy("count").agg(F.count("*")).collect(), reverse=True)
-        n_so_far = accumulate(n_tokens for _, n_tokens in histogram)
-        too_rare = next((count for (count, _), n in zip(histogram, n_so_far) if n > max_listed), 0)
-        is_listed = is_short & (F.col("count") > too_rare) | (F.col("token") == END)
-        listed = token_counts.where(is_listed).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-
-        first_shared = len(listed) + 1
-        shared_id = first_shared + F.pmod(F.xxhash64("token"), F.lit(N_IDS - first_shared))
-        by_id = token_counts.where(~is_listed).groupBy(shared_id.alias("id"))
-        shared = by_id.agg(F.sum("count").alias("count"), F.count("*").alias("n_types")).toArrow()
-
-        counts, n_types = np.zeros(N_IDS, np.int64), np.zeros(N_IDS, np.int32)
-        counts[1:first_shared], n_types[1:first_shared] = listed["count"], 1
-        counts[shared["id"].to_numpy()], n_types[shared["id"].to_numpy()] = shared["count"], shared["n_types"]
-        counts[START_ID] = sum(listed.filter(pc.field("token") == END)["count"].to_pylist())
-        return cls(listed["token"].combine_chunks(), counts, n_types)
+    def of(cls, vocabulary: DataFrame) -> WordIds:
+        """Summarise a stored table of :func:`number_tokens`."""
+        listed = vocabulary.where("is_listed").toArrow().sort_by("id")
+        n_docs = sum(listed.filter(pc.field("token") == END)["count"].to_pylist())
+        runs = vocabulary.groupBy("is_listed", "count").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        runs = runs.toArrow().sort_by("first").to_pydict()
+        starts = np.array([START_ID, *runs["first"], max(runs["last"], default=START_ID) + 1])
+        return cls(listed["token"].combine_chunks(), starts, np.array([n_docs, *runs["count"], 0]))
+
+    @property
+    def unknown_id(self) -> int:
+        """The id of tokens not seen in training, which is in no n-gram."""
+        return int(self.run_starts[-1])
+
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrower of the two integer types that holds every id."""
+        return np.dtype(np.int32 if self.unknown_id < 2**31 - 1 else np.int64)
 
     @property
     def n_tokens(self) -> int:
         """All training tokens."""
-        return int(self.counts.sum() - self.counts[START_ID])
+        return int(np.diff(self.run_starts)[1:] @ self.run_counts[1:-1])
 
-    @property
-    def total_weight(self) -> float:
-        """What a raised count is divided by to give a probability. It includes one unknown token."""
-        return self.n_tokens + PSEUDO_COUNT * (int(self.n_types.sum()) + 1)
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        """How often the token of each id occurs."""
+        counts, unlisted = self._listed_counts.take(ids, mode="clip"), np.flatnonzero(ids > len(self.listed))
+        counts[unlisted] = self._counts_by_run(ids[unlisted])
+        return counts
 
-    def probabilities(self) -> np.ndarray:
-        """For each id, the unigram probability of all its tokens together."""
-        return (self.counts + PSEUDO_COUNT * np.maximum(self.n_types, 1)) / self.total_weight
+    def probabilities(self, ids: np.ndarray) -> np.ndarray:
+        """The unigram probability of each id. Those of all tokens and one unknown token add up to 1."""
+        return (self.counts(ids) + PSEUDO_COUNT) / (self.n_tokens + PSEUDO_COUNT * self.unknown_id)
 
     def listed_ids(self, tokens: pa.Array) -> np.ndarray:
-        """The id of each listed token, and 0 for any other."""
-        return pc.index_in(tokens, self.listed).fill_null(-1).to_numpy() + 1
-
-    def ids(self, tokens: pa.Array) -> np.ndarray:
-        """The id of each token."""
-        ids, first_shared = self.listed_ids(tokens), len(self.listed) + 1
-        rare = tokens.filter(ids == 0).cast(pa.binary()).to_pylist()
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, rare, repeat(_HASH_SEED)), np.uint64).view(np.int64)
-        ids[ids == 0] = first_shared + hashes % (N_IDS - first_shared)
-        return ids
+        """The id of each listed token, and ``unknown_id`` for any other."""
+        places = pc.index_in(tokens, self.listed).cast(pa.from_numpy_dtype(self.id_type))
+        return places.fill_null(self.unknown_id - 1).to_numpy() + 1
+
+    def _counts_by_run(self, ids: np.ndarray) -> np.ndarray:
+        return self.run_counts[self.run_starts.searchsorted(ids, "right") - 1]
+
+    @cached_property
+    def _listed_counts(self) -> np.ndarray:
+        return self._counts_by_run(np.arange(len(self.listed) + 1))
+
+
+def encode(docs: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast) -> DataFrame:
+    """A stored table with each row's ``doc_id`` and the ``ids`` of its tokens.
+
+    ``shared_ids`` holds the fields of :class:`WordIds`. Listed tokens get their ids in place. Only the others are
+    joined with the vocabulary, and find their way back by a digest of the text, since ``doc_id`` may repeat or be null.
+    """
+
+    def find_unlisted(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens, word_ids = tokens_of(block["text"]), WordIds(**shared_ids.value)
+        rare = np.flatnonzero(word_ids.listed_ids(tokens.flatten()) == word_ids.unknown_id)
+        lists = pa.ListArray.from_arrays(rare.searchsorted(list_bounds(tokens)), tokens.flatten().take(rare))
+        yield pa.record_batch({"digest": block["digest"], "rare": lists})
+
+    def number_listed(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens, word_ids = tokens_of(block["text"]), WordIds(**shared_ids.value)
+        ids = pa.ListArray.from_arrays(list_bounds(tokens), word_ids.listed_ids(tokens.flatten()))
+        yield pa.record_batch({"digest": block["digest"], "doc_id": block["doc_id"], "ids": ids})
+
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in id_blocks(batches):
+            ids = block["ids"].flatten().to_numpy().copy()
+            ids[ids == unknown_id] = block["rare_ids"].flatten().to_numpy()
+            lists = pa.ListArray.from_arrays(list_bounds(block["ids"]), ids)
+            yield pa.record_batch({"doc_id": block["doc_id"], "ids": lists})
+
+    summary, digest = WordIds(**shared_ids.value), F.unhex(F.sha2(text_of(), 256)).alias("digest")
+    unknown_id = summary.unknown_id
+    schema = f"doc_id bigint, ids array<{'int' if summary.id_type == np.int32 else 'bigint'}>"
+
+    rare = map_blocks(docs, find_unlisted, "digest binary, rare array<string>", digest)
+    joined = rare.select("digest", F.posexplode("rare").alias("place", "token")).join(vocabulary, "token", "left")
+    # A set, because copies of a text all report the same places.
+    found = F.collect_set(F.struct("place", F.coalesce("id", F.lit(unknown_id)).alias("id")))
+    rare_ids = stored(joined.groupBy("digest").agg(F.sort_array(found)["id"].alias("rare_ids")))
+
+    in_place = map_blocks(docs, number_listed, f"digest binary, {schema}", digest, F.col("doc_id").cast("bigint"))
+    encoded = in_place.join(rare_ids, "digest", "left").drop("digest").mapInArrow(fill_in, schema)
+    path = new_folder(docs.sparkSession)
+    encoded.write.options(**_ID_FILES).parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
+
+
+def id_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of encoded documents into blocks with a bounded number of ``ids``."""
+    for batch in batches:
+        for block in block_slices(np.diff(list_bounds(batch["ids"])), _IDS_PER_BLOCK):
+            yield batch[block]
+        pa.default_memory_pool().release_unused()

@@ -4,8 +4,8 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,7 +14,7 @@ from shelfrank.llm.jobs import language_model_scores
 from shelfrank.llm.language_model import LanguageModel
 from shelfrank.llm.ngram_trie import ABSENT, LOG_STEP, Level, open_trie, write_trie
 from shelfrank.llm.smoothing import TrigramSettings
-from shelfrank.llm.word_ids import N_IDS
+from shelfrank.llm.word_ids import WordIds
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, corpus, lowered, prose, words_of
 from tests.support import table
 
@@ -24,19 +24,20 @@ NUMBERS = st.integers(0, 200) | st.integers(0, 2**50)
 class PlainModel:
     """The model's formulas, with exact arithmetic on dictionaries."""
 
-    def __init__(self, texts, chosen, id_of=lambda token: token):
-        self.weight, self.id_of = chosen.prior_weight, id_of
+    def __init__(self, texts, chosen):
+        self.weight = chosen.prior_weight
         self.tokens = Counter(token for text in texts for token in tokens_of(text))
-        self.total = self.tokens.total() + 0.5 * (len(self.tokens) + 1)
+        self.n_tokens = self.tokens.total()
+        self.total = self.n_tokens + 0.5 * (len(self.tokens) + 1)
         self.ids, self.mass = Counter({None: len(texts)}), Counter()
         for token, count in self.tokens.items():
-            self.ids[id_of(token)] += count
-            self.mass[id_of(token)] += count + 0.5
+            self.ids[token] += count
+            self.mass[token] += count + 0.5
         self.trigrams = Counter(trigram for text in texts for trigram in self.trigrams_of(text))
         self.bigrams = Counter((v, w) for _, v, w in self.trigrams.elements())
 
     def trigrams_of(self, text):
-        ids = [None, None, *map(self.id_of, tokens_of(text))]
+        ids = [None, None, *tokens_of(text)]
         return zip(ids, ids[1:], ids[2:])
 
     def unigram(self, w):
@@ -45,7 +46,7 @@ class PlainModel:
     def probability(self, u, v, w):
         weight = self.weight(self.ids[v])
         bigram = (self.bigrams[v, w] + weight * self.unigram(w)) / (self.ids[v] + weight)
-        weight = self.weight(self.ids[u] * self.ids[v] / self.tokens.total())
+        weight = self.weight(self.ids[u] * self.ids[v] / self.n_tokens)
         return bigram if v is None else (self.trigrams[u, v, w] + weight * bigram) / (self.bigrams[u, v] + weight)
 
     def assert_scores(self, row, text):
@@ -108,15 +109,23 @@ def test_a_saved_model_in_many_shards_scores_by_the_formulas(spark, tmp_path, mo
         plain.assert_scores(rows[doc_id], text)
 
 
-def test_words_without_an_id_of_their_own_keep_exact_counts(spark):
-    def shared_id(token):
-        return token and int.from_bytes(xxhash.xxh64_digest(token.encode(), 42), signed=True) % (N_IDS - 2)
-
-    chosen = TrigramSettings(prior_scale=1.0, listed_words=0)
-    rows = by_id(LanguageModel.fit(corpus(spark, TRAINING), chosen).score(corpus(spark, SCORED)))
-    plain = PlainModel(TRAINING, chosen, shared_id)
-    for doc_id, text in enumerate(SCORED):
+@pytest.mark.parametrize("listed_words", [0, 50])
+def test_unlisted_words_keep_their_own_ngrams(spark, listed_words):
+    # So many rare words that some would meet if they were hashed into a million ids.
+    training = [*TRAINING, " ".join(f"of seen{n} the" for n in range(20_000))]
+    scored = [*SCORED, *SCORED[-3:], *(f"of {kind}{n} the" for kind in ("seen", "unseen") for n in range(300))]
+    chosen = TrigramSettings(prior_scale=1.0, listed_words=listed_words)
+    model = LanguageModel.fit(corpus(spark, training), chosen)
+    rows, plain = by_id(model.score(corpus(spark, scored))), PlainModel(training, chosen)
+    for doc_id, text in enumerate(scored):
         plain.assert_scores(rows[doc_id], text)
+    assert sorted(row.id for row in model.token_counts.collect()) == list(range(1, len(plain.tokens) + 1))
+
+
+def test_ids_may_exceed_32_bits():
+    word_ids = WordIds(pa.array([""]), np.array([0, 1, 2, 2**33]), np.array([7, 7, 1, 0]))
+    assert word_ids.listed_ids(pa.array(["", "other"])).tolist() == [1, 2**33]
+    assert word_ids.counts(np.array([1, 2**33 - 1, 2**33])).tolist() == [7, 1, 0]
 
 
 def test_rows_that_share_an_id_add_up(spark):
