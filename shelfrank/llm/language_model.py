@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import groupby
+from functools import cached_property, reduce
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.blocks import list_bounds, run_bounds
 from shelfrank.llm.ngram_trie import ABSENT, Level, open_trie, write_trie
-from shelfrank.llm.parcels import PARCELS, Route, gathered
+from shelfrank.llm.parcels import Route, gathered
 from shelfrank.llm.smoothing import Smoothing, TrigramSettings
 from shelfrank.llm.word_ids import START_ID, WordIds, count_tokens, encode, id_blocks, number_tokens
 from shelfrank.runtime import output_folder, releasing_shuffles, stored
@@ -38,7 +38,10 @@ _ANSWERED = np.dtype([("gain", "<i8"), *_OWNER])
 # Gains travel as whole multiples of this, which compress well and add up alike in any order.
 _GAIN_UNIT = 2**-20
 _LOOKUPS_PER_STEP = 2**16
-_SPREAD = 1_000_000_007
+# Trigrams are several times the size of their text. A large model's shards are therefore served in a few passes, so
+# that the shuffle files hold only a part of them at a time.
+_MAX_PASSES = 6
+_MIN_SHARDS_PER_PASS = 10
 _DESCRIPTION = "prior_scale double, prior_growth double, listed_words int, tokens_per_shard bigint, n_shards int"
 
 
@@ -62,6 +65,16 @@ class _Tries:
     def uri(self, shard: int) -> str:
         return f"{self.folder}/tries/shard-{shard:08d}.arrow"
 
+    @property
+    def passes(self) -> list[range]:
+        n_passes = max(1, min(_MAX_PASSES, self.n_shards // _MIN_SHARDS_PER_PASS))
+        return [range(*ends) for ends in pairwise(n * self.n_shards // n_passes for n in range(n_passes + 1))]
+
+    def places_in(self, shards: range, trigrams: dict[str, np.ndarray]) -> np.ndarray:
+        """The places of the trigrams that belong to the tries of ``shards``."""
+        homes = self.to_be_stored.shards(trigrams)
+        return np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
+
     @property
     def counted(self) -> np.dtype:
         return np.dtype([*((name, self.word_ids.id_type) for name in _TRIGRAM), ("count", "<i8")])
@@ -72,19 +85,19 @@ class _Tries:
 
     @property
     def to_be_summed(self) -> Route:
-        return Route(self.counted, partial(_spread_key, _TRIGRAM), self.n_shards)
+        return Route(self.counted, _TRIGRAM, self.n_shards)
 
     @property
     def to_be_stored(self) -> Route:
-        return Route(self.counted, partial(_spread_key, _PAIR), self.n_shards)
+        return Route(self.counted, _PAIR, self.n_shards)
 
     @property
     def to_be_looked_up(self) -> Route:
-        return Route(self.asked, partial(_spread_key, _PAIR), self.n_shards)
+        return Route(self.asked, _PAIR, self.n_shards)
 
     @property
     def to_documents(self) -> Route:
-        return Route(_ANSWERED, lambda answered: answered["doc_id"], self.n_shards)
+        return Route(_ANSWERED, ("doc_id",), self.n_shards)
 
 
 @dataclass(frozen=True)
@@ -112,7 +125,9 @@ class LanguageModel:
             n_shards = word_ids.n_tokens // settings.tokens_per_shard + 1
             tries = _Tries(folder, n_shards, settings, spark.sparkContext.broadcast(vars(word_ids)))
             texts = docs.select(F.lit(None).alias("doc_id"), "text")
-            _write_tries(encode(texts, token_counts, tries.shared_ids), tries)
+            encoded = encode(texts, token_counts, tries.shared_ids)
+            for shards in tries.passes:
+                _write_tries(encoded, tries, shards)
         description = from_records(spark, [{**vars(settings), "n_shards": n_shards}], _DESCRIPTION)
         description.write.parquet(f"{folder}/description.parquet")
         return cls(token_counts, tries)
@@ -135,7 +150,8 @@ class LanguageModel:
         """
         with releasing_shuffles(docs.sparkSession):
             encoded = encode(docs, self.token_counts, self.tries.shared_ids)
-            unigrams, gains = _unigram_scores(encoded, self.tries), _context_gains(encoded, self.tries)
+            parts = [stored(_context_gains(encoded, self.tries, shards)) for shards in self.tries.passes]
+        unigrams, gains = _unigram_scores(encoded, self.tries), reduce(DataFrame.union, parts)
         return unigrams.unionByName(gains, allowMissingColumns=True).groupBy("doc_id").agg(
             *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
             F.lit(self.tries.word_ids.n_tokens).cast("bigint").alias("train_tokens"),
@@ -153,14 +169,6 @@ def _trigram_ids(lists: pa.ListArray) -> dict[str, np.ndarray]:
     return {"w": w, "v": v, "u": u}
 
 
-def _spread_key(names: tuple[str, ...], records: np.ndarray) -> np.ndarray:
-    """A number that decides only where an n-gram goes. Different n-grams may share it."""
-    key = records[names[0]].astype(np.int64)
-    for name in names[1:]:
-        key = key * _SPREAD + records[name]
-    return key
-
-
 def _trigram_order(records: np.ndarray) -> np.ndarray:
     """The order by w, v and u. Sorting each id with its place in one number is several times faster than lexsort."""
     places, place_bits = np.arange(len(records)), len(records).bit_length()
@@ -190,12 +198,14 @@ def _summed(counted: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _write_tries(encoded: DataFrame, tries: _Tries) -> None:
+def _write_tries(encoded: DataFrame, tries: _Tries, shards: range) -> None:
     """Counts are first summed by whole trigram, so that a frequent word pair brings its shard only distinct ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in id_blocks(batches):
-            w, v, u = _trigram_ids(block["ids"]).values()
+            trigrams = _trigram_ids(block["ids"])
+            places = tries.places_in(shards, trigrams)
+            w, v, u = (ids[places] for ids in trigrams.values())
             yield tries.to_be_summed.pack(_summed(np.rec.fromarrays([w, v, u, np.ones_like(w)], dtype=tries.counted)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,9 +215,9 @@ def _write_tries(encoded: DataFrame, tries: _Tries) -> None:
         write_trie(_smoothed_levels(tries, _total_counts(tries.to_be_stored, batches)), tries.uri(key[0].as_py()))
         yield pa.record_batch({"shard": pa.array(key)})
 
-    counted = tries.to_be_summed.addressed(encoded.mapInArrow(count, PARCELS))
-    summed = tries.to_be_stored.addressed(counted.groupBy("shard").applyInArrow(add_up, PARCELS))
-    every_shard = encoded.sparkSession.range(tries.n_shards).select(F.col("id").cast("int").alias("shard"))
+    counted = encoded.select("ids").mapInArrow(count, tries.to_be_summed.schema)
+    summed = counted.groupBy("shard").applyInArrow(add_up, tries.to_be_stored.schema)
+    every_shard = encoded.sparkSession.range(shards.start, shards.stop).select(F.col("id").cast("int").alias("shard"))
     by_shard = summed.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
     by_shard.applyInArrow(build, "shard int").write.save(format="noop", mode="append")
 
@@ -259,17 +269,19 @@ def _unigram_scores(encoded: DataFrame, tries: _Tries) -> DataFrame:
     return encoded.mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
-def _context_gains(encoded: DataFrame, tries: _Tries) -> DataFrame:
-    """What the contexts of a document's tokens add to its unigram ``score``, in one row or a few.
+def _context_gains(encoded: DataFrame, tries: _Tries, shards: range) -> DataFrame:
+    """What the contexts in ``shards`` add to a document's unigram ``score``, in one row or a few.
 
     Each token asks its shard, and the answers return in parcels too, since a document has some from most shards.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in id_blocks(batches):
-            doc_ids, n_tokens = block["doc_id"], np.diff(list_bounds(block["ids"]))
-            owners = (np.repeat(column, n_tokens) for column in (doc_ids.fill_null(0), doc_ids.is_null()))
-            columns = [*_trigram_ids(block["ids"]).values(), *owners]
+            doc_ids, trigrams = block["doc_id"], _trigram_ids(block["ids"])
+            places = tries.places_in(shards, trigrams)
+            n_asked = np.diff(places.searchsorted(list_bounds(block["ids"])))
+            owners = (np.repeat(column, n_asked) for column in (doc_ids.fill_null(0), doc_ids.is_null()))
+            columns = [*(ids[places] for ids in trigrams.values()), *owners]
             yield tries.to_be_looked_up.pack(np.rec.fromarrays(columns, dtype=tries.asked))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,8 +302,8 @@ def _context_gains(encoded: DataFrame, tries: _Tries) -> DataFrame:
             doc_ids = pa.array(totals["doc_id"], mask=totals["has_no_id"].copy())
             yield pa.record_batch({"doc_id": doc_ids, "score": totals["gain"] * _GAIN_UNIT})
 
-    questions = tries.to_be_looked_up.addressed(encoded.mapInArrow(ask, PARCELS))
-    answers = tries.to_documents.addressed(gathered(questions).mapInArrow(answer, PARCELS))
+    questions = encoded.mapInArrow(ask, tries.to_be_looked_up.schema)
+    answers = gathered(questions).mapInArrow(answer, tries.to_documents.schema)
     return gathered(answers).mapInArrow(add_up, "doc_id bigint, score double")
 
 

@@ -1,89 +1,61 @@
-"""Shuffling billions of small records: those of one block for one destination travel as one compressed row."""
+"""Shuffling billions of small records: those of one block for one shard travel as one row of typed arrays."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 
-from shelfrank.llm.blocks import block_slices, run_bounds
+from shelfrank.llm.blocks import block_slices, list_bounds, run_bounds
 
-PARCELS = "shard int, n_records int, parcel binary"
-
-# A block is cut into at most this many parcels, so that they stay large enough to compress well.
-FAN_OUT = 1024
 # Fibonacci hashing: 2 ** 64 divided by the golden ratio.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _RECORDS_PER_STEP = 2**20
+_SQL_TYPES = {"int32": "int", "int64": "bigint", "bool": "boolean"}
 
 
 @dataclass(frozen=True)
 class Route:
-    """How records of a structured type reach their shard, which the hash of a 64-bit key decides.
-
-    With more shards than ``FAN_OUT``, parcels first go to ranges of shards and are cut finer there, hop by hop.
-    """
+    """Which shard the records of a structured type belong to, by the hash of their ``key`` fields."""
 
     record: np.dtype
-    key_of: Callable[[np.ndarray], np.ndarray]
+    key: tuple[str, ...]
     n_shards: int
 
-    def pack(self, records: np.ndarray, hop: int = 0) -> pa.RecordBatch:
-        """Rows of ``PARCELS``, each with its records in their given order.
-
-        The first bytes of all records are stored together, then the second bytes, and so on, each run with its own
-        entropy code. Small numbers thus take few bits.
-        """
-        shards = (self.key_of(records).view(np.uint64) * _SCRAMBLE >> 32) * np.uint64(self.n_shards) >> 32
-        targets = shards.view(np.int64) // self._range_widths[hop]
-        order = np.sort(targets << 32 | np.arange(len(targets))) & (2**32 - 1)
-        planes = np.ascontiguousarray(records.take(order).view(np.uint8).reshape(-1, self.record.itemsize).T)
-        bounds, compressor = run_bounds(targets[order]), zstandard.ZstdCompressor(level=1)
-
-        def parcel(start: int, stop: int) -> bytes:
-            stream = compressor.compressobj(size=(stop - start) * len(planes))
-            end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-            runs = [stream.compress(plane[start:stop]) + stream.flush(end_block) for plane in planes]
-            return b"".join([*runs, stream.flush()])
-
-        return pa.record_batch({
-            "shard": targets[order[bounds[:-1]]].astype(np.int32),
-            "n_records": np.diff(bounds).astype(np.int32),
-            "parcel": pa.array([parcel(*run) for run in pairwise(bounds.tolist())], pa.binary()),
-        })
-
-    def addressed(self, parcels: DataFrame) -> DataFrame:
-        """Take freshly packed parcels through all hops but the last, after which each is for a single shard."""
-        for hop in range(1, len(self._range_widths)):
-            parcels = gathered(parcels).mapInArrow(partial(self._cut_finer, hop), PARCELS)
-        return parcels
+    @property
+    def schema(self) -> str:
+        """The columns of a parcel: its ``shard``, and an array for each field."""
+        arrays = (f"{name} array<{_SQL_TYPES[self.record[name].name]}>" for name in self.record.names)
+        return ", ".join(["shard int", *arrays])
+
+    def shards(self, records: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
+        """The shard of each record."""
+        mixed = np.uint64(0)
+        for name in self.key:
+            mixed = (mixed + records[name].astype(np.uint64)) * _SCRAMBLE
+        return ((mixed >> 32) * np.uint64(self.n_shards) >> 32).view(np.int64)
+
+    def pack(self, records: np.ndarray) -> pa.RecordBatch:
+        """A parcel for each shard, with its records in their given order."""
+        placed = np.sort(self.shards(records) << 32 | np.arange(len(records)))
+        shards, records = placed >> 32, records.take(placed & 2**32 - 1)
+        bounds = run_bounds(shards)
+        arrays = {name: pa.ListArray.from_arrays(bounds, records[name].copy()) for name in self.record.names}
+        return pa.record_batch({"shard": shards[bounds[:-1]].astype(np.int32), **arrays})
 
     def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """The records of neighbouring parcels with the same ``shard``, a bounded number at a time."""
-        expand = zstandard.ZstdDecompressor().decompress
-        for batch in map(pa.RecordBatch.drop_null, batches):
+        names = self.record.names
+        for batch in batches:
+            sizes = np.diff(list_bounds(batch[names[0]]))
             for start, stop in pairwise(run_bounds(batch["shard"].to_numpy()).tolist()):
-                for step in block_slices(batch["n_records"][start:stop].to_numpy(), _RECORDS_PER_STEP):
-                    parcels = map(expand, batch["parcel"][start:stop][step].to_pylist())
-                    planes = [np.frombuffer(parcel, np.uint8).reshape(self.record.itemsize, -1) for parcel in parcels]
-                    yield batch["shard"][start].as_py(), np.hstack(planes).T.ravel().view(self.record)
-
-    def _cut_finer(self, hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (self.pack(records, hop) for _, records in self.unpack(batches))
-
-    @property
-    def _range_widths(self) -> list[int]:
-        """For each hop, the number of shards that share a destination."""
-        widths = [1]
-        while widths[0] * FAN_OUT < self.n_shards:
-            widths.insert(0, widths[0] * FAN_OUT)
-        return widths
+                for step in block_slices(sizes[start:stop].astype(np.int64), _RECORDS_PER_STEP):
+                    columns = [np.asarray(batch[name][start:stop][step].flatten()) for name in names]
+                    yield batch["shard"][start].as_py(), np.rec.fromarrays(columns, dtype=self.record)
 
 
 def gathered(parcels: DataFrame) -> DataFrame:

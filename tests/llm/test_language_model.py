@@ -13,10 +13,11 @@ from shelfrank.llm.elias_fano import EliasFano
 from shelfrank.llm.jobs import language_model_scores
 from shelfrank.llm.language_model import LanguageModel
 from shelfrank.llm.ngram_trie import ABSENT, LOG_STEP, Level, open_trie, write_trie
+from shelfrank.llm.parcels import Route
 from shelfrank.llm.smoothing import TrigramSettings
 from shelfrank.llm.word_ids import WordIds
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, corpus, lowered, prose, words_of
-from tests.support import table
+from tests.support import rows_of, table
 
 NUMBERS = st.integers(0, 200) | st.integers(0, 2**50)
 
@@ -97,9 +98,19 @@ def test_the_formulas_give_a_distribution():
         assert sum(plain.probability(*context, w) for w in [*plain.tokens, "unseen"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("fan_out", [1024, 2])
-def test_a_saved_model_in_many_shards_scores_by_the_formulas(spark, tmp_path, monkeypatch, fan_out):
-    monkeypatch.setattr("shelfrank.llm.parcels.FAN_OUT", fan_out)
+def test_parcels_are_typed_arrays_that_spark_can_read(spark):
+    route = Route(np.dtype([("w", "<i4"), ("count", "<i8")]), ("w",), 3)
+    records = np.array([(w, 2**40 + w) for w in range(20)], route.record)
+    parcels = spark.createDataFrame(pa.table(route.pack(records)))
+    assert rows_of(parcels.selectExpr("inline(arrays_zip(w, count))")) == records.tolist()
+    assert ", ".join(map(" ".join, parcels.dtypes)) == route.schema
+    unpacked = {shard: part.tolist() for shard, part in route.unpack(parcels.toArrow().to_batches())}
+    assert unpacked == {shard: records[route.shards(records) == shard].tolist() for shard in range(3)}
+
+
+@pytest.mark.parametrize("shards_per_pass", [1024, 2])
+def test_a_saved_model_in_many_shards_scores_by_the_formulas(spark, tmp_path, monkeypatch, shards_per_pass):
+    monkeypatch.setattr("shelfrank.llm.language_model._MIN_SHARDS_PER_PASS", shards_per_pass)
     chosen = TrigramSettings(prior_scale=1.0, tokens_per_shard=700)
     folder = str(tmp_path / "saved model")
     LanguageModel.fit(corpus(spark, TRAINING), chosen, folder)
