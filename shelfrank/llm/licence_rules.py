@@ -6,10 +6,17 @@ bare version numbers, so that "GPLv2", "v. 2.0" and "Version 2" all end in "2".
 
 from typing import NamedTuple
 
-# Every legal sentence holds one of these, in any case. Other sentences are not looked at.
+# A normalised sentence that is not known still counts as legal if it holds one of these.
 LEGAL_WORDS = (
-    "licens", "licenc", "copyright", "©", "rights", "permission", "warrant", "liable", "distribut", "public domain",
-    "endorse", "released under", "available under", "published under", "creative commons", "cc by", "cc-by", "cc0",
+    "licens", "copyright", "rights", "permission", "warrant", "liable", "distribut", "public domain",
+    "endorse", "released under", "available under", "published under", "creative commons", "cc by", "cc0",
+)
+
+# Every known or legal sentence holds one of these before it is normalised, so others need not be looked at. None spans
+# two words, and so no line break, comment mark or punctuation can hide it. A new known sentence must hold one too.
+CUES = (
+    "licen", "copy", "©", "rights", "permission", "warrant", "liable", "distribut", "domain", "endorse", "provided",
+    "basis", "under", "governed", "covered", "subject", "gpl", "commons", "cc",
 )
 
 # Words that grant a licence, as opposed to mentioning it. The licence's name follows within the sentence.
@@ -61,7 +68,8 @@ KNOWN_SENTENCES = {
     "gpl_grant": rf"{_GRANT}{_GPL}",
     "gpl_version2": rf"\b{_GPL}{_VERSION}2\b|\b2 of the gnu {_GPL}",
     "gpl_version3": rf"\b{_GPL}{_VERSION}3\b|\b3 of the gnu {_GPL}",
-    "or_later": r"\d (?:of the license )?or (?:at your option )?(?:any )?later\b",
+    # Only in a sentence about a licence, unlike "needs Python 3 or later".
+    "or_later": r"^(?=.*(?:license|gpl\b)).*\d (?:of the license )?or (?:at your option )?(?:any )?later\b",
 }
 
 # What a licence allows, from the most restrictive to the least.

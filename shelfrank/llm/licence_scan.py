@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.columns import bind, text_of, with_fields
-from shelfrank.llm.licence_rules import CATEGORIES, KNOWN_SENTENCES, LEGAL_WORDS, LICENCE_RULES, LicenceRule
+from shelfrank.llm.licence_rules import CATEGORIES, CUES, KNOWN_SENTENCES, LEGAL_WORDS, LICENCE_RULES, LicenceRule
 
 UNKNOWN = "unknown"
 NO_LICENCE = "none"
@@ -44,11 +44,12 @@ def scan_licences(
       has a legal sentence, which a person may want to read, and otherwise ``none``, as for an empty text.
 
     Where two rules want the same sentence, the earlier rule wins. Rows are scanned one by one, whatever their ids.
+    With other ``sentences`` than the built-in ones, every sentence of a text is normalised and tried, which is slower.
     """
 
     def identify(sentence: Column) -> Column:
         known = F.concat_ws(" ", *(F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items()))
-        return F.regexp_replace(known, "^$", UNKNOWN)
+        return F.regexp_replace(known, "^$", F.when(_holds_any(sentence, LEGAL_WORDS), UNKNOWN).otherwise(""))
 
     def report(sequence: Column) -> Column:
         def summary(matched: Column) -> Column:
@@ -62,19 +63,23 @@ def scan_licences(
 
         return bind(F.when(sequence == "", "").otherwise(_apply_rules(sequence, rules)), summary)
 
-    legal = bind(F.lower(text_of()), _legal_sentences)
-    identifiers = F.transform(legal, lambda sentence: bind(_normalised(sentence), identify))
-    return with_fields(docs, bind(F.concat_ws(" ", identifiers), report))
+    cut = _cued_sentences if sentences == KNOWN_SENTENCES else _all_sentences
+    identifiers = F.transform(bind(F.lower(text_of()), cut), lambda sentence: bind(_normalised(sentence), identify))
+    return with_fields(docs, bind(F.concat_ws(" ", F.array_remove(identifiers, "")), report))
 
 
-def _legal_sentences(lowered: Column) -> Column:
-    """Most texts hold no legal word at all, and are not even cut into sentences."""
+def _holds_any(text: Column, words: Sequence[str]) -> Column:
+    return reduce(operator.or_, (text.contains(word) for word in words))
 
-    def is_legal(text: Column) -> Column:
-        return reduce(operator.or_, (text.contains(word) for word in LEGAL_WORDS))
 
-    sentences = F.split(F.regexp_replace(lowered, _COMMENT_MARK, ""), _SENTENCE_BREAK)
-    return F.when(is_legal(lowered), F.filter(sentences, is_legal)).otherwise(F.array())
+def _all_sentences(lowered: Column) -> Column:
+    return F.split(F.regexp_replace(lowered, _COMMENT_MARK, ""), _SENTENCE_BREAK)
+
+
+def _cued_sentences(lowered: Column) -> Column:
+    """A text without any cue is not even cut into sentences."""
+    cued = F.filter(_all_sentences(lowered), lambda sentence: _holds_any(sentence, CUES))
+    return F.when(_holds_any(lowered, CUES), cued).otherwise(F.array())
 
 
 def _normalised(sentence: Column) -> Column:

@@ -1,6 +1,6 @@
 """Licences are read from sequences of known sentences. The copyright holders are made up for the test."""
 
-from shelfrank.llm.licence_rules import CATEGORIES, KNOWN_SENTENCES, LICENCE_RULES
+from shelfrank.llm.licence_rules import CATEGORIES, KNOWN_SENTENCES, LEGAL_WORDS, LICENCE_RULES
 from shelfrank.llm.licence_scan import scan_licences
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 
@@ -42,6 +42,14 @@ CASES = {
     "This is free and unencumbered software released into the public domain.": (["Unlicense"], "public_domain"),
     "© 2020 Example Works. All rights reserved.": (["All-Rights-Reserved"], "proprietary"),
     prose(1, 30_000) + "\nLicensed under CC BY 4.0.": (["CC-BY-4.0"], "permissive"),
+    "This file is subject to the terms of the MPL 2.0": (["MPL-2.0"], "copyleft"),
+    "This code is covered by the GPLv3": (["GPL-3.0-only"], "copyleft"),
+    "Provided under GPLv2": (["GPL-2.0-only"], "copyleft"),
+    "# Released\n# under MIT.": (["MIT"], "permissive"),
+    "This text is in the public\r\n  domain.": (["Public-Domain"], "public_domain"),
+    "Licensed under GPLv2. Needs Python 3 or later.": (["GPL-2.0-only"], "copyleft"),
+    "Released\nunder terms of our own.": ([], "unknown"),
+    "The path under the trees was covered by snow for 5+ days.": ([], "none"),
     "This is not licensed under the MIT License.": ([], "unknown"),
     "They studied at MIT and got a driving licence.": ([], "unknown"),
     prose(2): ([], "none"),
@@ -55,6 +63,27 @@ def test_each_text_gets_its_licences(spark):
     assert rows[0].sentence_ids == ["copyright", "rights_reserved", "bsd_permission", "bsd_source", "bsd_binary"]
 
 
+def test_the_cues_change_no_result(spark, monkeypatch):
+    grants = ["Provided under", "Modify it under", "Governed by", "Covered by", "Subject to the terms of"]
+    names = ["MIT", "ISC", "BSD-2-Clause", "new BSD", "Apache 2", "MPL 2", "CC0", "CC BY-ND 3.0", "AGPLv3", "LGPLv3+"]
+    clauses = [
+        "You may obtain a copy of the terms", "It is provided as is", "On an as is basis", "Without any warranty",
+        "In no event shall we be liable", "You may not use this file except in compliance with the License",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee",
+        "GPLv2+", "CC BY-SA", "© 2020", *LEGAL_WORDS, *(f"{grant} {name}" for grant in grants for name in names),
+    ]
+    docs = corpus(spark, [*CASES, *(text.replace(" ", gap) for text in clauses for gap in (" ", "\n * ", "\u00a0"))])
+    with_cues = by_id(scan_licences(docs))
+    monkeypatch.setattr("shelfrank.llm.licence_scan.CUES", ("",))
+    assert with_cues == by_id(scan_licences(docs))
+    assert {name for row in with_cues.values() for name in row.sentence_ids} == {*KNOWN_SENTENCES, "unknown"}
+
+
+def test_given_sentences_need_no_cue(spark):
+    (row,) = scan_licences(corpus(spark, ["Hello. Do as you like."]), {"mit_grant": "do as you like"}).collect()
+    assert (row.sentence_ids, row.licences) == (["mit_grant"], ["MIT"])
+
+
 def test_the_order_of_sentences_matters(spark):
     permission, notice = MIT.split("#\n")
     (row,) = scan_licences(corpus(spark, [notice + permission])).collect()
