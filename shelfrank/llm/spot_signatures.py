@@ -45,6 +45,7 @@ class SpotSigs:
         chain_length: the content words in a signature. A chain at the end of a text may be shorter.
         spot_distance: a chain takes every so-manieth content word.
         threshold: the Jaccard similarity from which two sets match.
+        long_stretch: the number of words without an anchor from which each of them starts a chain.
     """
 
     chain_length: int = 4
@@ -52,6 +53,7 @@ class SpotSigs:
     threshold: float = 0.8
     anchors: tuple[str, ...] = ANCHORS
     stop_words: tuple[str, ...] = STOP_WORDS
+    long_stretch: int = 50
 
     def __post_init__(self) -> None:
         if min(self.chain_length, self.spot_distance) < 1 or not 0 < self.threshold < 1:
@@ -60,13 +62,16 @@ class SpotSigs:
     def signatures(self, text: Column | str) -> Column:
         """The sorted set of a text's signatures, as 64-bit hashes.
 
-        Words are runs of letters and digits in lower case. If no anchor is followed by a content word, every word
-        starts a chain instead, so that only a text without words has the empty set.
+        Words are runs of letters and digits in lower case. In a stretch without an anchored chain, every word starts
+        one if the stretch is long or makes up most of the text. So an anchor in a footer does not hide the text above
+        it, and only a text without words has the empty set.
         """
 
         def of_words(words: Column) -> Column:
-            unanchored = F.transform(words, lambda word, index: self._chain(word, words, index + 1))
-            return bind(self._anchored(words), lambda found: F.when(F.size(found) > 0, found).otherwise(unanchored))
+            def all_chains(spots: Column) -> Column:
+                return F.concat(spots["chain"], self._unanchored(words, spots["place"]))
+
+            return bind(self._anchored(words), all_chains)
 
         words = F.regexp_extract_all(F.lower(text_of(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         return F.sort_array(F.array_distinct(bind(words, of_words)))
@@ -99,7 +104,19 @@ class SpotSigs:
         steps = range(self.spot_distance - 1, self.chain_length * self.spot_distance, self.spot_distance)
         return F.xxhash64(anchor, *(F.get(words, start + step) for step in steps))
 
+    def _unanchored(self, words: Column, anchor_places: Column) -> Column:
+        def between(before: Column, after: Column) -> Column:
+            length, places = after - before - 1, F.sequence(before + 1, after - 1)
+            chains = F.transform(places, lambda place: self._chain(words[place], words, place + 1))
+            is_long = (length >= max(self.long_stretch, 1)) | (2 * length > F.size(words))
+            return F.when(is_long, chains).otherwise(F.array())
+
+        ends = F.array_prepend(anchor_places, -1), F.array_append(anchor_places, F.size(words))
+        return F.flatten(F.zip_with(*ends, between))
+
     def _anchored(self, words: Column) -> Column:
+        """The ``place`` and ``chain`` of each anchor that a content word follows."""
+
         def is_common(word: Column) -> Column:
             return word.isin(*self.anchors, *self.stop_words)
 
@@ -107,7 +124,8 @@ class SpotSigs:
             # Before the n-th common word stand n common words, so the rest of its place counts content words.
             def chain_at(place: Column, n: Column) -> Column:
                 starts_chain = words[place].isin(*self.anchors) & (place - n < F.size(content))
-                return F.when(starts_chain, self._chain(words[place], content, place - n))
+                chain = self._chain(words[place], content, place - n)
+                return F.when(starts_chain, F.struct(place.alias("place"), chain.alias("chain")))
 
             places = F.array_compact(F.transform(words, lambda word, place: F.when(is_common(word), place)))
             return F.array_compact(F.transform(places, chain_at))

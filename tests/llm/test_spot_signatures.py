@@ -1,5 +1,7 @@
 """Signatures and the pruned search against sets of word tuples."""
 
+from itertools import pairwise
+
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -9,11 +11,19 @@ from shelfrank.llm.spot_signatures import SpotSigs, find_matches, fingerprint_do
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, prose
 from tests.support import rows_of, table
 
+FOOTER = "This page is part of the archive."
+
+
+def listing(name, n_words):
+    return " ".join(f"{name}{n}" for n in range(n_words))
+
+
 TEXTS = [
     *(f"{prose(seed, 400)[:end]} {prose(9, n)}" for seed in range(3) for end in (2400, 1900) for n in (1, 40, 150)),
     "the cat is on the mat",
     "menu | home | The CAT, is of on the mat!",
     "of the",
+    *(f"{prose(3)} the {listing('item', n_words)} the end" for n_words in (49, 50)),
     *ODD_TEXTS,
 ]
 
@@ -25,8 +35,20 @@ def plain_signatures(text, method):
         return (anchor, *later[method.spot_distance - 1 :: method.spot_distance][: method.chain_length])
 
     content_after = [[word for word in words[place:] if word not in common] for place in range(len(words))]
-    anchored = {chain(word, later) for word, later in zip(words, content_after) if word in method.anchors and later}
-    return anchored or {chain(word, words[place + 1 :]) for place, word in enumerate(words)}
+    spots = [place for place, word in enumerate(words) if word in method.anchors and content_after[place]]
+    stretches = [range(before + 1, after) for before, after in pairwise([-1, *spots, len(words)])]
+    long = [stretch for stretch in stretches if len(stretch) >= method.long_stretch or len(stretch) > len(words) / 2]
+    anchored = {chain(words[place], content_after[place]) for place in spots}
+    return anchored | {chain(words[place], words[place + 1 :]) for stretch in long for place in stretch}
+
+
+@pytest.mark.parametrize("n_words", [45, 200])
+def test_a_footer_does_not_hide_a_text_without_anchors(spark, n_words):
+    texts = [listing("item", n_words), *(f"{listing(name, n_words)}\n{FOOTER}" for name in ("item", "other"))]
+    rows = by_id(fingerprint_documents(corpus(spark, texts)))
+    bare, with_footer, unrelated = (set(rows[place].signatures) for place in range(3))
+    assert len(bare & with_footer) == n_words - SpotSigs().chain_length
+    assert len(with_footer & unrelated) / len(with_footer | unrelated) < 0.1
 
 
 @pytest.mark.parametrize("method", [SpotSigs(), SpotSigs(chain_length=2, spot_distance=2)])
