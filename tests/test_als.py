@@ -1,13 +1,15 @@
 """Fitted models satisfy the equations of ALS, and their lists follow from their saved vectors."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from shelfrank.models.als import AlsSettings, fit_als
+from shelfrank.models.als import AlsSettings, AlsTrainer, fit_als
 from shelfrank.models.factors import FactorModel
 from shelfrank.models.id_codes import ComputedCodes, id_codes
+from shelfrank.models.user_blocks import UserBlocks
 from shelfrank.plans import recommending, shared_sql, training
 from tests import brute_force
 from tests.support import CLUSTER_LIMITS, rows_of, run_sql, settings, table
@@ -78,6 +80,43 @@ def test_checkpoints_do_not_change_a_fit(spark, monkeypatch):
     assert rows_of(fit_als(ratings).vectors()) == without
 
 
+def long_tailed_ratings(spark):
+    """A bulk account, books with one to hundreds of ratings, and some pairs twice."""
+    user, book = "if(id % 9 = 0, 0, pmod(hash(id), 400))", "int(600 / (pmod(hash(id, 1), 600) + 1)) + id div 2900 * id"
+    return spark.range(3000).selectExpr(f"bigint({user}) AS user_id", f"{book} AS book_id", "id % 5 + 1 AS rating")
+
+
+@pytest.mark.parametrize("alpha", [None, 10.0], ids=["explicit", "implicit"])
+def test_a_large_fit_gives_the_vectors_of_mllib(spark, monkeypatch, alpha):
+    trainer, chosen = AlsTrainer(long_tailed_ratings(spark)), AlsSettings(8, 0.1, 3, alpha, user_blocks=2)
+    by_mllib = rows_of(trainer.fit(chosen).vectors())
+    for name, value in {"_SMALL_FIT": 0, "_LARGE_FIT": 1, "_BLOCK_RATINGS": 1000}.items():
+        monkeypatch.setattr(f"shelfrank.models.als.{name}", value)
+    monkeypatch.setattr("shelfrank.models.histories._CELLS_PER_STEP", 500)
+    in_blocks = rows_of(trainer.fit(chosen).vectors())
+    assert [row[:2] for row in in_blocks] == [row[:2] for row in by_mllib]
+    np.testing.assert_allclose([row[2] for row in in_blocks], [row[2] for row in by_mllib], atol=2e-5)
+
+
+def test_large_fits_share_one_partitioning_and_repeat_exactly(spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.models.als._SMALL_FIT", 0)
+    monkeypatch.setattr("shelfrank.models.als.UserBlocks", partitioning := Mock(wraps=UserBlocks))
+    trainer = AlsTrainer(table(spark, RATINGS, [(1, 7, 5.0), (1, 8, 1.0), (2, 7, 4.0)]))
+    first, other, again = (rows_of(trainer.fit(AlsSettings(3, reg, 1)).vectors()) for reg in (0.1, 0.5, 0.1))
+    assert len(first) == 4 and first == again != other
+    assert partitioning.call_count == 1
+
+
+def test_a_longer_fit_goes_on_from_a_shorter_one_to_the_same_vectors(spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.models.als._SMALL_FIT", 0)
+    iterations, fit = [], UserBlocks.fit
+    monkeypatch.setattr(UserBlocks, "fit", lambda *given: iterations.append(given[2]) or fit(*given))
+    trainer = AlsTrainer(long_tailed_ratings(spark))
+    unbroken, _, continued = (trainer.fit(AlsSettings(max_iter=n)) for n in (2, 1, 2))
+    assert iterations == [2, 1, 1]
+    assert rows_of(continued.vectors()) == rows_of(unbroken.vectors())
+
+
 def test_large_ids_with_a_common_stride_get_evenly_spread_codes(spark):
     ids = [-(2**62) + 1024 * step for step in range(800)]
     ratings = table(spark, RATINGS, [(key, 0, 1.0) for key in ids])
