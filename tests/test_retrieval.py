@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.limits import SETTING_PREFIX
+from shelfrank.models import book_shard
 from shelfrank.models.arrays import from_matrix
 from shelfrank.models.book_shard import BookShard
 from shelfrank.models.factors import FactorModel
@@ -55,6 +56,16 @@ def test_skipping_short_vectors_misses_no_book_and_no_tie(k, depth):
     assert sorted(found) == brute_force.lists(dict(enumerate(users)), dict(zip(ids, books)), pairs, k, depth)
 
 
+def test_only_scores_that_could_make_a_list_are_ranked(monkeypatch):
+    dice, n_ranked, keys = np.random.default_rng(2), [], book_shard._keys
+    monkeypatch.setattr(book_shard, "_keys", lambda scores, at: n_ranked.append(scores.size) or keys(scores, at))
+    users, books = from_matrix(dice.normal(size=(64, 20))), from_matrix(dice.normal(size=(40_000, 20)))
+    seen = pa.nulls(64, pa.list_(pa.int64()))
+    shard = BookShard(pa.table({"book_id": np.arange(40_000), "features": books}), 20)
+    shard.lists(pa.record_batch({"user_id": np.arange(64), "features": users, "seen": seen}), 100, 500)
+    assert sum(n_ranked) < 0.1 * 64 * 40_000
+
+
 @pytest.mark.parametrize(("k", "depth"), [(10, 12), (100, None)])
 def test_lists_are_exact_for_whole_and_sharded_catalogues(spark, odd_dir, k, depth, any_limits):
     model, seen = FactorModel.load(spark, odd_dir), read_table(spark, odd_dir, "test_observed")
