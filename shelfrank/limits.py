@@ -22,6 +22,7 @@ class Limits:
         concurrent_actions: how many independent steps, such as the trials of a search, run at a time.
         upserts_per_snapshot: how many upserts a bucket of a stored table collects before it is rewritten.
         table_buckets: the hash buckets of a new stored table. One per few gigabytes keeps lookups cheap.
+        rows_per_task: the rows that one task of a large grouping or sort takes; more rows make more tasks.
     """
 
     broadcast_bytes: int = 64 * 2**20
@@ -29,6 +30,7 @@ class Limits:
     concurrent_actions: int = 5
     upserts_per_snapshot: int = 100
     table_buckets: int = 16
+    rows_per_task: int = 1_000_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -13,12 +13,14 @@ from shelfrank.operators.cleaning import distinct_pairs
 from shelfrank.operators.graph import degrees
 from shelfrank.operators.reshape import by_kind, labelled_union
 from shelfrank.operators.signals import pair_feedback
+from shelfrank.operators.spreading import spread_pairs
 
 
 def dataset_stats(interactions: DataFrame) -> DataFrame:
     """One row with the numbers of rows, users, books and pairs, and the density of the user-book matrix."""
     counts = (
-        interactions.groupBy(*PAIR)
+        spread_pairs(interactions)
+        .groupBy(*PAIR)
         .count()
         .agg(
             total("count").alias("n_rows"),
@@ -34,7 +36,7 @@ def dataset_stats(interactions: DataFrame) -> DataFrame:
 def signal_coverage(interactions: DataFrame) -> DataFrame:
     """Pairs, users and books for each combination of read, rated and reviewed that occurs."""
     combinations = (
-        pair_feedback(interactions)
+        pair_feedback(spread_pairs(interactions))
         .groupBy("was_read", F.col("rating").isNotNull().alias("was_rated"), "was_reviewed")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -51,7 +53,7 @@ def signal_coverage(interactions: DataFrame) -> DataFrame:
 def activity_histograms(interactions: DataFrame) -> DataFrame:
     """Users and books per power-of-two band of their degree, with the share of pairs from each band up."""
     bands = (
-        degrees(distinct_pairs(interactions))
+        degrees(distinct_pairs(spread_pairs(interactions)))
         .groupBy("kind", power_of_two_band("degree").alias("degree_from"))
         .agg(F.count("*").alias("n_ids"), F.sum("degree").alias("n_pairs"))
     )
@@ -64,7 +66,7 @@ def book_rating_stats(interactions: DataFrame) -> DataFrame:
     """Each book's users, reads, reviews and ratings, counting every user once."""
     n_liked = F.count_if(F.col("rating") >= LIKED_RATING)
     return (
-        pair_feedback(interactions)
+        pair_feedback(spread_pairs(interactions))
         .groupBy("book_id")
         .agg(
             F.count("*").alias("n_users"),

@@ -8,6 +8,7 @@ from shelfrank.functions.feedback import PAIR
 from shelfrank.operators import cleaning, graph, id_index, signals
 from shelfrank.operators.sampling import Cohort, Sampling, sample_rows
 from shelfrank.operators.splitting import MIN_READS
+from shelfrank.operators.spreading import spread_pairs
 from shelfrank.sources.tables import Tables, read_table
 
 
@@ -16,12 +17,12 @@ def clean_ratings(spark: SparkSession, data: Tables) -> DataFrame:
 
     ``is_read`` is the largest flag among the pair's validly rated rows. A pair without one is dropped.
     """
-    return cleaning.clean_ratings(read_table(spark, data, "interactions"))
+    return cleaning.clean_ratings(_by_pair(spark, data))
 
 
 def implicit_signal(spark: SparkSession, data: Tables) -> DataFrame:
     """Give each pair a point for being read and a point for being reviewed, as the implicit model's input."""
-    return signals.pair_strengths(read_table(spark, data, "interactions"), signals.IMPLICIT).drop("rating")
+    return signals.pair_strengths(_by_pair(spark, data), signals.IMPLICIT).drop("rating")
 
 
 def combined_signal(
@@ -37,7 +38,7 @@ def combined_signal(
     The three terms may come from different rows of a pair. Pairs with none of them are dropped.
     """
     weights = signals.SignalWeights(read_weight, review_weight, rating_weight)
-    return signals.pair_strengths(read_table(spark, data, "interactions"), weights).select(*PAIR, "strength")
+    return signals.pair_strengths(_by_pair(spark, data), weights).select(*PAIR, "strength")
 
 
 def compact_id_index(spark: SparkSession, data: Tables) -> DataFrame:
@@ -53,7 +54,7 @@ def dense_core(spark: SparkSession, data: Tables, *, min_reads: int = MIN_READS)
 
     That leaves a training set without barely known users or books. Each pair carries both its degrees.
     """
-    return graph.dense_core(cleaning.read_pairs(read_table(spark, data, "interactions")), min_reads)
+    return graph.dense_core(cleaning.read_pairs(_by_pair(spark, data)), min_reads)
 
 
 def sample_training_rows(
@@ -73,3 +74,7 @@ def sample_user_cohort(
     rated = cleaning.rated_rows(read_table(spark, data, "interactions"))
     histories = Cohort.draw(rated, size, seed).restrict(rated)
     return cleaning.with_float_rating(cleaning.highest_ratings(histories))
+
+
+def _by_pair(spark: SparkSession, data: Tables) -> DataFrame:
+    return spread_pairs(read_table(spark, data, "interactions"))
