@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.feedback import PAIR, has_ids, is_rated, is_read, is_relevant
 from shelfrank.functions.reporting import total
+from shelfrank.operators.spreading import spread_pairs
 
 
 def distinct_pairs(interactions: DataFrame) -> DataFrame:
@@ -59,14 +60,10 @@ def cleaning_funnel(interactions: DataFrame) -> DataFrame:
         .when(F.col("rating").isNull() | (F.col("rating") == 0), "unrated")
         .when(~is_rated(), "invalid_rating")
     )
-    # Faulty rows lose their keys, so they shrink to three counts per task before the shuffle.
-    keys = [F.when(F.col("fault").isNull(), F.col(name)).alias(name) for name in (*PAIR, "rating")]
-    per_rating = (
-        interactions.withColumn("fault", fault)
-        .groupBy("fault", *keys)
-        .agg(F.count("*").alias("n"), F.count_if(is_read()).alias("reads"))
-    )
-    per_pair = per_rating.groupBy("fault", *PAIR).agg(
+    counts = F.count("*").alias("n"), F.count_if(is_read()).alias("reads")
+    per_fault = interactions.groupBy(fault.alias("fault")).agg(*counts)
+    per_rating = spread_pairs(rated_rows(interactions)).groupBy(*PAIR, "rating").agg(*counts)
+    per_pair = per_rating.groupBy(*PAIR).agg(
         F.sum("n").alias("n"),
         F.sum("reads").alias("reads"),
         F.max_by("n", "rating").alias("top_n"),
@@ -88,4 +85,5 @@ def cleaning_funnel(interactions: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("outcome"), total(rows).alias("n_rows"), total(read).alias("n_read_rows"))
         for name, (rows, read) in outcomes.items()
     ]
-    return per_pair.agg(F.array(*report).alias("report")).select(F.inline("report"))
+    counted = per_pair.unionByName(per_fault, allowMissingColumns=True)
+    return counted.agg(F.array(*report).alias("report")).select(F.inline("report"))
