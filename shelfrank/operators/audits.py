@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import PAIR, has_ids, is_read, is_reviewed, valid_rating
 from shelfrank.functions.reporting import total
 from shelfrank.operators.cleaning import distinct_pairs
-from shelfrank.operators.ranking import LIST_LENGTH, best_per_user, usable_scores
+from shelfrank.operators.ranking import LIST_LENGTH, best_per_user, count_entries, usable_scores
 from shelfrank.operators.reshape import KINDS, by_kind, count_each, labelled_union, of_kind, with_placeholders
 from shelfrank.operators.skew import join_both_ends
 from shelfrank.operators.splitting import TRAINING_TABLES
+from shelfrank.operators.spreading import spread
 from shelfrank.runtime import checkpointed
 
 DEPTHS = (100, 200, 500)
@@ -123,12 +124,14 @@ def depth_sweep(
 
     A shallower list is the start of the deepest one, so the candidates are ranked once for all depths.
     """
+    n_entries = count_entries(candidates)
     scores = (
-        usable_scores(candidates)
+        usable_scores(candidates, n_entries)
         .join(_flagged(distinct_pairs(seen), "is_seen"), PAIR, "left")
         .join(_flagged(relevant, "is_hit"), PAIR, "left")
     )
-    deepest = best_per_user(best_per_user(scores, max(depths), "position").where("is_seen IS NULL"), k)
+    retrieved = best_per_user(spread(scores, n_entries, "user_id"), max(depths), "position")
+    deepest = best_per_user(retrieved.where("is_seen IS NULL"), k)
     listed = deepest.withColumn("depth", F.explode(F.lit(list(depths)))).where("position <= depth")
     per_list = listed.groupBy("user_id", "depth").agg(F.count("*").alias("n"), F.count("is_hit").alias("hits"))
     per_depth = with_placeholders(per_list, "depth", depths).groupBy("depth")

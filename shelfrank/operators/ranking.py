@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.feedback import PAIR
 from shelfrank.operators.cleaning import distinct_pairs
 from shelfrank.operators.skew import broadcast_if_small, first_per_group
+from shelfrank.operators.spreading import spread
 from shelfrank.runtime import checkpointed
 
 # The length of a final list, the candidates retrieved before seen books are removed, and a report's users.
@@ -48,13 +49,21 @@ def in_rank_order(value: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank_order", value.alias("value"))))["value"]
 
 
-def usable_scores(nested: DataFrame) -> DataFrame:
-    """The entries of outside candidate lists that have a book and a score, each book at its highest."""
-    score = F.col("predicted_rating")
-    # The lists are spread while each is still one row; grouping their entries then needs no shuffle.
+def count_entries(nested: DataFrame) -> int:
+    """The entries of all nested lists together."""
+    return nested.agg(F.sum(F.array_size("recommendations.book_id"))).first()[0] or 0
+
+
+def usable_scores(nested: DataFrame, n_entries: int | None = None) -> DataFrame:
+    """The entries of outside candidate lists that have a book and a score, each book at its highest.
+
+    ``n_entries`` saves :func:`count_entries`.
+    """
+    score, n_entries = F.col("predicted_rating"), count_entries(nested) if n_entries is None else n_entries
+    # The lists are dealt out while each is still one row; grouping a few entries then needs no shuffle.
     entries = flatten(nested.repartition("user_id"))
     usable = entries.where(F.col("book_id").isNotNull() & score.isNotNull() & ~F.isnan(score))
-    return usable.groupBy(*PAIR).agg(F.max(score).alias("predicted_rating"))
+    return spread(usable, n_entries, *PAIR).groupBy(*PAIR).agg(F.max(score).alias("predicted_rating"))
 
 
 def best_per_user(scores: DataFrame, k: int, place: str = "rank_order") -> DataFrame:

@@ -31,6 +31,11 @@ def test_tasks_grow_with_the_rows_unless_one_pair_would_flood_a_task(spark):
         assert spread_pairs(flooded) is flooded
 
 
+def test_candidates_are_ranked_in_sized_tasks(spark, odd_dir):
+    with settings(spark, {ROWS_PER_TASK: 200}):
+        assert_spread_and_right(candidate_depth_sweep(spark, odd_dir), ["user_id"], CANDIDATE_DEPTH_SWEEP, odd_dir)
+
+
 def test_the_funnel_groups_pairs_in_sized_tasks(spark, odd_dir):
     with settings(spark, {ROWS_PER_TASK: 200}):
         assert_spread_and_right(cleaning_funnel(spark, odd_dir), ["user_id", "book_id"], CLEANING_FUNNEL, odd_dir)
