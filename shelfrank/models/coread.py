@@ -11,15 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.draws import bucket_of
-from shelfrank.functions.feedback import PAIR
-from shelfrank.models.arrays import list_lengths, list_values
+from shelfrank.functions.feedback import PAIR, is_read
+from shelfrank.models.arrays import list_lengths, list_values, to_lists
 from shelfrank.operators.cleaning import distinct_pairs, read_pairs
 from shelfrank.operators.ranking import LIST_LENGTH
-from shelfrank.operators.skew import NARROW_ROW_BYTES, first_per_group, hot_keys, lookup_join, with_slice_count
+from shelfrank.operators.skew import first_per_group, hot_keys, lookup_join, salted_join, with_slice_count
+from shelfrank.operators.spreading import spread, spread_pairs
 from shelfrank.runtime import checkpointed, stored
 
 MIN_COMMON_READERS = 5
@@ -28,8 +30,11 @@ NEIGHBOURS = 100
 # A task's matrix has the square of this many cells.
 BOOKS_PER_BLOCK = 2048
 _PAIRS_PER_STEP = 2**21
+# This many books in an array take about the room of one narrow row.
+_BOOKS_PER_ROW = 4
 # Values that agree to this many decimals tie, so that the order of a sum decides no rank.
 _DECIMALS = 9
+_MATRIX_ROWS = "tile bigint, n_slices int, a bigint, b array<bigint>, n_common array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -44,16 +49,18 @@ class CoReadModel:
         cls, interactions: DataFrame, n_neighbours: int = NEIGHBOURS, min_common: int = MIN_COMMON_READERS
     ) -> CoReadModel:
         """Find each book's nearest by the cosine of their reader sets, given ``min_common`` common readers."""
-        pairs = stored(read_pairs(interactions))
+        pairs = stored(read_pairs(spread_pairs(interactions)))
         readers = checkpointed(pairs.groupBy("book_id").count().where(F.col("count") >= min_common))
         n_books = readers.count()
         by_popularity = readers.repartitionByRange(n_books // BOOKS_PER_BLOCK + 1, F.desc("count"), "book_id")
         blocks = checkpointed(by_popularity.select("book_id", F.spark_partition_id().alias("block")))
         counted = common_readers(lookup_join(pairs, blocks, "book_id", n_books), min_common)
 
-        linked = stored(counted).selectExpr("stack(2, a, b, b, a) AS (book_id, neighbour_id)", "n_common")
+        # Links are cut to the nearest in the tasks that count them. A stored copy would be read in far larger tasks.
+        linked = counted.selectExpr("stack(2, a, b, b, a) AS (book_id, neighbour_id)", "n_common")
         for key in ("book_id", "neighbour_id"):
-            linked = lookup_join(linked, readers.toDF(key, f"{key}_readers"), key, n_books)
+            reads = pairs.select(F.col("book_id").alias(key))
+            linked = lookup_join(linked, readers.toDF(key, f"{key}_readers"), key, n_books, sized_by=reads)
         similarity = F.col("n_common") / F.sqrt(F.col("book_id_readers").cast("double") * F.col("neighbour_id_readers"))
         scored = linked.select("book_id", "neighbour_id", similarity.alias("similarity"))
         order = [_best_first("similarity"), "neighbour_id"]
@@ -62,11 +69,19 @@ class CoReadModel:
     def recommend(self, observed: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Flat lists of the books that a user lacks in ``observed``, by summed similarity to those they read there."""
         near = F.collect_list(F.struct("neighbour_id", "similarity")).alias("near")
-        nested, row_bytes = stored(self.neighbours.groupBy("book_id").agg(near)), NARROW_ROW_BYTES * self.n_neighbours
-        votes = lookup_join(read_pairs(observed), nested, "book_id", nested.count(), "inner", row_bytes, observed)
-        terms = votes.select("user_id", F.inline("near").alias("book_id", "similarity"))
-        scores = terms.groupBy(*PAIR).agg(F.sum("similarity").alias("predicted_rating"))
-        unseen = scores.join(distinct_pairs(observed), PAIR, "left_anti")
+        nested = stored(self.neighbours.groupBy("book_id").agg(near))
+        n_terms = observed.where(is_read()).count() * self.n_neighbours
+        votes = salted_join(read_pairs(observed), nested, "book_id", sized_by=observed, work_rows=n_terms)
+        listable = stored(nested.select(F.explode("near.neighbour_id").alias("book_id")).distinct())
+        seen = lookup_join(distinct_pairs(observed), listable, "book_id", listable.count(), sized_by=observed)
+        # A seen book is a term without a similarity, so that one grouping both adds up and rules out.
+        veto = F.struct(F.col("book_id").alias("neighbour_id"), F.lit(None).cast("double").alias("similarity"))
+        ballots = votes.select("user_id", "near").union(seen.select("user_id", F.array(veto)))
+        by_user = spread(ballots, n_terms, "user_id")
+        terms = by_user.select("user_id", F.inline("near").alias("book_id", "similarity"))
+        is_seen = F.bool_or(F.col("similarity").isNull()).alias("is_seen")
+        scores = terms.groupBy(*PAIR).agg(F.sum("similarity").alias("predicted_rating"), is_seen)
+        unseen = scores.where(~F.col("is_seen")).drop("is_seen")
         return first_per_group(unseen, k, ["user_id"], [_best_first("predicted_rating"), "book_id"])
 
 
@@ -76,8 +91,14 @@ def common_readers(pairs: DataFrame, min_common: int) -> DataFrame:
     Each pair names its book's ``block``. A tile of two blocks with many users, as that of the best-sellers, is counted
     in slices that are then added up.
     """
-    shelves = stored(pairs.groupBy("user_id", "block").agg(F.collect_list("book_id").alias("books")))
-    left, right = (shelves.toDF("user_id", f"{side}_block", side) for side in ("left", "right"))
+    by_shelf = spread(pairs, pairs.count(), "user_id", "block").groupBy("user_id", "block")
+    shelves = stored(by_shelf.agg(F.collect_list("book_id").alias("books")))
+    room = F.sum(1 + F.size("books") / _BOOKS_PER_ROW)
+    # Each of a user's shelves meets itself and all the others.
+    per_user = shelves.groupBy("user_id").agg(room.alias("shelves"), (room * (F.count("*") + 1)).alias("tiles"))
+    shelf_rows, tile_rows = (int(n or 0) for n in per_user.agg(F.sum("shelves"), F.sum("tiles")).first())
+    by_user = spread(shelves, shelf_rows, "user_id")
+    left, right = (by_user.toDF("user_id", f"{side}_block", side).hint("merge") for side in ("left", "right"))
     tile = (F.shiftleft(F.col("left_block").cast("long"), 32) + F.col("right_block")).alias("tile")
     tiled = left.join(right, "user_id").where("left_block <= right_block").select(tile, "*")
     sliced = with_slice_count(tiled, hot_keys(tiled, "tile"), "tile")
@@ -88,16 +109,34 @@ def common_readers(pairs: DataFrame, min_common: int) -> DataFrame:
         is_wanted = counts >= (min_common if rows["n_slices"][0].as_py() == 1 else 1)
         if rows["left_block"][0] == rows["right_block"][0]:
             is_wanted &= a[:, None] < b
-        row, column = np.nonzero(is_wanted)
-        return pa.table({"a": a[row], "b": b[column], "n_common": counts[row, column]})
+        (row, column), lengths = np.nonzero(is_wanted), is_wanted.sum(axis=1)
+        partners = {"b": to_lists(b[column], lengths), "n_common": to_lists(counts[row, column], lengths)}
+        of_tile = {name: pa.repeat(rows[name][0], len(a)) for name in ("tile", "n_slices")}
+        return pa.table({**of_tile, "a": a, **partners}).filter(lengths > 0)
 
-    per_slice = sliced.groupBy("tile", "slice").applyInArrow(count_tile, "a bigint, b bigint, n_common bigint")
-    return per_slice.groupBy("a", "b").agg(F.sum("n_common").alias("n_common")).where(F.col("n_common") >= min_common)
+    def add_up(rows: pa.Table) -> pa.Table:
+        (a, a_codes), (b, b_codes) = np.unique(np.asarray(rows["a"]), return_inverse=True), _coded(rows["b"])
+        cells = np.repeat(a_codes * len(b), list_lengths(rows["b"])) + b_codes
+        counts = np.bincount(cells, list_values(rows["n_common"])).astype(np.int64)
+        found = np.flatnonzero((counts >= min_common) & (np.bincount(cells) > 0))
+        return pa.table({"a": a[found // len(b)], "b": b[found % len(b)], "n_common": counts[found]})
+
+    slices = spread(sliced.drop("user_id"), tile_rows, "tile", "slice").groupBy("tile", "slice")
+    counted = slices.applyInArrow(count_tile, _MATRIX_ROWS)
+    # A tile is added up in as many bands of rows as it has slices, so a band holds about one matrix.
+    bands = spread(counted.withColumn("band", bucket_of(F.col("n_slices"), "a")), tile_rows, "tile", "band")
+    return bands.groupBy("tile", "band").applyInArrow(add_up, "a bigint, b bigint, n_common bigint")
+
+
+def _coded(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct books of a list column, and the place of each of its values among them."""
+    coded = pc.list_flatten(lists).combine_chunks().dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
 
 
 def _count_pairs(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct books of two list columns, and for each two of them the number of rows that hold both."""
-    (a, a_codes), (b, b_codes) = (np.unique(list_values(side), return_inverse=True) for side in (left, right))
+    (a, a_codes), (b, b_codes) = _coded(left), _coded(right)
     lengths = list_lengths(right)
     # For each book on the left: where its partners on the right start, and how many they are.
     starts, n_partners = (np.repeat(values, list_lengths(left)) for values in (np.cumsum(lengths) - lengths, lengths))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.draws import bucket_of, every_bucket
 from shelfrank.limits import Limits
 from shelfrank.operators.reshape import KINDS
+from shelfrank.operators.spreading import spread
 
 # The size that a row of a few numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 64
@@ -33,18 +34,25 @@ def with_slice_count(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", sized_by: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+    work_rows: int = 0,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size with one row per key, spreading hot keys over many tasks.
 
     ``how`` is an inner or a left join of any kind. Hot keys are found in ``sized_by`` if that is cheaper to
-    read than ``rows``; it affects only the balance.
+    read than ``rows``; it affects only the balance. If the lookup is wide, ``work_rows`` sizes the tasks: it is the
+    number of narrow rows that the result amounts to.
     """
     hot, n_slices = hot_keys(rows if sized_by is None else sized_by, key), F.col("n_slices")
     # The partition number parts exact copies of a row. Unlike a random salt it survives a task retry.
     salt = F.when(n_slices > 1, bucket_of(n_slices, F.spark_partition_id(), *rows.columns)).otherwise(0)
     salted = with_slice_count(rows, hot, key).withColumn("salt", salt).drop("n_slices")
     repeated = with_slice_count(lookup, hot, key).withColumn("salt", every_bucket(n_slices)).drop("n_slices")
+    salted = spread(salted, work_rows, key, "salt")
     return salted.join(repeated, [key, "salt"], how).drop("salt")
 
 

@@ -31,6 +31,13 @@ def test_tasks_grow_with_the_rows_unless_one_pair_would_flood_a_task(spark):
         assert spread_pairs(flooded) is flooded
 
 
+def test_coread_scores_are_added_up_in_sized_tasks(spark, small_dir):
+    splits = read_splits(spark, small_dir)
+    with settings(spark, {ROWS_PER_TASK: 1000, f"{SETTING_PREFIX}rows_per_slice": 20}):
+        lists = CoReadModel.fit(training_rows(splits, "test")).recommend(splits["test_observed"])
+        assert_spread_and_right(lists, ["user_id"], COREAD_RECOMMENDATIONS, small_dir)
+
+
 def test_candidates_are_ranked_in_sized_tasks(spark, odd_dir):
     with settings(spark, {ROWS_PER_TASK: 200}):
         assert_spread_and_right(candidate_depth_sweep(spark, odd_dir), ["user_id"], CANDIDATE_DEPTH_SWEEP, odd_dir)
