@@ -1,7 +1,7 @@
 """Exact top-k retrieval by dot product or by cosine.
 
 User-book pairs never exist as rows. Vectors meet in matrix products inside tasks, and only each user's best
-books come out. A catalogue within the broadcast limit goes to every task, and nothing is shuffled after scoring.
+books come out. A small catalogue goes to every task, and nothing is shuffled after scoring.
 
 A larger one is cut into shards by vector length. All users meet the longest books first. No score exceeds the product
 of the two lengths, so a user goes on only to the shards that could still reach the last book of their list.
@@ -23,8 +23,10 @@ from shelfrank.functions.vectors import dot, vector_row_bytes
 from shelfrank.limits import Limits
 from shelfrank.models.book_shard import BookShard
 from shelfrank.models.tiles import in_tiles, shard_count, task_count, with_seen
+from shelfrank.operators.cleaning import distinct_users
 from shelfrank.operators.ranking import flatten
-from shelfrank.operators.skew import lookup_join
+from shelfrank.operators.sampling import Cohort
+from shelfrank.operators.skew import lookup_join, salted_join
 from shelfrank.runtime import stored
 from shelfrank.schemas import NESTED_LISTS
 
@@ -34,6 +36,8 @@ _SHARD_LISTS = f"{NESTED_LISTS}, passed_over array<struct<book_id: bigint, ratin
 
 # The most list entries that one task holds.
 _MAX_TASK_ENTRIES = 10**7
+# The most books that pass through the driver for one model. A search pays this again for every trial.
+_MAX_BROADCAST_BOOKS = 2**16
 # Makes a bound on scores safe against the rounding of lengths.
 _ROUNDING_MARGIN = 1 + 1e-9
 
@@ -65,7 +69,8 @@ class Retrieval:
         return self._from_shards(k, seen, depth)
 
     def _fits_broadcast(self, n_books: int) -> bool:
-        return Limits.of(self.users.sparkSession).can_broadcast(n_books, vector_row_bytes(self.rank))
+        limits = Limits.of(self.users.sparkSession)
+        return n_books <= _MAX_BROADCAST_BOOKS and limits.can_broadcast(n_books, vector_row_bytes(self.rank))
 
     def _by_broadcast(
         self, books: DataFrame, n_books: int, k: int, seen: DataFrame | None, depth: int | None
@@ -86,8 +91,11 @@ class Retrieval:
         spark, rank, by_cosine = self.users.sparkSession, self.rank, self.by_cosine
         length = F.lit(1.0) if by_cosine else F.sqrt(dot("features", "features", rank))
         books = self.books.select("book_id", "features", length.alias("length"))
-        books = books.repartitionByRange(shard_count(spark, self.n_books, rank), F.desc("length"), "book_id")
-        books = stored(books.withColumn("shard", F.spark_partition_id()))
+        by_length = [F.desc("length"), "book_id"]
+        books = books.repartitionByRange(shard_count(spark, self.n_books, rank), *by_length)
+        # The first rows of the first range form a shard of their own.
+        home = F.when(F.monotonically_increasing_id() < _MAX_BROADCAST_BOOKS, -1).otherwise(F.spark_partition_id())
+        books = stored(books.sortWithinPartitions(*by_length).withColumn("shard", home))
         shards, sizes, longest = zip(*sorted(books.groupBy("shard").agg(F.count("*"), F.max("length")).collect()))
 
         def score(block_users: pa.Table, shard_books: pa.Table) -> pa.Table:
@@ -98,8 +106,11 @@ class Retrieval:
                 shard: max(task_count(spark, n * max(sizes)), ceil(n * (depth or k) / _MAX_TASK_ENTRIES))
                 for shard, n in n_visitors.items()
             }
-            homes = books.select("book_id", "shard")
-            seen_in_shard = None if seen is None else lookup_join(seen.select(*PAIR), homes, "book_id", self.n_books)
+            seen_in_shard = None
+            if seen is not None:
+                visiting = Cohort(distinct_users(users), min(self.n_users, sum(n_visitors.values())))
+                homes = books.select("book_id", "shard")
+                seen_in_shard = salted_join(visiting.restrict(seen.select(*PAIR)), homes, "book_id")
             return in_tiles(with_seen(users, seen_in_shard, ["user_id", "shard"]), books, n_blocks, score, _SHARD_LISTS)
 
         if self._fits_broadcast(sizes[0]):

@@ -64,4 +64,4 @@ def with_seen(users: DataFrame, seen: DataFrame | None, per: list[str]) -> DataF
     """Add the array ``seen``. Given pairs of one shard's books, it is no longer than what a task holds anyway."""
     if seen is None:
         return users.withColumn("seen", F.lit(None).cast("array<bigint>"))
-    return users.join(seen.groupBy(*per).agg(F.collect_set("book_id").alias("seen")), per, "left")
+    return users.join(seen.groupBy(*per).agg(F.collect_set("book_id").alias("seen")).hint("merge"), per, "left")

@@ -53,7 +53,7 @@ def salted_join(
     salted = with_slice_count(rows, hot, key).withColumn("salt", salt).drop("n_slices")
     repeated = with_slice_count(lookup, hot, key).withColumn("salt", every_bucket(n_slices)).drop("n_slices")
     salted = spread(salted, work_rows, key, "salt")
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    return salted.join(repeated.hint("merge"), [key, "salt"], how).drop("salt")
 
 
 def lookup_join(
