@@ -15,6 +15,9 @@ from shelfrank.llm.columns import text_of
 
 # A task works on about this much text at a time. Only a single longer text makes a block larger.
 BLOCK_BYTES = 8 * 2**20
+# Work on a block takes many times its size, and a reused worker keeps much of that. Where each text has a result of
+# its own, a large block saves no shuffle, so such work is done in this many parts of one.
+_PARTS_PER_BLOCK = 4
 
 
 def block_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -36,7 +39,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for block in _text_blocks(texts):
+            for block in _text_blocks(texts, BLOCK_BYTES // _PARTS_PER_BLOCK):
                 yield compute(texts[block])
 
     return F.arrow_udf(run, result_type)(text_of())
@@ -49,7 +52,7 @@ def map_blocks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _text_blocks(batch["text"]):
+            for block in _text_blocks(batch["text"], BLOCK_BYTES):
                 yield from compute(batch[block])
 
     return docs.select(text_of().alias("text"), *columns).mapInArrow(run, schema)
@@ -74,8 +77,8 @@ def list_bounds(lists: pa.ListArray) -> np.ndarray:
     return bounds - bounds[0]
 
 
-def _text_blocks(texts: pa.Array) -> Iterator[slice]:
+def _text_blocks(texts: pa.Array, limit: int) -> Iterator[slice]:
     """After each block, Arrow hands back the memory that it would keep for itself and NumPy could not use."""
-    for block in block_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+    for block in block_slices(pc.binary_length(texts).to_numpy(), limit):
         yield block
         pa.default_memory_pool().release_unused()
