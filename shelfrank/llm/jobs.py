@@ -66,7 +66,7 @@ def language_model_scores(
 ) -> DataFrame:
     """Train a trigram model on four fifths of the documents, and score all of them with it and with its unigrams."""
     docs, held_out = read_documents(spark, data), is_held_out(LANGUAGE_MODEL_FOLDS)
-    scores = LanguageModel.fit(docs.where(~held_out), settings).score(docs)
+    scores = LanguageModel.fit(docs, settings, held_out=held_out).score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 

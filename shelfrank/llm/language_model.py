@@ -18,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.blocks import list_bounds, run_bounds
@@ -102,35 +102,47 @@ class _Tries:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. Its folder holds the token counts and the tries, and must be reachable from all executors."""
+    """A trained model. Its folder holds the token counts and the tries, and must be reachable from all executors.
+
+    If it was fitted with ``held_out``, ``encoded`` holds the token ids of the whole ``corpus``.
+    """
 
     token_counts: DataFrame
     tries: _Tries
+    corpus: DataFrame | None = None
+    encoded: DataFrame | None = None
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, settings: TrigramSettings = TrigramSettings(), folder: str | None = None
+        cls,
+        docs: DataFrame,
+        settings: TrigramSettings = TrigramSettings(),
+        folder: str | None = None,
+        held_out: Column | None = None,
     ) -> LanguageModel:
         """Count every token and trigram of ``docs``, repeated rows again, and write the model to a new ``folder``.
 
         A model of no documents knows only the unknown token, and gives every text the score 0.
+
+        With ``held_out``, a condition on ``doc_id``, only the rows for which it is false are learnt from. All are
+        encoded, so that scoring the same ``docs`` afterwards does not read their texts again.
         """
-        spark = docs.sparkSession
+        spark, is_training = docs.sparkSession, F.lit(True) if held_out is None else ~held_out
         folder = qualified(spark, output_folder(spark, folder))
         with releasing_shuffles(spark):
-            numbered = number_tokens(stored(count_tokens(docs)), settings.listed_words)
+            numbered = number_tokens(stored(count_tokens(docs.where(is_training))), settings.listed_words)
             numbered.write.parquet(f"{folder}/token_counts.parquet")
             token_counts = spark.read.parquet(f"{folder}/token_counts.parquet")
             word_ids = WordIds.of(token_counts)
             n_shards = word_ids.n_tokens // settings.tokens_per_shard + 1
             tries = _Tries(folder, n_shards, settings, spark.sparkContext.broadcast(vars(word_ids)))
-            texts = docs.select(F.lit(None).alias("doc_id"), "text")
+            texts = docs.select(F.lit(None).alias("doc_id"), "text") if held_out is None else docs
             encoded = encode(texts, token_counts, tries.shared_ids)
             for shards in tries.passes:
-                _write_tries(encoded, tries, shards)
+                _write_tries(encoded.where(is_training), tries, shards)
         description = from_records(spark, [{**vars(settings), "n_shards": n_shards}], _DESCRIPTION)
         description.write.parquet(f"{folder}/description.parquet")
-        return cls(token_counts, tries)
+        return cls(token_counts, tries) if held_out is None else cls(token_counts, tries, docs, encoded)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
@@ -149,7 +161,7 @@ class LanguageModel:
         Rows that share an id, or have none, are parts of one document: their counts and scores add up.
         """
         with releasing_shuffles(docs.sparkSession):
-            encoded = encode(docs, self.token_counts, self.tries.shared_ids)
+            encoded = self.encoded if docs is self.corpus else encode(docs, self.token_counts, self.tries.shared_ids)
             parts = [stored(_context_gains(encoded, self.tries, shards)) for shards in self.tries.passes]
         unigrams, gains = _unigram_scores(encoded, self.tries), reduce(DataFrame.union, parts)
         return unigrams.unionByName(gains, allowMissingColumns=True).groupBy("doc_id").agg(
@@ -202,7 +214,7 @@ def _write_tries(encoded: DataFrame, tries: _Tries, shards: range) -> None:
     """Counts are first summed by whole trigram, so that a frequent word pair brings its shard only distinct ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in id_blocks(batches):
+        for block in id_blocks(batches, tries.word_ids.id_type):
             trigrams = _trigram_ids(block["ids"])
             places = tries.places_in(shards, trigrams)
             w, v, u = (ids[places] for ids in trigrams.values())
@@ -255,7 +267,7 @@ def _unigram_scores(encoded: DataFrame, tries: _Tries) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = tries.word_ids
-        for block in id_blocks(batches):
+        for block in id_blocks(batches, tries.word_ids.id_type):
             ids, bounds = block["ids"].flatten().to_numpy(), list_bounds(block["ids"])
             base_score = np.add.reduceat(np.log10(word_ids.probabilities(ids)), bounds[:-1])
             yield pa.record_batch({
@@ -276,7 +288,7 @@ def _context_gains(encoded: DataFrame, tries: _Tries, shards: range) -> DataFram
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in id_blocks(batches):
+        for block in id_blocks(batches, tries.word_ids.id_type):
             doc_ids, trigrams = block["doc_id"], _trigram_ids(block["ids"])
             places = tries.places_in(shards, trigrams)
             n_asked = np.diff(places.searchsorted(list_bounds(block["ids"])))

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.blocks import block_slices, list_bounds, map_blocks
+from shelfrank.llm.blocks import block_slices, byte_view, cut_bytes, list_bounds, map_blocks
 from shelfrank.llm.columns import text_of
 from shelfrank.runtime import new_folder, stored
 from shelfrank.sources.sinks import from_records
@@ -137,7 +137,7 @@ class WordIds:
 
 
 def encode(docs: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast) -> DataFrame:
-    """A stored table with each row's ``doc_id`` and the ``ids`` of its tokens.
+    """A stored table with each row's ``doc_id`` and the ``ids`` of its tokens, as bytes for :func:`id_blocks`.
 
     ``shared_ids`` holds the fields of :class:`WordIds`. Listed tokens get their ids in place. Only the others are
     joined with the vocabulary, and find their way back by a digest of the text, since ``doc_id`` may repeat or be null.
@@ -151,19 +151,17 @@ def encode(docs: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast) -> Dat
 
     def number_listed(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens, word_ids = tokens_of(block["text"]), WordIds(**shared_ids.value)
-        ids = pa.ListArray.from_arrays(list_bounds(tokens), word_ids.listed_ids(tokens.flatten()))
+        ids = _as_bytes(word_ids.listed_ids(tokens.flatten()), list_bounds(tokens))
         yield pa.record_batch({"digest": block["digest"], "doc_id": block["doc_id"], "ids": ids})
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in id_blocks(batches):
+        for block in id_blocks(batches, id_type):
             ids = block["ids"].flatten().to_numpy().copy()
             ids[ids == unknown_id] = block["rare_ids"].flatten().to_numpy()
-            lists = pa.ListArray.from_arrays(list_bounds(block["ids"]), ids)
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": lists})
+            yield pa.record_batch({"doc_id": block["doc_id"], "ids": _as_bytes(ids, list_bounds(block["ids"]))})
 
     summary, digest = WordIds(**shared_ids.value), F.unhex(F.sha2(text_of(), 256)).alias("digest")
-    unknown_id = summary.unknown_id
-    schema = f"doc_id bigint, ids array<{'int' if summary.id_type == np.int32 else 'bigint'}>"
+    unknown_id, id_type, schema = summary.unknown_id, summary.id_type, "doc_id bigint, ids binary"
 
     rare = map_blocks(docs, find_unlisted, "digest binary, rare array<string>", digest)
     joined = rare.select("digest", F.posexplode("rare").alias("place", "token")).join(vocabulary, "token", "left")
@@ -178,9 +176,18 @@ def encode(docs: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast) -> Dat
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
-def id_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches of encoded documents into blocks with a bounded number of ``ids``."""
+def id_blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
+    """Cut batches of encoded documents into blocks with a bounded number of ``ids``, as lists of ``id_type``."""
     for batch in batches:
-        for block in block_slices(np.diff(list_bounds(batch["ids"])), _IDS_PER_BLOCK):
-            yield batch[block]
+        data, byte_bounds = byte_view(batch["ids"])
+        bounds = byte_bounds // id_type.itemsize
+        lists = pa.ListArray.from_arrays(bounds, data.view(id_type))
+        listed = batch.set_column(batch.column_names.index("ids"), "ids", lists)
+        for block in block_slices(np.diff(bounds), _IDS_PER_BLOCK):
+            yield listed[block]
         pa.default_memory_pool().release_unused()
+
+
+def _as_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Every pass reads all ids again. Spark hands bytes to a task in one piece, but an array id by id."""
+    return cut_bytes(ids.view(np.uint8), bounds * ids.itemsize, pa.binary())

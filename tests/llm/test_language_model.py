@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfrank.llm.elias_fano import EliasFano
 from shelfrank.llm.jobs import language_model_scores
@@ -15,7 +17,7 @@ from shelfrank.llm.language_model import LanguageModel
 from shelfrank.llm.ngram_trie import ABSENT, LOG_STEP, Level, open_trie, write_trie
 from shelfrank.llm.parcels import Route
 from shelfrank.llm.smoothing import TrigramSettings
-from shelfrank.llm.word_ids import WordIds
+from shelfrank.llm.word_ids import WordIds, encode
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, corpus, lowered, prose, words_of
 from tests.support import rows_of, table
 
@@ -133,6 +135,16 @@ def test_unlisted_words_keep_their_own_ngrams(spark, listed_words):
     assert sorted(row.id for row in model.token_counts.collect()) == list(range(1, len(plain.tokens) + 1))
 
 
+def test_a_corpus_with_held_out_documents_is_encoded_once(spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.llm.language_model.encode", encoding := Mock(wraps=encode))
+    texts, chosen = [prose(seed) for seed in range(5)] + ["words found nowhere else"], TrigramSettings(listed_words=5)
+    docs = table(spark, DOCUMENTS, enumerate(texts))
+    rows = LanguageModel.fit(docs, chosen, held_out=F.col("doc_id") >= 4).score(docs).collect()
+    assert (len(rows), encoding.call_count) == (6, 1)
+    for row in rows:
+        PlainModel(texts[:4], chosen).assert_scores(row, texts[row.doc_id])
+
+
 def test_ids_may_exceed_32_bits():
     word_ids = WordIds(pa.array([""]), np.array([0, 1, 2, 2**33]), np.array([7, 7, 1, 0]))
     assert word_ids.listed_ids(pa.array(["", "other"])).tolist() == [1, 2**33]
