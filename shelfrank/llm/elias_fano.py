@@ -9,6 +9,9 @@ import numpy as np
 
 # For each byte, the places of its set bits in ascending order.
 _SET_BITS = np.array([sorted(range(8), key=lambda bit: not byte >> bit & 1) for byte in range(256)], np.uint8)
+# Where questions lie this close together, reading the stretch between them once costs less than a search for each.
+_SWEPT_VALUES_PER_QUESTION = 8
+_SWEPT_BITS_PER_QUESTION = 32
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,23 @@ class EliasFano:
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each wanted one, and whether the two are equal."""
-        high, low = np.minimum(wanted >> self.low_bits, self._zeros_before[-1] - 2), wanted & (2**self.low_bits - 1)
+        if len(wanted):
+            (first, _), (_, last) = self._buckets(np.array([wanted.min(), wanted.max()]))
+            if 0 < last - first <= _SWEPT_VALUES_PER_QUESTION * len(wanted):
+                stretch = self.at(np.arange(first, last))
+                places = stretch.searchsorted(wanted)
+                return first + places, stretch.take(places, mode="clip") == wanted
+        return self._searched(wanted)
+
+    def _buckets(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the values with the same high part as each wanted one start and stop."""
+        high = np.minimum(wanted >> self.low_bits, self._zeros_before[-1] - 2)
         start, stop = (_select(self._inverted, self._zeros_before, zero) - zero for zero in (high, high + 1))
+        return start, stop
+
+    def _searched(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`successor` by a binary search in each question's bucket."""
+        (start, stop), low = self._buckets(wanted), wanted & (2**self.low_bits - 1)
         is_equal, searching = np.zeros(len(wanted), dtype=bool), np.flatnonzero(start < stop)
         while searching.size:
             middle = start[searching] + stop[searching] >> 1
@@ -80,7 +98,17 @@ class EliasFano:
 
 
 def _select(words: np.ndarray, ones_before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """The places of the set bits with the given ranks: find the word, halve it down to a byte, and look that up."""
+    """The places of the set bits with the given ranks."""
+    if len(ranks):
+        first, last = ones_before.searchsorted([ranks.min(), ranks.max()], "right") - 1
+        if 64 * (last + 1 - first) <= _SWEPT_BITS_PER_QUESTION * len(ranks):
+            bits = np.unpackbits(words[first : last + 1].view(np.uint8), bitorder="little")
+            return np.flatnonzero(bits.view(bool)).take(ranks - ones_before[first]) + 64 * first
+    return _select_each(words, ones_before, ranks)
+
+
+def _select_each(words: np.ndarray, ones_before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """:func:`_select` for scattered ranks: find the word, halve it down to a byte, and look that up."""
     index = ones_before.searchsorted(ranks, "right") - 1
     word, rank, skipped = words[index], (ranks - ones_before[index]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
     for width in (32, 16, 8):

@@ -9,7 +9,7 @@ Every training word has an id of its own (see ``word_ids``), so all n-gram count
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import groupby, pairwise
@@ -25,7 +25,7 @@ from shelfrank.llm.blocks import list_bounds, run_bounds
 from shelfrank.llm.ngram_trie import ABSENT, Level, open_trie, write_trie
 from shelfrank.llm.parcels import Route, gathered
 from shelfrank.llm.smoothing import Smoothing, TrigramSettings
-from shelfrank.llm.word_ids import START_ID, WordIds, count_tokens, encode, id_blocks, number_tokens
+from shelfrank.llm.word_ids import START_ID, WordIds, count_tokens, encode, id_blocks, number_tokens, tokenised
 from shelfrank.runtime import output_folder, releasing_shuffles, stored
 from shelfrank.sources.files import qualified
 from shelfrank.sources.sinks import from_records
@@ -33,15 +33,18 @@ from shelfrank.sources.sinks import from_records
 # A trigram's ids in the order of the tries' levels: its last word first.
 _TRIGRAM = ("w", "v", "u")
 _PAIR = _TRIGRAM[:2]
-_OWNER = [("doc_id", "<i8"), ("has_no_id", "?")]
-_ANSWERED = np.dtype([("gain", "<i8"), *_OWNER])
+_ANSWERED = np.dtype([("gain", "<i8"), ("row", "<i8")])
 # Gains travel as whole multiples of this, which compress well and add up alike in any order.
 _GAIN_UNIT = 2**-20
 _LOOKUPS_PER_STEP = 2**16
+# Each summing sorts a shard's totals again, so at least this many counts are gathered for it.
+_UNSUMMED_COUNTS = 2**20
 # Trigrams are several times the size of their text. A large model's shards are therefore served in a few passes, so
 # that the shuffle files hold only a part of them at a time.
 _MAX_PASSES = 6
 _MIN_SHARDS_PER_PASS = 10
+# A shard is crowded if frequent word pairs bring it over this many times its share of the tokens.
+_CROWDED_SHARES = 2
 _DESCRIPTION = "prior_scale double, prior_growth double, listed_words int, tokens_per_shard bigint, n_shards int"
 
 
@@ -65,15 +68,12 @@ class _Tries:
     def uri(self, shard: int) -> str:
         return f"{self.folder}/tries/shard-{shard:08d}.arrow"
 
-    @property
-    def passes(self) -> list[range]:
-        n_passes = max(1, min(_MAX_PASSES, self.n_shards // _MIN_SHARDS_PER_PASS))
-        return [range(*ends) for ends in pairwise(n * self.n_shards // n_passes for n in range(n_passes + 1))]
-
-    def places_in(self, shards: range, trigrams: dict[str, np.ndarray]) -> np.ndarray:
-        """The places of the trigrams that belong to the tries of ``shards``."""
-        homes = self.to_be_stored.shards(trigrams)
-        return np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
+    def trigrams_in(self, shards: Sequence[int], lists: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The places of the tokens whose trigrams belong to the tries of ``shards``, and their ids w, v and u."""
+        pairs, is_wanted = _pair_ids(lists), np.isin(np.arange(self.n_shards), shards)
+        places = np.flatnonzero(is_wanted.take(self.to_be_stored.shards(pairs)))
+        w, v = (pairs[name].take(places) for name in _PAIR)
+        return places, [w, v, np.where(v == START_ID, v, pairs["v"].take(places - 1))]
 
     @property
     def counted(self) -> np.dtype:
@@ -81,7 +81,7 @@ class _Tries:
 
     @property
     def asked(self) -> np.dtype:
-        return np.dtype([*((name, self.word_ids.id_type) for name in _TRIGRAM), *_OWNER])
+        return np.dtype([*((name, self.word_ids.id_type) for name in _TRIGRAM), ("row", "<i8")])
 
     @property
     def to_be_summed(self) -> Route:
@@ -97,7 +97,7 @@ class _Tries:
 
     @property
     def to_documents(self) -> Route:
-        return Route(_ANSWERED, ("doc_id",), self.n_shards)
+        return Route(_ANSWERED, ("row",), self.n_shards)
 
 
 @dataclass(frozen=True)
@@ -129,17 +129,17 @@ class LanguageModel:
         """
         spark, is_training = docs.sparkSession, F.lit(True) if held_out is None else ~held_out
         folder = qualified(spark, output_folder(spark, folder))
-        with releasing_shuffles(spark):
-            numbered = number_tokens(stored(count_tokens(docs.where(is_training))), settings.listed_words)
+        texts = docs.select(F.lit(None).alias("doc_id"), "text") if held_out is None else docs
+        with releasing_shuffles(spark), tokenised(texts, is_training) as blocks:
+            numbered = number_tokens(stored(count_tokens(blocks)), settings.listed_words)
             numbered.write.parquet(f"{folder}/token_counts.parquet")
             token_counts = spark.read.parquet(f"{folder}/token_counts.parquet")
             word_ids = WordIds.of(token_counts)
             n_shards = word_ids.n_tokens // settings.tokens_per_shard + 1
             tries = _Tries(folder, n_shards, settings, spark.sparkContext.broadcast(vars(word_ids)))
-            texts = docs.select(F.lit(None).alias("doc_id"), "text") if held_out is None else docs
-            encoded = encode(texts, token_counts, tries.shared_ids)
-            for shards in tries.passes:
-                _write_tries(encoded.where(is_training), tries, shards)
+            encoded = encode(blocks, token_counts, tries.shared_ids)
+        with releasing_shuffles(spark):
+            _write_all_tries(encoded.where(is_training).select("ids"), tries)
         description = from_records(spark, [{**vars(settings), "n_shards": n_shards}], _DESCRIPTION)
         description.write.parquet(f"{folder}/description.parquet")
         return cls(token_counts, tries) if held_out is None else cls(token_counts, tries, docs, encoded)
@@ -161,36 +161,54 @@ class LanguageModel:
         Rows that share an id, or have none, are parts of one document: their counts and scores add up.
         """
         with releasing_shuffles(docs.sparkSession):
-            encoded = self.encoded if docs is self.corpus else encode(docs, self.token_counts, self.tries.shared_ids)
-            parts = [stored(_context_gains(encoded, self.tries, shards)) for shards in self.tries.passes]
+            encoded = self.encoded if docs is self.corpus else self._encode(docs)
+            passes = _passes(range(self.tries.n_shards))
+            parts = [stored(_context_gains(encoded, self.tries, shards)) for shards in passes]
         unigrams, gains = _unigram_scores(encoded, self.tries), reduce(DataFrame.union, parts)
-        return unigrams.unionByName(gains, allowMissingColumns=True).groupBy("doc_id").agg(
-            *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
-            F.lit(self.tries.word_ids.n_tokens).cast("bigint").alias("train_tokens"),
-            *(F.sum(name).alias(name) for name in ("base_score", "score")),
-        )
+        counts = [F.sum(name).alias(name) for name in ("n_tokens", "n_known")]
+        scores = [F.sum(name).alias(name) for name in ("base_score", "score")]
+        by_row = unigrams.unionByName(gains, allowMissingColumns=True).groupBy("row")
+        by_id = by_row.agg(F.max("doc_id").alias("doc_id"), *counts, *scores).groupBy("doc_id")
+        return by_id.agg(*counts, F.lit(self.tries.word_ids.n_tokens).cast("bigint").alias("train_tokens"), *scores)
+
+    def _encode(self, docs: DataFrame) -> DataFrame:
+        with tokenised(docs, F.lit(False)) as blocks:
+            return encode(blocks, self.token_counts, self.tries.shared_ids)
 
 
-def _trigram_ids(lists: pa.ListArray) -> dict[str, np.ndarray]:
-    """For each token its id w and the ids v and u before it."""
-    w, starts = lists.flatten().to_numpy(), list_bounds(lists)[:-1]
+def _passes(shards: Sequence[int]) -> list[Sequence[int]]:
+    """Divide shards among the passes that serve them."""
+    n_passes = max(1, min(_MAX_PASSES, len(shards) // _MIN_SHARDS_PER_PASS))
+    bounds = (n * len(shards) // n_passes for n in range(n_passes + 1))
+    return [shards[start:stop] for start, stop in pairwise(bounds) if start < stop]
+
+
+def _pair_ids(lists: pa.ListArray) -> dict[str, np.ndarray]:
+    """For each token its id w and the id v before it."""
+    w = lists.flatten().to_numpy()
     v = np.roll(w, 1)
-    v[starts] = START_ID
-    u = np.roll(v, 1)
-    u[starts] = START_ID
-    return {"w": w, "v": v, "u": u}
+    v[list_bounds(lists)[:-1]] = START_ID
+    return {"w": w, "v": v}
 
 
 def _trigram_order(records: np.ndarray) -> np.ndarray:
-    """The order by w, v and u. Sorting each id with its place in one number is several times faster than lexsort."""
+    """The order by w, v and u. Sorting ids with their place in one number is several times faster than lexsort.
+
+    Two sorts do where half of v fits beside each of the other ids.
+    """
+    w, v, u = (records[name].astype(np.int64) for name in _TRIGRAM)
     places, place_bits = np.arange(len(records)), len(records).bit_length()
-    if 8 * records["w"].itemsize + place_bits > 64:
-        return np.lexsort([records[name] for name in reversed(_TRIGRAM)])
-    order = places
-    for name in reversed(_TRIGRAM):
-        keys = records[name].astype(np.int64)[order] << place_bits | places
+    id_bits = max(int(ids.max(initial=0)) for ids in (w, v, u)).bit_length()
+    if id_bits + place_bits > 63:
+        return np.lexsort([u, v, w])
+    low_bits, digits, order = id_bits // 2, [u, v, w], places
+    if 2 * id_bits - low_bits + place_bits <= 63:
+        digits = [(v & 2**low_bits - 1) << id_bits | u, w << id_bits - low_bits | v >> low_bits]
+    for digit in digits:
+        keys = digit.take(order) << place_bits | places
         keys.sort()
-        order = order[keys & 2**place_bits - 1]
+        keys &= 2**place_bits - 1
+        order = order.take(keys)
     return order
 
 
@@ -210,15 +228,42 @@ def _summed(counted: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _write_tries(encoded: DataFrame, tries: _Tries, shards: range) -> None:
-    """Counts are first summed by whole trigram, so that a frequent word pair brings its shard only distinct ones."""
+def _write_all_tries(encoded: DataFrame, tries: _Tries) -> None:
+    """Write the trie of every shard from the ``ids`` of the training texts."""
+    crowded = _crowded_shards(encoded, tries)
+    for shards in _passes(sorted(set(range(tries.n_shards)) - crowded)):
+        _write_tries(encoded, tries, shards, are_crowded=False)
+    for shards in _passes(sorted(crowded)):
+        _write_tries(encoded, tries, shards, are_crowded=True)
+
+
+def _crowded_shards(encoded: DataFrame, tries: _Tries) -> set[int]:
+    """The shards that get far more than their share of the tokens."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loads = np.zeros(tries.n_shards, np.int64)
+        for block in id_blocks(batches, tries.word_ids.id_type):
+            loads += np.bincount(tries.to_be_stored.shards(_pair_ids(block["ids"])), minlength=tries.n_shards)
+        yield pa.record_batch({"shard": np.flatnonzero(loads), "load": loads[loads > 0]})
+
+    limit = _CROWDED_SHARES * tries.settings.tokens_per_shard
+    if tries.word_ids.n_tokens <= limit:
+        return set()
+    loads = encoded.mapInArrow(count, "shard bigint, load bigint").groupBy("shard").agg(F.sum("load").alias("load"))
+    return {row.shard for row in loads.where(F.col("load") > limit).collect()}
+
+
+def _write_tries(encoded: DataFrame, tries: _Tries, shards: Sequence[int], are_crowded: bool) -> None:
+    """Send each block's counts to their shards.
+
+    For crowded shards they are first summed by whole trigram, so that a frequent word pair brings only distinct ones.
+    """
+    first_route = tries.to_be_summed if are_crowded else tries.to_be_stored
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in id_blocks(batches, tries.word_ids.id_type):
-            trigrams = _trigram_ids(block["ids"])
-            places = tries.places_in(shards, trigrams)
-            w, v, u = (ids[places] for ids in trigrams.values())
-            yield tries.to_be_summed.pack(_summed(np.rec.fromarrays([w, v, u, np.ones_like(w)], dtype=tries.counted)))
+            places, ids = tries.trigrams_in(shards, block["ids"])
+            yield first_route.pack(_summed(np.rec.fromarrays([*ids, np.ones_like(places)], dtype=tries.counted)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tries.to_be_stored.pack(_total_counts(tries.to_be_summed, batches))
@@ -227,19 +272,22 @@ def _write_tries(encoded: DataFrame, tries: _Tries, shards: range) -> None:
         write_trie(_smoothed_levels(tries, _total_counts(tries.to_be_stored, batches)), tries.uri(key[0].as_py()))
         yield pa.record_batch({"shard": pa.array(key)})
 
-    counted = encoded.select("ids").mapInArrow(count, tries.to_be_summed.schema)
-    summed = counted.groupBy("shard").applyInArrow(add_up, tries.to_be_stored.schema)
-    every_shard = encoded.sparkSession.range(shards.start, shards.stop).select(F.col("id").cast("int").alias("shard"))
-    by_shard = summed.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
+    counted = encoded.mapInArrow(count, first_route.schema)
+    if are_crowded:
+        counted = counted.groupBy("shard").applyInArrow(add_up, tries.to_be_stored.schema)
+    every_shard = from_records(encoded.sparkSession, [{"shard": shard} for shard in shards], "shard int")
+    by_shard = counted.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
     by_shard.applyInArrow(build, "shard int").write.save(format="noop", mode="append")
 
 
 def _total_counts(route: Route, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """The counts in one shard's parcels, summed by trigram and sorted. Only distinct trigrams are held throughout."""
-    totals = np.empty(0, route.record)
+    parts = [np.empty(0, route.record)]
     for _, arrived in route.unpack(batches):
-        totals = _summed(np.concatenate([totals, arrived]))
-    return totals
+        if sum(map(len, parts[1:])) > _UNSUMMED_COUNTS:
+            parts = [_summed(np.concatenate(parts))]
+        parts.append(arrived)
+    return _summed(np.concatenate(parts))
 
 
 def _smoothed_levels(tries: _Tries, totals: np.ndarray) -> list[Level]:
@@ -271,6 +319,7 @@ def _unigram_scores(encoded: DataFrame, tries: _Tries) -> DataFrame:
             ids, bounds = block["ids"].flatten().to_numpy(), list_bounds(block["ids"])
             base_score = np.add.reduceat(np.log10(word_ids.probabilities(ids)), bounds[:-1])
             yield pa.record_batch({
+                "row": block["row"],
                 "doc_id": block["doc_id"],
                 "n_tokens": np.diff(bounds).astype(np.int64),
                 "n_known": np.add.reduceat(ids != word_ids.unknown_id, bounds[:-1], dtype=np.int64),
@@ -278,23 +327,21 @@ def _unigram_scores(encoded: DataFrame, tries: _Tries) -> DataFrame:
                 "score": base_score,
             })
 
-    return encoded.mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    schema = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    return encoded.mapInArrow(score, schema)
 
 
-def _context_gains(encoded: DataFrame, tries: _Tries, shards: range) -> DataFrame:
-    """What the contexts in ``shards`` add to a document's unigram ``score``, in one row or a few.
+def _context_gains(encoded: DataFrame, tries: _Tries, shards: Sequence[int]) -> DataFrame:
+    """What the contexts in ``shards`` add to the unigram ``score`` of each ``row``, in one part or a few.
 
     Each token asks its shard, and the answers return in parcels too, since a document has some from most shards.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in id_blocks(batches, tries.word_ids.id_type):
-            doc_ids, trigrams = block["doc_id"], _trigram_ids(block["ids"])
-            places = tries.places_in(shards, trigrams)
-            n_asked = np.diff(places.searchsorted(list_bounds(block["ids"])))
-            owners = (np.repeat(column, n_asked) for column in (doc_ids.fill_null(0), doc_ids.is_null()))
-            columns = [*(ids[places] for ids in trigrams.values()), *owners]
-            yield tries.to_be_looked_up.pack(np.rec.fromarrays(columns, dtype=tries.asked))
+            places, ids = tries.trigrams_in(shards, block["ids"])
+            rows = np.repeat(block["row"], np.diff(places.searchsorted(list_bounds(block["ids"]))))
+            yield tries.to_be_looked_up.pack(np.rec.fromarrays([*ids, rows], dtype=tries.asked))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, steps in groupby(tries.to_be_looked_up.unpack(batches), key=itemgetter(0)):
@@ -305,25 +352,23 @@ def _context_gains(encoded: DataFrame, tries: _Tries, shards: range) -> DataFram
                     trigrams = asked.take(part)
                     bounds = _ngram_bounds(trigrams, _TRIGRAM)
                     gains[part] = _gains(tries.smoothing, levels, trigrams.take(bounds[:-1])).repeat(np.diff(bounds))
-                yield tries.to_documents.pack(_per_owner(asked, np.rint(gains / _GAIN_UNIT)))
+                yield tries.to_documents.pack(_per_row(asked, np.rint(gains / _GAIN_UNIT)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, answered in tries.to_documents.unpack(batches):
-            answered = answered.take(answered["doc_id"].argsort())
-            totals = _per_owner(answered, answered["gain"])
-            doc_ids = pa.array(totals["doc_id"], mask=totals["has_no_id"].copy())
-            yield pa.record_batch({"doc_id": doc_ids, "score": totals["gain"] * _GAIN_UNIT})
+            answered = answered.take(answered["row"].argsort())
+            totals = _per_row(answered, answered["gain"])
+            yield pa.record_batch({"row": totals["row"].copy(), "score": totals["gain"] * _GAIN_UNIT})
 
-    questions = encoded.mapInArrow(ask, tries.to_be_looked_up.schema)
+    questions = encoded.select("row", "ids").mapInArrow(ask, tries.to_be_looked_up.schema)
     answers = gathered(questions).mapInArrow(answer, tries.to_documents.schema)
-    return gathered(answers).mapInArrow(add_up, "doc_id bigint, score double")
+    return gathered(answers).mapInArrow(add_up, "row bigint, score double")
 
 
-def _per_owner(records: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    """Add up the gains of neighbouring records of the same document."""
-    starts = np.union1d(run_bounds(records["doc_id"]), run_bounds(records["has_no_id"]))[:-1]
-    columns = [np.add.reduceat(gains, starts), records["doc_id"][starts], records["has_no_id"][starts]]
-    return np.rec.fromarrays(columns, dtype=_ANSWERED)
+def _per_row(records: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """Add up the gains of neighbouring records of the same text."""
+    starts = run_bounds(records["row"])[:-1]
+    return np.rec.fromarrays([np.add.reduceat(gains, starts), records["row"][starts]], dtype=_ANSWERED)
 
 
 def _gains(smoothing: Smoothing, levels: list[Level], trigrams: np.ndarray) -> np.ndarray:
@@ -335,12 +380,14 @@ def _gains(smoothing: Smoothing, levels: list[Level], trigrams: np.ndarray) -> n
     word_nodes = word_level.find(np.zeros(len(word_bounds) - 1, np.int64), w[word_bounds[:-1]])
 
     unigram = np.log10(smoothing.unigram(w))
-    probability, backoff = unigram + np.log10(smoothing.word_backoff(v)), np.zeros(len(w))
     pair_nodes = pair_level.find(np.repeat(word_nodes, np.diff(word_bounds)), v)
-    is_stored = pair_nodes != ABSENT
-    probability[is_stored], backoff[is_stored] = pair_level.log_values(pair_nodes[is_stored])
+    seen, unseen = np.flatnonzero(pair_nodes != ABSENT), np.flatnonzero(pair_nodes == ABSENT)
+    probability, backoff = np.empty(len(w)), np.zeros(len(w))
+    probability[seen], backoff[seen] = pair_level.log_values(pair_nodes[seen])
+    probability[unseen] = unigram[unseen] + np.log10(smoothing.word_backoff(v[unseen]))
 
     probability = np.repeat(probability, n_trigrams)
     nodes = trigram_level.find(np.repeat(pair_nodes, n_trigrams), u)
-    (probability[nodes != ABSENT],) = trigram_level.log_values(nodes[nodes != ABSENT])
+    seen = np.flatnonzero(nodes != ABSENT)
+    (probability[seen],) = trigram_level.log_values(nodes[seen])
     return probability + np.repeat(backoff - unigram, n_trigrams)

@@ -59,7 +59,7 @@ class Level:
 
     def log_values(self, nodes: np.ndarray) -> np.ndarray:
         """The stored log10 values of existing nodes, a row per kind."""
-        return self.codes[:, nodes] * LOG_STEP
+        return self.codes.take(nodes, axis=1) * LOG_STEP
 
 
 def write_trie(levels: Sequence[Level], uri: str) -> None:

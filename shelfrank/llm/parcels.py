@@ -15,6 +15,8 @@ from shelfrank.llm.blocks import block_slices, list_bounds, run_bounds
 # Fibonacci hashing: 2 ** 64 divided by the golden ratio.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _RECORDS_PER_STEP = 2**20
+# So many hashes stay in the processor's cache from one operation to the next.
+_HASHES_PER_STEP = 2**15
 _SQL_TYPES = {"int32": "int", "int64": "bigint", "bool": "boolean"}
 
 
@@ -34,10 +36,17 @@ class Route:
 
     def shards(self, records: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
         """The shard of each record."""
-        mixed = np.uint64(0)
-        for name in self.key:
-            mixed = (mixed + records[name].astype(np.uint64)) * _SCRAMBLE
-        return ((mixed >> 32) * np.uint64(self.n_shards) >> 32).view(np.int64)
+        shards = np.zeros(len(records[self.key[0]]), np.int64)
+        for start in range(0, len(shards), _HASHES_PER_STEP):
+            step = slice(start, start + _HASHES_PER_STEP)
+            mixed = shards[step].view(np.uint64)
+            for name in self.key:
+                mixed += records[name][step].astype(np.uint64)
+                mixed *= _SCRAMBLE
+            mixed >>= 32
+            mixed *= np.uint64(self.n_shards)
+            mixed >>= 32
+        return shards
 
     def pack(self, records: np.ndarray) -> pa.RecordBatch:
         """A parcel for each shard, with its records in their given order."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -11,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.blocks import block_slices, byte_view, cut_bytes, list_bounds, map_blocks
-from shelfrank.llm.columns import text_of
+from shelfrank.llm.blocks import BLOCK_BYTES, block_slices, byte_view, cut_bytes, list_bounds, map_blocks
 from shelfrank.runtime import new_folder, stored
+from shelfrank.sources.files import scratch_folder
 from shelfrank.sources.sinks import from_records
 
 # The id that stands before a document's first token, and the token that follows its last word.
@@ -31,7 +32,13 @@ _MAX_LISTED_BYTES = 64
 _PLACE_BITS = 33
 _IDS_PER_BLOCK = 2**20
 # Ids are too many for a dictionary, and small row groups let any number of tasks share a file.
-_ID_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": 4 * 2**20}
+_ID_FILES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": 4 * 2**20,
+}
+_TOKENISED = "block bigint, row bigint, doc_id bigint, places binary, words string, counts array<int>"
 
 
 def tokens_of(texts: pa.Array) -> pa.ListArray:
@@ -40,13 +47,51 @@ def tokens_of(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """Every distinct ``token`` with its ``count``. Each block is counted before the shuffle."""
+@contextmanager
+def tokenised(docs: DataFrame, is_counted: Column) -> Iterator[DataFrame]:
+    """Read and split the texts once, into a table that lasts for the length of a ``with`` block.
 
-    def of_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(tokens_of(block["text"]).flatten().value_counts().flatten(), ["token", "count"])
+    Each ``block`` of texts has a row with its distinct tokens as space-joined ``words``, and their ``counts`` in the
+    texts for which ``is_counted`` holds. Each text has a row with its ``block``, a ``row`` number of its own, its
+    ``doc_id``, and the ``places`` of its tokens among those words, as the bytes of 32-bit integers.
+    """
 
-    return map_blocks(docs, of_block, "token string, count bigint").groupBy("token").agg(F.sum("count").alias("count"))
+    def of_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens, name = tokens_of(block["text"]), block["row"][0]
+        coded, bounds = tokens.flatten().dictionary_encode(), list_bounds(tokens)
+        places, n_words = coded.indices.to_numpy(), len(coded.dictionary)
+        counts = np.bincount(places[np.repeat(block["is_counted"], np.diff(bounds))], minlength=n_words)
+        texts = pa.table({
+            "block": pa.repeat(name, len(block)),
+            "row": block["row"],
+            "doc_id": block["doc_id"],
+            "places": _as_bytes(places, bounds),
+        })
+        words = pa.table({
+            "block": pa.repeat(name, 1),
+            "words": _joined(coded.dictionary, np.array([0, n_words])),
+            "counts": pa.ListArray.from_arrays([0, n_words], counts.astype(np.int32)),
+        })
+        yield from pa.concat_tables([texts, words], promote_options="default").to_batches()
+
+    row, counted = F.monotonically_increasing_id().alias("row"), is_counted.eqNullSafe(True).alias("is_counted")
+    blocks = map_blocks(docs, of_block, _TOKENISED, row, F.col("doc_id").cast("bigint"), counted)
+    with scratch_folder(docs.sparkSession) as folder:
+        yield _written(blocks, f"{folder}/blocks")
+
+
+def count_tokens(blocks: DataFrame) -> DataFrame:
+    """Every distinct ``token`` of the counted texts in a table of :func:`tokenised`, with its ``count``."""
+
+    def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, counts in zip(batch["words"], batch["counts"]):
+                counted = pa.record_batch({"token": pc.split_pattern(words, " ").values, "count": counts.values})
+                yield counted.filter(pc.greater(counts.values, 0))
+
+    word_rows = blocks.where(F.isnull("row")).select("words", "counts")
+    per_block = word_rows.mapInArrow(of_blocks, "token string, count int")
+    return per_block.groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def number_tokens(token_counts: DataFrame, max_listed: int) -> DataFrame:
@@ -136,44 +181,56 @@ class WordIds:
         return self._counts_by_run(np.arange(len(self.listed) + 1))
 
 
-def encode(docs: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast) -> DataFrame:
-    """A stored table with each row's ``doc_id`` and the ``ids`` of its tokens, as bytes for :func:`id_blocks`.
+def encode(blocks: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast) -> DataFrame:
+    """A stored table with each text's ``row``, ``doc_id`` and token ``ids``, as bytes for :func:`id_blocks`.
 
-    ``shared_ids`` holds the fields of :class:`WordIds`. Listed tokens get their ids in place. Only the others are
-    joined with the vocabulary, and find their way back by a digest of the text, since ``doc_id`` may repeat or be null.
+    ``blocks`` comes from :func:`tokenised`, and ``shared_ids`` holds the fields of :class:`WordIds`.
     """
 
-    def find_unlisted(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, word_ids = tokens_of(block["text"]), WordIds(**shared_ids.value)
-        rare = np.flatnonzero(word_ids.listed_ids(tokens.flatten()) == word_ids.unknown_id)
-        lists = pa.ListArray.from_arrays(rare.searchsorted(list_bounds(tokens)), tokens.flatten().take(rare))
-        yield pa.record_batch({"digest": block["digest"], "rare": lists})
-
-    def number_listed(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, word_ids = tokens_of(block["text"]), WordIds(**shared_ids.value)
-        ids = _as_bytes(word_ids.listed_ids(tokens.flatten()), list_bounds(tokens))
-        yield pa.record_batch({"digest": block["digest"], "doc_id": block["doc_id"], "ids": ids})
-
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in id_blocks(batches, id_type):
-            ids = block["ids"].flatten().to_numpy().copy()
-            ids[ids == unknown_id] = block["rare_ids"].flatten().to_numpy()
-            yield pa.record_batch({"doc_id": block["doc_id"], "ids": _as_bytes(ids, list_bounds(block["ids"]))})
-
-    summary, digest = WordIds(**shared_ids.value), F.unhex(F.sha2(text_of(), 256)).alias("digest")
-    unknown_id, id_type, schema = summary.unknown_id, summary.id_type, "doc_id bigint, ids binary"
-
-    rare = map_blocks(docs, find_unlisted, "digest binary, rare array<string>", digest)
-    joined = rare.select("digest", F.posexplode("rare").alias("place", "token")).join(vocabulary, "token", "left")
-    # A set, because copies of a text all report the same places.
-    found = F.collect_set(F.struct("place", F.coalesce("id", F.lit(unknown_id)).alias("id")))
-    rare_ids = stored(joined.groupBy("digest").agg(F.sort_array(found)["id"].alias("rare_ids")))
-
-    in_place = map_blocks(docs, number_listed, f"digest binary, {schema}", digest, F.col("doc_id").cast("bigint"))
-    encoded = in_place.join(rare_ids, "digest", "left").drop("digest").mapInArrow(fill_in, schema)
-    path = new_folder(docs.sparkSession)
-    encoded.write.options(**_ID_FILES).parquet(path)
-    return docs.sparkSession.read.schema(schema).parquet(path)
+    def renumber(texts: pa.Table, words: pa.Table) -> pa.Table:
+        places, byte_bounds = byte_view(texts["places"].combine_chunks())
+        ids = _from_bytes(words["ids"], id_type).take(places.view(np.int32))
+        return pa.table({"row": texts["row"], "doc_id": texts["doc_id"], "ids": _as_bytes(ids, byte_bounds // 4)})
+
+    spark, id_type = blocks.sparkSession, WordIds(**shared_ids.value).id_type
+    word_rows = blocks.where(F.isnull("row")).select("block", "words")
+    text_rows = blocks.where(F.isnotnull("row")).select("block", "row", "doc_id", "places")
+    with scratch_folder(spark) as folder:
+        looked_up = _look_up(word_rows, vocabulary, shared_ids, f"{folder}/word_ids")
+        by_block = text_rows.groupBy("block").cogroup(looked_up.groupBy("block"))
+        return _written(by_block.applyInArrow(renumber, "row bigint, doc_id bigint, ids binary"), new_folder(spark))
+
+
+def _look_up(word_rows: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast, path: str) -> DataFrame:
+    """Store the ``ids`` of each block's ``words``. Listed words get theirs in place; only the others are joined."""
+
+    def number_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids = WordIds(**shared_ids.value)
+        for batch in batches:
+            for step in block_slices(pc.binary_length(batch["words"]).to_numpy(), BLOCK_BYTES):
+                words = pc.split_pattern(batch["words"][step], " ")
+                ids, bounds = word_ids.listed_ids(words.flatten()), list_bounds(words)
+                rare = np.flatnonzero(ids == unknown_id)
+                yield pa.record_batch({
+                    "block": batch["block"][step],
+                    "ids": _as_bytes(ids, bounds),
+                    "rare": _joined(words.flatten().take(rare), rare.searchsorted(bounds)),
+                })
+
+    def fill_in(rows: pa.Table) -> pa.Table:
+        ids = _from_bytes(rows["ids"].drop_null(), id_type).copy()
+        ids[np.flatnonzero(ids == unknown_id)[rows["place"].drop_null().to_numpy()]] = rows["id"].drop_null()
+        return pa.table({"block": rows["block"][:1], "ids": _as_bytes(ids, np.array([0, len(ids)]))})
+
+    summary = WordIds(**shared_ids.value)
+    unknown_id, id_type = summary.unknown_id, summary.id_type
+    with scratch_folder(word_rows.sparkSession) as folder:
+        listed = word_rows.mapInArrow(number_listed, "block bigint, ids binary, rare string")
+        listed = _written(listed, f"{folder}/listed")
+        rare = listed.where("rare != ''").select("block", F.posexplode(F.split("rare", " ")).alias("place", "token"))
+        found = rare.join(vocabulary, "token").select("block", "place", "id")
+        by_block = found.unionByName(listed.drop("rare"), allowMissingColumns=True).groupBy("block")
+        return _written(by_block.applyInArrow(fill_in, "block bigint, ids binary"), path)
 
 
 def id_blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
@@ -188,6 +245,20 @@ def id_blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[
         pa.default_memory_pool().release_unused()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_ID_FILES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _joined(tokens: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The tokens between each two bounds as one string. No token holds a space, so splitting gives them back."""
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), " ")
+
+
 def _as_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Every pass reads all ids again. Spark hands bytes to a task in one piece, but an array id by id."""
     return cut_bytes(ids.view(np.uint8), bounds * ids.itemsize, pa.binary())
+
+
+def _from_bytes(ids: pa.ChunkedArray, id_type: np.dtype) -> np.ndarray:
+    return byte_view(ids.combine_chunks())[0].view(id_type)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from shelfrank.runtime import new_folder
+
 
 def matching_files(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths of the files, not folders, that match a glob pattern."""
@@ -50,6 +53,18 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors share, and remove it at the end of a ``with`` block."""
+    folder = new_folder(spark)
+    file_system, path = _located(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def _located(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
@@ -13,11 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.elias_fano import EliasFano
 from shelfrank.llm.jobs import language_model_scores
-from shelfrank.llm.language_model import LanguageModel
+from shelfrank.llm.language_model import LanguageModel, _trigram_order, _write_tries
 from shelfrank.llm.ngram_trie import ABSENT, LOG_STEP, Level, open_trie, write_trie
 from shelfrank.llm.parcels import Route
 from shelfrank.llm.smoothing import TrigramSettings
-from shelfrank.llm.word_ids import WordIds, encode
+from shelfrank.llm.word_ids import WordIds, count_tokens, encode, tokenised
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, corpus, lowered, prose, words_of
 from tests.support import rows_of, table
 
@@ -80,6 +81,26 @@ def test_elias_fano_acts_like_a_sorted_array(values, wanted):
     assert is_equal.tolist() == np.isin(wanted, values).tolist()
 
 
+def test_elias_fano_searches_one_by_one_only_for_scattered_questions(monkeypatch):
+    values = np.cumsum(np.random.default_rng(0).choice([0, 1, 2, 5000], 50_000))
+    coded, close = EliasFano.of(values), np.concatenate([values[20_000:], values[20_000:] + 1, [2**40]])
+    searched, search = [], EliasFano._searched
+    monkeypatch.setattr(EliasFano, "_searched", lambda *given: searched.append(len(given[1])) or search(*given))
+    for wanted in (close, close[::1000]):
+        places, is_equal = coded.successor(wanted)
+        assert places.tolist() == values.searchsorted(wanted).tolist()
+        assert is_equal.tolist() == np.isin(wanted, values).tolist()
+        assert coded.at(places[is_equal]).tolist() == wanted[is_equal].tolist()
+    assert searched == [len(close[::1000])]
+
+
+@pytest.mark.parametrize("id_bits", [1, 22, 35, 36, 53, 54])
+def test_trigrams_are_ordered_at_any_width_of_their_ids(id_bits):
+    rng = np.random.default_rng(id_bits)
+    w, v, u = rng.choice([0, 1, 2**id_bits - 1, *rng.integers(0, 2**id_bits, 5)], (3, 1000))
+    assert _trigram_order(np.rec.fromarrays([w, v, u], names="w,v,u")).tolist() == np.lexsort([u, v, w]).tolist()
+
+
 def test_elias_fano_takes_two_bits_more_than_a_gap():
     coded = EliasFano.of(np.cumsum(np.random.default_rng(0).integers(0, 2**11, 100_000)))
     assert 8 * (coded.lows.nbytes + coded.highs.nbytes) < 12.1 * 100_000
@@ -145,6 +166,40 @@ def test_a_corpus_with_held_out_documents_is_encoded_once(spark, monkeypatch):
         PlainModel(texts[:4], chosen).assert_scores(row, texts[row.doc_id])
 
 
+def test_fitting_and_scoring_read_each_text_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    texts = corpus(spark, TRAINING)
+    docs = texts.mapInArrow(counting, texts.schema)
+    rows = LanguageModel.fit(docs, held_out=F.col("doc_id") % 5 == 1).score(docs).collect()
+    assert n_read.value == len(rows) == len(TRAINING)
+
+
+def test_small_blocks_are_counted_exactly_and_then_removed(spark):
+    with tokenised(corpus(spark, TRAINING).repartition(11), F.col("doc_id") < 30) as blocks:
+        files = [Path(name.removeprefix("file://")) for name in blocks.inputFiles()]
+        assert dict(count_tokens(blocks).collect()) == PlainModel(TRAINING[:30], TrigramSettings()).tokens
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
+def test_only_a_crowded_shard_has_its_counts_shuffled_twice(spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.llm.language_model._write_tries", writing := Mock(wraps=_write_tries))
+    texts = [*TRAINING, *(" ".join(f"word{n + shift} of the" for n in range(600)) for shift in range(4))]
+    chosen, docs = TrigramSettings(prior_scale=1.0, tokens_per_shard=1000), corpus(spark, texts)
+    model = LanguageModel.fit(docs, chosen)
+    passes = [(len(call.args[2]), call.kwargs["are_crowded"]) for call in writing.call_args_list]
+    assert passes == [(model.tries.n_shards - 1, False), (1, True)]
+    rows, plain = by_id(model.score(docs)), PlainModel(texts, chosen)
+    for doc_id, text in enumerate(texts):
+        plain.assert_scores(rows[doc_id], text)
+
+
 def test_ids_may_exceed_32_bits():
     word_ids = WordIds(pa.array([""]), np.array([0, 1, 2, 2**33]), np.array([7, 7, 1, 0]))
     assert word_ids.listed_ids(pa.array(["", "other"])).tolist() == [1, 2**33]
