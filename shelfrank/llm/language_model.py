@@ -10,7 +10,7 @@ Every training word has an id of its own (see ``word_ids``), so all n-gram count
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -104,13 +104,15 @@ class _Tries:
 class LanguageModel:
     """A trained model. Its folder holds the token counts and the tries, and must be reachable from all executors.
 
-    If it was fitted with ``held_out``, ``encoded`` holds the token ids of the whole ``corpus``.
+    If it was fitted with ``held_out``, ``encoded`` holds the token ids of the whole ``corpus``, and ``gains`` what
+    the shards of each pass add to its scores, as far as they answered while their tries were built.
     """
 
     token_counts: DataFrame
     tries: _Tries
     corpus: DataFrame | None = None
     encoded: DataFrame | None = None
+    gains: dict[tuple[int, ...], DataFrame] = field(default_factory=dict, compare=False)
 
     @classmethod
     def fit(
@@ -125,7 +127,8 @@ class LanguageModel:
         A model of no documents knows only the unknown token, and gives every text the score 0.
 
         With ``held_out``, a condition on ``doc_id``, only the rows for which it is false are learnt from. All are
-        encoded, so that scoring the same ``docs`` afterwards does not read their texts again.
+        encoded and looked up, so that scoring the same ``docs`` afterwards neither reads their texts again nor sends
+        their trigrams to the shards a second time.
         """
         spark, is_training = docs.sparkSession, F.lit(True) if held_out is None else ~held_out
         folder = qualified(spark, output_folder(spark, folder))
@@ -139,10 +142,10 @@ class LanguageModel:
             tries = _Tries(folder, n_shards, settings, spark.sparkContext.broadcast(vars(word_ids)))
             encoded = encode(blocks, token_counts, tries.shared_ids)
         with releasing_shuffles(spark):
-            _write_all_tries(encoded.where(is_training).select("ids"), tries)
+            gains = _write_all_tries(encoded.withColumn("is_counted", is_training), tries, scoring=held_out is not None)
         description = from_records(spark, [{**vars(settings), "n_shards": n_shards}], _DESCRIPTION)
         description.write.parquet(f"{folder}/description.parquet")
-        return cls(token_counts, tries) if held_out is None else cls(token_counts, tries, docs, encoded)
+        return cls(token_counts, tries) if held_out is None else cls(token_counts, tries, docs, encoded, gains)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
@@ -161,10 +164,10 @@ class LanguageModel:
         Rows that share an id, or have none, are parts of one document: their counts and scores add up.
         """
         with releasing_shuffles(docs.sparkSession):
-            encoded = self.encoded if docs is self.corpus else self._encode(docs)
-            passes = _passes(range(self.tries.n_shards))
-            parts = [stored(_context_gains(encoded, self.tries, shards)) for shards in passes]
-        unigrams, gains = _unigram_scores(encoded, self.tries), reduce(DataFrame.union, parts)
+            encoded, known = (self.encoded, self.gains) if docs is self.corpus else (self._encode(docs), {})
+            passes = _passes(sorted(set(range(self.tries.n_shards)).difference(*known)))
+            parts = [*known.values(), *(stored(_context_gains(encoded, self.tries, shards)) for shards in passes)]
+        unigrams, gains = _unigram_scores(encoded, self.tries), _total_gains(parts, self.tries)
         counts = [F.sum(name).alias(name) for name in ("n_tokens", "n_known")]
         scores = [F.sum(name).alias(name) for name in ("base_score", "score")]
         by_row = unigrams.unionByName(gains, allowMissingColumns=True).groupBy("row")
@@ -228,13 +231,22 @@ def _summed(counted: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _write_all_tries(encoded: DataFrame, tries: _Tries) -> None:
-    """Write the trie of every shard from the ``ids`` of the training texts."""
-    crowded = _crowded_shards(encoded, tries)
+def _write_all_tries(encoded: DataFrame, tries: _Tries, scoring: bool) -> dict[tuple[int, ...], DataFrame]:
+    """Write the trie of every shard from the ``ids`` of the texts for which ``is_counted`` holds.
+
+    With ``scoring``, the same shuffle also serves the lookups of all texts, whose gains are returned by pass. Crowded
+    shards are left out of that, since one task would have to hold all their lookups.
+    """
+    training, gains = encoded.where("is_counted").select("ids"), {}
+    crowded = _crowded_shards(encoded.select("ids"), tries)
     for shards in _passes(sorted(set(range(tries.n_shards)) - crowded)):
-        _write_tries(encoded, tries, shards, are_crowded=False)
+        if scoring:
+            gains[tuple(shards)] = stored(_context_gains(encoded, tries, shards, building=True))
+        else:
+            _write_tries(training, tries, shards, are_crowded=False)
     for shards in _passes(sorted(crowded)):
-        _write_tries(encoded, tries, shards, are_crowded=True)
+        _write_tries(training, tries, shards, are_crowded=True)
+    return gains
 
 
 def _crowded_shards(encoded: DataFrame, tries: _Tries) -> set[int]:
@@ -247,8 +259,6 @@ def _crowded_shards(encoded: DataFrame, tries: _Tries) -> set[int]:
         yield pa.record_batch({"shard": np.flatnonzero(loads), "load": loads[loads > 0]})
 
     limit = _CROWDED_SHARES * tries.settings.tokens_per_shard
-    if tries.word_ids.n_tokens <= limit:
-        return set()
     loads = encoded.mapInArrow(count, "shard bigint, load bigint").groupBy("shard").agg(F.sum("load").alias("load"))
     return {row.shard for row in loads.where(F.col("load") > limit).collect()}
 
@@ -275,11 +285,23 @@ def _write_tries(encoded: DataFrame, tries: _Tries, shards: Sequence[int], are_c
     counted = encoded.mapInArrow(count, first_route.schema)
     if are_crowded:
         counted = counted.groupBy("shard").applyInArrow(add_up, tries.to_be_stored.schema)
-    every_shard = from_records(encoded.sparkSession, [{"shard": shard} for shard in shards], "shard int")
-    by_shard = counted.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
+    by_shard = _with_every_shard(counted, shards).groupBy("shard")
     by_shard.applyInArrow(build, "shard int").write.save(format="noop", mode="append")
 
 
+def _with_every_shard(parcels: DataFrame, shards: Sequence[int]) -> DataFrame:
+    """Add an empty parcel for each shard, so that one without trigrams gets a trie too."""
+    every_shard = from_records(parcels.sparkSession, [{"shard": shard} for shard in shards], "shard int")
+    return parcels.unionByName(every_shard, allowMissingColumns=True)
+
+
+def _as_counts(questions: pa.RecordBatch) -> pa.RecordBatch:
+    """The parcels of lookups for which ``is_counted`` holds, with the count 1 for each trigram."""
+    counted = questions.drop_columns("row").filter(questions["is_counted"])
+    bounds = list_bounds(counted["w"])
+    return counted.append_column("count", pa.ListArray.from_arrays(bounds, np.ones(bounds[-1], np.int8)))
+
+
 def _total_counts(route: Route, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """The counts in one shard's parcels, summed by trigram and sorted. Only distinct trigrams are held throughout."""
     parts = [np.empty(0, route.record)]
@@ -331,19 +353,30 @@ def _unigram_scores(encoded: DataFrame, tries: _Tries) -> DataFrame:
     return encoded.mapInArrow(score, schema)
 
 
-def _context_gains(encoded: DataFrame, tries: _Tries, shards: Sequence[int]) -> DataFrame:
-    """What the contexts in ``shards`` add to the unigram ``score`` of each ``row``, in one part or a few.
+def _context_gains(encoded: DataFrame, tries: _Tries, shards: Sequence[int], building: bool = False) -> DataFrame:
+    """What the contexts in ``shards`` add to the unigram score of each ``row``, as parcels for :func:`_total_gains`.
 
     Each token asks its shard, and the answers return in parcels too, since a document has some from most shards.
+    With ``building``, each shard gets one task, which first writes its trie from the questions of the counted texts.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in id_blocks(batches, tries.word_ids.id_type):
             places, ids = tries.trigrams_in(shards, block["ids"])
-            rows = np.repeat(block["row"], np.diff(places.searchsorted(list_bounds(block["ids"]))))
-            yield tries.to_be_looked_up.pack(np.rec.fromarrays([*ids, rows], dtype=tries.asked))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n_asked = np.diff(places.searchsorted(list_bounds(block["ids"])))
+            rows, is_counted = (np.repeat(block[name], n_asked) for name in ("row", "is_counted"))
+            asked = np.rec.fromarrays([*ids, rows], dtype=tries.asked)
+            for kind in (True, False):
+                parcels = tries.to_be_looked_up.pack(asked.compress(is_counted == kind))
+                yield parcels.append_column("is_counted", pa.repeat(kind, len(parcels)))
+
+    def build_and_answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parcels := list(batches):
+            uri = tries.uri(parcels[0]["shard"][0].as_py())
+            write_trie(_smoothed_levels(tries, _total_counts(tries.to_be_stored, map(_as_counts, parcels))), uri)
+            yield from answer(parcels)
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, steps in groupby(tries.to_be_looked_up.unpack(batches), key=itemgetter(0)):
             levels = open_trie(tries.uri(shard))
             for _, asked in steps:
@@ -355,14 +388,35 @@ def _context_gains(encoded: DataFrame, tries: _Tries, shards: Sequence[int]) ->
                 yield tries.to_documents.pack(_per_row(asked, np.rint(gains / _GAIN_UNIT)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, answered in tries.to_documents.unpack(batches):
-            answered = answered.take(answered["row"].argsort())
-            totals = _per_row(answered, answered["gain"])
+        return map(tries.to_documents.pack, _row_totals(tries, batches))
+
+    is_counted = F.col("is_counted").eqNullSafe(True) if building else F.lit(False)
+    texts = encoded.select("row", "ids", is_counted.alias("is_counted"))
+    questions = texts.mapInArrow(ask, f"{tries.to_be_looked_up.schema}, is_counted boolean")
+    if building:
+        # Shards are dealt out modulo the width of their range, so no two share a task.
+        by_shard = _with_every_shard(questions, shards).repartitionById(max(shards) - min(shards) + 1, "shard")
+        answers = by_shard.mapInArrow(build_and_answer, tries.to_documents.schema)
+    else:
+        answers = gathered(questions).mapInArrow(answer, tries.to_documents.schema)
+    return gathered(answers).mapInArrow(add_up, tries.to_documents.schema)
+
+
+def _total_gains(passes: Sequence[DataFrame], tries: _Tries) -> DataFrame:
+    """What all passes together add to the unigram ``score`` of each ``row``, in one part or a few."""
+
+    def as_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for totals in _row_totals(tries, batches):
             yield pa.record_batch({"row": totals["row"].copy(), "score": totals["gain"] * _GAIN_UNIT})
 
-    questions = encoded.select("row", "ids").mapInArrow(ask, tries.to_be_looked_up.schema)
-    answers = gathered(questions).mapInArrow(answer, tries.to_documents.schema)
-    return gathered(answers).mapInArrow(add_up, "row bigint, score double")
+    return gathered(reduce(DataFrame.union, passes)).mapInArrow(as_scores, "row bigint, score double")
+
+
+def _row_totals(tries: _Tries, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The gains in gathered parcels, summed by text, a bounded number at a time."""
+    for _, answered in tries.to_documents.unpack(batches):
+        answered = answered.take(answered["row"].argsort())
+        yield _per_row(answered, answered["gain"])
 
 
 def _per_row(records: np.ndarray, gains: np.ndarray) -> np.ndarray:

@@ -64,7 +64,7 @@ class Level:
 
 def write_trie(levels: Sequence[Level], uri: str) -> None:
     """Write the levels as an Arrow file, which appears whole or not at all even if two attempts race."""
-    file_system, path = _located(uri)
+    file_system, path = located(uri)
     batches = [_as_batch(level) for level in levels]
     draft = f"{path}.{uuid.uuid4().hex}"
     file_system.create_dir(path.rpartition("/")[0])
@@ -76,14 +76,15 @@ def write_trie(levels: Sequence[Level], uri: str) -> None:
 
 def open_trie(uri: str) -> list[Level]:
     """Map a trie on a mounted file system into memory. One in a remote store is fetched instead."""
-    file_system, path = _located(uri)
+    file_system, path = located(uri)
     is_mounted = isinstance(file_system, fs.LocalFileSystem)
     with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as source:
         reader = pa.ipc.open_file(source)
         return [_as_level(reader.get_batch(depth)) for depth in range(reader.num_record_batches)]
 
 
-def _located(uri: str) -> tuple[fs.FileSystem, str]:
+def located(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path by which a task reaches a URI of Spark's."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -6,18 +6,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.blocks import BLOCK_BYTES, block_slices, byte_view, cut_bytes, list_bounds, map_blocks
+from shelfrank.llm.blocks import BLOCK_BYTES, block_slices, byte_view, cut_bytes, list_bounds, map_blocks, run_bounds
+from shelfrank.llm.ngram_trie import located
 from shelfrank.runtime import new_folder, stored
-from shelfrank.sources.files import scratch_folder
+from shelfrank.sources.files import qualified, scratch_folder
 from shelfrank.sources.sinks import from_records
 
 # The id that stands before a document's first token, and the token that follows its last word.
@@ -184,25 +186,30 @@ class WordIds:
 def encode(blocks: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast) -> DataFrame:
     """A stored table with each text's ``row``, ``doc_id`` and token ``ids``, as bytes for :func:`id_blocks`.
 
-    ``blocks`` comes from :func:`tokenised`, and ``shared_ids`` holds the fields of :class:`WordIds`.
+    ``blocks`` comes from :func:`tokenised`, and ``shared_ids`` holds the fields of :class:`WordIds`. The texts of a
+    block lie together, so they are not shuffled: a task reads the ids of one block's words at a time.
     """
 
-    def renumber(texts: pa.Table, words: pa.Table) -> pa.Table:
-        places, byte_bounds = byte_view(texts["places"].combine_chunks())
-        ids = _from_bytes(words["ids"], id_type).take(places.view(np.int32))
-        return pa.table({"row": texts["row"], "doc_id": texts["doc_id"], "ids": _as_bytes(ids, byte_bounds // 4)})
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (rows[start:stop] for rows in batches for start, stop in pairwise(run_bounds(rows["block"].to_numpy())))
+        for block, parts in groupby(runs, key=lambda texts: texts["block"][0].as_py()):
+            ids_of_words = _ids_of_block(uri, block, WordIds(**shared_ids.value))
+            for texts in parts:
+                places, byte_bounds = byte_view(texts["places"])
+                ids = _as_bytes(ids_of_words.take(places.view(np.int32)), byte_bounds // 4)
+                yield pa.record_batch({"row": texts["row"], "doc_id": texts["doc_id"], "ids": ids})
 
-    spark, id_type = blocks.sparkSession, WordIds(**shared_ids.value).id_type
+    spark = blocks.sparkSession
     word_rows = blocks.where(F.isnull("row")).select("block", "words")
     text_rows = blocks.where(F.isnotnull("row")).select("block", "row", "doc_id", "places")
     with scratch_folder(spark) as folder:
-        looked_up = _look_up(word_rows, vocabulary, shared_ids, f"{folder}/word_ids")
-        by_block = text_rows.groupBy("block").cogroup(looked_up.groupBy("block"))
-        return _written(by_block.applyInArrow(renumber, "row bigint, doc_id bigint, ids binary"), new_folder(spark))
+        uri = qualified(spark, folder)
+        _look_up(word_rows, vocabulary, shared_ids, uri)
+        return _written(text_rows.mapInArrow(renumber, "row bigint, doc_id bigint, ids binary"), new_folder(spark))
 
 
-def _look_up(word_rows: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast, path: str) -> DataFrame:
-    """Store the ``ids`` of each block's ``words``. Listed words get theirs in place; only the others are joined."""
+def _look_up(word_rows: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast, folder: str) -> None:
+    """Store the ids of each block's ``words``. Listed words get theirs in place; only the others are joined."""
 
     def number_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_ids = WordIds(**shared_ids.value)
@@ -217,20 +224,25 @@ def _look_up(word_rows: DataFrame, vocabulary: DataFrame, shared_ids: Broadcast,
                     "rare": _joined(words.flatten().take(rare), rare.searchsorted(bounds)),
                 })
 
-    def fill_in(rows: pa.Table) -> pa.Table:
-        ids = _from_bytes(rows["ids"].drop_null(), id_type).copy()
-        ids[np.flatnonzero(ids == unknown_id)[rows["place"].drop_null().to_numpy()]] = rows["id"].drop_null()
-        return pa.table({"block": rows["block"][:1], "ids": _as_bytes(ids, np.array([0, len(ids)]))})
+    unknown_id = WordIds(**shared_ids.value).unknown_id
+    listed = word_rows.mapInArrow(number_listed, "block bigint, ids binary, rare string")
+    listed = _written(listed, f"{folder}/listed", "block")
+    rare = listed.where("rare != ''").select("block", F.posexplode(F.split("rare", " ")).alias("place", "token"))
+    found = rare.join(vocabulary, "token").select("block", "place", "id")
+    every_block = found.unionByName(listed.select("block"), allowMissingColumns=True)
+    _written(every_block.repartition(max(listed.rdd.getNumPartitions(), 1), "block"), f"{folder}/rare", "block")
 
-    summary = WordIds(**shared_ids.value)
-    unknown_id, id_type = summary.unknown_id, summary.id_type
-    with scratch_folder(word_rows.sparkSession) as folder:
-        listed = word_rows.mapInArrow(number_listed, "block bigint, ids binary, rare string")
-        listed = _written(listed, f"{folder}/listed")
-        rare = listed.where("rare != ''").select("block", F.posexplode(F.split("rare", " ")).alias("place", "token"))
-        found = rare.join(vocabulary, "token").select("block", "place", "id")
-        by_block = found.unionByName(listed.drop("rare"), allowMissingColumns=True).groupBy("block")
-        return _written(by_block.applyInArrow(fill_in, "block bigint, ids binary"), path)
+
+def _ids_of_block(folder: str, block: int, word_ids: WordIds) -> np.ndarray:
+    """The id of each of a block's words, from the two tables of :func:`_look_up`."""
+    file_system, path = located(folder)
+    listed, rare = (
+        pq.read_table(f"{path}/{name}/block={block}", columns=columns, filesystem=file_system, use_threads=False)
+        for name, columns in (("listed", ["ids"]), ("rare", ["place", "id"]))
+    )
+    ids, rare = _from_bytes(listed["ids"], word_ids.id_type).copy(), rare.drop_null()
+    ids[np.flatnonzero(ids == word_ids.unknown_id)[rare["place"].to_numpy()]] = rare["id"]
+    return ids
 
 
 def id_blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[pa.RecordBatch]:
@@ -245,8 +257,8 @@ def id_blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[
         pa.default_memory_pool().release_unused()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**_ID_FILES).parquet(path)
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.options(**_ID_FILES).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

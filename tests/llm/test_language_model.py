@@ -18,9 +18,9 @@ from shelfrank.llm.language_model import LanguageModel, _trigram_order, _write_t
 from shelfrank.llm.ngram_trie import ABSENT, LOG_STEP, Level, open_trie, write_trie
 from shelfrank.llm.parcels import Route
 from shelfrank.llm.smoothing import TrigramSettings
-from shelfrank.llm.word_ids import WordIds, count_tokens, encode, tokenised
+from shelfrank.llm.word_ids import WordIds, _written, count_tokens, encode, tokenised
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, corpus, lowered, prose, words_of
-from tests.support import rows_of, table
+from tests.support import assert_same, plan_of, rows_of, table
 
 NUMBERS = st.integers(0, 200) | st.integers(0, 2**50)
 
@@ -200,6 +200,42 @@ def test_only_a_crowded_shard_has_its_counts_shuffled_twice(spark, monkeypatch):
         plain.assert_scores(rows[doc_id], text)
 
 
+def test_texts_get_their_ids_without_a_shuffle(spark, monkeypatch):
+    plans = {}
+
+    def recording(rows, *arguments):
+        plans[tuple(rows.columns)] = plan_of(rows)
+        return _written(rows, *arguments)
+
+    monkeypatch.setattr("shelfrank.llm.word_ids._written", recording)
+    LanguageModel.fit(corpus(spark, TRAINING), TrigramSettings(listed_words=50))
+    assert "Exchange" not in plans["row", "doc_id", "ids"]
+
+
+@pytest.mark.parametrize("n_repeats, n_crowded", [(0, 0), (5000, 1)])
+def test_one_shuffle_builds_and_asks_all_tries_but_the_crowded(spark, tmp_path, monkeypatch, n_repeats, n_crowded):
+    rows = [*enumerate(TRAINING), (None, prose(70)), (None, None), (20, prose(71)), (101, "again " * n_repeats)]
+    docs, held_out = table(spark, DOCUMENTS, rows), F.col("doc_id") % 5 == 1
+    chosen = TrigramSettings(listed_words=50, tokens_per_shard=1000)
+    apart = LanguageModel.fit(docs.where(~held_out), chosen, str(tmp_path / "apart"))
+    monkeypatch.setattr("shelfrank.llm.language_model._write_tries", writing := Mock(wraps=_write_tries))
+    joint = LanguageModel.fit(docs, chosen, str(tmp_path / "joint"), held_out)
+    assert sum(len(call.args[2]) for call in writing.call_args_list) == n_crowded
+    assert_same(joint.score(docs), apart.score(docs))
+    for shard in range(apart.tries.n_shards):
+        files = [Path(model.tries.uri(shard).removeprefix("file:")) for model in (apart, joint)]
+        assert files[0].read_bytes() == files[1].read_bytes()
+
+
+@pytest.mark.parametrize("texts", [[], ["a b"], ["b a", "a b c d e f g h"]])
+def test_shards_without_counts_or_questions_still_get_their_tries(spark, texts):
+    docs, chosen = corpus(spark, texts), TrigramSettings(tokens_per_shard=2)
+    joint = LanguageModel.fit(docs, chosen, held_out=F.col("doc_id") == 0)
+    apart, others = LanguageModel.fit(corpus(spark, texts[1:]), chosen), corpus(spark, ["h g f e d c b a c e g"])
+    for scored in (docs, others):
+        assert_same(joint.score(scored), apart.score(scored))
+
+
 def test_ids_may_exceed_32_bits():
     word_ids = WordIds(pa.array([""]), np.array([0, 1, 2, 2**33]), np.array([7, 7, 1, 0]))
     assert word_ids.listed_ids(pa.array(["", "other"])).tolist() == [1, 2**33]
