stream_ranking_metrics: shuffle single list entries only once

Symptom: Evaluating 30 MB of lists and events shuffled 202 MB.
Evidence: List entries travelled as single rows four times: to drop repeats (54 MB), to be renumbered (54 MB), to reach their bucket (50 MB) and to meet the batch's liked books (35 MB).
Fix: Partition the lists by user once for their whole repair, after cutting those of bulk users, and store each as one row. A batch unnests only first books and hits. Metrics are unchanged, and existing output folders still resume.
Effect: at 1 GB of input CPU 676 -> 732 s, shuffle 2.17 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.41 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 671 -> 268 MB; at 6 GB of input CPU 2184 -> 1600 s, shuffle 16.46 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 2.32 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 738 -> 503 MB; with hot keys, at 1 GB of input CPU 590 -> 681 s, shuffle 1.48 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.47 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -12,11 +12,17 @@ from shelfrank.functions.reporting import utc_date
 from shelfrank.models.factors import FactorModel
 from shelfrank.operators.cleaning import distinct_users, rated_rows
 from shelfrank.operators.metrics import METRIC_SUMS_SCHEMA, means_of, metric_sums, user_hits, with_user_metrics
-from shelfrank.operators.ranking import LIST_LENGTH, tidy_run_lists
+from shelfrank.operators.ranking import LIST_LENGTH, in_rank_order, tidy_run_lists
 from shelfrank.operators.run_analysis import RUN
+from shelfrank.operators.skew import hot_keys, salted_join
+from shelfrank.operators.spreading import spread
+from shelfrank.runtime import checkpointed
 from shelfrank.sources.keyed_table import KeyedTable
 from shelfrank.streaming.live_table import LiveTable, first_arrivals
 
+# While lists are repaired, an entry lies in two hash tables and two sorts: about the room of this many narrow rows.
+_ROWS_PER_ENTRY = 8
+
 
 class DailyRatingError(LiveTable):
     """A model's error on each UTC day's new ratings, stored as sums that late events can still add to."""
@@ -68,14 +74,20 @@ class LiveRankingMetrics(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, k: int = LIST_LENGTH) -> None:
         super().__init__(spark, folder)
         self._k = k
-        list_schema = "run_id bigint, user_id bigint, book_id bigint, rank_order int"
-        self._lists = KeyedTable(spark, f"{folder}/lists", list_schema, (*PAIR, *RUN))
+        list_schema = "run_id bigint, user_id bigint, books array<bigint>"
+        self._lists = KeyedTable(spark, f"{folder}/ranked_books", list_schema, self.key)
+        # A stream that an earlier release started has fixed its lists in this shape.
+        flat_schema = "run_id bigint, user_id bigint, book_id bigint, rank_order int"
+        self._flat_lists = KeyedTable(spark, f"{folder}/lists", flat_schema, (*PAIR, *RUN))
         sums_schema = f"run_id bigint, {METRIC_SUMS_SCHEMA}"
         self._sums = KeyedTable(spark, f"{folder}/metrics", sums_schema, RUN, partial(_sums_by, "run_id"))
 
     def load(self, run_lists: DataFrame) -> None:
         """Fix the lists to be evaluated and start every run at zero, unless that was done before."""
-        self._lists.create(tidy_run_lists(run_lists, self._k))
+        if not self._lists.exists():
+            delivered = self._flat_lists.read() if self._flat_lists.exists() else run_lists
+            tidy = tidy_run_lists(_by_user(delivered, self._k), self._k)
+            self._lists.create(tidy.groupBy(*self.key).agg(in_rank_order(F.col("book_id")).alias("books")))
         runs = self._lists.read().select("run_id").distinct()
         self._sums.create(runs.unionByName(self._sums.read(), allowMissingColumns=True).fillna(0))
 
@@ -85,7 +97,7 @@ class LiveRankingMetrics(LiveTable):
     def contributions(self, batch: DataFrame) -> DataFrame:
         newly_relevant = self.staged(batch)
         lists = self._lists.lookup(distinct_users(newly_relevant))
-        return user_hits(lists, newly_relevant, RUN)
+        return user_hits(_scoring_entries(lists, newly_relevant), newly_relevant, RUN)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         hit_ranks = F.sort_array(F.flatten(F.collect_list("hit_ranks")))
@@ -108,5 +120,22 @@ class LiveRankingMetrics(LiveTable):
         return means_of(self._sums.read())
 
 
+def _by_user(run_lists: DataFrame, k: int) -> DataFrame:
+    """Partition delivered rows once for all steps of their repair. Lists too long for one task are cut first."""
+    rows = run_lists.select(*RUN, *PAIR, "rank_order")
+    bulk_users = checkpointed(hot_keys(rows, "user_id"))
+    if not bulk_users.isEmpty():
+        bulk, others = (rows.join(F.broadcast(bulk_users), "user_id", how) for how in ("left_semi", "left_anti"))
+        rows = others.unionByName(tidy_run_lists(bulk, k))
+    return spread(rows, run_lists.count() * _ROWS_PER_ENTRY, "user_id")
+
+
+def _scoring_entries(lists: DataFrame, relevant: DataFrame) -> DataFrame:
+    """As flat rows, the only entries of arrays of ``books`` that metrics need: the first, and the relevant ones."""
+    rank = F.array_position("books", F.col("book_id")).cast("int").alias("rank_order")
+    later_hits = salted_join(relevant, lists, "user_id").select(*RUN, *PAIR, rank).where("rank_order > 1")
+    return later_hits.union(lists.select(*RUN, "user_id", F.col("books")[0], F.lit(1)))
+
+
 def _sums_by(key: str, rows: DataFrame) -> DataFrame:
     return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.drop(key).columns))

@@ -3,6 +3,7 @@
 import random
 import re
 import shutil
+from unittest.mock import Mock
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,13 +11,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfrank.limits import SETTING_PREFIX
+from shelfrank.operators.metrics import user_hits
+from shelfrank.operators.ranking import tidy_run_lists
 from shelfrank.schemas import SCHEMAS
 from shelfrank.sources.keyed_table import KeyedTable
-from shelfrank.sources.tables import stream_table, table_path
+from shelfrank.sources.tables import read_table, stream_table, table_path
 from shelfrank.streaming import jobs, jobs_sql
 from shelfrank.streaming.activity import EligibleUsers, WeeklyPopularBooks
+from shelfrank.streaming.quality import LiveRankingMetrics
 from tests.made_up_tables import BULK_USER
-from tests.support import assert_same, run_sql, settings
+from tests.support import assert_same, plan_of, rows_of, run_sql, settings, table
 
 STATEMENTS = {
     jobs.stream_latest_interactions: jobs_sql.LATEST_INTERACTIONS,
@@ -94,6 +98,41 @@ def test_a_batch_of_one_user_reads_only_that_users_buckets(spark, feed, odd_dir,
     assert_same(metrics, run_sql(jobs_sql.RANKING_METRICS_ON_EVENTS, odd_dir))
 
 
+def test_lists_are_repaired_in_one_shuffle_and_only_heads_and_hits_are_unnested(spark, tmp_path, monkeypatch):
+    create, plans = KeyedTable.create, []
+    monkeypatch.setattr(KeyedTable, "create", lambda stored, rows: plans.append(plan_of(rows)) or create(stored, rows))
+    monkeypatch.setattr("shelfrank.streaming.quality.user_hits", scoring := Mock(wraps=user_hits))
+    entries = ("0L AS run_id", "id div 100 AS user_id", "id % 100 AS book_id", "int(id % 100) AS rank_order")
+    metrics = LiveRankingMetrics(spark, str(tmp_path))
+    with settings(spark, {f"{SETTING_PREFIX}rows_per_task": 1000}):
+        metrics.load(spark.range(1000).selectExpr(*entries))
+    metrics.contributions(table(spark, "user_id bigint, book_id bigint", [(3, 0), (3, 41), (4, 500)]))
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert rows_of(scoring.call_args.args[0]) == [(0, 3, 0, 1), (0, 3, 41, 42), (0, 4, 0, 1)]
+
+
+def test_odd_and_huge_lists_have_the_hits_of_their_flat_rows(spark, any_limits, tmp_path):
+    odd = [(0, 1, None, 1), (0, 1, 5, 2), (0, 1, 5, 2), (0, 1, 5, 9), (0, 1, 4, 2), (0, 1, 6, None), (0, 1, 7, 3)]
+    keyless, huge = [(None, 1, 5, 1), (1, None, 5, 1), (2, 1, None, 1)], [(0, 2, n % 70, -n) for n in range(400)]
+    lists = table(spark, "run_id bigint, user_id bigint, book_id bigint, rank_order int", odd + keyless + huge)
+    relevant = table(spark, "user_id bigint, book_id bigint", [(1, 5), (1, 7), *((2, 2 * n) for n in range(200))])
+    metrics = LiveRankingMetrics(spark, str(tmp_path), k=4)
+    with settings(spark, {f"{SETTING_PREFIX}rows_per_task": 500}):
+        metrics.load(lists)
+    expected = user_hits(tidy_run_lists(lists, 4), relevant, ["run_id"]).where("n_true > 0")
+    assert_same(metrics.contributions(relevant), expected)
+
+
+def test_lists_that_were_fixed_as_flat_rows_stay_fixed(spark, odd_dir, tmp_path):
+    run_lists = read_table(spark, odd_dir, "run_lists")
+    schema = "run_id bigint, user_id bigint, book_id bigint, rank_order int"
+    KeyedTable(spark, f"{tmp_path}/lists", schema, ["user_id", "book_id", "run_id"]).create(tidy_run_lists(run_lists))
+    metrics = LiveRankingMetrics(spark, str(tmp_path))
+    metrics.load(run_lists.limit(0))
+    result = metrics.catch_up(stream_table(spark, odd_dir, "interaction_events"))
+    assert_same(result, run_sql(jobs_sql.RANKING_METRICS_ON_EVENTS, odd_dir))
+
+
 def test_a_stream_carries_on_across_a_new_snapshot(spark, feed, odd_dir, tmp_path):
     for _ in range(3):
         feed.deliver()
